@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import total
 from tillhouse.plans import sales
 from tillhouse.storage.files import literal_path
-from tillhouse.storage.named_files import CSV_DIALECT, export_daily_csv
+from tillhouse.storage.named_files import CSV_DIALECT, Export, export_daily_csv
 
 _TYPES = {"quantidade": "int", "valor": "decimal(12,2)"}
 
 
-def export_sales(orders: DataFrame, folder: str) -> int:
-    """Write ``vendas_<day>.csv`` for each day, replacing an earlier export of it, and return the number of files."""
+def export_sales(orders: DataFrame, folder: str) -> Export:
+    """Write ``vendas_<day>.csv`` for each day, replacing an earlier export of that day."""
     return export_daily_csv(orders, F.col("data_venda"), sales.FIELDS, folder, prefix="vendas_")
 
 
-def control_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an export back: records, units, revenue and characters of text per file, for the receiver to check."""
+def control_totals(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
+    """Read an export back: records, units, revenue and characters of text per file, for the receiver to check.
+
+    Where the export says that no record spans lines, pass that on: a large file can then be split over tasks.
+    """
     schema = ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in sales.FIELDS)
-    records = spark.read.options(**CSV_DIALECT, header=True, multiLine=True).csv(literal_path(folder), schema)
+    records = spark.read.options(**CSV_DIALECT, header=True, multiLine=multi_line).csv(literal_path(folder), schema)
     sized = records.withColumn("characters", F.length(F.concat_ws("", "pedido_id", "produto")))
     return sized.groupBy(F.col("_metadata.file_name").alias("arquivo")).agg(
         F.count("*").alias("linhas"),

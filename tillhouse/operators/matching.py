@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.storage.scratch import materialize
+
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], found: str) -> DataFrame:
     """Every row with the columns of its match in ``lookup``, which is unique on ``keys``.
@@ -21,6 +23,25 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], found: str)
     return matched.withColumn(found, F.col(found).isNotNull())
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str, spread_by: str, rows_per_task: int = 1_000_000
+) -> DataFrame:
+    """An inner join that splits hot keys itself, for where adaptive execution doesn't, as in stateful streams.
+
+    ``lookup`` is unique on ``keys`` and tells in ``size`` how many rows each key has. Only keys above
+    ``rows_per_task`` are split, by a hash of ``spread_by``, and only their lookup rows are copied.
+    """
+    salts = F.greatest(F.ceil(F.col(size) / rows_per_task), F.lit(1))
+    hot = lookup.where(salts > 1).select(*keys, salts.alias("_salts"))
+    if hot.isEmpty():
+        return rows.join(lookup, list(keys))
+    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_salts", F.lit(1)))
+    # Written out, the few hot keys have a known size, so Spark broadcasts them.
+    spread = rows.join(materialize(hot), list(keys), "left").withColumn("_salt", salt)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies, [*keys, "_salt"]).drop("_salts", "_salt")
+
+
 def join_on_identity(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left join in which null equals null; the keys appear once."""
     renamed = {key: f"_other_{key}" for key in keys}

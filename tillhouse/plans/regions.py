@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,11 +13,13 @@ REGIONS = ("Sudeste", "Sul", "Nordeste", "Norte", "Centro-Oeste")
 DAY_AND_REGION = ("data", "regiao")
 
 
+@cache
 def standard_region() -> Column:
     """``regiao`` in its standard spelling; an unknown region is only capitalized."""
     return canonical(F.col("regiao"), REGIONS)
 
 
+@cache
 def is_known_region() -> Column:
     """Whether ``regiao`` is exactly one of the five names."""
     return F.col("regiao").isin(*REGIONS)

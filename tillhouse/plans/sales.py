@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,7 +82,9 @@ def with_weather(orders: DataFrame, weather: DataFrame) -> DataFrame:
     return judge(matched, F.col("clima_encontrado"), "clima_nao_encontrado").select(*ENRICHED_COLUMNS, REASON)
 
 
+@cache
 def _typed_fields() -> dict[str, Column]:
+    """Built once: these expressions take about a thousand calls into the JVM."""
     return {
         "data_venda": to_day(F.col("data_venda")),
         "cliente_id": to_integer(F.col("cliente_id")),

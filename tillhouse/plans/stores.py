@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import total
 from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.matching import join_salted
 from tillhouse.plans.decoding import POSITION
 from tillhouse.plans.stock import WINDOWS
 
@@ -53,13 +54,12 @@ def stock_levels(summaries: DataFrame, events: DataFrame) -> DataFrame:
     A count that arrives late moves the line between earlier and later movements, so the later ones
     are summed from ``events``. Only events since the oldest of these counts are read.
     """
-    counts = summaries.where(F.col("last_count").isNotNull()).select(*SHELF, "last_count")
+    counts = summaries.where(F.col("last_count").isNotNull()).select(*SHELF, "last_count", "eventos")
     (oldest,) = counts.agg(F.unix_micros(F.min("last_count.evento_ts"))).first()
     recent = events.where(F.col("evento_ts") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
     after_count = F.struct("evento_ts", "evento_id") > F.struct("last_count.evento_ts", "last_count.evento_id")
-    since_count = (
-        recent.join(counts, list(SHELF)).where(after_count).groupBy(*SHELF).agg(F.sum(_movement()).alias("since_count"))
-    )
+    matched = join_salted(recent, counts, SHELF, size="eventos", spread_by="evento_id")
+    since_count = matched.where(after_count).groupBy(*SHELF).agg(F.sum(_movement()).alias("since_count"))
     counted_level = F.col("last_count.quantidade") + F.coalesce("since_count", F.lit(0))
     return summaries.join(since_count, list(SHELF), "left").select(
         *SHELF,

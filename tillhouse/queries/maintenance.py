@@ -113,5 +113,5 @@ def revenue_constraint_write(spark: SparkSession, folder: str) -> DataFrame:
 def sales_csv_export(spark: SparkSession, folder: str, today: date = FEEDS_END) -> DataFrame:
     """Export clean sales as one CSV file per day, and read each file's totals back."""
     target = scratch_folder(spark)
-    export.export_sales(valid_orders(spark, folder, today), target)
-    return export.control_totals(spark, target)
+    written = export.export_sales(valid_orders(spark, folder, today), target)
+    return export.control_totals(spark, target, written.multi_line)

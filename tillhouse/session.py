@@ -11,17 +11,30 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression triples the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Without its native library, Hadoop starts several processes for every local file that Spark's
+# default checkpoint manager renames.
+_ON_ONE_MACHINE = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit decides where it runs.
 
     No job depends on these settings: results are the same in any session time zone.
     """
-    builder = SparkSession.builder.appName("tillhouse")
+    builder = SparkSession.builder.appName("tillhouse").config(map=_DEFAULTS)
     if master:
-        builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=_ON_ONE_MACHINE if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

@@ -23,7 +23,7 @@ class Lakehouse:
     """Where tables, landing folders, stream progress and models live.
 
     Tables are ``<layer>.<name>`` in SQL, or ``<namespace>_<layer>.<name>`` where several lakehouses
-    share a catalog. Each table has one writer at a time.
+    share a catalog. Threads that write to the same table take turns; two applications must not do so at once.
     """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = ""):
@@ -33,6 +33,7 @@ class Lakehouse:
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)
         self.namespace = namespace
+        self._tables: dict[TableSpec, Table] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lakehouse:
@@ -56,7 +57,7 @@ class Lakehouse:
         return folder
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self, spec)
+        return self._tables.setdefault(spec, Table(self, spec))
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()

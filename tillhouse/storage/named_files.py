@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -61,8 +62,15 @@ def write_files(files: DataFrame, folder: str) -> int:
     return files.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
-def export_daily_csv(rows: DataFrame, day: Column, columns: Sequence[str], folder: str, prefix: str) -> int:
-    """Write one CSV file with a header per day, ``<prefix><yyyy-MM-dd>.csv``, and return their number.
+class Export(NamedTuple):
+    """How many files an export wrote, and whether any record in them spans lines."""
+
+    files: int
+    multi_line: bool
+
+
+def export_daily_csv(rows: DataFrame, day: Column, columns: Sequence[str], folder: str, prefix: str) -> Export:
+    """Write one CSV file with a header per day, ``<prefix><yyyy-MM-dd>.csv``.
 
     Spark formats the rows in parallel, splitting a busy day over tasks, into shared scratch space.
     All that is left for a day's single writer is to join bytes. Other files in the folder stay.
@@ -70,11 +78,14 @@ def export_daily_csv(rows: DataFrame, day: Column, columns: Sequence[str], folde
     spark = rows.sparkSession
     parts = f"{scratch_folder(spark)}/parts"
     dated = rows.select(*columns, F.coalesce(day.cast("string"), F.lit("undated")).alias("export_day"))
-    days = Observation()
-    arranged = by_partition(dated, ["export_day"]).observe(days, F.collect_set("export_day").alias("days"))
+    text = F.concat_ws("", *[name for name, data_type in dated.dtypes if data_type == "string"])
+    seen = Observation()
+    arranged = by_partition(dated, ["export_day"]).observe(
+        seen, F.collect_set("export_day").alias("days"), F.count_if(text.rlike(r"[\r\n]")).alias("line_breaks")
+    )
     arranged.write.partitionBy("export_day").options(**CSV_DIALECT, compression="none").csv(parts)
-    files = local_rows(spark, [(name,) for name in days.get["days"]], "day string")
-    return write_files(
+    files = local_rows(spark, [(name,) for name in seen.get["days"]], "day string")
+    written = write_files(
         files.repartition(spark.sparkContext.defaultParallelism, "day").select(
             F.concat(F.lit(prefix), "day", F.lit(".csv")).alias("name"),
             F.lit(",".join(columns) + "\n").alias("text"),
@@ -82,3 +93,4 @@ def export_daily_csv(rows: DataFrame, day: Column, columns: Sequence[str], folde
         ),
         folder,
     )
+    return Export(written, seen.get["line_breaks"] > 0)

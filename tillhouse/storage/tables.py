@@ -12,9 +12,11 @@ persistent metastore finds the tables of earlier runs.
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
+from functools import wraps
 from typing import TYPE_CHECKING, NamedTuple
 from uuid import uuid4
 
@@ -73,6 +75,17 @@ def _counted(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, Observation]
     return rows.observe(observation, F.count("*").alias("rows"), *metrics), observation
 
 
+def _exclusive(write):
+    """Let one thread at a time change a table: tasks that run side by side share the quarantine."""
+
+    @wraps(write)
+    def locked(table: Table, *args, **kwargs):
+        with table.lock:
+            return write(table, *args, **kwargs)
+
+    return locked
+
+
 class Table:
     """One table of a lakehouse."""
 
@@ -80,6 +93,7 @@ class Table:
         self.lake = lake
         self.spec = spec
         self.name = f"{lake.database(spec.layer)}.{spec.name}"
+        self.lock = threading.RLock()
         self._spark = lake.spark
         self._home = f"{lake.root}/{spec.layer}/{spec.name}"
         self._journal = lake.journal(f"tables/{spec.layer}.{spec.name}")
@@ -113,10 +127,12 @@ class Table:
         generation = definition.generation if definition else 0
         return f"{self.lake.root}/progress/{self.spec.layer}.{self.spec.name}/{generation}"
 
+    @_exclusive
     def ensure(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table where it is missing, and add the columns it lacks; stored rows read null there."""
         self._widened(schema, partition_by)
 
+    @_exclusive
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Replace all rows and return their number. ``rows`` may read this table; a failure leaves it as it was."""
         location = self._new_location()
@@ -127,6 +143,7 @@ class Table:
         logger.info("%s: replaced by %d rows", self.name, count)
         return count
 
+    @_exclusive
     def replace_keeping(
         self, rows: DataFrame, keep: Column, columns: Sequence[str], partition_by: Sequence[str] = ()
     ) -> Split:
@@ -146,6 +163,7 @@ class Table:
         left_out = self._spark.read.schema(rows.schema).parquet(literal_path(rest))
         return Split(counts["kept"], counts["rows"] - counts["kept"], left_out.drop(*partition_by))
 
+    @_exclusive
     def replace_where(self, rows: DataFrame, partitions: Column, partition_by: Sequence[str]) -> int:
         """Replace the partitions that meet a condition on the partition columns; the others aren't touched.
 
@@ -166,6 +184,7 @@ class Table:
         self.refresh()
         return metrics["rows"]
 
+    @_exclusive
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Add rows, widening the table to their columns, and return their number."""
         counted, observation = _counted(self._aligned(rows, self._widened(rows.schema, partition_by)))
@@ -173,6 +192,7 @@ class Table:
         self.refresh()
         return observation.get["rows"]
 
+    @_exclusive
     def append_once(self, rows: DataFrame, batch: str) -> bool:
         """Add a named batch to an unpartitioned table, whole or not at all; false if it was there already."""
         location = self._widened(rows.schema, ()).location
@@ -188,6 +208,7 @@ class Table:
         definition = self._definition()
         return definition is not None and self.lake.files.exists(f"{definition.location}/{batch}")
 
+    @_exclusive
     def reset(self) -> None:
         """Empty the table but keep it defined. In the same step, the stream that fills it forgets its progress."""
         old = self._existing()
