@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from tillhouse.ml.evaluation import PREDICTION, cut_before_end, up_to
 from tillhouse.operators.checks import stack
 from tillhouse.plans import demand
+from tillhouse.plans.regions import DAY_AND_REGION
 from tillhouse.session import concurrently
 from tillhouse.sources.literals import local_rows
-from tillhouse.storage.scratch import checkpoint_folder
+from tillhouse.storage.scratch import checkpointed
 
 _LABEL = "label"
 _ROWS_PER_TASK = 200_000
@@ -49,8 +50,7 @@ def fit(features: DataFrame, columns: Sequence[str], boosting: Boosting) -> Fit:
     rows = features.count()
     if rows == 0:
         return Fit(None, 0)
-    # Boosting checkpoints its residuals every few trees, but only if the session has a folder for it.
-    checkpoint_folder(features.sparkSession)
+    assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
     trees = GBTRegressor(
         labelCol=_LABEL,
         predictionCol=PREDICTION,
@@ -60,10 +60,11 @@ def fit(features: DataFrame, columns: Sequence[str], boosting: Boosting) -> Fit:
         stepSize=boosting.learning_rate,
         seed=boosting.seed,
     )
-    # Every level of every tree is a job over all partitions, so their number follows the row count.
-    training = _labelled(features).repartition(math.ceil(rows / _ROWS_PER_TASK), "data", "regiao")
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(columns), outputCol="features"), trees])
-    return Fit(pipeline.fit(training.sortWithinPartitions("data", "regiao")), rows)
+    # Every level of every tree is a job that ships the input's lineage to all its partitions,
+    # so the lineage is cut and the number of partitions follows the row count.
+    training = _labelled(features).repartition(math.ceil(rows / _ROWS_PER_TASK), *DAY_AND_REGION)
+    vectors = assembler.transform(training.sortWithinPartitions(*DAY_AND_REGION)).select(_LABEL, "features")
+    return Fit(PipelineModel([assembler, trees.fit(checkpointed(vectors))]), rows)
 
 
 def predict(model: PipelineModel | None, features: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How rows are arranged over files before a write."""
+"""How rows are arranged over tasks and files."""
 
 from __future__ import annotations
 
@@ -22,3 +22,13 @@ def clustered(rows: DataFrame, columns: Sequence[str], files: int | None = None)
 def by_partition(rows: DataFrame, partition_by: Sequence[str], then_by: Sequence[str] = ()) -> DataFrame:
     """Gather each table partition in as few files as its size allows; large ones are split over tasks."""
     return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *then_by)
+
+
+def spread_small_scan(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Move the shuffle on ``keys`` of a later step up to a scan of one or two splits, so all cores parse its rows.
+
+    A larger scan is left alone: it is parallel already, and its hot keys must shrink before they are shuffled.
+    """
+    if scan.rdd.getNumPartitions() > 2:
+        return scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *keys)

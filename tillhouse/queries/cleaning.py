@@ -10,7 +10,7 @@ from tillhouse.jobs import quarantine, silver, tables
 from tillhouse.jobs.quarantine import Quarantine
 from tillhouse.operators.gate import REASON, approved, rejected
 from tillhouse.plans import sales, vendors, weather
-from tillhouse.queries.replay import FEEDS_END, sales_chain
+from tillhouse.queries.replay import FEEDS_END, raw_orders, sales_chain
 from tillhouse.sources.archive import Archive
 from tillhouse.storage.lakehouse import Lakehouse
 
@@ -22,13 +22,13 @@ def sales_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_latest_per_order(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of every order, valid or not, with its number of deliveries and versions."""
-    return sales.order_history(Archive(spark, folder).read("vendas_feed"))
+    return sales.order_history(raw_orders(spark, folder))
 
 
 def silver_sales(spark: SparkSession, folder: str, today: date = FEEDS_END) -> DataFrame:
     """Rebuild clean sales: the latest version of each order, if it passes the five sales rules."""
     lake = Lakehouse.temporary(spark)
-    silver.rebuild_sales(lake, Archive(spark, folder).read("vendas_feed"), today)
+    silver.rebuild_sales(lake, raw_orders(spark, folder), today)
     return lake.read(tables.SALES)
 
 
@@ -62,7 +62,7 @@ def silver_vendor_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_quarantine(spark: SparkSession, folder: str, today: date = FEEDS_END) -> DataFrame:
     """Rejected orders with the names of all the rules they fail."""
-    judged = sales.judged_orders(Archive(spark, folder).read("vendas_feed"), today)
+    judged = sales.judged_orders(raw_orders(spark, folder), today)
     stored = _quarantined(quarantine.SALES, rejected(judged).withColumnRenamed("data_venda", "data"))
     return stored.withColumnRenamed("data", "data_venda")
 

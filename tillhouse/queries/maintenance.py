@@ -17,7 +17,7 @@ from tillhouse.operators.gate import approved, is_approved
 from tillhouse.operators.matching import join_on_identity
 from tillhouse.plans import kpis, sales, weather
 from tillhouse.plans.regions import DAY_AND_REGION
-from tillhouse.queries.replay import FEEDS_END, before, sales_chain, valid_orders
+from tillhouse.queries.replay import FEEDS_END, before, raw_orders, sales_chain, valid_orders
 from tillhouse.session import concurrently
 from tillhouse.sources.archive import Archive
 from tillhouse.storage.lakehouse import Lakehouse
@@ -30,7 +30,7 @@ def silver_sales_incremental(
     spark: SparkSession, folder: str, today: date = FEEDS_END, built_on: date = _MONTH_START
 ) -> DataFrame:
     """Clean sales after appending the new orders past their high-water mark, which ``nova`` marks."""
-    raw, lake = Archive(spark, folder).read("vendas_feed"), Lakehouse.temporary(spark)
+    raw, lake = raw_orders(spark, folder), Lakehouse.temporary(spark)
     silver.rebuild_sales(lake, raw.where(before(built_on)), today)
     increment = incremental.append_new_orders(lake, raw, today, run=today.isoformat())
     return lake.read(tables.SALES).withColumn("nova", incremental.loaded_after(increment.mark))
@@ -40,7 +40,7 @@ def silver_sales_upsert(
     spark: SparkSession, folder: str, today: date = FEEDS_END, built_on: date = _MONTH_START
 ) -> DataFrame:
     """Clean sales after merging new orders and corrections, with what the merge did to each in ``acao``."""
-    raw, lake = Archive(spark, folder).read("vendas_feed"), Lakehouse.temporary(spark)
+    raw, lake = raw_orders(spark, folder), Lakehouse.temporary(spark)
     silver.rebuild_sales(lake, raw.where(before(built_on)), today, by_load_month=True)
     changes = incremental.merge_orders(lake, raw.where(~before(built_on)), today, run=today.isoformat())
     actions = changes.select("pedido_id", F.when(F.col("former_day").isNull(), INSERTED).otherwise(UPDATED).alias("acao"))
@@ -52,8 +52,8 @@ def kpi_daily_incremental(
     spark: SparkSession, folder: str, today: date = FEEDS_END, built_on: date = _LAST_PUBLISHED
 ) -> DataFrame:
     """Daily KPIs after rewriting the days that later rows affect, with how each row changed in ``acao``."""
-    archive, lake, is_old = Archive(spark, folder), Lakehouse.temporary(spark), before(built_on)
-    raw_sales, raw_weather = archive.read("vendas_feed"), archive.read("clima_feed")
+    lake, is_old = Lakehouse.temporary(spark), before(built_on)
+    raw_sales, raw_weather = raw_orders(spark, folder), Archive(spark, folder).read("clima_feed")
     rebuilds = [
         partial(silver.rebuild_sales, lake, raw_sales.where(is_old), today, by_load_month=True),
         partial(silver.rebuild_weather, lake, raw_weather.where(is_old)),

@@ -10,7 +10,7 @@ from tillhouse.jobs import tables
 from tillhouse.operators import checks
 from tillhouse.operators.gate import approved, rejected
 from tillhouse.plans import kpis, quality, sales, star
-from tillhouse.queries.replay import FEEDS_END, published, sales_chain, valid_vendor_reports
+from tillhouse.queries.replay import FEEDS_END, published, raw_orders, sales_chain, valid_vendor_reports
 from tillhouse.sources.archive import Archive
 from tillhouse.storage.scratch import materialize
 
@@ -59,7 +59,7 @@ def region_spellings(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_by_reason(spark: SparkSession, folder: str, today: date = FEEDS_END) -> DataFrame:
     """The reasons for which orders were quarantined, most frequent first."""
-    return quality.reason_ranking(rejected(sales.judged_orders(Archive(spark, folder).read("vendas_feed"), today)))
+    return quality.reason_ranking(rejected(sales.judged_orders(raw_orders(spark, folder), today)))
 
 
 def freshness_alert(spark: SparkSession, folder: str, today: date = FEEDS_END) -> DataFrame:

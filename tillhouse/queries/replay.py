@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs.daily import Landing
 from tillhouse.operators.gate import approved
+from tillhouse.operators.layout import spread_small_scan
 from tillhouse.plans import sales, vendors
 from tillhouse.plans.chain import SalesChain
 from tillhouse.sources.archive import Archive
@@ -38,9 +39,14 @@ def periods(cuts: Sequence[date], column: str) -> list[Column]:
     return [~earlier & later for earlier, later in zip(edges, edges[1:])]
 
 
+def raw_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw sales, for steps that go on to choose each order's latest version."""
+    return spread_small_scan(Archive(spark, folder).read("vendas_feed"), sales.ORDER_KEY)
+
+
 def sales_chain(spark: SparkSession, folder: str, today: date, loaded_before: date | None = None) -> SalesChain:
     """The sales chain over the whole feeds, or over what had been loaded before a day."""
-    feeds = [Archive(spark, folder).read(name) for name in ("vendas_feed", "clima_feed")]
+    feeds = [raw_orders(spark, folder), Archive(spark, folder).read("clima_feed")]
     if loaded_before:
         feeds = [feed.where(before(loaded_before)) for feed in feeds]
     return SalesChain.from_raw(*feeds, today)
@@ -48,7 +54,7 @@ def sales_chain(spark: SparkSession, folder: str, today: date, loaded_before: da
 
 def valid_orders(spark: SparkSession, folder: str, today: date) -> DataFrame:
     """The latest version of every order, if it is valid."""
-    return approved(sales.judged_orders(Archive(spark, folder).read("vendas_feed"), today))
+    return approved(sales.judged_orders(raw_orders(spark, folder), today))
 
 
 def valid_vendor_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,19 +11,13 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_DEFAULTS = {
+_AT_START = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# Without its native library, Hadoop starts several processes for every local file that Spark's
-# default checkpoint manager renames.
-_ON_ONE_MACHINE = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,10 +25,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
     No job depends on these settings: results are the same in any session time zone.
     """
-    builder = SparkSession.builder.appName("tillhouse").config(map=_DEFAULTS)
-    if master:
-        builder = builder.master(master).config(map=_ON_ONE_MACHINE if master.startswith("local") else {})
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("tillhouse").config(map=_AT_START | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def tune_file_handling(spark: SparkSession) -> None:
+    """Speed up work with many files. No result changes, and a setting that the session has made stays."""
+    context = spark.sparkContext
+    # Spark would start one listing task for each file of a micro-batch and each partition of a table.
+    preferred = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * context.defaultParallelism)}
+    if context.master.startswith("local"):
+        # Without Hadoop's native library, the default manager starts several processes per local rename.
+        preferred["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
+    for name, value in preferred.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

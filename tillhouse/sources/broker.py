@@ -64,3 +64,7 @@ def after_backlog(log: DataFrame, ends: DataFrame) -> DataFrame:
     """The records past :func:`backlog_ends`; a partition without a backlog keeps all of its own."""
     is_new = F.coalesce(F.col("kafka_offset") > F.col("backlog_end"), F.lit(True))
     return log.join(ends, "kafka_partition", "left").where(is_new).drop("backlog_end")
+
+
+def _jaas_text(value: str) -> str:
+    return '"' + value.replace("\\", "\\\\").replace('"', '\\"') + '"'

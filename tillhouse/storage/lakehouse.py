@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import tune_file_handling
 from tillhouse.storage.files import Files, Journal
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.tables import Table, TableSpec, sql_text
@@ -29,6 +30,7 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str, namespace: str = ""):
         if not re.fullmatch(r"[a-z0-9_]*", namespace):
             raise ValueError(f"a namespace has only lower-case letters, digits and underscores: {namespace!r}")
+        tune_file_handling(spark)
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)

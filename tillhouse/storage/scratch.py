@@ -28,10 +28,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return Files(spark, parent).make_temporary_folder(parent)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows with their lineage cut and their partitions kept as they are."""
+    checkpoint_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers and cut their lineage.
 
-    Unlike ``checkpoint()``, Parquet lets each reader fetch only its columns, and its known size lets
+    Unlike a checkpoint, Parquet lets each reader fetch only its columns, and its known size lets
     Spark decide on a broadcast before anything is shuffled.
     """
     spark = rows.sparkSession
