@@ -25,10 +25,14 @@ BAD_DAYS = ["2026-07-01", "2026-02-30", "2026-6-1", " 2026-06-01", "2026-06-01\n
 REGIONS = ["Sul", "SUL", " norte ", "CENTRO-OESTE", "centro-oeste", "Centro-Oeste"]
 BAD_REGIONS = ["Centro Oeste", "Sul\t", "sul\xa0", "", "  ", "são  joão", None]
 INTEGERS = ["1", "+2", " 3\t", "004", "7", "100"]
-BAD_INTEGERS = ["0", "-1", "101", "1.0", "1e1", "+", "1 1", "\x011", "١", "2147483648", "9223372036854775808", "", None]
+BAD_INTEGERS = ["0", "-1", "101", "1.0", "1e1", "+", "1 1", "\x011", "١", str(2**31), str(2**63), "", None]
 AMOUNTS = ["10", "0.005", "1.005", ".5", "5.", "+1.25E2", "1e-2", " 7.10\r", "9999999999.99"]
-BAD_AMOUNTS = ["0.004", "-0.005", "9999999999.995", "1e400", "NaN", "Infinity", "1d", "0x10", "1,5", "1_0", ".", "", None]
-PRODUCTS = ["Microfone", " Cabo para TECLADO ", 'Hub 24", "preto"', "duas\r\nlinhas\n", "só\rum\\", "#😀\t", "", " ", None]
+NOT_NUMBERS = ["NaN", "Infinity", "1d", "0x10", "1,5", "1_0", ".", "", None]
+BAD_AMOUNTS = ["0.004", "-0.005", "9999999999.995", "1e400", *NOT_NUMBERS]
+REVENUES = [1.005, 2.675, 0.005, 99999999.99]
+BAD_REVENUES = [0.004, -0.005, 99999999.995, 1e300, NAN, -INFINITY, None]
+AWKWARD_NAMES = ['Hub 24", "preto"', "duas\r\nlinhas\n", "só\rum\\", "#😀\t", "", " ", None]
+PRODUCTS = ["Microfone", " Cabo para TECLADO ", *AWKWARD_NAMES]
 EVENT_TIMES = [
     "2026-06-28T23:45:00",
     "2026-06-28 23:49:59.9999999",
@@ -37,7 +41,14 @@ EVENT_TIMES = [
     "2026-06-29T23:55:00Z",
     "2026-06-30T23:30:00",
 ]
-BAD_EVENT_TIMES = ["2026-06-28", "2026-06-28T24:00:00", "2026-06-31T10:00:00", "2026-06-28T10:00", "2026-06-28T10:00:00 UTC", None]
+BAD_EVENT_TIMES = [
+    "2026-06-28",
+    "2026-06-28T24:00:00",
+    "2026-06-31T10:00:00",
+    "2026-06-28T10:00",
+    "2026-06-28T10:00:00 UTC",
+    None,
+]
 BROKEN_JSON = [
     '{"evento_id": "cut", "quantidade": 1, "timestamp": "2026',
     '{"evento_id": "debris", "regiao": "Sul"} x',
@@ -60,7 +71,8 @@ SALES_FILES = {
 }
 VENDOR_FILES = {
     "empty.csv": "",
-    ".odd.csv": 'vendor_id,data,regiao,receita\r\n\n +1 ,2026-07-01,"Sul, ""alto""",1e2,more\n2,,,NaN\n3\n,,,\n4,2026-07-01,,2.675',
+    ".odd.csv": 'vendor_id,data,regiao,receita\r\n\n +1 ,2026-07-01,"Sul, ""alto""",1e2,more\n'
+    "2,,,NaN\n3\n,,,\n4,2026-07-01,,2.675",
 }
 
 
@@ -114,7 +126,7 @@ def _odd_rows(rng: random.Random) -> dict[str, list[dict]]:
             "vendor_id": pick([*range(-3, 30), 2**63 - 1]),
             "data": pick([date.fromisoformat(day) for day in DAYS], [None, date(1999, 1, 1)]),
             "regiao": pick(REGIONS, BAD_REGIONS),
-            "receita": pick([1.005, 2.675, 0.005, 99999999.99], [0.004, -0.005, 99999999.995, 1e300, NAN, -INFINITY, None]),
+            "receita": pick(REVENUES, BAD_REVENUES),
             "produto_id": pick([1, 2]),
             "quantidade": pick([1, 2]),
         }
@@ -135,13 +147,15 @@ def _odd_rows(rng: random.Random) -> dict[str, list[dict]]:
         if rng.random() < 0.2:
             field = rng.choice(["produto_id", "quantidade", "loja_id", "lote", "Tipo", "event_time", "a b.c", ""])
             event[field] = rng.choice(["7", " +8 ", 1.5, 2**31, 2**63, True, [1, None], {"a": "b"}, None])
-        return json.dumps(event | pick([{}], [{"flag": True}, {"list": []}, {"nested": {}}, {"ratio": 0.5}, {"ratio": 1}]))
+        extras = [{"flag": True}, {"list": []}, {"nested": {}}, {"ratio": 0.5}, {"ratio": 1}]
+        return json.dumps(event | pick([{}], extras))
 
     def files(texts):
         moments = [datetime(2026, 7, day, tzinfo=UTC) for day in (5, 6, 8, 11)]
-        return [{"file_name": name, "landed_ts": rng.choice(moments), "file_text": text} for name, text in texts.items()]
+        return [{"file_name": name, "landed_ts": rng.choice(moments), "file_text": texts[name]} for name in texts]
 
-    stock_loads = [datetime(2026, 6, day, tzinfo=UTC) + timedelta(seconds=shift) for day in (29, 30) for shift in (-1, 0)]
+    midnights = [datetime(2026, 6, day, tzinfo=UTC) for day in (29, 30)]
+    stock_loads = [midnight + timedelta(seconds=shift) for midnight in midnights for shift in (-1, 0)]
     payloads = [text.encode() for text in [*(stock_json() for _ in range(500)), *BROKEN_JSON, "", " ", "{}"]]
     payloads += [None, b'{"evento_id": "\xff", "timestamp": "2026-06-29T10:00:00"}', b'\n{"produto":\n1}\n']
     weather_lines = [
@@ -154,7 +168,8 @@ def _odd_rows(rng: random.Random) -> dict[str, list[dict]]:
         "clima_feed": [weather_report() for _ in range(150)],
         "receita_feed": [vendor_report() for _ in range(500)],
         "estoque_feed": [
-            stock_event() | lineage(stock_loads) | {"event_time": pick(EVENT_TIMES, BAD_EVENT_TIMES)} for _ in range(500)
+            stock_event() | lineage(stock_loads) | {"event_time": pick(EVENT_TIMES, BAD_EVENT_TIMES)}
+            for _ in range(500)
         ],
         "estoque_log": [
             {

@@ -8,9 +8,12 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from tillhouse.sources.archive import SCHEMAS
 
+_UTC = pa.timestamp("us", "UTC")
+
 
 def run_sql(folder: Path | str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over an archive."""
@@ -24,24 +27,43 @@ def run_sql(folder: Path | str, statement: str) -> pa.Table:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any row order. Doubles may differ by the noise of summation."""
     assert _types(actual) == _types(expected)
+    actual, expected = _sorted(actual), _sorted(expected)
+    if all(column.equals(other) for column, other in zip(actual.columns, expected.columns)):
+        return
     got, wanted = Counter(_rows(actual)), Counter(_rows(expected))
-    surplus, missing = (sorted(rows.elements(), key=_order) for rows in (got - wanted, wanted - got))
+    surplus, missing = list((got - wanted).elements()), list((wanted - got).elements())
     assert len(surplus) == len(missing), f"surplus {surplus[:3]}, missing {missing[:3]}"
     for row, other in zip(surplus, missing):
         assert all(map(_close, row, other)), f"got {row}, expected {other}"
 
 
+def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
+    """:func:`assert_same_table` for two DataFrames, whose columns may come in another order."""
+    assert sorted(actual.columns) == sorted(expected.columns)
+    assert_same_table(actual.select(*expected.columns).toArrow(), expected.toArrow())
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The named columns in sorted order, nulls first: tuples, or plain values for one column."""
+    found = _rows(rows.select(*columns).toArrow())
+    found.sort(key=lambda row: [(value is not None, value) for value in row])
+    return found if len(columns) > 1 else [value for (value,) in found]
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    kinds = ["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types]
+    return list(zip(table.column_names, kinds))
 
 
-def _rows(table: pa.Table) -> list[tuple]:
-    columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
-    return list(zip(*(column.to_pylist() for column in columns)))
+def _sorted(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, with all instants in UTC."""
+    in_utc = [(field.name, _UTC if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+    order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.cast(pa.schema(in_utc)).sort_by([(field.name, "ascending") for field in order])
 
 
-def _order(row: tuple) -> tuple[str, str]:
-    return repr([value for value in row if not isinstance(value, float)]), repr(row)
+def _rows(table: pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def _close(value: object, other: object) -> bool:

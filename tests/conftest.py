@@ -21,12 +21,14 @@ def spark(tmp_path_factory) -> SparkSession:
         # Not UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # Many short jobs never pay back the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[*]", settings)
+    # Two attempts per task, so that tests can make the first one fail.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -36,6 +38,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_archive(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_archive(data_root, tmp_path_factory) -> str:
     """The sample feeds with awkward rows added to each."""
@@ -49,4 +56,19 @@ def empty_archive(data_root, tmp_path_factory) -> str:
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lakehouse:
-    return Lakehouse(spark, str(tmp_path / "lake"), f"test_{uuid4().hex[:8]}")
+    return Lakehouse(spark, str(tmp_path / "the lake"), f"test_{uuid4().hex[:8]}")
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    former = {}
+
+    def change(changes: dict[str, str]) -> None:
+        for name, value in changes.items():
+            former.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in former.items():
+        spark.conf.set(name, value)

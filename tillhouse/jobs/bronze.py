@@ -70,9 +70,10 @@ def load_sales(
 def reload_sales(lake: Lakehouse, folder: str, arrivals: DataFrame | None = None) -> None:
     """Recover from lost load progress: empty bronze sales and load the whole folder afresh.
 
-    Imported history is emptied with the rest and can be imported again.
+    The tables that streams fill from bronze sales start over with it. Imported history is emptied
+    with the rest and can be imported again.
     """
-    for table in map(lake.table, (tables.SALES_HEADERS, tables.RAW_SALES)):
+    for table in map(lake.table, (*tables.FED_BY_RAW_SALES, tables.RAW_SALES)):
         if table.exists():
             table.reset()
     load_sales(lake, folder, arrivals)

@@ -1,15 +1,17 @@
-"""The two daily jobs, from landing files to KPIs: sales with weather, and vendor revenue."""
+"""The daily jobs, from landing files to KPIs: sales with weather, rebuilt or refreshed, and vendor revenue."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs import bronze, gold, silver, tables
+from tillhouse.jobs import bronze, gold, refresh, silver, tables
 from tillhouse.jobs.tasks import Stage, TaskState, run_stages
 from tillhouse.plans import kpis
+from tillhouse.session import concurrently
 from tillhouse.storage.lakehouse import Lakehouse
 
 
@@ -25,15 +27,13 @@ class Landing:
 class DailySales:
     """Load new sales and weather files, rebuild silver from all of bronze, then the star schema and the KPIs.
 
-    ``partitioned`` stores clean sales by load month and the fact and daily KPIs by day, as the
-    incremental jobs need them.
+    Tables that :class:`DailyRefresh` has partitioned stay so, which lets a rebuild repair its work.
     """
 
     lake: Lakehouse
     sales: Landing
     weather: Landing
     today: date
-    partitioned: bool = False
 
     @property
     def run_name(self) -> str:
@@ -63,22 +63,63 @@ class DailySales:
 
     def clean_sales(self) -> int:
         raw = self.lake.read(tables.RAW_SALES)
-        return silver.rebuild_sales(self.lake, raw, self.today, self.run_name, self.partitioned).approved
+        return silver.rebuild_sales(self.lake, raw, self.today, self.run_name, self._partitioned()).approved
 
     def clean_weather(self) -> int:
         return silver.rebuild_weather(self.lake, self.lake.read(tables.RAW_WEATHER), self.run_name).approved
 
     def enrich(self) -> int:
         orders, reports = self.lake.read(tables.SALES), self.lake.read(tables.WEATHER)
-        return silver.enrich_sales(self.lake, orders, reports, self.run_name).approved
+        return silver.enrich_sales(self.lake, orders, reports, self.run_name, self._partitioned()).approved
 
     def model(self) -> int:
         enriched = self.lake.read(tables.ENRICHED_SALES)
-        gold.publish_dimensions(self.lake, enriched)
-        return gold.publish_fact(self.lake, enriched, self.partitioned)
+        writes = [
+            partial(gold.publish_fact, self.lake, enriched, self._partitioned()),
+            partial(gold.publish_dimensions, self.lake, enriched),
+        ]
+        return concurrently(self.lake.spark, writes)[0]
 
     def aggregate(self) -> int:
-        return gold.publish_kpis(self.lake, self.lake.read(tables.SALES_FACT), self.partitioned)
+        return gold.publish_kpis(self.lake, self.lake.read(tables.SALES_FACT), self._partitioned())
+
+    def _partitioned(self) -> bool:
+        orders = self.lake.table(tables.SALES)
+        return orders.exists() and bool(orders.partition_by)
+
+
+class DailyRefresh(DailySales):
+    """The daily job for a long history: the same tables, but only new rows are cleaned and changed days rewritten.
+
+    Clean sales are partitioned by load month and the later tables by day. Its first run takes in all of bronze.
+    """
+
+    @property
+    def run_name(self) -> str:
+        return f"vendas-incremental-{self.today}"
+
+    def run(self) -> dict[str, TaskState]:
+        if self.lake.table(tables.SALES).exists() and not self._partitioned():
+            refresh.partition_tables(self.lake)
+        return super().run()
+
+    def stages(self) -> list[Stage]:
+        loading, cleaning, *_ = super().stages()
+        return [loading, cleaning, {"gold_dias": self.publish_days}, {"gold_totais": self.publish_totals}]
+
+    def clean_sales(self) -> int:
+        refresh.merge_sales(self.lake, self.today, self.run_name)
+        return self.lake.read(tables.SALES).count()
+
+    def clean_weather(self) -> int:
+        return refresh.revise_weather(self.lake, self.run_name)
+
+    def publish_days(self) -> int:
+        refresh.publish_changed_days(self.lake, self.run_name)
+        return self.lake.read(tables.SALES_FACT).count()
+
+    def publish_totals(self) -> int:
+        return refresh.publish_totals(self.lake)
 
 
 @dataclass(frozen=True)

@@ -33,24 +33,36 @@ def apply_expectations(lake: Lakehouse, raw: DataFrame, every: timedelta | None
     """Append the lines of a raw sales stream that meet the expectations, and log each micro-batch's counts."""
     kept, counts = lake.table(tables.EXPECTED_SALES), lake.table(tables.EXPECTATION_COUNTS)
     lines = sales.typed_lines(raw)
-    counted = tally(sales.EXPECTATIONS).alias("counts")
-    count_schema = lines.agg(counted).select(F.inline("counts")).schema
+    count_schema = _counts(lines).schema
     kept.ensure(enforce(lines, sales.EXPECTATIONS).schema)
     counts.ensure(count_schema)
 
     def write(batch: DataFrame, name: str) -> None:
         observation = Observation()
-        if kept.append_once(enforce(batch.observe(observation, counted), sales.EXPECTATIONS), name):
+        observed = batch.observe(observation, tally(sales.EXPECTATIONS).alias("counts"))
+        if kept.append_once(enforce(observed, sales.EXPECTATIONS), name):
             counts.append_once(local_rows(lake.spark, observation.get["counts"], count_schema), name)
         else:
             # A replay: the lines are stored, but the stop may have come before their counts were.
-            counts.append_once(batch.agg(counted).select(F.inline("counts")), name)
+            counts.append_once(_counts(batch), name)
 
     return for_each_batch(lines, kept, write, every)
 
 
-def expectation_totals(lake: Lakehouse) -> DataFrame:
-    """Passed, failed and dropped rows per declared expectation over the whole stream; zeros before any row."""
+def try_expectations(lake: Lakehouse, raw: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    """Log the same counts as :func:`apply_expectations`, but store no line and read only the judged columns."""
+    counts = lake.table(tables.TRIAL_COUNTS)
+    lines = sales.typed_lines(raw).select(*sales.EXPECTED_FIELDS)
+    counts.ensure(_counts(lines).schema)
+    return for_each_batch(lines, counts, lambda batch, name: counts.append_once(_counts(batch), name), every)
+
+
+def expectation_totals(counts: DataFrame) -> DataFrame:
+    """Passed, failed and dropped rows per declared expectation over all logged counts; zeros before any row."""
     names = [(expectation.name, expectation.action.value) for expectation in sales.EXPECTATIONS]
-    declared = local_rows(lake.spark, names, "regra string, acao string")
-    return side_by_side([declared, lake.read(tables.EXPECTATION_COUNTS)], ["regra", "acao"])
+    declared = local_rows(counts.sparkSession, names, "regra string, acao string")
+    return side_by_side([declared, counts], ["regra", "acao"])
+
+
+def _counts(lines: DataFrame) -> DataFrame:
+    return lines.agg(tally(sales.EXPECTATIONS).alias("counts")).select(F.inline("counts"))

@@ -82,8 +82,22 @@ def score(lake: Lakehouse, store: ModelStore, features: DataFrame) -> int:
     )
 
 
+def retrain(lake: Lakehouse, boosting: Boosting = STANDARD_BOOSTING) -> DataFrame:
+    """From the stored daily KPIs: publish features, train, register, promote and score. Returns all versions."""
+    table, store = lake.table(tables.DEMAND_FEATURES), ModelStore(lake, REVENUE_MODEL)
+    table.replace(demand.revenue_features(lake.read(tables.DAILY_KPIS)))
+    register(store, train(table.read(), boosting=boosting))
+    promote_newest(store)
+    score(lake, store, table.read())
+    return version_overview(store)
+
+
 def backtest(
-    lake: Lakehouse, features: DataFrame, periods: int = 3, period_days: int = 28, boosting: Boosting = STANDARD_BOOSTING
+    lake: Lakehouse,
+    features: DataFrame,
+    periods: int = 3,
+    period_days: int = 28,
+    boosting: Boosting = STANDARD_BOOSTING,
 ) -> DataFrame:
     """Backtest the revenue model over rolling periods, store each period's errors and return the predictions."""
     predictions = revenue.backtest(features, periods, period_days, boosting)

@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import tables
-from tillhouse.operators.layout import by_partition, clustered
+from tillhouse.jobs.partitions import BY_DAY, daily_files, spread_days
+from tillhouse.operators.layout import clustered
 from tillhouse.operators.numbering import number_rows
 from tillhouse.plans import kpis, star
 from tillhouse.plans.regions import DAY_AND_REGION
 from tillhouse.session import concurrently
+from tillhouse.storage.catalog import TableSpec
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.tables import TableSpec
-
-BY_DAY = ("data",)
 
 
 def publish(lake: Lakehouse, contents: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, int]:
@@ -45,14 +44,20 @@ def publish_fact(lake: Lakehouse, enriched: DataFrame, by_day: bool = False) ->
     """
     table, fact = lake.table(tables.SALES_FACT), star.sales_fact(enriched)
     if by_day:
-        return table.replace(_daily_files(fact), BY_DAY)
+        return table.replace(daily_files(fact), BY_DAY)
     return table.replace(clustered(fact, DAY_AND_REGION))
 
 
+def publish_vendor_fact(lake: Lakehouse) -> int:
+    """Replace the vendor fact, from the clean reports and the stored dimensions, and return its row count."""
+    inputs = map(lake.read, (tables.VENDOR_REPORTS, tables.CALENDAR, tables.REGIONS))
+    return lake.table(tables.VENDOR_FACT).replace(star.vendor_fact(*inputs))
+
+
 def replace_recent_days(lake: Lakehouse, enriched: DataFrame, today: date, days: int = 7) -> int:
     """Rewrite the fact from ``days`` before today onwards. The files of older days aren't touched."""
     is_recent = F.col("data") >= today - timedelta(days=days)
-    recent = _daily_files(star.sales_fact(enriched.where(is_recent)))
+    recent = daily_files(star.sales_fact(enriched.where(is_recent)))
     return lake.table(tables.SALES_FACT).replace_where(recent, is_recent, BY_DAY)
 
 
@@ -60,7 +65,7 @@ def recluster_fact(lake: Lakehouse, files: int | None = None) -> int:
     """Rewrite the stored fact so that the rows of a day and region lie together. Its content stays the same."""
     table = lake.table(tables.SALES_FACT)
     if table.partition_by:
-        return table.replace(_daily_files(table.read()), BY_DAY)
+        return table.replace(daily_files(table.read()), BY_DAY)
     return table.replace(clustered(table.read(), DAY_AND_REGION, files))
 
 
@@ -106,12 +111,3 @@ def revenue_line(lake: Lakehouse) -> DataFrame:
     )
     numbered = number_rows(totals, [F.desc("data"), "regiao"], "posicao")
     return numbered.withColumn("posicao", F.col("posicao").cast("int"))
-
-
-def spread_days(daily_rows: DataFrame) -> DataFrame:
-    """Spread a few rows per day over all cores. Adaptive execution would leave every day's file to one task."""
-    return daily_rows.repartition(daily_rows.sparkSession.sparkContext.defaultParallelism, *BY_DAY)
-
-
-def _daily_files(fact: DataFrame) -> DataFrame:
-    return by_partition(fact, BY_DAY, then_by=["regiao"])

@@ -13,14 +13,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.jobs import gold, quarantine, tables
+from tillhouse.jobs import quarantine, tables
+from tillhouse.jobs.partitions import BY_DAY, LOAD_MONTH, load_month, spread_days
 from tillhouse.jobs.quarantine import Quarantine
-from tillhouse.jobs.silver import LOAD_MONTH, MANUAL_RUN, load_month
+from tillhouse.jobs.silver import MANUAL_RUN
 from tillhouse.operators.gate import approved, is_approved, rejected
-from tillhouse.operators.matching import join_on_identity, not_yet_in, without_keys_of
+from tillhouse.operators.matching import join_on_identity, not_yet_in, with_keys_of, without_keys_of
 from tillhouse.plans import kpis, sales, weather
 from tillhouse.plans.regions import DAY_AND_REGION
-from tillhouse.plans.sales import ORDER_KEY
+from tillhouse.plans.sales import ORDER_KEY, VERSION_KEY
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Table
@@ -29,8 +30,6 @@ logger = logging.getLogger(__name__)
 
 INSERTED, UPDATED, UNCHANGED = "inserida", "atualizada", "mantida"
 
-_VERSION_KEY = (*ORDER_KEY, *sales.ARRIVAL)
-
 
 class Increment(NamedTuple):
     """The high-water mark, the raw rows past it, the orders approved and rejected among them, and those appended."""
@@ -59,7 +58,7 @@ def append_new_orders(lake: Lakehouse, raw: DataFrame, today: date, run: str = M
     new_rows = raw.where(loaded_after(mark))
     judged = materialize(sales.judged_orders(new_rows, today))
     # The append moves the mark, so the rejections have to be safe first.
-    Quarantine(lake, quarantine.SALES).add_new(rejected(judged), run, _VERSION_KEY)
+    Quarantine(lake, quarantine.SALES).add_new(rejected(judged), run, VERSION_KEY)
     orders = approved(judged) if mark is None else not_yet_in(approved(judged), target.read(), ORDER_KEY)
     if target.exists() and target.partition_by:
         appended = target.append(orders.withColumn(LOAD_MONTH, load_month()), [LOAD_MONTH])
@@ -76,30 +75,46 @@ def merge_orders(lake: Lakehouse, new_rows: DataFrame, today: date, run: str = M
 
     Merge loads in the order they were made. See :func:`order_changes` for the result's columns.
     """
-    changes = order_changes(lake, new_rows, today)
-    _apply_order_changes(lake, changes, run)
+    changes = order_changes(lake, materialize(sales.judged_orders(new_rows, today)))
+    apply_order_changes(lake, changes, run)
     return changes
 
 
-def order_changes(lake: Lakehouse, new_rows: DataFrame, today: date) -> DataFrame:
-    """The judged latest version of each order among new rows, unless the stored version is newer.
+def order_changes(lake: Lakehouse, judged: DataFrame) -> DataFrame:
+    """Those of the judged orders, read twice, that clean sales lack or hold in an older version.
 
     ``former_day`` and ``former_month`` are the stored version's day of sale and load month, null if there is none.
     """
-    judged = materialize(sales.judged_orders(new_rows, today))
     target = lake.table(tables.SALES)
     if not target.exists():
-        target.ensure(approved(judged).schema)
+        target.ensure(approved(judged).withColumn(LOAD_MONTH, load_month()).schema, [LOAD_MONTH])
+    version = F.struct(*sales.PRECEDENCE)
     stored = target.read().select(
-        *ORDER_KEY,
-        F.col("data_venda").alias("former_day"),
-        load_month().alias("former_month"),
-        F.struct(*sales.ARRIVAL).alias("former_arrival"),
+        *ORDER_KEY, F.col("data_venda").alias("former_day"), load_month().alias("former_month"), version.alias("former")
     )
     # Narrowing the table to the new orders first spares it a shuffle when they are few.
-    touched = join_on_identity(stored, judged.select(*ORDER_KEY), ORDER_KEY, "left_semi")
-    is_current = F.col("former_arrival").isNull() | (F.struct(*sales.ARRIVAL) >= F.col("former_arrival"))
-    return materialize(join_on_identity(judged, touched, ORDER_KEY, "left").where(is_current).drop("former_arrival"))
+    touched = with_keys_of(stored, judged, ORDER_KEY)
+    is_newer = F.col("former").isNull() | (version > F.col("former"))
+    return materialize(join_on_identity(judged, touched, ORDER_KEY, "left").where(is_newer).drop("former"))
+
+
+def affected_days(changes: DataFrame) -> DataFrame:
+    """The days whose sales change with :func:`order_changes`: each order's new day and its former one."""
+    days = F.array(F.when(is_approved(), F.col("data_venda")), "former_day")
+    return changes.select(F.explode(days).alias("data")).dropna().distinct()
+
+
+def apply_order_changes(lake: Lakehouse, changes: DataFrame, run: str) -> None:
+    """Store :func:`order_changes`. Of a partitioned table, only the load months they touch are rewritten."""
+    Quarantine(lake, quarantine.SALES).add_new(rejected(changes).drop("former_day", "former_month"), run, VERSION_KEY)
+    target = lake.table(tables.SALES)
+    if not target.partition_by:
+        target.replace(_merged(target.read(), changes, ORDER_KEY))
+        return
+    months = changes.select(F.explode(F.array(F.when(is_approved(), load_month()), "former_month")))
+    touched = F.col(LOAD_MONTH).isin([month for (month,) in months.dropna().distinct().collect()])
+    merged = _merged(target.read().where(touched), changes, ORDER_KEY)
+    target.replace_where(merged.withColumn(LOAD_MONTH, load_month()), touched, [LOAD_MONTH])
 
 
 def update_daily_kpis(
@@ -109,21 +124,21 @@ def update_daily_kpis(
 
     An order affects its new day and its former one. The KPI table must be partitioned by day.
     """
-    changes = order_changes(lake, new_sales, today)
+    changes = order_changes(lake, materialize(sales.judged_orders(new_sales, today)))
     revisions = weather.judged_reports(new_weather)
     stored_weather = lake.table(tables.WEATHER)
     reports = materialize(_merged(stored_weather.read(), revisions, DAY_AND_REGION))
 
-    order_days = changes.select(F.explode(F.array(F.when(is_approved(), F.col("data_venda")), "former_day")))
-    days = sorted(day for (day,) in order_days.union(revisions.select("data")).dropna().distinct().collect())
+    affected = affected_days(changes).union(revisions.select("data").dropna()).distinct()
+    days = sorted(day for (day,) in affected.collect())
     orders = _merged(lake.read(tables.SALES), changes, ORDER_KEY).where(F.col("data_venda").isin(days))
     totals = kpis.daily(approved(sales.with_weather(orders, reports)))
     # KPIs come first: once silver has changed, the former days are no longer known.
-    lake.table(tables.DAILY_KPIS).replace_where(gold.spread_days(totals), F.col("data").isin(days), gold.BY_DAY)
+    lake.table(tables.DAILY_KPIS).replace_where(spread_days(totals), F.col("data").isin(days), BY_DAY)
 
     Quarantine(lake, quarantine.WEATHER).add_new(rejected(revisions), run, (*DAY_AND_REGION, "ingest_ts"))
     stored_weather.replace(reports)
-    _apply_order_changes(lake, changes, run)
+    apply_order_changes(lake, changes, run)
     return days
 
 
@@ -136,7 +151,7 @@ def release_held_sales(lake: Lakehouse, reports: DataFrame) -> DataFrame:
     retried = materialize(sales.with_weather(held.read().drop(*weather.MEASURES), reports))
     released = approved(retried)
     enriched.append(not_yet_in(released, enriched.read(), ORDER_KEY))
-    held.retain(without_keys_of(held.read(), released, ORDER_KEY))
+    held.release(released, ORDER_KEY)
     return retried
 
 
@@ -144,15 +159,3 @@ def _merged(stored: DataFrame, judged: DataFrame, keys: tuple[str, ...]) -> Data
     """Stored rows after a merge: an approved new version replaces its key's row and a rejected one removes it."""
     untouched = without_keys_of(stored.drop(LOAD_MONTH), judged, keys)
     return untouched.unionByName(approved(judged).select(*untouched.columns))
-
-
-def _apply_order_changes(lake: Lakehouse, changes: DataFrame, run: str) -> None:
-    Quarantine(lake, quarantine.SALES).add_new(rejected(changes).drop("former_day", "former_month"), run, _VERSION_KEY)
-    target = lake.table(tables.SALES)
-    if not target.partition_by:
-        target.replace(_merged(target.read(), changes, ORDER_KEY))
-        return
-    months = changes.select(F.explode(F.array(load_month(), "former_month"))).dropna().distinct()
-    touched = F.col(LOAD_MONTH).isin([month for (month,) in months.collect()])
-    merged = _merged(target.read().where(touched), changes, ORDER_KEY)
-    target.replace_where(merged.withColumn(LOAD_MONTH, load_month()), touched, [LOAD_MONTH])

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs import tables
@@ -22,6 +23,7 @@ def track_totals(lake: Lakehouse, raw: DataFrame, every: timedelta | None = None
         kpis.daily_totals(sales.expected_lines(raw)),
         lake.table(tables.LIVE_KPIS),
         kpis.SALE_DAY_AND_REGION,
+        _year_of_sale(),
         every,
         finish=lambda changed: kpis.with_weather(changed, lake.read(tables.WEATHER)),
     )
@@ -30,4 +32,8 @@ def track_totals(lake: Lakehouse, raw: DataFrame, every: timedelta | None = None
 def track_estimates(lake: Lakehouse, raw: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Keep estimates of distinct orders and customers per day and region; the sketches outlive a restart."""
     estimates = kpis.daily_estimates(sales.expected_lines(raw))
-    return upsert_stream(estimates, lake.table(tables.ESTIMATED_KPIS), kpis.SALE_DAY_AND_REGION, every)
+    return upsert_stream(estimates, lake.table(tables.ESTIMATED_KPIS), kpis.SALE_DAY_AND_REGION, _year_of_sale(), every)
+
+
+def _year_of_sale() -> Column:
+    return F.coalesce(F.year("data_venda"), F.lit(0))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import tables
-from tillhouse.operators.matching import without_keys_of
+from tillhouse.operators.matching import with_keys_of, without_keys_of
+from tillhouse.storage.catalog import TableSpec
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.tables import TableSpec
 
 SALES, WEATHER, SALES_WITHOUT_WEATHER, VENDOR_REPORTS = "vendas", "clima", "vendas_clima", "receita"
 
@@ -31,22 +31,33 @@ class Quarantine:
     def read(self) -> DataFrame:
         return self._table.read().where(self._is_own)
 
+    def ensure(self, rows: DataFrame) -> None:
+        """Make sure that the table exists and has the columns of such rows."""
+        self._table.ensure(self._stamped(rows, run="").schema, _PARTITIONS)
+
     def record(self, rows: DataFrame, run: str) -> int:
         """Store a run's rejections. Repeating the run replaces those rows and no others."""
-        return self._table.replace_where(self._stamped(rows, run), self._is_own & (F.col("execucao") == run), _PARTITIONS)
+        return self._replace(self._stamped(rows, run), F.col("execucao") == run)
 
     def restate(self, rows: DataFrame, run: str) -> int:
         """Store the rejections of a full rebuild. It has judged every row again, so it supersedes earlier runs."""
-        return self.retain(self._stamped(rows, run))
+        return self._replace(self._stamped(rows, run), F.lit(True))
 
     def add_new(self, rows: DataFrame, run: str, keys: Sequence[str]) -> int:
         """Add the rows whose keys aren't in quarantine yet, and return their number."""
         unseen = without_keys_of(rows, self.read(), keys) if self._has_columns(keys) else rows
         return self._table.append(self._stamped(unseen, run), _PARTITIONS)
 
-    def retain(self, stored_rows: DataFrame) -> int:
-        """Keep only the given rows of :meth:`read`, with their stamps."""
-        return self._table.replace_where(stored_rows, self._is_own, _PARTITIONS)
+    def release(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Take out the stored rows that share their keys with any of ``rows``. Only their runs are rewritten."""
+        released = rows.select(*keys).distinct()
+        runs = [run for (run,) in with_keys_of(self.read(), released, keys).select("execucao").distinct().collect()]
+        if runs:
+            in_runs = F.col("execucao").isin(runs)
+            self._replace(without_keys_of(self.read().where(in_runs), released, keys), in_runs)
+
+    def _replace(self, stamped: DataFrame, runs: Column) -> int:
+        return self._table.replace_where(stamped, self._is_own & runs, _PARTITIONS)
 
     def _has_columns(self, names: Sequence[str]) -> bool:
         return self._table.exists() and set(names) <= set(self._table.read().columns)

@@ -8,12 +8,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.jobs import tables
 from tillhouse.operators.checks import labelled, row_count
 from tillhouse.session import concurrently
+from tillhouse.sources.archive import Archive
+from tillhouse.sources.landing import deliver
+from tillhouse.sources.literals import local_rows
+from tillhouse.storage import catalog
+from tillhouse.storage.catalog import TableSpec
 from tillhouse.storage.lakehouse import LAYERS, Lakehouse
-from tillhouse.storage.tables import Table, TableSpec
+from tillhouse.storage.tables import Table
 
-FEEDS = ("vendas", "clima", "estoque", "receita")
+# Each feed, by the name of its landing folder, with the bronze table that takes its history.
+FEEDS = {
+    "vendas": tables.RAW_SALES,
+    "clima": tables.RAW_WEATHER,
+    "estoque": tables.RAW_STOCK,
+    "receita": tables.RAW_VENDOR_REPORTS,
+}
 
 
 def create_lakehouse(lake: Lakehouse) -> None:
@@ -30,6 +42,26 @@ def import_history(lake: Lakehouse, history: Mapping[TableSpec, DataFrame]) -> N
     concurrently(lake.spark, imports)
 
 
+def take_over(lake: Lakehouse, archive: Archive) -> None:
+    """Import an archive's loaded feeds into bronze and put its waiting files into the landing folders."""
+    import_history(lake, {spec: archive.read(f"{feed}_feed") for feed, spec in FEEDS.items()})
+    for feed in FEEDS:
+        deliver(archive.read(f"{feed}_files"), lake.landing_folder(feed))
+
+
+def stored_tables(lake: Lakehouse) -> list[Table]:
+    """The tables that exist, each entered in the session's catalog so that SQL finds it by name."""
+    return [table for table in map(lake.table, tables.ALL) if table.exists()]
+
+
+def inventory(lake: Lakehouse) -> DataFrame:
+    """One row per stored table: its name in SQL, its row count, its partition columns and its comment."""
+    stored = stored_tables(lake)
+    sizes = concurrently(lake.spark, [table.read().count for table in stored])
+    rows = [(table.name, size, ", ".join(table.partition_by), table.spec.comment) for table, size in zip(stored, sizes)]
+    return local_rows(lake.spark, rows, "tabela string, linhas bigint, particoes string, comentario string")
+
+
 def require_managed(lake: Lakehouse, specs: Iterable[TableSpec]) -> None:
     """Fail unless the catalog owns the files of these tables."""
     for spec in specs:
@@ -51,11 +83,9 @@ def session_info(spark: SparkSession) -> DataFrame:
 
 def _describe(table: Table) -> DataFrame:
     rows = table.read()
-    quality = table.lake.spark.sql(f"SHOW TBLPROPERTIES {table.name} ('quality')").first()["value"]
+    quality = catalog.describe(table.lake.spark, table.name)["table_properties"]["quality"]
     columns = [
-        F.struct(
-            F.lit(name).alias("coluna"), F.lit(position).alias("posicao"), F.lit(data_type).alias("tipo")
-        )
+        F.struct(F.lit(name).alias("coluna"), F.lit(position).alias("posicao"), F.lit(data_type).alias("tipo"))
         for position, (name, data_type) in enumerate(rows.dtypes, start=1)
     ]
     return row_count(rows).select(F.inline(F.array(*columns)), F.lit(quality).alias("qualidade"), "linhas")

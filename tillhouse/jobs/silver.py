@@ -11,11 +11,10 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillhouse.functions.dates import utc_day
 from tillhouse.jobs import quarantine, tables
+from tillhouse.jobs.partitions import BY_DAY, LOAD_MONTH, daily_files, load_month
 from tillhouse.jobs.quarantine import Quarantine
 from tillhouse.operators.gate import REASON, is_approved
 from tillhouse.plans import sales, vendors, weather
@@ -25,7 +24,6 @@ from tillhouse.storage.tables import Table
 logger = logging.getLogger(__name__)
 
 MANUAL_RUN = "manual"
-LOAD_MONTH = "mes_carga"
 
 
 class Outcome(NamedTuple):
@@ -35,11 +33,6 @@ class Outcome(NamedTuple):
     rejected: int
 
 
-def load_month() -> Column:
-    """The partition of a stored order: the first day of the UTC month in which it was loaded."""
-    return F.trunc(utc_day(F.col("ingest_ts")), "month")
-
-
 def rebuild_sales(
     lake: Lakehouse, raw: DataFrame, today: date, run: str = MANUAL_RUN, by_load_month: bool = False
 ) -> Outcome:
@@ -70,10 +63,13 @@ def rebuild_vendor_reports(lake: Lakehouse, raw: DataFrame, run: str = MANUAL_RU
     return _publish(vendors.judged_reports(raw), lake.table(tables.VENDOR_REPORTS), held, run)
 
 
-def enrich_sales(lake: Lakehouse, orders: DataFrame, reports: DataFrame, run: str = MANUAL_RUN) -> Outcome:
+def enrich_sales(
+    lake: Lakehouse, orders: DataFrame, reports: DataFrame, run: str = MANUAL_RUN, by_day: bool = False
+) -> Outcome:
     """Give valid orders their weather, and hold back those whose day and region have no valid report."""
-    held = Quarantine(lake, quarantine.SALES_WITHOUT_WEATHER)
-    return _publish(sales.with_weather(orders, reports), lake.table(tables.ENRICHED_SALES), held, run)
+    table, held = lake.table(tables.ENRICHED_SALES), Quarantine(lake, quarantine.SALES_WITHOUT_WEATHER)
+    matched = sales.with_weather(orders, reports)
+    return _publish(daily_files(matched), table, held, run, BY_DAY) if by_day else _publish(matched, table, held, run)
 
 
 def _publish(judged: DataFrame, table: Table, held: Quarantine, run: str, partition_by: Sequence[str] = ()) -> Outcome:

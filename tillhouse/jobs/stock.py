@@ -11,10 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.jobs import bronze, tables
 from tillhouse.operators.matching import not_yet_in
 from tillhouse.plans import decoding, stock, stores
+from tillhouse.storage.catalog import TableSpec
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.tables import TableSpec
 from tillhouse.streaming.sinks import append_stream, cached, for_each_batch, upsert_stream
 
+# Stock levels are stored in this many groups of stores. Changing it means resetting their table.
+_STORE_GROUPS = 16
+
 
 def close_windows(
     lake: Lakehouse,
@@ -98,6 +101,7 @@ def track_stock_levels(lake: Lakehouse, every: timedelta | None = None) -> Strea
         stores.shelf_summaries(events.read_stream()),
         lake.table(tables.STOCK_LEVELS),
         stores.SHELF,
+        F.pmod(F.hash("loja_id"), F.lit(_STORE_GROUPS)),
         every,
         finish=lambda changed: stores.stock_levels(changed, events.read()),
     )

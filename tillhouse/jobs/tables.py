@@ -1,12 +1,12 @@
 """The tables of the retail lakehouse."""
 
-from tillhouse.storage.tables import TableSpec
+from tillhouse.storage.catalog import TableSpec
 
-RAW_SALES = TableSpec("bronze", "vendas", "Sales lines as delivered, all fields as text")
+RAW_SALES = TableSpec("bronze", "vendas", "Sales lines as delivered, all fields as text", managed=True)
 SALES_HEADERS = TableSpec("bronze", "vendas_cabecalhos", "The header names of each loaded sales file")
-RAW_WEATHER = TableSpec("bronze", "clima", "Weather reports as delivered")
-RAW_VENDOR_REPORTS = TableSpec("bronze", "receita", "Vendor revenue reports as delivered")
-RAW_STOCK = TableSpec("bronze", "estoque", "Stock movements and store events of the stock feed")
+RAW_WEATHER = TableSpec("bronze", "clima", "Weather reports as delivered", managed=True)
+RAW_VENDOR_REPORTS = TableSpec("bronze", "receita", "Vendor revenue reports as delivered", managed=True)
+RAW_STOCK = TableSpec("bronze", "estoque", "Stock movements and store events of the stock feed", managed=True)
 STOCK_LINES = TableSpec("bronze", "estoque_linhas", "Lines of stock files, every field as text")
 STOCK_FIELDS = TableSpec("bronze", "estoque_campos", "The fields found in stock files, with their merged types")
 TYPED_STOCK = TableSpec("bronze", "estoque_eventos", "Lines of stock files with typed fields")
@@ -20,6 +20,7 @@ SALES = TableSpec("silver", "vendas", "The latest version of each valid order")
 SALES_LINES = TableSpec("silver", "vendas_linhas", "Valid sales lines as sent, repeats included")
 WEATHER = TableSpec("silver", "clima", "The latest valid weather report per day and region")
 ENRICHED_SALES = TableSpec("silver", "vendas_enriquecidas", "Valid orders with the weather of their day and region")
+CHANGED_DAYS = TableSpec("silver", "dias_alterados", "A log of the days whose clean sales or weather have changed")
 VENDOR_REPORTS = TableSpec("silver", "receita", "The latest valid revenue report per vendor and day")
 POSITIVE_REVENUE = TableSpec("silver", "receita_positiva", "Deliveries of vendor reports whose revenue is all positive")
 DELIVERY_VERDICTS = TableSpec("silver", "receita_entregas", "Each vendor delivery with the constraints it violated")
@@ -27,6 +28,7 @@ QUARANTINE = TableSpec("silver", "quarentena", "Rejected rows of every entity, w
 LINE_QUARANTINE = TableSpec("silver", "quarentena_linhas", "Rejected sales lines as sent, with their reasons")
 EXPECTED_SALES = TableSpec("silver", "vendas_declaradas", "Typed sales lines that meet the declared expectations")
 EXPECTATION_COUNTS = TableSpec("silver", "expectativas", "Passed and failed rows per expectation and micro-batch")
+TRIAL_COUNTS = TableSpec("silver", "expectativas_ensaio", "Expectation counts of trial runs, which store no lines")
 USABLE_RECORDS = TableSpec("silver", "estoque_log_validos", "Log records that are complete store events")
 DEAD_LETTERS = TableSpec("silver", "estoque_log_rejeitados", "Unusable log records with their original bytes")
 STORE_EVENTS = TableSpec("silver", "eventos_loja", "Each store event once, as first received")
@@ -52,3 +54,7 @@ WEEK_FORECAST = TableSpec("gold", "previsao_semana", "Forecast revenue per regio
 BACKTEST_ERRORS = TableSpec("gold", "erros_backtest", "Errors of the revenue model per backtest period")
 PRODUCT_FEATURES = TableSpec("gold", "features_produto", "Daily units per product with lags and calendar fields")
 PRODUCT_FORECAST = TableSpec("gold", "previsao_produto", "Predicted units per product on the held-out days")
+
+ALL = tuple(value for value in list(globals().values()) if isinstance(value, TableSpec))
+# Streams add up bronze sales in these tables, which would count every line twice if bronze alone were reloaded.
+FED_BY_RAW_SALES = (SALES_HEADERS, EXPECTED_SALES, EXPECTATION_COUNTS, TRIAL_COUNTS, LIVE_KPIS, ESTIMATED_KPIS)

@@ -136,7 +136,8 @@ def forecast_ahead(model: PipelineModel | None, daily_kpis: DataFrame, days: int
     }
     forecast = F.greatest(PREDICTION, F.lit(0.0))
     for step in range(1, days + 1):
-        scored = predict(model, demand.with_calendar(state.withColumns({"data": F.date_add("last_day", step), **history})))
+        next_day = state.withColumns({"data": F.date_add("last_day", step), **history})
+        scored = predict(model, demand.with_calendar(next_day))
         outcome = F.struct(F.lit(step).alias("passo"), "data", *history, forecast.alias(PREDICTION))
         state = scored.select(
             "regiao",

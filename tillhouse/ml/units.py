@@ -34,7 +34,9 @@ def fit(features: DataFrame) -> PipelineModel | None:
         # The variance of a count grows with its level; weighting keeps a few large products from deciding the fit.
         SQLTransformer(statement=f"SELECT *, {terms}, 1 / (1 + media_movel_7) AS weight FROM __THIS__"),
         VectorAssembler(inputCols=[*UNIT_LAGS, *_TERMS], outputCol="features"),
-        LinearRegression(labelCol=UNITS, predictionCol=PREDICTION, weightCol="weight", solver="normal", regParam=_RIDGE),
+        LinearRegression(
+            labelCol=UNITS, predictionCol=PREDICTION, weightCol="weight", solver="normal", regParam=_RIDGE
+        ),
     ]
     return Pipeline(stages=stages).fit(features)
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import total
 
+PASSED, FAILED = "OK", "FALHOU"
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null."""
@@ -53,7 +55,7 @@ def freshness(rows: DataFrame, day: str, expected: Sequence[date]) -> DataFrame:
     """For each expected day, 'OK' if it is the table's newest day and otherwise 'FALHOU'."""
     newest = rows.agg(F.max(day).alias("ultima_execucao"))
     checked = newest.withColumn("hoje", F.explode(F.array(*map(F.lit, expected))))
-    status = F.when(F.col("ultima_execucao") == F.col("hoje"), "OK").otherwise("FALHOU")
+    status = F.when(F.col("ultima_execucao") == F.col("hoje"), PASSED).otherwise(FAILED)
     return checked.select("hoje", status.alias("status"), "ultima_execucao")
 
 
@@ -67,6 +69,11 @@ def side_by_side(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return both.groupBy(*keys).agg(*[total(name).alias(name) for name in both.columns if name not in keys])
 
 
+def counts_side_by_side(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The row count of each table per key found in any of them, in a column of the table's name."""
+    return side_by_side([rows.select(*keys, F.lit(1).alias(name)) for name, rows in sides.items()], keys)
+
+
 def preview(rows: DataFrame, count: int) -> DataFrame:
     """Any ``count`` rows, each with the row count of the whole table."""
     return rows.limit(count).withColumn("total_linhas", row_count(rows).scalar())

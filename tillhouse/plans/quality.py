@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import total
 from tillhouse.functions.text import capitalized
-from tillhouse.operators.checks import side_by_side
+from tillhouse.operators.checks import counts_side_by_side, side_by_side
 from tillhouse.operators.gate import REASON, holds, is_approved
 from tillhouse.operators.matching import look_up
 from tillhouse.operators.numbering import number_few
@@ -37,8 +37,7 @@ def reason_ranking(quarantined: DataFrame) -> DataFrame:
 
 def fan_out(fact: DataFrame, orders: DataFrame, threshold: int) -> DataFrame:
     """Those of the five regions with more than ``threshold`` fact rows, next to their orders before enrichment."""
-    sides = {"linhas": fact, "linhas_silver": orders}
-    counts = side_by_side([rows.select("regiao", F.lit(1).alias(name)) for name, rows in sides.items()], ["regiao"])
+    counts = counts_side_by_side({"linhas": fact, "linhas_silver": orders}, ["regiao"])
     return number_few(counts.where(F.col("linhas") > threshold), [F.desc("linhas"), "regiao"], "posicao")
 
 

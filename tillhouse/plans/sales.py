@@ -19,17 +19,23 @@ from tillhouse.plans.weather import MEASURES
 ORDER_KEY = ("pedido_id",)
 FIELDS = ("pedido_id", "data_venda", "cliente_id", "produto_id", "produto", "quantidade", "valor", "regiao")
 ARRIVAL = ("ingest_ts", "source_file")
+VERSION_KEY = (*ORDER_KEY, *ARRIVAL)
 COLUMNS = (*FIELDS, *ARRIVAL)
 ENRICHED_COLUMNS = (*("data" if name == "data_venda" else name for name in FIELDS), *MEASURES, "ingest_ts")
 
 # Between two versions of an order in one file, the greater in these fields wins.
 _CONTENT = ("valor", "quantidade", "data_venda", "cliente_id", "produto_id", "produto", "regiao")
+PRECEDENCE = (*ARRIVAL, *_CONTENT)
+
+# The one rule that an order can come to meet just by waiting.
+NOT_IN_THE_FUTURE = "data_nao_futura"
 
 EXPECTATIONS = (
     Expectation("valor_positivo", "valor > 0", Action.DROP),
     Expectation("cliente_informado", "cliente_id IS NOT NULL", Action.DROP),
     Expectation("quantidade_razoavel", "quantidade BETWEEN 1 AND 100", Action.WARN),
 )
+EXPECTED_FIELDS = ("valor", "cliente_id", "quantidade")
 
 
 def rules(today: date) -> dict[str, Column]:
@@ -38,7 +44,7 @@ def rules(today: date) -> dict[str, Column]:
         "valor_positivo": F.col("valor") > 0,
         "quantidade_valida": F.col("quantidade").between(1, 100),
         "cliente_informado": F.col("cliente_id").isNotNull(),
-        "data_nao_futura": F.col("data_venda") <= today,
+        NOT_IN_THE_FUTURE: F.col("data_venda") <= today,
         "regiao_conhecida": is_known_region(),
     }
 
@@ -60,7 +66,12 @@ def order_history(raw: DataFrame) -> DataFrame:
 
 def judged_orders(raw: DataFrame, today: date) -> DataFrame:
     """The latest version of every order with its verdict. A rejected version doesn't bring back an older one."""
-    return judge_all(latest_per_key(standardised(raw), ORDER_KEY, ARRIVAL + _CONTENT), rules(today))
+    return judged_versions(standardised(raw), today)
+
+
+def judged_versions(versions: DataFrame, today: date) -> DataFrame:
+    """:func:`judged_orders` for lines that are :func:`standardised` already."""
+    return judge_all(latest_per_key(versions, ORDER_KEY, PRECEDENCE), rules(today))
 
 
 def judged_lines(raw: DataFrame, today: date) -> DataFrame:

@@ -59,9 +59,10 @@ def running_balance(stock_events: DataFrame) -> DataFrame:
     The running sum goes over windows, not events, so its partitions are bounded by the clock.
     """
     movements = stock_events.where(F.col("tipo").isin(*_DIRECTIONS)).withColumn("regiao", standard_region())
-    so_far = Window.partitionBy("produto_id", "regiao").orderBy("janela_inicio").rowsBetween(Window.unboundedPreceding, 0)
+    keys = ("produto_id", "regiao")
+    so_far = Window.partitionBy(*keys).orderBy("janela_inicio").rowsBetween(Window.unboundedPreceding, 0)
     balance = F.sum(F.col("entrada") - F.col("saida")).over(so_far)
-    return window_totals(movements).select("produto_id", "regiao", "janela_inicio", *_DIRECTIONS, balance.alias("saldo"))
+    return window_totals(movements).select(*keys, "janela_inicio", *_DIRECTIONS, balance.alias("saldo"))
 
 
 def outflow_against_sales(stock_events: DataFrame, orders: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ FROM described JOIN day_counts USING (regiao, chuvoso) GROUP BY regiao, categori
 EXACT_CUSTOMER_REACH = f"""
 WITH {CHAIN}
 SELECT d.data, d.regiao, count(*) AS pedidos_30d,
-       count(DISTINCT cliente_id) FILTER (f.data > d.data - 7) AS clientes_7d, count(DISTINCT cliente_id) AS clientes_30d
+       count(DISTINCT cliente_id) FILTER (f.data > d.data - 7) AS clientes_7d,
+       count(DISTINCT cliente_id) AS clientes_30d
 FROM daily d JOIN fact f ON f.regiao = d.regiao AND f.data BETWEEN d.data - 29 AND d.data GROUP BY ALL"""
 
 REGION_RANKING = f"""

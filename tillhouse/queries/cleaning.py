@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import quarantine, silver, tables
 from tillhouse.jobs.quarantine import Quarantine
-from tillhouse.operators.gate import REASON, approved, rejected
+from tillhouse.operators.gate import REASON, approved, is_approved, rejected
 from tillhouse.plans import sales, vendors, weather
 from tillhouse.queries.replay import FEEDS_END, raw_orders, sales_chain
 from tillhouse.sources.archive import Archive
@@ -60,6 +60,12 @@ def silver_vendor_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read(tables.VENDOR_REPORTS)
 
 
+def vendor_reports_flagged(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest report per vendor and day, valid or not, with ``validado`` as 1 or 0 for tools that sum a flag."""
+    judged = vendors.judged_reports(Archive(spark, folder).read("receita_feed"))
+    return judged.select(*vendors.COLUMNS, is_approved().cast("int").alias("validado"))
+
+
 def sales_quarantine(spark: SparkSession, folder: str, today: date = FEEDS_END) -> DataFrame:
     """Rejected orders with the names of all the rules they fail."""
     judged = sales.judged_orders(raw_orders(spark, folder), today)

@@ -58,3 +58,6 @@ SELECT entidade, pedido_id, data, regiao, cliente_id, produto_id, produto, quant
 FROM (SELECT 'vendas' AS entidade, data_venda AS data, * FROM rejected_orders
       UNION ALL BY NAME SELECT 'clima' AS entidade, * FROM rejected_weather
       UNION ALL BY NAME SELECT 'vendas_clima' AS entidade, * FROM held)"""
+
+FLAGGED_VENDOR_REPORTS = f"""
+WITH {VENDORS} SELECT *, if(receita > 0 AND regiao IS NOT NULL, 1, 0) AS validado FROM latest_reports"""

@@ -36,10 +36,12 @@ LANDED_WEATHER = f"""(
 
 LANDED_VENDOR_REPORTS = f"""(
     SELECT {integer("fields[1]")} AS vendor_id, {day("fields[2]")} AS data, fields[3] AS regiao,
-           {finite(number("fields[4]", "DOUBLE"))} AS receita, file_name AS source_file, file_size, landed_ts AS ingest_ts
+           {finite(number("fields[4]", "DOUBLE"))} AS receita,
+           file_name AS source_file, file_size, landed_ts AS ingest_ts
     FROM {csv_lines("receita_files")})"""
 
-LOG_PAYLOADS = f"(SELECT *, {json_object('payload')} AS doc FROM (SELECT *, try(decode(kafka_value)) AS payload FROM estoque_log))"
+LOG_PAYLOADS = f"""(
+    SELECT *, {json_object("payload")} AS doc FROM (SELECT *, try(decode(kafka_value)) AS payload FROM estoque_log))"""
 
 STORE_EVENT_FIELDS = f"""
     {json_text("evento_id")} AS evento_id, {json_text("timestamp")} AS event_time, {json_text("loja_id")} AS loja_id,
@@ -86,7 +88,8 @@ LOADED_VENDOR_REPORTS = f"SELECT * EXCLUDE (ingest_ts) FROM {LANDED_VENDOR_REPOR
 
 LOADED_STOCK_LINES = f"""
 SELECT {json_text("evento_id")} AS evento_id, {json_text("timestamp")} AS event_time, {json_text("loja_id")} AS loja_id,
-       {json_text("produto_id")} AS produto_id, {json_text("regiao")} AS regiao, {json_text("quantidade")} AS quantidade,
+       {json_text("produto_id")} AS produto_id, {json_text("regiao")} AS regiao,
+       {json_text("quantidade")} AS quantidade,
        {json_text("tipo")} AS tipo, {json_text("tipo_evento")} AS tipo_evento, {json_text("lote")} AS lote,
        {instant(json_text("timestamp"))} AS event_ts, file_name AS source_file
 FROM {json_lines("estoque_files")}"""

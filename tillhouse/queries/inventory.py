@@ -15,6 +15,7 @@ from tillhouse.plans import stock
 from tillhouse.queries.replay import FEEDS_END, land, periods, valid_orders
 from tillhouse.sources.archive import Archive
 from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.streaming.sinks import PARTITION
 
 _RESTARTS = (date(2026, 6, 29), date(2026, 6, 30))
 
@@ -95,7 +96,7 @@ def store_stock_level_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The stock level of each store and product at the end of the log."""
     lake = _with_store_events(spark, folder)
     streams.track_stock_levels(lake)
-    return lake.read(tables.STOCK_LEVELS)
+    return lake.read(tables.STOCK_LEVELS).drop(PARTITION)
 
 
 def _stock_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,8 @@ def _windowed(rows: str) -> str:
 windowed AS (
     SELECT *, janela_inicio + INTERVAL 5 MINUTE AS janela_fim,
            janela_inicio + INTERVAL 15 MINUTE <= max(event_ts) OVER () AS closed
-    FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, event_ts) AS janela_inicio FROM ({rows}) WHERE event_ts IS NOT NULL))"""
+    FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, event_ts) AS janela_inicio
+          FROM ({rows}) WHERE event_ts IS NOT NULL))"""
 
 
 _FEED = _windowed(f"SELECT *, {instant('event_time')} AS event_ts FROM estoque_feed")
@@ -75,7 +76,8 @@ FROM outflows o FULL JOIN sold s USING (data, regiao, produto_id)"""
 
 SORTED_DELAYS = f"""
 WITH {_FEED}
-SELECT date_trunc('hour', ingest_ts) AS hora, list_sort(list((epoch_us(ingest_ts) - epoch_us(event_ts)) / 1e6)) AS delays
+SELECT date_trunc('hour', ingest_ts) AS hora,
+       list_sort(list((epoch_us(ingest_ts) - epoch_us(event_ts)) / 1e6)) AS delays
 FROM windowed GROUP BY ALL"""
 
 DEAD_LETTERS = f"""

@@ -43,7 +43,8 @@ def silver_sales_upsert(
     raw, lake = raw_orders(spark, folder), Lakehouse.temporary(spark)
     silver.rebuild_sales(lake, raw.where(before(built_on)), today, by_load_month=True)
     changes = incremental.merge_orders(lake, raw.where(~before(built_on)), today, run=today.isoformat())
-    actions = changes.select("pedido_id", F.when(F.col("former_day").isNull(), INSERTED).otherwise(UPDATED).alias("acao"))
+    action = F.when(F.col("former_day").isNull(), INSERTED).otherwise(UPDATED)
+    actions = changes.select("pedido_id", action.alias("acao"))
     merged = join_on_identity(lake.read(tables.SALES), actions, sales.ORDER_KEY, "left")
     return merged.select(*sales.COLUMNS, F.coalesce("acao", F.lit(UNCHANGED)).alias("acao"))
 

@@ -7,7 +7,8 @@ LOAD_AUDIT = " UNION ALL ".join(
     f"""
     SELECT '{feed}' AS tabela, coalesce(sum(n), 0)::BIGINT AS linhas, count(*) AS arquivos,
            min(earliest) AS primeira_ingestao, max(latest) AS ultima_ingestao
-    FROM (SELECT count(*) AS n, min(ingest_ts) AS earliest, max(ingest_ts) AS latest FROM {feed} GROUP BY source_file)"""
+    FROM (SELECT count(*) AS n, min(ingest_ts) AS earliest, max(ingest_ts) AS latest
+          FROM {feed} GROUP BY source_file)"""
     for feed in ("vendas_feed", "clima_feed", "estoque_feed", "receita_feed")
 )
 
@@ -43,7 +44,8 @@ FROM rejected_orders GROUP BY motivo_reprovacao"""
 KPI_FRESHNESS = f"""
 WITH {CHAIN}
 SELECT hoje, if(ultima_execucao = hoje, 'OK', 'FALHOU') AS status, ultima_execucao
-FROM (SELECT unnest([DATE '2026-06-30', DATE '2026-07-01']) AS hoje, (SELECT max(data) FROM daily) AS ultima_execucao)"""
+FROM (SELECT unnest([DATE '2026-06-30', DATE '2026-07-01']) AS hoje,
+             (SELECT max(data) FROM daily) AS ultima_execucao)"""
 
 KEY_UNIQUENESS = " UNION ALL ".join(
     f"""

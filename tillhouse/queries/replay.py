@@ -15,8 +15,8 @@ from tillhouse.plans import sales, vendors
 from tillhouse.plans.chain import SalesChain
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.landing import deliver
+from tillhouse.storage.catalog import TableSpec
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.storage.tables import TableSpec
 
 # The last day of the loaded feeds, which queries take for today, and the day the last waiting file landed.
 FEEDS_END = date(2026, 6, 30)

@@ -4,7 +4,8 @@ The statements expect each feed as a view under its name and a session in UTC.
 """
 
 REGIONS = "('Sudeste', 'Sul', 'Nordeste', 'Norte', 'Centro-Oeste')"
-SALE_COLUMNS = "pedido_id, data_venda, cliente_id, produto_id, produto, quantidade, valor, regiao, ingest_ts, source_file"
+SALE_COLUMNS = """pedido_id, data_venda, cliente_id, produto_id, produto, quantidade, valor, regiao,
+    ingest_ts, source_file"""
 LATEST_VERSION_FIRST = """ingest_ts DESC, source_file DESC, valor DESC NULLS LAST, quantidade DESC NULLS LAST,
     data_venda DESC NULLS LAST, cliente_id DESC NULLS LAST, produto_id DESC NULLS LAST,
     produto DESC NULLS LAST, regiao DESC NULLS LAST"""
@@ -27,7 +28,8 @@ def number(text: str, data_type: str) -> str:
 
 
 def day(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001' THEN TRY_CAST({text} AS DATE) END"
+    well_formed = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001'"
+    return f"CASE WHEN {well_formed} THEN TRY_CAST({text} AS DATE) END"
 
 
 def instant(text: str) -> str:
@@ -80,7 +82,8 @@ def csv_lines(files: str) -> str:
     SELECT *, list_transform(
         regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
         lambda field: nullif(
-            CASE WHEN regexp_full_match(field, '"(?:[^"]|"")*"') THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+            CASE WHEN regexp_full_match(field, '"(?:[^"]|"")*"') THEN replace(field[2:-2], '""', '"')
+                 ELSE field END, '')
     ) AS fields
     FROM {file_lines(files)})"""
 
@@ -119,7 +122,8 @@ def weather_steps(raw: str = "clima_feed") -> str:
     return f"""
 latest_weather AS (
     SELECT * EXCLUDE (source_file),
-           (temp_media IS NOT NULL AND chuva_mm >= 0 AND umidade_pct BETWEEN 0 AND 100 AND regiao IN {REGIONS}) IS TRUE AS ok
+           (temp_media IS NOT NULL AND chuva_mm >= 0 AND umidade_pct BETWEEN 0 AND 100
+            AND regiao IN {REGIONS}) IS TRUE AS ok
     FROM (SELECT {day("data")} AS data, {region("regiao")} AS regiao, {finite("temp_media")} AS temp_media,
                  {finite("chuva_mm")} AS chuva_mm, TRY_CAST(umidade_pct AS INT) AS umidade_pct, ingest_ts, source_file
           FROM {raw})

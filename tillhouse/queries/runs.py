@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs import setup, tables
-from tillhouse.jobs.daily import DailySales, DailyVendorRevenue
+from tillhouse.jobs import health, setup, tables
+from tillhouse.jobs.daily import DailyRefresh, DailySales, DailyVendorRevenue, Landing
 from tillhouse.jobs.tasks import TaskFailed, task_states
-from tillhouse.queries.replay import FILES_END, land
+from tillhouse.queries.replay import FEEDS_END, FILES_END, land
+from tillhouse.session import concurrently
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.literals import local_rows
 from tillhouse.storage.lakehouse import Lakehouse
@@ -40,16 +42,41 @@ def daily_run_resume(spark: SparkSession, folder: str, today: date = FILES_END)
     return local_rows(spark, report, "tarefa string, primeiro_estado string, tentativa int, linhas bigint")
 
 
+def daily_refresh(spark: SparkSession, folder: str, today: date = FILES_END, last_run: date = FEEDS_END) -> DataFrame:
+    """Run the incremental daily job before and after the waiting files land, and return the daily KPI table."""
+    lake = Lakehouse.temporary(spark)
+    _import_history(lake, folder, "vendas", "clima")
+    DailyRefresh(lake, Landing(lake.landing_folder("vendas")), Landing(lake.landing_folder("clima")), last_run).run()
+    DailyRefresh(lake, land(lake, folder, "vendas"), land(lake, folder, "clima"), today).run()
+    stored = lake.read(tables.DAILY_KPIS)
+    return stored.select("data", *stored.drop("data").columns)
+
+
+def lakehouse_health(spark: SparkSession, folder: str, today: date = FILES_END) -> DataFrame:
+    """Run the daily sales job, then check its stored tables for freshness, repeats, losses and missing keys."""
+    job = _daily_sales(spark, folder, today)
+    job.run()
+    return health.health_report(job.lake, today)
+
+
 def vendor_daily_run(spark: SparkSession, folder: str, today: date = FILES_END) -> DataFrame:
     """Run the daily vendor job from landing files to KPIs and return its KPI table."""
     lake = Lakehouse.temporary(spark)
-    setup.import_history(lake, {tables.RAW_VENDOR_REPORTS: Archive(spark, folder).read("receita_feed")})
-    DailyVendorRevenue(lake, land(lake, folder, "receita"), today).run()
+    DailyVendorRevenue(lake, *_take_over(lake, folder, "receita"), today).run()
     return lake.read(tables.VENDOR_KPIS)
 
 
 def _daily_sales(spark: SparkSession, folder: str, today: date) -> DailySales:
-    archive, lake = Archive(spark, folder), Lakehouse.temporary(spark)
-    history = {tables.RAW_SALES: archive.read("vendas_feed"), tables.RAW_WEATHER: archive.read("clima_feed")}
-    setup.import_history(lake, history)
-    return DailySales(lake, land(lake, folder, "vendas"), land(lake, folder, "clima"), today)
+    lake = Lakehouse.temporary(spark)
+    return DailySales(lake, *_take_over(lake, folder, "vendas", "clima"), today)
+
+
+def _take_over(lake: Lakehouse, folder: str, *feeds: str) -> list[Landing]:
+    """Land the waiting files of the feeds while their history is imported."""
+    deliveries = [partial(land, lake, folder, feed) for feed in feeds]
+    return concurrently(lake.spark, [partial(_import_history, lake, folder, *feeds), *deliveries])[1:]
+
+
+def _import_history(lake: Lakehouse, folder: str, *feeds: str) -> None:
+    archive = Archive(lake.spark, folder)
+    setup.import_history(lake, {setup.FEEDS[feed]: archive.read(f"{feed}_feed") for feed in feeds})

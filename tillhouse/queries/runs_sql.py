@@ -20,6 +20,19 @@ UNION ALL SELECT 'silver_vendas_clima', 'falhou', 2, count(*) FROM enriched
 UNION ALL SELECT 'gold_fato', 'pendente', 2, count(*) FROM fact
 UNION ALL SELECT 'gold_kpis', 'pendente', 2, count(*) FROM daily"""
 
+HEALTH_AFTER_DAILY_JOB = f"""
+WITH {_DAILY_JOB},
+findings AS (
+    SELECT 'kpis_em_dia' AS verificacao, 1 AS examinados,
+           (max(data) IS DISTINCT FROM DATE '2026-07-14')::BIGINT AS falhas FROM daily
+    UNION ALL SELECT 'kpis_conferem', count(*), 0 FROM daily
+    UNION ALL SELECT 'pedidos_unicos', count(*), count(pedido_id) - count(DISTINCT pedido_id) FROM fact
+    UNION ALL SELECT 'pedidos_preservados', count(DISTINCT (data_venda, regiao)), 0 FROM valid_orders
+    UNION ALL SELECT 'dim_produto_completa', count(*), 0 FROM products
+    UNION ALL SELECT 'dim_tempo_completa', count(*), 0 FROM calendar
+    UNION ALL SELECT 'dim_regiao_completa', count(*), 0 FROM regions)
+SELECT *, if(falhas = 0, 'OK', 'FALHOU') AS status FROM findings"""
+
 VENDOR_JOB_KPIS = f"""
 WITH {vendor_steps(f"(FROM receita_feed UNION ALL BY NAME FROM {LANDED_VENDOR_REPORTS})")}
 SELECT data, regiao, count(*) AS total_pedidos, sum(receita)::DECIMAL(20, 2) AS receita_dia,

@@ -10,6 +10,7 @@ from tillhouse.plans import weather
 from tillhouse.queries.replay import land
 from tillhouse.sources.archive import Archive
 from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.streaming.sinks import PARTITION
 
 
 def declared_sales_flow(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,8 +30,8 @@ def declared_silver_sales(spark: SparkSession, folder: str) -> DataFrame:
 def expectation_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """How many streamed sales lines pass and fail each expectation."""
     lake = Lakehouse.temporary(spark)
-    declared.apply_expectations(lake, Archive(spark, folder).stream("vendas_feed"))
-    return declared.expectation_totals(lake)
+    declared.try_expectations(lake, Archive(spark, folder).stream("vendas_feed"))
+    return declared.expectation_totals(lake.read(tables.TRIAL_COUNTS))
 
 
 def sales_weather_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,11 +39,11 @@ def sales_weather_stream(spark: SparkSession, folder: str) -> DataFrame:
     archive, lake = Archive(spark, folder), Lakehouse.temporary(spark)
     lake.table(tables.WEATHER).replace(approved(weather.judged_reports(archive.read("clima_feed"))))
     live.track_totals(lake, archive.stream("vendas_feed"))
-    return lake.read(tables.LIVE_KPIS)
+    return lake.read(tables.LIVE_KPIS).drop(PARTITION)
 
 
 def kpi_daily_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct orders and customers per day and region on the sales stream."""
     lake = Lakehouse.temporary(spark)
     live.track_estimates(lake, Archive(spark, folder).stream("vendas_feed"))
-    return lake.read(tables.ESTIMATED_KPIS)
+    return lake.read(tables.ESTIMATED_KPIS).drop(PARTITION)

@@ -44,7 +44,8 @@ def field_profile(lines: DataFrame) -> DataFrame:
     """
     records = with_record(lines, "map<string, variant>")
     fields = records.select("source_file", F.explode_outer("record").alias("campo", "value"))
-    kinds = fields.groupBy("campo", "source_file", F.substring_index(F.schema_of_variant("value"), "<", 1).alias("kind"))
+    outer_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
+    kinds = fields.groupBy("campo", "source_file", outer_type.alias("kind"))
     kind = F.col("kind")
     is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
     fits = {

@@ -17,6 +17,8 @@ _AWKWARD_NAME = r"\A[_.~]|:|\.(?:_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zs
 _ENCODED_NAME = r"\A~(.*)~\z"
 # By default a file stream skips files a week older than its newest; a late delivery must still load.
 _ANY_AGE = "36500d"
+# A backlog is worked off in micro-batches of this size, so that a failure costs only the last of them.
+FILES_PER_BATCH = 20_000
 
 
 def deliver(files: DataFrame, folder: str) -> int:
@@ -35,8 +37,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """As :func:`read_lines`, as a stream that takes each file once."""
-    return _lines(spark.readStream.option("maxFileAge", _ANY_AGE).text(literal_path(folder), lineSep="\n"))
+    """As :func:`read_lines`, as a stream that takes each file once, the oldest first."""
+    reader = spark.readStream.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=FILES_PER_BATCH)
+    return _lines(reader.text(literal_path(folder), lineSep="\n"))
 
 
 def column_name(field: str, reserved: Collection[str]) -> str:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -40,6 +42,16 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder that is removed after the block."""
+        folder = self.make_temporary_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+            self._system.cancelDeleteOnExit(self._path(folder))
+
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file or folder its name, which must be free."""
         if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):

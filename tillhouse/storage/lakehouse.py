@@ -8,9 +8,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import tune_file_handling
+from tillhouse.storage.catalog import TableSpec, create_database
 from tillhouse.storage.files import Files, Journal
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.tables import Table, TableSpec, sql_text
+from tillhouse.storage.tables import Table
 
 LAYERS = {
     "landing": "Files as their senders delivered them",
@@ -35,6 +36,7 @@ class Lakehouse:
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)
         self.namespace = namespace
+        self._layers: set[str] = set()
         self._tables: dict[TableSpec, Table] = {}
 
     @classmethod
@@ -47,10 +49,9 @@ class Lakehouse:
 
     def create_layer(self, layer: str) -> None:
         """Create the layer's database where it is missing."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "
-            f"COMMENT {sql_text(LAYERS[layer])} LOCATION {sql_text(f'{self.root}/{layer}')}"
-        )
+        if layer not in self._layers:
+            create_database(self.spark, self.database(layer), LAYERS[layer], f"{self.root}/{layer}")
+            self._layers.add(layer)
 
     def landing_folder(self, feed: str) -> str:
         """The folder that a feed's files are delivered to, created where it is missing."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,7 +42,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, Parquet lets each reader fetch only its columns, and its known size lets
     Spark decide on a broadcast before anything is shuffled.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+    return _written(rows.sparkSession, rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that an endless stream leaves no files behind.
+
+    The rows come back in ``spark``: a stateful stream's own session runs without adaptive execution.
+    """
+    parent = checkpoint_folder(spark)
+    with Files(spark, parent).temporary_folder(parent) as folder:
+        yield _written(spark, rows, folder)
+
+
+def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(literal_path(f"{folder}/rows"))

@@ -3,10 +3,10 @@
 Spark's own overwrite empties a table before it writes and refuses to read the table meanwhile, and
 its append doubles rows when a job is retried. So a replacement goes to a new folder before the
 catalog is pointed at it, and an append is a named folder that appears once. Superseded folders stay
-for readers that still use them; expiring them is left to the storage's retention rules.
+for readers that still use them; expiring them is left to whoever runs the storage.
 
-Each table's location and schema are also recorded beside the data, so that a session without a
-persistent metastore finds the tables of earlier runs.
+Each table's definition is also recorded beside the data, so that a session without a persistent
+metastore finds the tables of earlier runs.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
 from functools import wraps
 from typing import TYPE_CHECKING, NamedTuple
@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.storage import catalog
+from tillhouse.storage.catalog import Definition, TableSpec, sql_text
 from tillhouse.storage.files import literal_path
 
 if TYPE_CHECKING:
@@ -32,20 +34,6 @@ if TYPE_CHECKING:
 logger = logging.getLogger(__name__)
 
 
-def sql_text(value: str | None) -> str:
-    """A SQL string literal."""
-    return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's place and description. Its layer is also stored as the table property ``quality``."""
-
-    layer: str
-    name: str
-    comment: str
-
-
 class Split(NamedTuple):
     """The outcome of :meth:`Table.replace_keeping`: two row counts, and the rows that were left out."""
 
@@ -54,34 +42,13 @@ class Split(NamedTuple):
     rest: DataFrame
 
 
-@dataclass(frozen=True)
-class _Definition:
-    location: str
-    columns: dict[str, str]
-    partition_by: list[str]
-    generation: int = 0
-
-
-def _columns(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
-
-
-def _ddl(columns: dict[str, str]) -> str:
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
-
-
-def _counted(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows"), *metrics), observation
-
-
-def _exclusive(write):
+def _exclusive(method):
     """Let one thread at a time change a table: tasks that run side by side share the quarantine."""
 
-    @wraps(write)
+    @wraps(method)
     def locked(table: Table, *args, **kwargs):
         with table.lock:
-            return write(table, *args, **kwargs)
+            return method(table, *args, **kwargs)
 
     return locked
 
@@ -95,18 +62,21 @@ class Table:
         self.name = f"{lake.database(spec.layer)}.{spec.name}"
         self.lock = threading.RLock()
         self._spark = lake.spark
-        self._home = f"{lake.root}/{spec.layer}/{spec.name}"
         self._journal = lake.journal(f"tables/{spec.layer}.{spec.name}")
+        self._registered: Definition | None = None
 
     def exists(self) -> bool:
         return self._definition() is not None
 
-    def require(self) -> None:
-        """Make sure that the catalog has the table, or raise ``LookupError``."""
-        self._existing()
+    def require(self) -> Definition:
+        """Make sure that the catalog has the table and return its definition, or raise ``LookupError``."""
+        definition = self._definition()
+        if definition is None:
+            raise LookupError(f"table {self.name} does not exist under {self.lake.root}")
+        return definition
 
     def read(self) -> DataFrame:
-        """The rows as they are now, including those that a stream or another application has added."""
+        """The rows as they are now, including those that a stream or another application has written."""
         self.require()
         self.refresh()
         return self._spark.table(self.name)
@@ -116,29 +86,41 @@ class Table:
         self.require()
         return self._spark.readStream.table(self.name)
 
+    def refresh(self) -> None:
+        """Drop the session's cached list of the table's files, so that SQL by name sees new ones."""
+        self._spark.catalog.refreshTable(self.name)
+
     @property
     def partition_by(self) -> list[str]:
-        return self._existing().partition_by
+        return self.require().partition_by
 
     @property
     def progress_folder(self) -> str:
         """The checkpoint of the stream that fills this table. It is a new one after :meth:`reset`."""
-        definition = self._definition()
-        generation = definition.generation if definition else 0
-        return f"{self.lake.root}/progress/{self.spec.layer}.{self.spec.name}/{generation}"
+        return f"{self.lake.root}/progress/{self.spec.layer}.{self.spec.name}/{self._generation()}"
 
     @_exclusive
-    def ensure(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def ensure(self, schema: StructType, partition_by: Sequence[str] = ()) -> Definition:
         """Create the table where it is missing, and add the columns it lacks; stored rows read null there."""
-        self._widened(schema, partition_by)
+        columns = _columns(schema)
+        definition = self._definition()
+        if definition is None:
+            return self._define(Definition(self._empty_folder(), columns, list(partition_by)))
+        if definition.partition_by != list(partition_by):
+            raise ValueError(f"{self.name} is partitioned by {definition.partition_by}, not by {list(partition_by)}")
+        retyped = [name for name, data_type in columns.items() if definition.columns.get(name, data_type) != data_type]
+        if retyped:
+            raise ValueError(f"{self.name} stores {retyped} with other types")
+        widened = replace(definition, columns=definition.columns | columns)
+        return definition if widened == definition else self._define(widened)
 
     @_exclusive
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Replace all rows and return their number. ``rows`` may read this table; a failure leaves it as it was."""
-        location = self._new_location()
+        location = self._replacement_folder()
         counted, observation = _counted(rows)
         counted.write.partitionBy(*partition_by).parquet(location)
-        self._switch(location, rows.schema, partition_by)
+        self._define(Definition(location, _columns(rows.schema), list(partition_by), self._generation()))
         count = observation.get["rows"]
         logger.info("%s: replaced by %d rows", self.name, count)
         return count
@@ -151,14 +133,15 @@ class Table:
 
         Both parts come out of one pass and one write, as two folders of which the table takes one.
         """
-        folder = self._new_location()
+        folder = self._replacement_folder()
         flagged = rows.withColumn("kept", F.coalesce(keep, F.lit(False)))
         counted, observation = _counted(flagged, F.count_if("kept").alias("kept"))
         counted.write.partitionBy("kept", *partition_by).parquet(folder)
         location, rest = f"{folder}/kept=true", f"{folder}/kept=false"
         for part in (location, rest):
             self.lake.files.make_folder(part)
-        self._switch(location, StructType([rows.schema[name] for name in (*columns, *partition_by)]), partition_by)
+        schema = StructType([rows.schema[name] for name in (*columns, *partition_by)])
+        self._define(Definition(location, _columns(schema), list(partition_by), self._generation()))
         counts = observation.get
         left_out = self._spark.read.schema(rows.schema).parquet(literal_path(rest))
         return Split(counts["kept"], counts["rows"] - counts["kept"], left_out.drop(*partition_by))
@@ -172,30 +155,31 @@ class Table:
         """
         identity = F.array(*[F.col(name).cast("string") for name in partition_by])
         held = self.read().where(partitions).select(identity).distinct().collect() if self.exists() else []
-        definition = self._widened(rows.schema, partition_by)
+        definition = self.ensure(rows.schema, partition_by)
         counted, observation = _counted(
-            self._aligned(rows, definition).where(partitions), F.collect_set(identity).alias("written")
+            _aligned(rows, definition).where(partitions), F.collect_set(identity).alias("written")
         )
         counted.write.insertInto(self.name, overwrite=True)
         metrics = observation.get
         for (values,) in held:
             if values not in metrics["written"]:
                 self._empty_partition(definition, values)
-        self.refresh()
+        self._after_insertion(definition)
         return metrics["rows"]
 
     @_exclusive
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Add rows, widening the table to their columns, and return their number."""
-        counted, observation = _counted(self._aligned(rows, self._widened(rows.schema, partition_by)))
+        definition = self.ensure(rows.schema, partition_by)
+        counted, observation = _counted(_aligned(rows, definition))
         counted.write.insertInto(self.name)
-        self.refresh()
+        self._after_insertion(definition)
         return observation.get["rows"]
 
     @_exclusive
     def append_once(self, rows: DataFrame, batch: str) -> bool:
         """Add a named batch to an unpartitioned table, whole or not at all; false if it was there already."""
-        location = self._widened(rows.schema, ()).location
+        location = self.ensure(rows.schema).location
         if self.lake.files.exists(f"{location}/{batch}"):
             return False
         draft = f"{location}/_{uuid4().hex}"
@@ -211,96 +195,70 @@ class Table:
     @_exclusive
     def reset(self) -> None:
         """Empty the table but keep it defined. In the same step, the stream that fills it forgets its progress."""
-        old = self._existing()
-        location = self._new_location()
-        self.lake.files.make_folder(location)
-        self._redefine(old, replace(old, location=location, generation=old.generation + 1))
+        old = self.require()
+        self._define(replace(old, location=self._empty_folder(), generation=old.generation + 1))
 
-    def refresh(self) -> None:
-        """Drop the session's cached list of the table's files, so that SQL by name sees new ones."""
-        self._spark.catalog.refreshTable(self.name)
-
-    def _definition(self) -> _Definition | None:
+    @_exclusive
+    def _definition(self) -> Definition | None:
+        """The recorded definition. The catalog is made to follow it, whichever application recorded it."""
         record = self._journal.latest()
         if record is None:
             return None
-        definition = _Definition(**record)
-        if not self._spark.catalog.tableExists(self.name):
-            self._register(definition)
-        return definition
+        definition = Definition(**record)
+        return definition if definition == self._registered else self._register(definition)
 
-    def _existing(self) -> _Definition:
-        definition = self._definition()
-        if definition is None:
-            raise LookupError(f"table {self.name} does not exist under {self.lake.root}")
-        return definition
+    def _define(self, definition: Definition) -> Definition:
+        self.lake.create_layer(self.spec.layer)
+        self._journal.append(asdict(definition))
+        return self._register(definition)
 
-    def _widened(self, schema: StructType, partition_by: Sequence[str]) -> _Definition:
-        columns = _columns(schema)
-        definition = self._definition()
-        if definition is None:
-            definition = _Definition(self._home, columns, list(partition_by))
-            self._redefine(None, definition)
-        if definition.partition_by != list(partition_by):
-            raise ValueError(f"{self.name} is partitioned by {definition.partition_by}, not by {list(partition_by)}")
-        retyped = [name for name, data_type in columns.items() if definition.columns.get(name, data_type) != data_type]
-        if retyped:
-            raise ValueError(f"{self.name} stores {retyped} with other types")
-        added = {name: data_type for name, data_type in columns.items() if name not in definition.columns}
-        if added:
-            definition = replace(definition, columns=definition.columns | added)
-            in_catalog = self._spark.table(self.name).columns
-            if lacking := {name: data_type for name, data_type in added.items() if name not in in_catalog}:
-                self._spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_ddl(lacking)})")
-            self._journal.append(asdict(definition))
+    def _register(self, definition: Definition) -> Definition:
+        self.lake.create_layer(self.spec.layer)
+        catalog.register(self._spark, self.name, self.spec, definition)
+        self._registered = definition
         return definition
 
-    def _switch(self, location: str, schema: StructType, partition_by: Sequence[str]) -> None:
-        old = self._definition()
-        self._redefine(old, _Definition(location, _columns(schema), list(partition_by), old.generation if old else 0))
-
-    def _redefine(self, old: _Definition | None, new: _Definition) -> None:
-        if old is None and self._spark.catalog.tableExists(self.name):
-            raise ValueError(f"{self.name} belongs to another lakehouse; give {self.lake.root} its own namespace")
-        self._journal.append(asdict(new))
-        if old is None:
-            self._register(new)
-        elif _ddl(old.columns) == _ddl(new.columns) and not (old.partition_by or new.partition_by):
-            self._spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(new.location)}")
-            self.refresh()
-        else:
-            self._spark.sql(f"DROP TABLE {self.name}")
-            self._register(new)
-
-    def _register(self, definition: _Definition) -> None:
-        """Enter the table in the catalog: as a managed table if it has no folder yet."""
-        self.lake.create_layer(self.spec.layer)
+    def _after_insertion(self, definition: Definition) -> None:
+        """Spark has told this session's catalog of new partitions; the record makes other catalogs look for them."""
+        self.refresh()
         if definition.partition_by:
-            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(definition.partition_by)})"
-        else:
-            layout = "OPTIONS (recursiveFileLookup 'true')"
-        has_folder = self.lake.files.exists(definition.location)
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl(definition.columns)}) USING parquet {layout} "
-            + (f"LOCATION {sql_text(definition.location)} " if has_folder else "")
-            + f"COMMENT {sql_text(self.spec.comment)} TBLPROPERTIES (quality = {sql_text(self.spec.layer)})"
-        )
-        if has_folder and definition.partition_by:
-            self._spark.catalog.recoverPartitions(self.name)
+            self._registered = replace(definition, insertions=definition.insertions + 1)
+            self._journal.append(asdict(self._registered))
+
+    def _generation(self) -> int:
+        definition = self._definition()
+        return definition.generation if definition else 0
 
-    def _new_location(self) -> str:
-        return f"{self._home}.versions/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+    def _new_folder(self) -> str:
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+        return f"{self.lake.root}/{self.spec.layer}/{self.spec.name}.versions/{version}"
 
-    def _empty_partition(self, definition: _Definition, values: Sequence[str | None]) -> None:
+    def _replacement_folder(self) -> str:
+        if self.spec.managed:
+            raise ValueError(f"{self.name} is managed: append to it or reset it")
+        return self._new_folder()
+
+    def _empty_folder(self) -> str:
+        folder = self._new_folder()
+        self.lake.files.make_folder(folder)
+        return folder
+
+    def _empty_partition(self, definition: Definition, values: Sequence[str | None]) -> None:
         partition = ", ".join(f"{name} = {sql_text(value)}" for name, value in zip(definition.partition_by, values))
         nulls = ", ".join("NULL" for name in definition.columns if name not in definition.partition_by)
         self._spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} WHERE false")
 
-    @staticmethod
-    def _aligned(rows: DataFrame, definition: _Definition) -> DataFrame:
-        """The rows in the column order of the catalog, which lists partition columns last."""
-        names = [name for name in definition.columns if name not in definition.partition_by] + definition.partition_by
-        present = set(rows.columns)
-        return rows.select(
-            *[name if name in present else F.lit(None).cast(definition.columns[name]).alias(name) for name in names]
-        )
+
+def _columns(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
+def _counted(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("rows"), *metrics), observation
+
+
+def _aligned(rows: DataFrame, definition: Definition) -> DataFrame:
+    """The rows with the table's columns in the catalog's order, null where they lack one."""
+    lacking = {name: F.lit(None).cast(kind) for name, kind in definition.columns.items() if name not in rows.columns}
+    return rows.withColumns(lacking).select(*definition.column_order)

@@ -11,14 +11,19 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.dates import interval_text
+from tillhouse.operators.layout import by_partition
 from tillhouse.operators.matching import without_keys_of
 from tillhouse.sources.literals import local_rows
+from tillhouse.storage.scratch import staged
 from tillhouse.storage.tables import Table
 
+PARTITION = "particao"
+
 
 class ProgressLost(RuntimeError):
     """A table holds streamed rows, but the record of what was streamed is gone."""
@@ -51,24 +56,32 @@ def upsert_stream(
     totals: DataFrame,
     table: Table,
     keys: Sequence[str],
+    partition: Column,
     every: timedelta | None = None,
     finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate by upserting the groups that each micro-batch changes.
 
-    ``finish`` turns changed groups into table rows. Rows carry totals, not increments, so a replay is harmless.
+    ``partition`` is a non-null function of the keys with few values; only the partitions that hold a
+    changed group are rewritten. ``finish`` turns changed groups into table rows. Rows carry totals,
+    not increments, so a replay is harmless.
     """
 
+    def table_rows(changed: DataFrame) -> DataFrame:
+        return finish(changed).withColumn(PARTITION, partition)
+
     def upsert(batch: DataFrame, _name: str) -> None:
-        if not table.exists():
-            table.replace(finish(batch))
-            return
-        with cached(batch) as changed:
-            table.replace(without_keys_of(table.read(), changed, keys).unionByName(finish(changed)))
+        with staged(table.lake.spark, batch) as changed:
+            if not table.exists():
+                table.replace(by_partition(table_rows(changed), [PARTITION]), [PARTITION])
+                return
+            touched = F.col(PARTITION).isin([value for (value,) in changed.select(partition).distinct().collect()])
+            merged = without_keys_of(table.read().where(touched), changed, keys).unionByName(table_rows(changed))
+            table.replace_where(by_partition(merged, [PARTITION]), touched, [PARTITION])
 
     query = for_each_batch(totals, table, upsert, every, output_mode="update")
     if every is None and not table.exists():
-        table.ensure(finish(local_rows(totals.sparkSession, [], totals.schema)).schema)
+        table.ensure(table_rows(local_rows(totals.sparkSession, [], totals.schema)).schema, [PARTITION])
     return query
 
 
