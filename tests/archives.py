@@ -65,7 +65,8 @@ SALES_FILES = {
     "empty.csv": "",
     "blank.csv": " \n\t\r\n",
     "header only.csv": "pedido_id,Only In Header\n",
-    "_hidden 100%+[1].csv": '\n\n Valor ,"PEDIDO_ID",valor,,source_file,a.b`c\r\n1.5,A,2.5,x,y,z\r\n,,\n"",""\n2,"B,""1"""',
+    "_hidden 100%+[1].csv": '\n\n Valor ,"PEDIDO_ID",valor,,source_file,a.b`c\r\n'
+    '1.5,A,2.5,x,y,z\r\n,,\n"",""\n2,"B,""1"""',
     "ação:1.csv.gz": "pedido_id,regiao\npedido_id,regiao\n  \n C , Sul ,extra\nD\n",
     "~late~": "regiao,valor,quantidade,cliente_id,data_venda,pedido_id\n" + "SUL,3.335,3,1,2026-07-02,odd-1\n" * 2,
 }

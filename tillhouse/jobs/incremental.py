@@ -17,7 +17,7 @@ from tillhouse.jobs import quarantine, tables
 from tillhouse.jobs.partitions import BY_DAY, LOAD_MONTH, load_month, spread_days
 from tillhouse.jobs.quarantine import Quarantine
 from tillhouse.jobs.silver import MANUAL_RUN
-from tillhouse.operators.gate import approved, is_approved, rejected
+from tillhouse.operators.gate import REASON, approved, is_approved, rejected
 from tillhouse.operators.matching import join_on_identity, not_yet_in, with_keys_of, without_keys_of
 from tillhouse.plans import kpis, sales, weather
 from tillhouse.plans.regions import DAY_AND_REGION
@@ -104,9 +104,15 @@ def affected_days(changes: DataFrame) -> DataFrame:
     return changes.select(F.explode(days).alias("data")).dropna().distinct()
 
 
+def rejections(judged: DataFrame) -> DataFrame:
+    """The rejected ones among judged orders, with the columns that they have in the quarantine."""
+    return rejected(judged).select(*sales.COLUMNS, REASON).withColumnRenamed("data_venda", "data")
+
+
 def apply_order_changes(lake: Lakehouse, changes: DataFrame, run: str) -> None:
     """Store :func:`order_changes`. Of a partitioned table, only the load months they touch are rewritten."""
-    Quarantine(lake, quarantine.SALES).add_new(rejected(changes).drop("former_day", "former_month"), run, VERSION_KEY)
+    refused = rejections(changes)
+    Quarantine(lake, quarantine.SALES).add_new(refused, run, refused.columns)
     target = lake.table(tables.SALES)
     if not target.partition_by:
         target.replace(_merged(target.read(), changes, ORDER_KEY))

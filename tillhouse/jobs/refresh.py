@@ -18,7 +18,7 @@ from tillhouse.jobs.quarantine import Quarantine
 from tillhouse.operators.gate import REASON, approved, rejected
 from tillhouse.operators.matching import with_keys_of, without_keys_of
 from tillhouse.plans import kpis, sales, star, weather
-from tillhouse.plans.sales import ORDER_KEY, VERSION_KEY
+from tillhouse.plans.sales import ORDER_KEY
 from tillhouse.session import concurrently
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.scratch import materialize
@@ -79,7 +79,7 @@ def _merge(lake: Lakehouse, new_rows: DataFrame, today: date, run: str) -> None:
     versions = sales.standardised(new_rows)
     held.ensure(sales.judged_versions(versions, today))
     quarantined = held.read().withColumnRenamed("data", "data_venda")
-    due = quarantined.where((F.col(REASON) == sales.NOT_IN_THE_FUTURE) & (F.col("data_venda") <= today))
+    due = quarantined.where(F.col(REASON).contains(sales.NOT_IN_THE_FUTURE) & (F.col("data_venda") <= today))
     # A quarantined version competes with the new ones: if it is the latest, the order stays rejected.
     contenders = with_keys_of(quarantined, versions, ORDER_KEY).unionByName(due).select(*sales.COLUMNS)
     judged = materialize(sales.judged_versions(contenders.unionByName(versions), today))
@@ -87,8 +87,9 @@ def _merge(lake: Lakehouse, new_rows: DataFrame, today: date, run: str) -> None:
     changes = incremental.order_changes(lake, judged)
     lake.table(tables.CHANGED_DAYS).append(incremental.affected_days(changes))
     incremental.apply_order_changes(lake, changes, run)
-    superseded = without_keys_of(with_keys_of(held.read(), judged, ORDER_KEY), rejected(judged), VERSION_KEY)
-    held.release(superseded, VERSION_KEY)
+    standing = incremental.rejections(judged)
+    superseded = without_keys_of(with_keys_of(held.read(), judged, ORDER_KEY), standing, standing.columns)
+    held.release(superseded, standing.columns)
 
 
 def _publish_days(lake: Lakehouse, logged: DataFrame, run: str) -> None:
