@@ -24,8 +24,14 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Many short jobs never pay back the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Tests run thousands of short jobs on tiny files, which pay back neither the optimising compiler nor checksums.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+        "-Xms4g -XX:MetaspaceSize=1g",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        # Lets every stream reuse the code that others have generated.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     # Two attempts per task, so that tests can make the first one fail.
     session = build_session("local[*,2]", settings)

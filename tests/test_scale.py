@@ -38,7 +38,8 @@ def archive(spark, odd_archive):
 def skewed(spark, settings):
     """Half of the rows share one key. Partitions are kept from merging, as large ones would be."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    return spark.range(8000).withColumn("key", F.when(F.col("id") % 2 == 0, 50).otherwise(F.col("id") % 100))
+    key = F.when(F.col("id") % 2 == 0, 50).otherwise(F.col("id") % 100)
+    return spark.range(8000, numPartitions=8).withColumn("key", key)
 
 
 @pytest.mark.parametrize(
@@ -78,9 +79,12 @@ def test_the_chain_needs_no_broadcast(archive, settings):
     assert "Broadcast" not in plan_of(daily_kpis)
 
 
-def test_a_scan_of_many_splits_is_not_shuffled_early(archive, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "32k"})
+def test_large_input_is_not_shuffled_early_and_its_hot_partition_is_split(archive, skewed, settings, monkeypatch):
+    monkeypatch.setattr(layout, "SMALL_INPUT_BYTES", 0)
     assert "Exchange" not in plan_of(layout.spread_small_scan(archive.read("vendas_feed"), ["pedido_id"]))
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    placed = layout.by_partition(skewed, ["key"]).withColumn("task", F.spark_partition_id())
+    assert len({task for key, task in values(placed, "key", "task") if key == 50}) > 2
 
 
 def test_clustering_spreads_a_hot_key_over_neighbouring_files(skewed):

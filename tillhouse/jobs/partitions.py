@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
-from tillhouse.operators.layout import by_partition
+from tillhouse.operators.layout import by_partition, over_all_cores
 
 BY_DAY = ("data",)
 LOAD_MONTH = "mes_carga"
@@ -24,4 +24,4 @@ def daily_files(sales: DataFrame) -> DataFrame:
 
 def spread_days(daily_rows: DataFrame) -> DataFrame:
     """Spread a few rows per day over all cores. Adaptive execution would leave every day's file to one task."""
-    return daily_rows.repartition(daily_rows.sparkSession.sparkContext.defaultParallelism, *BY_DAY)
+    return over_all_cores(daily_rows, BY_DAY)

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Spark gives input of up to this size to one or two tasks, however much parsing or how many files it makes.
+SMALL_INPUT_BYTES = 8 << 20
+
 
 def clustered(rows: DataFrame, columns: Sequence[str], files: int | None = None) -> DataFrame:
     """Order rows by ``columns`` across and within files, so that Parquet statistics let readers skip the rest.
@@ -21,14 +24,23 @@ def clustered(rows: DataFrame, columns: Sequence[str], files: int | None = None)
 
 def by_partition(rows: DataFrame, partition_by: Sequence[str], then_by: Sequence[str] = ()) -> DataFrame:
     """Gather each table partition in as few files as its size allows; large ones are split over tasks."""
-    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *then_by)
+    gathered = over_all_cores(rows, partition_by) if _is_small(rows) else rows.hint("rebalance", *partition_by)
+    return gathered.sortWithinPartitions(*partition_by, *then_by)
 
 
 def spread_small_scan(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Move the shuffle on ``keys`` of a later step up to a scan of one or two splits, so all cores parse its rows.
+    """Move the shuffle on ``keys`` of a later step up to a small scan, so that all cores parse its rows.
 
     A larger scan is left alone: it is parallel already, and its hot keys must shrink before they are shuffled.
     """
-    if scan.rdd.getNumPartitions() > 2:
-        return scan
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *keys)
+    return over_all_cores(scan, keys) if _is_small(scan) else scan
+
+
+def over_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash rows into one task per core. Only for rows of which no key can have many."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def _is_small(rows: DataFrame) -> bool:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size())) <= SMALL_INPUT_BYTES
