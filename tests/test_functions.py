@@ -79,12 +79,14 @@ def test_the_week_starts_on_sunday(spark):
     assert tuple(row) == (2026, 5, 31, 2, "Sunday", 1, True, "2026-05")
 
 
-def test_division_to_cents_rounds_only_once(spark):
+@pytest.mark.parametrize("cents_as", ["bigint", "decimal(30,0)"])
+def test_division_to_cents_is_rounded_only_once(spark, cents_as):
     rng = random.Random(1)
     just_below_a_half = (Decimal("100.00"), 20_001)
     cases = [just_below_a_half, *((Decimal(rng.randint(-999, 999)) / 100, rng.randint(1, 8)) for _ in range(200))]
     rows = local_rows(spark, [*cases, (Decimal(1), 0)], "amount decimal(22,2), parts int")
-    got = [cents for (cents,) in rows.select(amounts.divide_to_cents(F.col("amount"), F.col("parts"))).collect()]
+    quotients = rows.select(amounts.divide_to_cents(F.col("amount"), F.col("parts"), cents_as))
+    got = [cents for (cents,) in quotients.collect()]
     assert got == [*((amount / parts).quantize(Decimal("0.01"), ROUND_HALF_UP) for amount, parts in cases), None]
 
 

@@ -8,21 +8,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def divide_to_cents(amount: Column, divisor: Column) -> Column:
-    """A decimal amount divided by a positive integer, rounded half away from zero; null for other divisors.
+def divide_to_cents(amount: Column, divisor: Column, cents_as: str = "bigint") -> Column:
+    """An amount of two decimals divided by a positive integer, rounded half away from zero; null for other divisors.
 
-    ``round(avg(x), 2)`` rounds twice, first to six places, and is a cent off for some groups of
-    more than ten thousand rows. Integral division rounds once.
+    ``round(avg(x), 2)`` is rounded twice, first to six places, and is a cent off for some groups of
+    more than ten thousand rows. Dividing whole cents is exact. As a bigint they are far faster than
+    as a decimal, which only sums need.
     """
+    cents = (amount * 100).cast(cents_as)
     parts = F.when(divisor > 0, divisor.cast("bigint"))
     half = F.when(amount < 0, -parts).otherwise(parts)
-    cents = F.call_function("div", amount * 200 + half, parts * 2)
-    return (cents * F.lit(Decimal("0.01"))).cast("decimal(12,2)")
+    quotient = F.call_function("div", cents * 2 + half, parts * 2)
+    return (quotient.cast("decimal(12,0)") * F.lit(Decimal("0.01"))).cast("decimal(12,2)")
 
 
 def mean_to_cents(name: str) -> Column:
     """Aggregate: the mean of a decimal column, rounded half away from zero to cents."""
-    return divide_to_cents(F.sum(name), F.count(name))
+    return divide_to_cents(F.sum(name), F.count(name), cents_as="decimal(30,0)")
 
 
 def mean_unrounded(name: str) -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import total
 from tillhouse.functions.text import capitalized
-from tillhouse.operators.checks import counts_side_by_side, side_by_side
-from tillhouse.operators.gate import REASON, holds, is_approved
+from tillhouse.operators.checks import counts_side_by_side, row_count, side_by_side
+from tillhouse.operators.gate import REASON, approved, holds, is_approved, rejected
 from tillhouse.operators.matching import look_up
 from tillhouse.operators.numbering import number_few
 from tillhouse.plans.regions import DAY_AND_REGION, is_known_region, standard_region
@@ -71,9 +71,7 @@ def weather_gaps(without_weather: DataFrame, rejected_weather: DataFrame) -> Dat
 
 def file_outcomes(raw: DataFrame, judged_orders: DataFrame, weather: DataFrame) -> DataFrame:
     """Per sales file: how many of its lines were superseded, rejected, held for weather or published."""
-    dated = judged_orders.withColumnRenamed("data_venda", "data")
-    kept = look_up(dated, weather.select(*DAY_AND_REGION), DAY_AND_REGION, "has_weather")
-    published = is_approved() & F.col("has_weather")
+    kept, published = _with_publication(judged_orders, weather), F.col("published")
     outcomes = kept.groupBy("source_file").agg(
         F.count("*").alias("kept"),
         F.count_if(~is_approved()).alias("reprovadas"),
@@ -90,3 +88,32 @@ def file_outcomes(raw: DataFrame, judged_orders: DataFrame, weather: DataFrame)
         "publicadas",
         F.col("receita_publicada").cast(_REVENUE),
     )
+
+
+def table_sizes(judged_orders: DataFrame, judged_weather: DataFrame) -> DataFrame:
+    """One row with the sizes that the silver and gold tables have for these verdicts, from one pass over the orders."""
+    published = F.col("published")
+    orders = _with_publication(judged_orders, approved(judged_weather)).withColumn("valid", is_approved())
+    outcome = ("valid", "published")
+    groups = orders.groupingSets(
+        [(*outcome, *DAY_AND_REGION), (*outcome, "produto_id")], *outcome, *DAY_AND_REGION, "produto_id"
+    ).agg(F.count("*").alias("orders"), (F.grouping("produto_id") == 0).alias("of_product"))
+    of_day, of_product = ~F.col("of_product"), F.col("of_product")
+    sizes = groups.agg(
+        total("orders", where=of_day & F.col("valid")).alias("valid_orders"),
+        total("orders", where=of_day & published).alias("published_orders"),
+        total("orders", where=of_day & ~published).alias("withheld_orders"),
+        F.count_if(of_product & published).alias("products"),
+        F.count_if(of_day & published).alias("regional_days"),
+        F.count_distinct(F.when(published, F.col("data"))).alias("days"),
+        F.count_distinct(F.when(published, F.col("regiao"))).alias("regions"),
+    )
+    reports = {"valid_reports": approved(judged_weather), "rejected_reports": rejected(judged_weather)}
+    return sizes.withColumns({name: row_count(rows).scalar() for name, rows in reports.items()})
+
+
+def _with_publication(judged_orders: DataFrame, weather: DataFrame) -> DataFrame:
+    """Every order with ``published``: whether it is valid and has weather."""
+    dated = judged_orders.withColumnRenamed("data_venda", "data")
+    matched = look_up(dated, weather.select(*DAY_AND_REGION), DAY_AND_REGION, "has_weather")
+    return matched.withColumn("published", is_approved() & F.col("has_weather"))

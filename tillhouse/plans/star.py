@@ -47,8 +47,12 @@ def sales_fact(enriched: DataFrame) -> DataFrame:
     """One row per enriched order: its keys, its measures and its unit price."""
     keys = ("pedido_id", "data", "cliente_id", "produto_id", "regiao")
     measures = ("quantidade", "valor", "temp_media", "chuva_mm")
-    unit_price = divide_to_cents(F.col("valor"), F.col("quantidade"))
-    return enriched.select(*keys, *measures, unit_price.alias("valor_unitario"))
+    return with_unit_price(enriched.select(*keys, *measures))
+
+
+def with_unit_price(sales: DataFrame) -> DataFrame:
+    """Add the amount per unit, rounded to cents."""
+    return sales.withColumn("valor_unitario", divide_to_cents(F.col("valor"), F.col("quantidade")))
 
 
 def vendor_fact(reports: DataFrame, calendar: DataFrame, regions: DataFrame) -> DataFrame:

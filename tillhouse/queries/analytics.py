@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import gold, tables
 from tillhouse.plans import kpis, reports, star
+from tillhouse.plans.chain import SalesChain
 from tillhouse.plans.regions import DAY_AND_REGION
 from tillhouse.queries.replay import FEEDS_END, published, sales_chain, valid_vendor_reports
 from tillhouse.storage.lakehouse import Lakehouse
@@ -60,8 +61,8 @@ def gold_kpi_daily_distinct(spark: SparkSession, folder: str, today: date = FEED
 
 def gold_kpi_product_category(spark: SparkSession, folder: str, today: date = FEEDS_END) -> DataFrame:
     """Product KPIs with name, category, mean unit price and distinct customers."""
-    enriched = materialize(sales_chain(spark, folder, today).enriched)
-    totals = kpis.per_product_with_category(star.sales_fact(enriched), star.product_dimension(enriched))
+    sold = _named_sales(sales_chain(spark, folder, today), "cliente_id", "quantidade", "valor")
+    totals = kpis.per_product_with_category(star.with_unit_price(sold), star.product_dimension(sold))
     return published(tables.CATEGORY_KPIS, totals)
 
 
@@ -74,17 +75,16 @@ def dashboard_revenue(spark: SparkSession, folder: str, today: date = FEEDS_END)
 
 def star_monthly_revenue(spark: SparkSession, folder: str, today: date = FEEDS_END) -> DataFrame:
     """Revenue by month, macro-region and product category, from the fact and all three dimensions."""
-    enriched = materialize(sales_chain(spark, folder, today).enriched)
+    sold = _named_sales(sales_chain(spark, folder, today), *DAY_AND_REGION, "cliente_id", "quantidade", "valor")
     lake = Lakehouse.temporary(spark)
-    gold.publish_dimensions(lake, enriched)
-    dimensions = map(lake.read, (tables.CALENDAR, tables.REGIONS, tables.PRODUCTS))
-    return reports.monthly_revenue(star.sales_fact(enriched), *dimensions)
+    gold.publish_dimensions(lake, sold)
+    return reports.monthly_revenue(sold, *map(lake.read, (tables.CALENDAR, tables.REGIONS, tables.PRODUCTS)))
 
 
 def rain_effect_by_category(spark: SparkSession, folder: str, today: date = FEEDS_END) -> DataFrame:
     """Revenue per rainy and per dry day for each region and product category."""
-    enriched = materialize(sales_chain(spark, folder, today).enriched)
-    return reports.rain_effect(star.sales_fact(enriched), materialize(star.product_dimension(enriched)))
+    sold = _named_sales(sales_chain(spark, folder, today), *DAY_AND_REGION, "chuva_mm", "valor")
+    return reports.rain_effect(sold, materialize(star.product_dimension(sold)))
 
 
 def customer_reach_approx(spark: SparkSession, folder: str, today: date = FEEDS_END) -> DataFrame:
@@ -95,3 +95,8 @@ def customer_reach_approx(spark: SparkSession, folder: str, today: date = FEEDS_
 def region_revenue_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Regions ranked by the revenue that their vendors report."""
     return reports.region_ranking(valid_vendor_reports(spark, folder))
+
+
+def _named_sales(chain: SalesChain, *columns: str) -> DataFrame:
+    """Some columns of the enriched sales and those that the product dimension needs, computed once for both."""
+    return materialize(chain.enriched.select(*columns, "produto_id", "produto", "ingest_ts"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.jobs import tables
 from tillhouse.operators import checks
 from tillhouse.operators.gate import approved, rejected
-from tillhouse.plans import kpis, quality, sales, star
+from tillhouse.plans import quality, sales, star
 from tillhouse.queries.replay import FEEDS_END, published, raw_orders, sales_chain, valid_vendor_reports
 from tillhouse.sources.archive import Archive
 from tillhouse.storage.scratch import materialize
@@ -24,32 +25,36 @@ def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, folder: str, today: date = FEEDS_END) -> DataFrame:
     """The row count of every sales and weather table in each layer, to see where data waits or drops out."""
-    archive, chain = Archive(spark, folder), sales_chain(spark, folder, today).stored()
-    enriched = chain.enriched
-    rejections = [rejected(judged) for judged in (chain.judged_orders, chain.judged_weather, chain.matched)]
+    archive, chain = Archive(spark, folder), sales_chain(spark, folder, today)
+
+    def stored(*names: str) -> dict[str, Column]:
+        return {name: checks.row_count(archive.read(name)).scalar() for name in names}
+
     layers = {
-        "landing": {name: archive.read(name) for name in ("vendas_files", "clima_files")},
-        "bronze": {name: archive.read(name) for name in ("vendas_feed", "clima_feed")},
+        "landing": stored("vendas_files", "clima_files"),
+        "bronze": stored("vendas_feed", "clima_feed"),
         "silver": {
-            "silver_sales": approved(chain.judged_orders),
-            "silver_weather": approved(chain.judged_weather),
-            "silver_sales_weather": enriched,
-            "quarantine_unified": checks.stack(rejections),
+            "silver_sales": F.col("valid_orders"),
+            "silver_weather": F.col("valid_reports"),
+            "silver_sales_weather": F.col("published_orders"),
+            "quarantine_unified": F.col("withheld_orders") + F.col("rejected_reports"),
         },
         "gold": {
-            "gold_dim_product": star.product_dimension(enriched),
-            "gold_dim_calendar": star.calendar_dimension(enriched),
-            "gold_dim_region": star.region_dimension(enriched),
-            "gold_fact_sales": chain.fact,
-            "gold_kpi_daily": chain.daily_kpis,
-            "gold_kpi_product": kpis.per_product(enriched),
+            "gold_dim_product": F.col("products"),
+            "gold_dim_calendar": F.col("days"),
+            "gold_dim_region": F.col("regions"),
+            "gold_fact_sales": F.col("published_orders"),
+            "gold_kpi_daily": F.col("regional_days"),
+            "gold_kpi_product": F.col("products"),
         },
     }
-    counts = {
-        layer: checks.labelled("tabela", {name: checks.row_count(rows) for name, rows in contents.items()})
-        for layer, contents in layers.items()
-    }
-    return checks.labelled("camada", counts)
+    counts = [
+        F.struct(F.lit(layer).alias("camada"), F.lit(name).alias("tabela"), size.alias("linhas"))
+        for layer, sizes in layers.items()
+        for name, size in sizes.items()
+    ]
+    sizes = quality.table_sizes(chain.judged_orders, chain.judged_weather)
+    return sizes.select(F.array(*counts).alias("counts")).select(F.inline_outer("counts"))
 
 
 def region_spellings(spark: SparkSession, folder: str) -> DataFrame:
