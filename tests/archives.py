@@ -34,6 +34,7 @@ BAD_REVENUES = [0.004, -0.005, 99999999.995, 1e300, NAN, -INFINITY, None]
 AWKWARD_NAMES = ['Hub 24", "preto"', "duas\r\nlinhas\n", "só\rum\\", "#😀\t", "", " ", None]
 PRODUCTS = ["Microfone", " Cabo para TECLADO ", *AWKWARD_NAMES]
 EVENT_TIMES = [
+    "1969-12-31T21:00:01",
     "2026-06-28T23:45:00",
     "2026-06-28 23:49:59.9999999",
     " 2026-06-28T20:50:00-03:00 ",

@@ -7,6 +7,7 @@ import os
 from tests.rows import json_lines, land_file, sale, sales_csv, weather_report
 from tillhouse import cli
 from tillhouse.jobs import tables
+from tillhouse.jobs.reports import REPORTS
 
 
 def test_a_day_of_commands(spark, lake, data_root, tmp_path, capsys):
@@ -17,8 +18,12 @@ def test_a_day_of_commands(spark, lake, data_root, tmp_path, capsys):
     land_file(lake, "vendas", "a.csv", sales_csv(sale("A", valor="12.34")))
     land_file(lake, "clima", "a.json", json_lines(weather_report()))
     land_file(lake, "receita", "a.csv", "1,2026-06-01,Sul,5")
-    for command in ("sales", "recluster", "dashboard", "vendors", "declared", "live", "stock", "reload"):
+    land_file(lake, "estoque", "a.json", json_lines({"timestamp": "2026-06-01T10:00:00", "tipo": "saida"}))
+    for command in ("sales", "recluster", "dashboard", "vendors", "declared", "live", "backtest", "products", "reload"):
         assert run(command) == 0
+    assert run("stock") == run("stock", "--rebuild", "--typed") == 0
+    for name in REPORTS:
+        assert run("report", name) == 0
     assert run("stores", "--archive", str(data_root / "sf0.001")) == 0
     assert run("export", str(tmp_path / "out")) == 0
     assert (run("check"), run("check", today="2026-06-02")) == (0, 1)

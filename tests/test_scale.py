@@ -84,7 +84,7 @@ def test_large_input_is_not_shuffled_early_and_its_hot_partition_is_split(archiv
     assert "Exchange" not in plan_of(layout.spread_small_scan(archive.read("vendas_feed"), ["pedido_id"]))
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
     placed = layout.by_partition(skewed, ["key"]).withColumn("task", F.spark_partition_id())
-    assert len({task for key, task in values(placed, "key", "task") if key == 50}) > 2
+    assert len({task for _, key, task in values(placed, "id", "key", "task") if key == 50}) > 2
 
 
 def test_clustering_spreads_a_hot_key_over_neighbouring_files(skewed):

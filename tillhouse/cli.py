@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import bronze, declared, export, forecast, gold, health, live, setup, stock, tables
 from tillhouse.jobs.daily import DailyRefresh, DailySales, DailyVendorRevenue, Landing
+from tillhouse.jobs.reports import REPORTS
 from tillhouse.operators.checks import FAILED
 from tillhouse.session import build_session
 from tillhouse.sources.archive import Archive
@@ -69,9 +70,16 @@ def _live(lake: Lakehouse, options: Namespace) -> None:
     _await_streams(lake, options)
 
 
-def _stock(lake: Lakehouse, _options: Namespace) -> None:
+def _stock(lake: Lakehouse, options: Namespace) -> None:
     """Load new stock files and close the five-minute windows that they complete."""
-    stock.run_stock_chain(lake, lake.landing_folder("estoque"))
+    folder = lake.landing_folder("estoque")
+    if options.rebuild:
+        stock.rebuild_windows(lake, lake.table(tables.STOCK_LINES).read_stream(), tables.STOCK_LINE_WINDOWS)
+    stock.run_stock_chain(lake, folder)
+    if options.typed:
+        if not lake.table(tables.STOCK_FIELDS).exists():
+            bronze.infer_stock_schema(lake, folder)
+        bronze.load_typed_stock(lake, folder)
 
 
 def _stores(lake: Lakehouse, options: Namespace) -> None:
@@ -90,6 +98,26 @@ def _forecast(lake: Lakehouse, _options: Namespace) -> None:
     forecast.forecast_week(lake, lake.read(tables.DAILY_KPIS))
 
 
+def _backtest(lake: Lakehouse, _options: Namespace) -> None:
+    """Backtest the revenue model over the last three four-week periods and show each period's errors."""
+    forecast.backtest(lake, forecast.publish_features(lake))
+    lake.read(tables.BACKTEST_ERRORS).orderBy("corte").show()
+
+
+def _products(lake: Lakehouse, _options: Namespace) -> None:
+    """Retrain the model of next-day units per product and store its predictions for the last four weeks."""
+    forecast.train_product_model(lake, forecast.publish_product_features(lake))
+
+
+def _report(lake: Lakehouse, options: Namespace) -> None:
+    """Show a report over the stored tables, or write all of it as Parquet."""
+    rows = REPORTS[options.name](lake)
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(options.rows, truncate=False)
+
+
 def _check(lake: Lakehouse, options: Namespace) -> int:
     """Check the stored sales tables; the exit status is 1 if any check fails."""
     findings = health.health_report(lake, options.today).collect()
@@ -156,13 +184,16 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     endless = {"type": _seconds, "metavar": "SECONDS", "help": "keep running, and look for new rows this often"}
+    shown = {"type": int, "default": 20, "help": "how many rows to show"}
     add("setup", _setup).add_argument("--archive", help="take over the loaded feeds and waiting files of an archive")
     add("sales", _sales).add_argument("--incremental", action="store_true", help="rewrite only what new rows change")
     add("dashboard", _dashboard)
     add("vendors", _vendors)
     add("declared", _declared)
     add("live", _live).add_argument("--every", **endless)
-    add("stock", _stock)
+    stock_files = add("stock", _stock)
+    stock_files.add_argument("--rebuild", action="store_true", help="first redo all windows, late events included")
+    stock_files.add_argument("--typed", action="store_true", help="also load the files into the typed event table")
     stores = add("stores", _stores)
     source = stores.add_mutually_exclusive_group(required=True)
     source.add_argument("--broker", nargs=4, metavar=("SERVERS", "TOPIC", "USERNAME", "PASSWORD_FILE"))
@@ -170,11 +201,17 @@ def _parser() -> argparse.ArgumentParser:
     stores.add_argument("--start", choices=("earliest", "latest"), default="earliest", help="for the first start only")
     stores.add_argument("--every", **endless)
     add("forecast", _forecast)
+    add("backtest", _backtest)
+    add("products", _products)
+    report = add("report", _report)
+    report.add_argument("name", choices=REPORTS)
+    report.add_argument("--rows", **shown)
+    report.add_argument("--output", help="a new folder to write the report to")
     add("check", _check)
     add("tables", _tables)
     sql = add("sql", _sql)
     sql.add_argument("statement")
-    sql.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    sql.add_argument("--rows", **shown)
     add("export", _export).add_argument("folder")
     add("recluster", _recluster)
     add("reload", _reload)

@@ -37,6 +37,11 @@ def period_start(instant: Column, length: timedelta) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(length // _MICROSECOND)))
 
 
+def period_end(start: Column, length: timedelta) -> Column:
+    """The first instant after a period. Adding an interval would count whole days on the session's clock."""
+    return F.timestamp_micros(F.unix_micros(start) + length // _MICROSECOND)
+
+
 def utc_day(instant: Column) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

@@ -37,6 +37,18 @@ class TrainingRun:
     facts: dict[str, Any]
 
 
+def publish_features(lake: Lakehouse) -> DataFrame:
+    """Replace the revenue features by those of the stored daily KPIs, and return them."""
+    lake.table(tables.DEMAND_FEATURES).replace(demand.revenue_features(lake.read(tables.DAILY_KPIS)))
+    return lake.read(tables.DEMAND_FEATURES)
+
+
+def publish_product_features(lake: Lakehouse) -> DataFrame:
+    """Replace the product features by those of the stored clean sales, and return them."""
+    lake.table(tables.PRODUCT_FEATURES).replace(demand.product_features(lake.read(tables.SALES)))
+    return lake.read(tables.PRODUCT_FEATURES)
+
+
 def train(
     features: DataFrame, columns: Sequence[str] = demand.ALL_FEATURES, boosting: Boosting = STANDARD_BOOSTING
 ) -> TrainingRun:
@@ -84,11 +96,10 @@ def score(lake: Lakehouse, store: ModelStore, features: DataFrame) -> int:
 
 def retrain(lake: Lakehouse, boosting: Boosting = STANDARD_BOOSTING) -> DataFrame:
     """From the stored daily KPIs: publish features, train, register, promote and score. Returns all versions."""
-    table, store = lake.table(tables.DEMAND_FEATURES), ModelStore(lake, REVENUE_MODEL)
-    table.replace(demand.revenue_features(lake.read(tables.DAILY_KPIS)))
-    register(store, train(table.read(), boosting=boosting))
+    features, store = publish_features(lake), ModelStore(lake, REVENUE_MODEL)
+    register(store, train(features, boosting=boosting))
     promote_newest(store)
-    score(lake, store, table.read())
+    score(lake, store, features)
     return version_overview(store)
 
 

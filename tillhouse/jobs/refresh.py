@@ -81,7 +81,8 @@ def _merge(lake: Lakehouse, new_rows: DataFrame, today: date, run: str) -> None:
     quarantined = held.read().withColumnRenamed("data", "data_venda")
     due = quarantined.where(F.col(REASON).contains(sales.NOT_IN_THE_FUTURE) & (F.col("data_venda") <= today))
     # A quarantined version competes with the new ones: if it is the latest, the order stays rejected.
-    contenders = with_keys_of(quarantined, versions, ORDER_KEY).unionByName(due).select(*sales.COLUMNS)
+    resent = with_keys_of(quarantined, versions.select(*ORDER_KEY).distinct(), ORDER_KEY)
+    contenders = resent.unionByName(due).select(*sales.COLUMNS)
     judged = materialize(sales.judged_versions(contenders.unionByName(versions), today))
 
     changes = incremental.order_changes(lake, judged)

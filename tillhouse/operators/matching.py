@@ -50,7 +50,7 @@ def join_on_identity(rows: DataFrame, other: DataFrame, keys: Sequence[str], how
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``, null equal to null."""
+    """The rows whose key occurs in ``other``, null equal to null. Make ``other`` distinct if a key may be hot."""
     return join_on_identity(rows, other.select(*keys), keys, "left_semi")
 
 

@@ -169,11 +169,14 @@ class Table:
 
     @_exclusive
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Add rows, widening the table to their columns, and return their number."""
+        """Add rows, all at once if the table has no partitions, widening it to their columns. Returns their number."""
         definition = self.ensure(rows.schema, partition_by)
         counted, observation = _counted(_aligned(rows, definition))
-        counted.write.insertInto(self.name)
-        self._after_insertion(definition)
+        if partition_by:
+            counted.write.insertInto(self.name)
+            self._after_insertion(definition)
+        else:
+            self.append_once(counted, f"rows-{uuid4().hex}")
         return observation.get["rows"]
 
     @_exclusive
@@ -221,9 +224,8 @@ class Table:
     def _after_insertion(self, definition: Definition) -> None:
         """Spark has told this session's catalog of new partitions; the record makes other catalogs look for them."""
         self.refresh()
-        if definition.partition_by:
-            self._registered = replace(definition, insertions=definition.insertions + 1)
-            self._journal.append(asdict(self._registered))
+        self._registered = replace(definition, insertions=definition.insertions + 1)
+        self._journal.append(asdict(self._registered))
 
     def _generation(self) -> int:
         definition = self._definition()

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import interval_text
+from tillhouse.functions.dates import interval_text, period_end, period_start
 
 
 @dataclass(frozen=True)
@@ -25,8 +25,12 @@ class Tumbling:
         A table gives all its windows. A stream gives each window once, when the greatest event time
         has passed its end by ``lateness``, and drops what comes for it in later micro-batches.
         """
+        # Spark's watermark starts in 1970. Events from a clock reset to before then must not count as late.
+        instant, epoch = F.col(time), F.timestamp_seconds(F.lit(0))
+        clocked = events.withColumn("_clock", F.when(instant < epoch, epoch).otherwise(instant))
         if events.isStreaming:
-            events = events.withWatermark(time, interval_text(self.lateness))
-        totals = events.groupBy(F.window(time, interval_text(self.length)), *keys).agg(*measures)
-        bounds = F.col("window.start").alias("janela_inicio"), F.col("window.end").alias("janela_fim")
-        return totals.select(*bounds, *totals.columns[1:])
+            clocked = clocked.withWatermark("_clock", interval_text(self.lateness))
+        start = period_start(instant, self.length).alias("janela_inicio")
+        totals = clocked.groupBy(F.window("_clock", interval_text(self.length)), start, *keys).agg(*measures)
+        end = period_end(F.col("janela_inicio"), self.length).alias("janela_fim")
+        return totals.select("janela_inicio", end, *totals.columns[2:])
