@@ -20,6 +20,7 @@ from tests.rows import (
     weather_report,
 )
 from tillhouse.jobs import bronze, declared, live, silver, stock, tables
+from tillhouse.session import STATE_ON_DISK
 
 
 def test_windows_close_once_drop_late_events_and_recover_them_in_a_rebuild(lake):
@@ -71,7 +72,8 @@ def test_a_resent_event_changes_nothing_after_a_restart(lake):
     assert values(lake.read(tables.STORE_WINDOWS), "janela_inicio", "venda", "eventos") == [(june(1), 3, 1)]
 
 
-def test_stock_levels_match_a_replay_in_time_order_however_events_arrive(lake):
+def test_stock_levels_match_a_replay_in_time_order_however_events_arrive(lake, settings):
+    settings({"spark.sql.streaming.stateStore.providerClass": STATE_ON_DISK})
     rng = random.Random(4)
     kinds = ["contagem", *["reposicao", "venda"] * 3]
     events = [

@@ -44,6 +44,7 @@ class DailySales:
         return run_stages(self.lake, self.run_name, self.stages())
 
     def stages(self) -> list[Stage]:
+        """The tasks by name, in the order of their dependencies. Each returns the row count of its main table."""
         return [
             {"bronze_vendas": self.load_sales, "bronze_clima": self.load_weather},
             {"silver_vendas": self.clean_sales, "silver_clima": self.clean_weather},

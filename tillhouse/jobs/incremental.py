@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from tillhouse.operators.matching import join_on_identity, not_yet_in, with_keys
 from tillhouse.plans import kpis, sales, weather
 from tillhouse.plans.regions import DAY_AND_REGION
 from tillhouse.plans.sales import ORDER_KEY, VERSION_KEY
+from tillhouse.session import concurrently
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Table
@@ -142,9 +144,13 @@ def update_daily_kpis(
     # KPIs come first: once silver has changed, the former days are no longer known.
     lake.table(tables.DAILY_KPIS).replace_where(spread_days(totals), F.col("data").isin(days), BY_DAY)
 
-    Quarantine(lake, quarantine.WEATHER).add_new(rejected(revisions), run, (*DAY_AND_REGION, "ingest_ts"))
-    stored_weather.replace(reports)
-    apply_order_changes(lake, changes, run)
+    refused_weather = Quarantine(lake, quarantine.WEATHER)
+    silver_writes = [
+        partial(apply_order_changes, lake, changes, run),
+        partial(stored_weather.replace, reports),
+        partial(refused_weather.add_new, rejected(revisions), run, (*DAY_AND_REGION, "ingest_ts")),
+    ]
+    concurrently(lake.spark, silver_writes)
     return days
 
 

@@ -29,6 +29,7 @@ class Quarantine:
         self._is_own = F.col("entidade") == entity
 
     def read(self) -> DataFrame:
+        """The entity's rows of all runs; the columns of other entities are null."""
         return self._table.read().where(self._is_own)
 
     def ensure(self, rows: DataFrame) -> None:

@@ -59,15 +59,16 @@ def run_stages(lake: Lakehouse, run: str, stages: Sequence[Stage]) -> dict[str,
         with recording:
             states[name] = state
             journal.append({task: asdict(value) for task, value in states.items()})
-        logger.log(logging.ERROR if state.error else logging.INFO, "%s: %s %s", run, name, state)
 
     def perform(name: str, task: Callable[[], int]) -> None:
         try:
             rows = task()
         except Exception as error:
             record(name, TaskState(FAILED, attempt, error=f"{type(error).__name__}: {error}"))
+            logger.error("%s: task %s failed: %s", run, name, error)
             raise TaskFailed(f"task {name} of run {run} failed") from error
         record(name, TaskState(DONE, attempt, rows))
+        logger.info("%s: task %s is done, %d rows", run, name, rows)
 
     for stage in stages:
         unfinished = [partial(perform, name, task) for name, task in stage.items() if states[name].state != DONE]

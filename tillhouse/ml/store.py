@@ -36,6 +36,7 @@ class ModelStore:
         return version
 
     def record(self, version: int) -> dict[str, Any]:
+        """The settings, features and metrics that were saved with a version."""
         return self._files.read_record(f"{self._records}/{version}.json")
 
     def records(self, schema: str) -> DataFrame:

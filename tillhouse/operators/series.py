@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 def fill_missing_days(series: DataFrame, keys: Sequence[str], day: str, value: str, last_day: Column) -> DataFrame:
     """Give each key a row for every day from its first to ``last_day``, with 0 on the added days."""
     gap_end = F.coalesce(F.date_sub(F.lead(day).over(Window.partitionBy(*keys).orderBy(day)), 1), last_day)
-    spread = series.withColumn("_gap_end", gap_end).withColumn("_day", F.explode(F.sequence(day, "_gap_end")))
+    # Rows multiply after the shuffle, so its partitions must not be merged by their size before it.
+    by_key = series.repartition(int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spread = by_key.withColumn("_gap_end", gap_end).withColumn("_day", F.explode(F.sequence(day, "_gap_end")))
     filled = F.when(F.col("_day") == F.col(day), F.col(value)).otherwise(0)
     return spread.select(*keys, F.col("_day").alias(day), filled.alias(value))
 

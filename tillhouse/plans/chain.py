@@ -22,6 +22,7 @@ class SalesChain:
 
     @classmethod
     def from_raw(cls, raw_sales: DataFrame, raw_weather: DataFrame, today: date) -> SalesChain:
+        """The chain over bronze rows; orders dated after ``today`` are rejected."""
         return cls(sales.judged_orders(raw_sales, today), weather.judged_reports(raw_weather))
 
     def stored(self) -> SalesChain:
@@ -35,10 +36,12 @@ class SalesChain:
 
     @property
     def enriched(self) -> DataFrame:
+        """The valid orders that have weather, with it."""
         return approved(self.matched)
 
     @property
     def without_weather(self) -> DataFrame:
+        """The valid orders that wait for weather."""
         return rejected(self.matched).drop(*weather.MEASURES)
 
     @property

@@ -58,9 +58,9 @@ def with_unit_price(sales: DataFrame) -> DataFrame:
 def vendor_fact(reports: DataFrame, calendar: DataFrame, regions: DataFrame) -> DataFrame:
     """One row per report with a gapless key, and the keys of its day and region where the dimensions have them."""
     measures = ("data", "vendor_id", "produto_id", "regiao", "receita", "quantidade")
-    day_keys = calendar.select("data", day_key(F.col("data")).alias("id_tempo"))
-    # The region dimension has at most five rows.
-    region_keys = number_few(regions.select("regiao"), ["regiao"], "id_regiao")
+    # Neither grows with the sales: there are at most five regions, and a day takes eight bytes.
+    day_keys = F.broadcast(calendar.select("data", day_key(F.col("data")).alias("id_tempo")))
+    region_keys = F.broadcast(number_few(regions.select("regiao"), ["regiao"], "id_regiao"))
     numbered = number_rows(reports.select(*measures), ["data", "vendor_id"], "id_venda")
     keyed = numbered.join(day_keys, "data", "left").join(region_keys, "regiao", "left")
     return keyed.select("id_venda", *measures, "id_tempo", "id_regiao")

@@ -80,7 +80,8 @@ def outflow_against_sales(stock_events: DataFrame, orders: DataFrame) -> DataFra
     sold = orders.where(identified).select(
         F.col("data_venda").alias("data"), "regiao", "produto_id", F.col("quantidade").alias("vendidas")
     )
-    on_outflow_days = sold.join(outflows.select("data").distinct(), "data", "left_semi")
+    # The calendar bounds the list of days.
+    on_outflow_days = sold.join(F.broadcast(outflows.select("data").distinct()), "data", "left_semi")
     return side_by_side([outflows, on_outflow_days], keys).withColumn("diferenca", F.col("saida") - F.col("vendidas"))
 
 

@@ -33,7 +33,7 @@ def lakehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_sales_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the waiting sales files as text, each read by its own file's header."""
     lake = Lakehouse.temporary(spark)
-    bronze.load_sales(lake, land(lake, folder, "vendas").folder)
+    bronze.load_sales(lake, land(lake, folder, "vendas"))
     return _sent_or_null(lake.read(tables.RAW_SALES), [*sales.FIELDS, "canal", "cupom", "source_file", "file_size"])
 
 
@@ -41,9 +41,9 @@ def bronze_sales_reprocess(spark: SparkSession, folder: str, lost_on: date = dat
     """Lose the load progress on a day and reload: each file's bronze rows before the reset and at the end."""
     lake = Lakehouse.temporary(spark)
     early, late = periods([lost_on], "landed_ts")
-    bronze.load_sales(lake, land(lake, folder, "vendas", early).folder)
+    bronze.load_sales(lake, land(lake, folder, "vendas", early))
     stored = {"linhas_antes": lake.read(tables.RAW_SALES)}
-    bronze.reload_sales(lake, land(lake, folder, "vendas", late).folder)
+    bronze.reload_sales(lake, land(lake, folder, "vendas", late))
     stored["linhas_depois"] = lake.read(tables.RAW_SALES)
     files = Archive(spark, folder).read("vendas_files").select(F.col("file_name").alias("source_file"))
     counts = [rows.select("source_file", F.lit(1).alias(name)) for name, rows in stored.items()]
@@ -56,14 +56,14 @@ def bronze_sales_schema_evolution(
     """Load the sales files in several runs, knowing no column beforehand, and report when each column appeared."""
     lake = Lakehouse.temporary(spark)
     for number, period in enumerate(periods(loads_on, "landed_ts"), start=1):
-        bronze.load_sales(lake, land(lake, folder, "vendas", period).folder, load_number=number)
+        bronze.load_sales(lake, land(lake, folder, "vendas", period), load_number=number)
     return bronze.sales_column_history(lake)
 
 
 def bronze_weather_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the waiting weather files with typed measures."""
     lake = Lakehouse.temporary(spark)
-    bronze.load_weather(lake, land(lake, folder, "clima").folder)
+    bronze.load_weather(lake, land(lake, folder, "clima"))
     return lake.read(tables.RAW_WEATHER).drop("ingest_ts")
 
 
@@ -78,7 +78,7 @@ def bronze_vendor_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_stock_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the waiting stock files, of either shape, as text with its event time."""
     lake = Lakehouse.temporary(spark)
-    bronze.load_stock_lines(lake, land(lake, folder, "estoque").folder)
+    bronze.load_stock_lines(lake, land(lake, folder, "estoque"))
     fields = ["event_time" if name == "timestamp" else name for name in decoding.STOCK_EVENT]
     return _sent_or_null(lake.read(tables.STOCK_LINES), [*fields, "lote", "event_ts", "source_file"])
 
@@ -86,14 +86,14 @@ def bronze_stock_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_stock_typed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the waiting stock files with numeric product and units and its event time."""
     lake = Lakehouse.temporary(spark)
-    bronze.load_typed_stock(lake, land(lake, folder, "estoque").folder)
+    bronze.load_typed_stock(lake, land(lake, folder, "estoque"))
     return lake.read(tables.TYPED_STOCK).drop("source_file", "ingest_ts")
 
 
 def stock_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """The merged schema of the waiting stock files, with counts that show fields of mixed types."""
     lake = Lakehouse.temporary(spark)
-    bronze.infer_stock_schema(lake, land(lake, folder, "estoque").folder)
+    bronze.infer_stock_schema(lake, land(lake, folder, "estoque"))
     return lake.read(tables.STOCK_FIELDS)
 
 

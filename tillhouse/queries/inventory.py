@@ -30,7 +30,7 @@ def stock_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stock_files_to_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Closed five-minute totals of the waiting stock files, by way of their bronze table."""
     lake = Lakehouse.temporary(spark)
-    streams.run_stock_chain(lake, land(lake, folder, "estoque").folder)
+    streams.run_stock_chain(lake, land(lake, folder, "estoque"))
     return lake.read(tables.STOCK_LINE_WINDOWS).drop("execucao")
 
 

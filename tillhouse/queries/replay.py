@@ -17,6 +17,7 @@ from tillhouse.sources.archive import Archive
 from tillhouse.sources.landing import deliver
 from tillhouse.storage.catalog import TableSpec
 from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.storage.scratch import materialize
 
 # The last day of the loaded feeds, which queries take for today, and the day the last waiting file landed.
 FEEDS_END = date(2026, 6, 30)
@@ -62,12 +63,17 @@ def valid_vendor_reports(spark: SparkSession, folder: str) -> DataFrame:
     return approved(vendors.judged_reports(Archive(spark, folder).read("receita_feed")))
 
 
-def land(lake: Lakehouse, folder: str, feed: str, only: Column | None = None) -> Landing:
-    """Deliver a feed's waiting files, or those that meet a condition, to its landing folder."""
-    files = Archive(lake.spark, folder).read(f"{feed}_files")
-    target = lake.landing_folder(feed)
+def land(lake: Lakehouse, folder: str, feed: str, only: Column | None = None) -> str:
+    """Deliver a feed's waiting files, or those that meet a condition, and return its landing folder."""
+    files, target = Archive(lake.spark, folder).read(f"{feed}_files"), lake.landing_folder(feed)
     deliver(files if only is None else files.where(only), target)
-    return Landing(target, files.select("file_name", "landed_ts"))
+    return target
+
+
+def land_with_times(lake: Lakehouse, folder: str, feed: str) -> Landing:
+    """:func:`land`, with when each file arrived. Apart from the files' text, Spark can see how small that list is."""
+    arrivals = materialize(Archive(lake.spark, folder).read(f"{feed}_files").select("file_name", "landed_ts"))
+    return Landing(land(lake, folder, feed), arrivals)
 
 
 def published(spec: TableSpec, rows: DataFrame) -> DataFrame:

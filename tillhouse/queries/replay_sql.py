@@ -70,6 +70,7 @@ def json_object(text: str) -> str:
 
 
 def file_lines(files: str) -> str:
+    """A subquery with the non-blank lines of archived files and their ``place`` in the file."""
     return rf"""(
     SELECT file_name, landed_ts, file_size, place, regexp_replace(line, '\r$', '') AS line
     FROM (SELECT file_name, landed_ts, strlen(file_text) AS file_size, unnest(string_split(file_text, chr(10))) AS line,
@@ -78,6 +79,7 @@ def file_lines(files: str) -> str:
 
 
 def csv_lines(files: str) -> str:
+    """:func:`file_lines` with the list of each line's unquoted ``fields``."""
     return f"""(
     SELECT *, list_transform(
         regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
@@ -89,6 +91,7 @@ def csv_lines(files: str) -> str:
 
 
 def json_lines(files: str) -> str:
+    """:func:`file_lines` with ``doc``, which the JSON field readers take: the line if it is an object, else null."""
     return f"(SELECT *, {json_object('line')} AS doc FROM {file_lines(files)})"
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs import health, setup, tables
 from tillhouse.jobs.daily import DailyRefresh, DailySales, DailyVendorRevenue, Landing
 from tillhouse.jobs.tasks import TaskFailed, task_states
-from tillhouse.queries.replay import FEEDS_END, FILES_END, land
+from tillhouse.queries.replay import FEEDS_END, FILES_END, land_with_times
 from tillhouse.session import concurrently
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.literals import local_rows
@@ -47,7 +47,7 @@ def daily_refresh(spark: SparkSession, folder: str, today: date = FILES_END, las
     lake = Lakehouse.temporary(spark)
     _import_history(lake, folder, "vendas", "clima")
     DailyRefresh(lake, Landing(lake.landing_folder("vendas")), Landing(lake.landing_folder("clima")), last_run).run()
-    DailyRefresh(lake, land(lake, folder, "vendas"), land(lake, folder, "clima"), today).run()
+    DailyRefresh(lake, land_with_times(lake, folder, "vendas"), land_with_times(lake, folder, "clima"), today).run()
     stored = lake.read(tables.DAILY_KPIS)
     return stored.select("data", *stored.drop("data").columns)
 
@@ -73,7 +73,7 @@ def _daily_sales(spark: SparkSession, folder: str, today: date) -> DailySales:
 
 def _take_over(lake: Lakehouse, folder: str, *feeds: str) -> list[Landing]:
     """Land the waiting files of the feeds while their history is imported."""
-    deliveries = [partial(land, lake, folder, feed) for feed in feeds]
+    deliveries = [partial(land_with_times, lake, folder, feed) for feed in feeds]
     return concurrently(lake.spark, [partial(_import_history, lake, folder, *feeds), *deliveries])[1:]
 
 

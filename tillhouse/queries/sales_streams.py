@@ -16,7 +16,7 @@ from tillhouse.streaming.sinks import PARTITION
 def declared_sales_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the waiting sales files through drop and warn expectations into daily KPIs."""
     lake = Lakehouse.temporary(spark)
-    declared.run_declared_flow(lake, land(lake, folder, "vendas").folder)
+    declared.run_declared_flow(lake, land(lake, folder, "vendas"))
     return lake.read(tables.EXPECTED_KPIS)
 
 

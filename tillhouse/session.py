@@ -18,6 +18,7 @@ _AT_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -29,14 +30,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune_file_handling(spark: SparkSession) -> None:
-    """Speed up work with many files. No result changes, and a setting that the session has made stays."""
+def apply_defaults(spark: SparkSession) -> None:
+    """Fit a session to many files and large stream state. No result changes, and its own settings stay."""
     context = spark.sparkContext
     # Spark would start one listing task for each file of a micro-batch and each partition of a table.
     preferred = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * context.defaultParallelism)}
     if context.master.startswith("local"):
         # Without Hadoop's native library, the default manager starts several processes per local rename.
         preferred["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
+    else:
+        # One entry per store and product would outgrow the heap, where the default provider keeps state.
+        preferred["spark.sql.streaming.stateStore.providerClass"] = STATE_ON_DISK
     for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

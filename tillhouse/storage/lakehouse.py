@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import tune_file_handling
+from tillhouse.session import apply_defaults
 from tillhouse.storage.catalog import TableSpec, create_database
 from tillhouse.storage.files import Files, Journal
 from tillhouse.storage.scratch import scratch_folder
@@ -31,7 +31,7 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str, namespace: str = ""):
         if not re.fullmatch(r"[a-z0-9_]*", namespace):
             raise ValueError(f"a namespace has only lower-case letters, digits and underscores: {namespace!r}")
-        tune_file_handling(spark)
+        apply_defaults(spark)
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)
@@ -45,6 +45,7 @@ class Lakehouse:
         return cls(spark, scratch_folder(spark), f"tmp_{uuid4().hex[:12]}")
 
     def database(self, layer: str) -> str:
+        """A layer's name in the catalog."""
         return f"{self.namespace}_{layer}" if self.namespace else layer
 
     def create_layer(self, layer: str) -> None:
@@ -60,9 +61,11 @@ class Lakehouse:
         return folder
 
     def table(self, spec: TableSpec) -> Table:
+        """The handle of a table, which need not exist yet."""
         return self._tables.setdefault(spec, Table(self, spec))
 
     def read(self, spec: TableSpec) -> DataFrame:
+        """The current rows of a stored table."""
         return self.table(spec).read()
 
     def sql(self, text: str, **specs: TableSpec) -> DataFrame:
@@ -73,4 +76,5 @@ class Lakehouse:
         return self.spark.sql(text.format(**{placeholder: table.name for placeholder, table in stored.items()}))
 
     def journal(self, name: str) -> Journal:
+        """The state that is kept under a name between runs."""
         return Journal(self.files, f"{self.root}/state/{name}")

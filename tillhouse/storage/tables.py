@@ -192,6 +192,7 @@ class Table:
         return True
 
     def has_batch(self, batch: str) -> bool:
+        """Whether :meth:`append_once` has stored a batch of that name since the last reset."""
         definition = self._definition()
         return definition is not None and self.lake.files.exists(f"{definition.location}/{batch}")
 
