@@ -42,7 +42,14 @@ def test_a_replacement_may_change_columns_and_partitions(spark, table):
     assert values(spark.table(table.name), "id", "parity") == [(0, 0), (1, 1)]
     table.replace(spark.range(1).select(F.lit("a").alias("name"), "id"))
     assert spark.table(table.name).columns == ["name", "id"]
-    assert any(first_folder.glob("*.parquet"))
+    assert any(first_folder.rglob("*.parquet"))
+
+
+def test_only_earlier_folders_count_as_superseded(spark, table):
+    table.replace(spark.range(1))
+    first = table.require().location
+    table.replace_keeping(spark.range(2), F.col("id") > 0, ["id"])
+    assert table.superseded_folders() == [first]
 
 
 @pytest.mark.parametrize(

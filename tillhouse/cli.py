@@ -126,9 +126,12 @@ def _check(lake: Lakehouse, options: Namespace) -> int:
     return int(any(finding.status == FAILED for finding in findings))
 
 
-def _tables(lake: Lakehouse, _options: Namespace) -> None:
+def _tables(lake: Lakehouse, options: Namespace) -> None:
     """List the stored tables with their comments and row counts."""
-    setup.inventory(lake).show(len(tables.ALL), truncate=False)
+    if options.superseded:
+        print(*(folder for table in setup.stored_tables(lake) for folder in table.superseded_folders()), sep="\n")
+    else:
+        setup.inventory(lake).show(len(tables.ALL), truncate=False)
 
 
 def _sql(lake: Lakehouse, options: Namespace) -> None:
@@ -208,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--rows", **shown)
     report.add_argument("--output", help="a new folder to write the report to")
     add("check", _check)
-    add("tables", _tables)
+    add("tables", _tables).add_argument("--superseded", action="store_true", help="list the folders they no longer use")
     sql = add("sql", _sql)
     sql.add_argument("statement")
     sql.add_argument("--rows", **shown)

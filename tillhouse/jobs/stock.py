@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.jobs import bronze, tables
-from tillhouse.operators.matching import not_yet_in
+from tillhouse.operators.matching import not_yet_in, within_range_of
 from tillhouse.plans import decoding, stock, stores
 from tillhouse.storage.catalog import TableSpec
 from tillhouse.storage.lakehouse import Lakehouse
@@ -71,7 +71,7 @@ def deduplicate_store_events(lake: Lakehouse, log: DataFrame, every: timedelta |
     """Append each store event once, as first received, however much later it is resent.
 
     No watermark could bound such state, so the event table itself is the memory of seen ids: a
-    micro-batch scans that one column instead of keeping a second copy of it in a state store.
+    micro-batch scans its own range of that one column, and no state store has to keep a second copy.
     """
     table = lake.table(tables.STORE_EVENTS)
 
@@ -81,7 +81,8 @@ def deduplicate_store_events(lake: Lakehouse, log: DataFrame, every: timedelta |
             table.append_once(stores.first_records(batch), name)
             return
         with cached(stores.first_records(batch)) as events:
-            table.append_once(not_yet_in(events, stored, stores.EVENT_KEY), name)
+            seen = within_range_of(stored, events, "evento_id")
+            table.append_once(not_yet_in(events, seen, stores.EVENT_KEY), name)
 
     decoded = decoding.store_events(log).select(*stores.EVENT_COLUMNS)
     table.ensure(decoded.schema)

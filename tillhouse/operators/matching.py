@@ -66,3 +66,12 @@ def not_yet_in(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     Narrowing the table to the batch's keys first leaves a plain scan whenever the batch is small.
     """
     return without_keys_of(batch, with_keys_of(stored.select(*keys), batch, keys), keys)
+
+
+def within_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key lies between the batch's least and greatest, which holds every non-null match.
+
+    The bounds reach the scan as literals. Where keys rise over time, Parquet statistics then skip the older files.
+    """
+    least, greatest = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(least, greatest))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import canonical
 
+# The five regions in their standard spelling.
 REGIONS = ("Sudeste", "Sul", "Nordeste", "Norte", "Centro-Oeste")
 DAY_AND_REGION = ("data", "regiao")
 

@@ -30,6 +30,7 @@ PRECEDENCE = (*ARRIVAL, *_CONTENT)
 # The one rule that an order can come to meet just by waiting.
 NOT_IN_THE_FUTURE = "data_nao_futura"
 
+# What the declared flow expects of a line, and the fields that this takes.
 EXPECTATIONS = (
     Expectation("valor_positivo", "valor > 0", Action.DROP),
     Expectation("cliente_informado", "cliente_id IS NOT NULL", Action.DROP),

@@ -16,6 +16,7 @@ from tillhouse.plans.regions import is_known_region, standard_region
 from tillhouse.storage.scratch import materialize
 from tillhouse.streaming.windows import Tumbling
 
+# The length of a stock window, and how long it waits for late events.
 WINDOWS = Tumbling(length=timedelta(minutes=5), lateness=timedelta(minutes=10))
 WINDOW_KEY = ("janela_inicio", "produto_id", "regiao")
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import finite, to_day
@@ -16,20 +18,23 @@ COLUMNS = (*DAY_AND_REGION, *MEASURES, "ingest_ts")
 
 def judged_reports(raw: DataFrame) -> DataFrame:
     """The latest report per day and region with its verdict. A rejected one doesn't bring back an older one."""
-    cleaned = raw.select(
-        to_day(F.col("data")).alias("data"),
-        standard_region().alias("regiao"),
-        finite(F.col("temp_media")).alias("temp_media"),
-        finite(F.col("chuva_mm")).alias("chuva_mm"),
-        F.col("umidade_pct").try_cast("int").alias("umidade_pct"),
-        "ingest_ts",
-        "source_file",
-    )
+    cleaned = raw.select(*COLUMNS, "source_file").withColumns(_cleaned_fields())
     latest = latest_per_key(cleaned, DAY_AND_REGION, ("ingest_ts", "source_file", *MEASURES))
-    plausible = [
-        F.col("temp_media").isNotNull(),
-        F.col("chuva_mm") >= 0,
-        F.col("umidade_pct").between(0, 100),
-        is_known_region(),
-    ]
-    return judge(latest.select(*COLUMNS), all_hold(plausible), "clima_invalido")
+    return judge(latest.select(*COLUMNS), _is_plausible(), "clima_invalido")
+
+
+@cache
+def _cleaned_fields() -> dict[str, Column]:
+    return {
+        "data": to_day(F.col("data")),
+        "regiao": standard_region(),
+        "temp_media": finite(F.col("temp_media")),
+        "chuva_mm": finite(F.col("chuva_mm")),
+        "umidade_pct": F.col("umidade_pct").try_cast("int"),
+    }
+
+
+@cache
+def _is_plausible() -> Column:
+    measured = [F.col("temp_media").isNotNull(), F.col("chuva_mm") >= 0, F.col("umidade_pct").between(0, 100)]
+    return all_hold([*measured, is_known_region()])

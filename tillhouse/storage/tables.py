@@ -62,6 +62,7 @@ class Table:
         self.name = f"{lake.database(spec.layer)}.{spec.name}"
         self.lock = threading.RLock()
         self._spark = lake.spark
+        self._versions = f"{lake.root}/{spec.layer}/{spec.name}.versions"
         self._journal = lake.journal(f"tables/{spec.layer}.{spec.name}")
         self._registered: Definition | None = None
 
@@ -196,6 +197,11 @@ class Table:
         definition = self._definition()
         return definition is not None and self.lake.files.exists(f"{definition.location}/{batch}")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier contents and of earlier failed writes. Newer ones may still be being written."""
+        current = self.require().location.removeprefix(f"{self._versions}/").split("/")[0]
+        return [f"{self._versions}/{name}" for name in self.lake.files.names(self._versions, "*") if name < current]
+
     @_exclusive
     def reset(self) -> None:
         """Empty the table but keep it defined. In the same step, the stream that fills it forgets its progress."""
@@ -233,8 +239,7 @@ class Table:
         return definition.generation if definition else 0
 
     def _new_folder(self) -> str:
-        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-        return f"{self.lake.root}/{self.spec.layer}/{self.spec.name}.versions/{version}"
+        return f"{self._versions}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid4().hex[:8]}"
 
     def _replacement_folder(self) -> str:
         if self.spec.managed:
