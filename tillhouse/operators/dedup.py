@@ -2,7 +2,7 @@
 
 Every task reduces its own rows to one per key before the shuffle, so a key that holds a third of
 the table sends one row per task. For a filter on ``row_number() = 1``, Spark plans this as a
-partial ``WindowGroupLimit``, which is about a third faster than aggregating whole rows as structs.
+partial ``WindowGroupLimit``.
 """
 
 from __future__ import annotations
