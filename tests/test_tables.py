@@ -134,6 +134,12 @@ def test_two_lakehouses_cannot_share_a_namespace(spark, lake, table, tmp_path):
     assert spark.table(table.name).count() == 1
 
 
+@pytest.mark.parametrize(("folder", "namespace"), [("lake[1]", "plain"), ("lake", "not plain")])
+def test_names_that_the_catalog_cannot_hold_are_refused(spark, tmp_path, folder, namespace):
+    with pytest.raises(ValueError):
+        Lakehouse(spark, str(tmp_path / folder), namespace)
+
+
 def test_a_missing_table_is_reported_by_name(table):
     with pytest.raises(LookupError, match="numbers"):
         table.read()

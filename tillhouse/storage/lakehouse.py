@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import apply_defaults
 from tillhouse.storage.catalog import TableSpec, create_database
-from tillhouse.storage.files import Files, Journal
+from tillhouse.storage.files import Files, Journal, literal_path
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.tables import Table
 
@@ -31,6 +31,8 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str, namespace: str = ""):
         if not re.fullmatch(r"[a-z0-9_]*", namespace):
             raise ValueError(f"a namespace has only lower-case letters, digits and underscores: {namespace!r}")
+        if literal_path(root) != root:
+            raise ValueError(f"Spark's catalog would take this root for a glob pattern: {root}")
         apply_defaults(spark)
         self.spark = spark
         self.files = Files(spark, root)
