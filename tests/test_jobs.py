@@ -173,10 +173,11 @@ def test_daily_kpis_are_rewritten_for_new_former_and_revised_days_only(spark, la
     assert files_of(lake, tables.DAILY_KPIS, days[3]) == untouched != set()
 
 
-def test_late_weather_releases_each_held_sale_once(spark, lake):
+@pytest.mark.parametrize("by_day", [False, True])
+def test_late_weather_releases_each_held_sale_once(spark, lake, by_day):
     orders = [sale("A"), sale(None), sale("still held", regiao="Norte")]
     stalled, caught_up = chain(spark, orders, []), chain(spark, orders, [weather_report()])
-    silver.enrich_sales(lake, approved(stalled.judged_orders), approved(stalled.judged_weather))
+    silver.enrich_sales(lake, approved(stalled.judged_orders), approved(stalled.judged_weather), by_day=by_day)
     replays = [incremental.release_held_sales(lake, approved(caught_up.judged_weather)) for _ in range(2)]
     assert [approved(retried).count() for retried in replays] == [2, 0]
     assert_same_rows(lake.read(tables.ENRICHED_SALES), caught_up.enriched)

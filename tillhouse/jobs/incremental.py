@@ -83,7 +83,7 @@ def merge_orders(lake: Lakehouse, new_rows: DataFrame, today: date, run: str = M
 
 
 def order_changes(lake: Lakehouse, judged: DataFrame) -> DataFrame:
-    """Those of the judged orders, read twice, that clean sales lack or hold in an older version.
+    """Those of the materialized, judged orders that clean sales lack or hold in an older version.
 
     ``former_day`` and ``former_month`` are the stored version's day of sale and load month, null if there is none.
     """
@@ -91,7 +91,7 @@ def order_changes(lake: Lakehouse, judged: DataFrame) -> DataFrame:
     if not target.exists():
         target.ensure(approved(judged).withColumn(LOAD_MONTH, load_month()).schema, [LOAD_MONTH])
     version = F.struct(*sales.PRECEDENCE)
-    stored = target.read().select(
+    stored = _months_that_hold(target, judged).select(
         *ORDER_KEY, F.col("data_venda").alias("former_day"), load_month().alias("former_month"), version.alias("former")
     )
     # Narrowing the table to the new orders first spares it a shuffle when they are few.
@@ -119,8 +119,7 @@ def apply_order_changes(lake: Lakehouse, changes: DataFrame, run: str) -> None:
     if not target.partition_by:
         target.replace(_merged(target.read(), changes, ORDER_KEY))
         return
-    months = changes.select(F.explode(F.array(F.when(is_approved(), load_month()), "former_month")))
-    touched = F.col(LOAD_MONTH).isin([month for (month,) in months.dropna().distinct().collect()])
+    touched = _is_one_of(changes.select(F.explode(F.array(F.when(is_approved(), load_month()), "former_month"))))
     merged = _merged(target.read().where(touched), changes, ORDER_KEY)
     target.replace_where(merged.withColumn(LOAD_MONTH, load_month()), touched, [LOAD_MONTH])
 
@@ -130,7 +129,8 @@ def update_daily_kpis(
 ) -> list[date]:
     """Apply new sales and weather rows to silver, rewrite the KPIs of the days they affect and return those days.
 
-    An order affects its new day and its former one. The KPI table must be partitioned by day.
+    An order affects its new day and its former one. Apply loads in the order they were made, to a KPI
+    table that is partitioned by day. The incremental daily job keeps the tables in between current too.
     """
     changes = order_changes(lake, materialize(sales.judged_orders(new_sales, today)))
     revisions = weather.judged_reports(new_weather)
@@ -162,11 +162,26 @@ def release_held_sales(lake: Lakehouse, reports: DataFrame) -> DataFrame:
     held, enriched = Quarantine(lake, quarantine.SALES_WITHOUT_WEATHER), lake.table(tables.ENRICHED_SALES)
     retried = materialize(sales.with_weather(held.read().drop(*weather.MEASURES), reports))
     released = approved(retried)
-    enriched.append(not_yet_in(released, enriched.read(), ORDER_KEY))
+    enriched.append(not_yet_in(released, enriched.read(), ORDER_KEY), enriched.partition_by)
     held.release(released, ORDER_KEY)
     return retried
 
 
+def _months_that_hold(target: Table, orders: DataFrame) -> DataFrame:
+    """The partitions of clean sales that may hold any of the orders, found from hashes of the id column alone."""
+    stored = target.read()
+    if not target.partition_by:
+        return stored
+    digest = F.xxhash64(*ORDER_KEY).alias("digest")
+    months = stored.select(digest, LOAD_MONTH).join(orders.select(digest), "digest", "left_semi").select(LOAD_MONTH)
+    return stored.where(_is_one_of(months))
+
+
+def _is_one_of(months: DataFrame) -> Column:
+    """Whether an order's load month is among the given ones, as literals that prune partitions."""
+    return F.col(LOAD_MONTH).isin([month for (month,) in months.dropna().distinct().collect()])
+
+
 def _merged(stored: DataFrame, judged: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Stored rows after a merge: an approved new version replaces its key's row and a rejected one removes it."""
     untouched = without_keys_of(stored.drop(LOAD_MONTH), judged, keys)
