@@ -75,6 +75,7 @@ STATEMENTS = {
     monitoring.ingest_audit: monitoring_sql.LOAD_AUDIT,
     monitoring.layer_row_counts: monitoring_sql.LAYER_ROW_COUNTS,
     monitoring.region_spellings: monitoring_sql.REGION_SPELLINGS,
+    monitoring.sales_unreadable_values: monitoring_sql.UNREADABLE_VALUES,
     monitoring.quarantine_by_reason: monitoring_sql.REASON_RANKING,
     monitoring.freshness_alert: monitoring_sql.KPI_FRESHNESS,
     monitoring.order_key_uniqueness: monitoring_sql.KEY_UNIQUENESS,
@@ -97,6 +98,7 @@ STATEMENTS = {
     inventory.stock_files_to_windows: inventory_sql.CLOSED_FILE_WINDOWS,
     inventory.stock_windows_restart: inventory_sql.WINDOWS_BY_RUN,
     inventory.stock_windows_rebuild: inventory_sql.REBUILT_WINDOWS,
+    inventory.stock_late_events: inventory_sql.LATE_EVENTS,
     inventory.stock_latest_windows: inventory_sql.LATEST_WINDOWS,
     inventory.stock_running_balance: inventory_sql.RUNNING_BALANCE,
     inventory.stock_outflow_vs_sales: inventory_sql.OUTFLOW_AGAINST_SALES,

@@ -159,7 +159,8 @@ def _message_log(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.archive:
         return Archive(spark, options.archive).stream("estoque_log")
     servers, topic, username, password_file = options.broker
-    return Subscription(servers, topic, username, Path(password_file).read_text().strip(), options.start).stream(spark)
+    password = Path(password_file).read_text().strip()
+    return Subscription(servers, topic, username, password, options.start, options.records_per_batch).stream(spark)
 
 
 def _await_streams(lake: Lakehouse, options: Namespace) -> None:
@@ -202,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--broker", nargs=4, metavar=("SERVERS", "TOPIC", "USERNAME", "PASSWORD_FILE"))
     source.add_argument("--archive", help="read an archive's log in place of a broker")
     stores.add_argument("--start", choices=("earliest", "latest"), default="earliest", help="for the first start only")
+    stores.add_argument("--records-per-batch", type=int, help="work off a broker's backlog in steps of this size")
     stores.add_argument("--every", **endless)
     add("forecast", _forecast)
     add("backtest", _backtest)

@@ -58,6 +58,11 @@ def region_spellings(lake: Lakehouse) -> DataFrame:
     return quality.region_spellings(lake.read(tables.RAW_SALES))
 
 
+def unreadable_values(lake: Lakehouse) -> DataFrame:
+    """Missing and unreadable values per field of the raw sales."""
+    return quality.unreadable_values(lake.read(tables.RAW_SALES))
+
+
 def weather_gaps(lake: Lakehouse) -> DataFrame:
     """Revenue that waits for missing or invalid weather."""
     held, refused = (Quarantine(lake, entity) for entity in (quarantine.SALES_WITHOUT_WEATHER, quarantine.WEATHER))
@@ -69,6 +74,11 @@ def latest_windows(lake: Lakehouse) -> DataFrame:
     return stock.latest_windows(lake.read(tables.STOCK_LINE_WINDOWS), 20)
 
 
+def late_events(lake: Lakehouse) -> DataFrame:
+    """What the windows of the stock files lack because it came too late."""
+    return stock.dropped_as_late(lake.read(tables.STOCK_LINE_WINDOWS), stock.events(lake.read(tables.STOCK_LINES)))
+
+
 def stock_balance(lake: Lakehouse) -> DataFrame:
     """The running balance of each product and region."""
     return stock.running_balance(_stock_events(lake))
@@ -99,8 +109,10 @@ REPORTS = {
     "load-audit": load_audit,
     "rejection-reasons": rejection_reasons,
     "region-spellings": region_spellings,
+    "unreadable-values": unreadable_values,
     "weather-gaps": weather_gaps,
     "latest-windows": latest_windows,
+    "late-events": late_events,
     "stock-balance": stock_balance,
     "stock-delays": stock_delays,
     "outflow-against-sales": outflow_against_sales,

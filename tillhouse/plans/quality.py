@@ -12,6 +12,7 @@ from tillhouse.operators.gate import REASON, approved, holds, is_approved, rejec
 from tillhouse.operators.matching import look_up
 from tillhouse.operators.numbering import number_few
 from tillhouse.plans.regions import DAY_AND_REGION, is_known_region, standard_region
+from tillhouse.plans.sales import typed_fields
 
 _REVENUE = "decimal(22,2)"
 
@@ -29,6 +30,21 @@ def region_spellings(raw: DataFrame) -> DataFrame:
     return respelled.select("regiao_bruta", "capitalizada", "regiao", known, "linhas")
 
 
+def unreadable_values(raw: DataFrame) -> DataFrame:
+    """Per typed sales field, the lines that lack it and those whose text can't be read; typing makes both null."""
+    counts = [
+        F.struct(
+            F.lit(name).alias("campo"),
+            F.count("*").alias("linhas"),
+            F.count_if(F.col(name).isNull()).alias("ausentes"),
+            F.count_if(F.col(name).isNotNull() & typed.isNull()).alias("ilegiveis"),
+        )
+        for name, typed in typed_fields().items()
+        if name != "regiao"
+    ]
+    return raw.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
 def reason_ranking(quarantined: DataFrame) -> DataFrame:
     """Reasons by their number of rows. A reason is a combination of a few rules, so there are few."""
     reasons = quarantined.groupBy(REASON).agg(F.count("*").alias("linhas"))

@@ -52,7 +52,7 @@ def rules(today: date) -> dict[str, Column]:
 
 def typed_lines(raw: DataFrame) -> DataFrame:
     """Every raw line with typed fields, null where unreadable, and a standard region."""
-    return raw.select(*COLUMNS).withColumns(_typed_fields())
+    return raw.select(*COLUMNS).withColumns(typed_fields())
 
 
 def standardised(raw: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def judged_versions(versions: DataFrame, today: date) -> DataFrame:
 
 def judged_lines(raw: DataFrame, today: date) -> DataFrame:
     """Every line as sent with its verdict: only what the rules compare is typed, and nothing is respelled."""
-    typed = _typed_fields()
+    typed = typed_fields()
     compared = {name: typed[name] for name in ("data_venda", "cliente_id", "quantidade")}
     return judge_all(raw.select(*COLUMNS).withColumns({**compared, "valor": to_number(F.col("valor"))}), rules(today))
 
@@ -95,8 +95,8 @@ def with_weather(orders: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 @cache
-def _typed_fields() -> dict[str, Column]:
-    """Built once: these expressions take about a thousand calls into the JVM."""
+def typed_fields() -> dict[str, Column]:
+    """How each raw field is read. Built once, as the expressions take about a thousand calls into the JVM."""
     return {
         "data_venda": to_day(F.col("data_venda")),
         "cliente_id": to_integer(F.col("cliente_id")),

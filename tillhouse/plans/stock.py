@@ -54,6 +54,19 @@ def latest_windows(windows: DataFrame, count: int) -> DataFrame:
     return newest.select("posicao", "janela_inicio", "janela_fim", "produto_id", "regiao", *_DIRECTIONS)
 
 
+def dropped_as_late(windows: DataFrame, stock_events: DataFrame) -> DataFrame:
+    """Per window of a streamed table, the events and units that came after it had closed and that a rebuild recovers.
+
+    Only windows that lack events appear.
+    """
+    measures = ("eventos", *_DIRECTIONS)
+    is_closed = F.col("janela_inicio") <= windows.agg(F.max("janela_inicio")).scalar()
+    arrived = window_totals(stock_events).where(is_closed).select("janela_inicio", *measures)
+    published = windows.select("janela_inicio", *[(-F.col(name)).alias(name) for name in measures])
+    missing = arrived.union(published).groupBy("janela_inicio").agg(*[F.sum(name).alias(name) for name in measures])
+    return missing.where(F.col("eventos") > 0)
+
+
 def running_balance(stock_events: DataFrame) -> DataFrame:
     """Totals per window over all history, with each product's balance in each region.
 

@@ -53,6 +53,11 @@ def stock_windows_rebuild(spark: SparkSession, folder: str, restarts: Sequence[d
     return join_on_identity(lake.read(tables.STOCK_WINDOWS).drop("execucao"), former, stock.WINDOW_KEY, "left")
 
 
+def stock_late_events(spark: SparkSession, folder: str, restarts: Sequence[date] = _RESTARTS) -> DataFrame:
+    """The events and units that a stream run once a day drops as late, per window, to tell when a rebuild pays."""
+    return stock.dropped_as_late(stock_windows_restart(spark, folder, restarts), _stock_events(spark, folder))
+
+
 def stock_latest_windows(spark: SparkSession, folder: str, rows: int = 20) -> DataFrame:
     """The most recent rows of the stock window table."""
     return stock.latest_windows(stock_windows_stream(spark, folder), rows)

@@ -50,6 +50,15 @@ FROM ({CLOSED_WINDOWS}) n LEFT JOIN (FROM ({WINDOWS_BY_RUN}) WHERE execucao < 3)
   ON n.janela_inicio = o.janela_inicio AND n.produto_id IS NOT DISTINCT FROM o.produto_id
  AND n.regiao IS NOT DISTINCT FROM o.regiao"""
 
+LATE_EVENTS = f"""
+WITH published AS ({WINDOWS_BY_RUN})
+SELECT a.janela_inicio, sum(a.eventos - coalesce(p.eventos, 0))::BIGINT AS eventos,
+       sum(a.entrada - coalesce(p.entrada, 0))::BIGINT AS entrada, sum(a.saida - coalesce(p.saida, 0))::BIGINT AS saida
+FROM ({CLOSED_WINDOWS}) a LEFT JOIN published p
+  ON (a.janela_inicio, a.produto_id, a.regiao) IS NOT DISTINCT FROM (p.janela_inicio, p.produto_id, p.regiao)
+WHERE a.janela_inicio <= (SELECT max(janela_inicio) FROM published) AND a.eventos > coalesce(p.eventos, 0)
+GROUP BY a.janela_inicio"""
+
 LATEST_WINDOWS = f"""
 SELECT row_number() OVER (ORDER BY janela_inicio DESC, produto_id NULLS FIRST, regiao NULLS FIRST)::INT AS posicao,
        * EXCLUDE (eventos)

@@ -62,6 +62,11 @@ def region_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return quality.region_spellings(Archive(spark, folder).read("vendas_feed"))
 
 
+def sales_unreadable_values(spark: SparkSession, folder: str) -> DataFrame:
+    """For each typed sales field, how many lines lack it and how many send text that can't be read."""
+    return quality.unreadable_values(Archive(spark, folder).read("vendas_feed"))
+
+
 def quarantine_by_reason(spark: SparkSession, folder: str, today: date = FEEDS_END) -> DataFrame:
     """The reasons for which orders were quarantined, most frequent first."""
     return quality.reason_ranking(rejected(sales.judged_orders(raw_orders(spark, folder), today)))

@@ -35,6 +35,14 @@ SELECT sent AS regiao_bruta, {capitalized("sent")} AS capitalizada, {region("sen
        ({region("sent")} IN {REGIONS}) IS TRUE AS conhecida, linhas
 FROM (SELECT regiao AS sent, count(*) AS linhas FROM vendas_feed GROUP BY ALL)"""
 
+UNREADABLE_VALUES = f"WITH {ORDERS} " + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS campo, count(*) AS linhas, count(*) - count({name}) AS ausentes,
+           count({name}) - (SELECT count({name}) FROM typed) AS ilegiveis
+    FROM vendas_feed"""
+    for name in ("data_venda", "cliente_id", "produto_id", "quantidade", "valor")
+)
+
 REASON_RANKING = f"""
 WITH {ORDERS}
 SELECT motivo_reprovacao, count(*) AS linhas,

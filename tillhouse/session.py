@@ -38,6 +38,8 @@ def apply_defaults(spark: SparkSession) -> None:
     if context.master.startswith("local"):
         # Without Hadoop's native library, the default manager starts several processes per local rename.
         preferred["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
+        # Stateful streams don't merge small partitions, and would keep 200 state stores on one machine.
+        preferred["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     else:
         # One entry per store and product would outgrow the heap, where the default provider keeps state.
         preferred["spark.sql.streaming.stateStore.providerClass"] = STATE_ON_DISK
