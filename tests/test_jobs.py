@@ -132,6 +132,13 @@ def test_the_incremental_daily_job_equals_a_rebuild_even_after_a_failure(spark,
     daily(DailyRefresh, lake).run()
     assert set(lake.read(tables.SALES_FACT).inputFiles()) == set(settled)
 
+    for night, job in [(4, DailySales), (5, DailyRefresh)]:
+        load(night)
+        daily(job, lake).run()
+        assert lake.table(tables.SALES_FACT).partition_by == ["data"]
+        assert not Quarantine(lake, quarantine.SALES_WITHOUT_WEATHER).read().isEmpty()
+        assert_tables_follow_from_bronze(lake, TODAY)
+
 
 def test_appending_new_orders_starts_from_nothing_and_repeats_nothing(spark, lake):
     first = [sale("A"), sale(None)]

@@ -75,6 +75,6 @@ def enrich_sales(
 def _publish(judged: DataFrame, table: Table, held: Quarantine, run: str, partition_by: Sequence[str] = ()) -> Outcome:
     columns = [name for name in judged.columns if name not in (REASON, *partition_by)]
     split = table.replace_keeping(judged, is_approved(), columns, partition_by)
-    held.restate(split.rest, run)
+    held.restate(split.rest.drop(LOAD_MONTH), run)
     logger.info("%s: %d rows approved, %d quarantined", table.name, split.kept, split.left_out)
     return Outcome(split.kept, split.left_out)

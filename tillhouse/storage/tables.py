@@ -145,7 +145,7 @@ class Table:
         self._define(Definition(location, _columns(schema), list(partition_by), self._generation()))
         counts = observation.get
         left_out = self._spark.read.schema(rows.schema).parquet(literal_path(rest))
-        return Split(counts["kept"], counts["rows"] - counts["kept"], left_out.drop(*partition_by))
+        return Split(counts["kept"], counts["rows"] - counts["kept"], left_out)
 
     @_exclusive
     def replace_where(self, rows: DataFrame, partitions: Column, partition_by: Sequence[str]) -> int:
