@@ -114,6 +114,7 @@ def test_the_incremental_daily_job_equals_a_rebuild_even_after_a_failure(spark,
             )
             for _ in range(20)
         ]
+        orders.append(sale(f"no weather {night}", regiao="Norte", ingest_ts=june(night)))
         reports = [weather_report(day, chuva_mm=rng.choice([-1.0, 0, 1, 2]), ingest_ts=june(night)) for day in days]
         lake.table(tables.RAW_SALES).append_once(feed(spark, "vendas_feed", orders), f"night-{night}")
         lake.table(tables.RAW_WEATHER).append_once(feed(spark, "clima_feed", rng.sample(reports, 3)), f"night-{night}")
