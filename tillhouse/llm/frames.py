@@ -9,6 +9,7 @@ from tillhouse.storage.files import literal_path
 from tillhouse.storage.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
+DOCUMENT_KEY = "struct<unnamed: boolean, doc_id: bigint, version: bigint>"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -58,10 +59,10 @@ def with_text(rows: DataFrame, text: Column) -> DataFrame:
 
 def row_hash(rows: DataFrame, seed: int = 0) -> Column:
     """A hash of all columns that depends on neither row order nor partitioning."""
-    columns = [
-        rows[index].cast("string") if "map<" in kind or "variant" in kind else rows[index]
-        for index, (_, kind) in enumerate(rows.dtypes)
-    ]
+    columns = []
+    for name, kind in rows.dtypes:
+        column = F.col(f"`{name.replace('`', '``')}`")
+        columns.append(column.cast("string") if "map<" in kind or "variant" in kind else column)
     return F.xxhash64(F.lit(seed), *columns)
 
 
@@ -77,3 +78,8 @@ def document_key() -> Column:
 def text_bytes(column: str = "text") -> Column:
     """A text's UTF-8 bytes; null has none."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each row as its key ``doc`` and the bytes of its ``text``."""
+    return docs.select(document_key().alias("doc"), text_bytes().alias("text"))

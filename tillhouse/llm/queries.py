@@ -4,10 +4,21 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import decontamination, extraction, mixing, sharding, warc
+from tillhouse.llm import (
+    decontamination,
+    embeddings,
+    extraction,
+    jaccard,
+    mixing,
+    passages,
+    repeats,
+    sharding,
+    toxicity,
+    warc,
+)
 from tillhouse.llm.frames import read_table, stored, text_bytes
 from tillhouse.llm.spans import covered
 from tillhouse.storage.scratch import scratch_folder
@@ -43,6 +54,37 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages of fifty words or more that an earlier one has too, edits allowed."""
+    return passages.remove_passages(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        (F.size("shared") > 0).alias("has_repeat"),
+        covered("shared").alias("n_shared"),
+        covered("removed").alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        "source_ids",
+        "text",
+    )
+
+
+def is_held_out() -> Column:
+    """The quarter of the documents whose labels no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model trained on the folder's labelled documents, apart from those held out."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return toxicity.train_toxicity(read_table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, and the verdict. Held-out rows show how well the model does."""
+    score = toxicity_model(spark, folder).score().alias("score")
+    scored = read_table(spark, folder, "documents").select("doc_id", is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.REJECT_FROM).cast("int"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many of its words lie in a ten-word window of the benchmark, and of which items."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -56,6 +98,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class under a Jaccard similarity of 0.75 on five-word shingles."""
+    return jaccard.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 24 shards of equal row counts, with its stored size and checksum."""
     docs = read_table(spark, folder, "documents").select(
@@ -67,6 +114,22 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(stored(docs), SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and class under a cosine of 0.9."""
+    return embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def exact_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, when all repeats of 400 bytes are removed."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.length(text_bytes()).cast("bigint").alias("n_bytes"),
+        covered("spans").alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document, with at most three epochs."""
     docs = read_table(spark, folder, "documents")

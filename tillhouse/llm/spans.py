@@ -17,7 +17,8 @@ def merge_spans(ranges: DataFrame, *keys: str) -> DataFrame:
     """
     order = Window.partitionBy(*keys).orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opening = ranges.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
+    distinct = ranges.select(*keys, "start", "end").distinct()
+    opening = distinct.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     runs = opening.withColumn("run", F.count_if("opens").over(order)).groupBy(*keys, "run")
     spans = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
     return spans.groupBy(*keys).agg(F.sort_array(F.collect_list("span")).alias("spans"))
