@@ -1,10 +1,10 @@
 """Toxicity by compression distance: which of two zstandard dictionaries compresses a text's windows better?
 
-Toxic documents are mostly ordinary words, so dictionaries of whole documents are nearly alike. Each
-dictionary is therefore trained by contrast: it holds the windows that are far more frequent in its
-own class. A window is suspect when the toxic dictionary saves enough of the bytes that the ordinary
-one needs. That threshold, and the step from suspect windows to a probability, are calibrated on
-documents that the dictionaries have not seen.
+Toxic documents are mostly ordinary words, so dictionaries of whole documents are nearly alike. They
+are therefore trained by contrast: one holds the windows that are far more frequent in toxic text,
+the other the commonest windows of ordinary text. A window is suspect when the toxic dictionary saves
+enough of the bytes that the ordinary one needs. That threshold, and the step from suspect windows to
+a probability, are calibrated on documents that the dictionaries have not seen.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from heapq import nlargest
 from math import log
 
 import numpy as np
@@ -31,8 +32,9 @@ _WORD = re.compile(r"\w{1,24}")
 _END = bytes(range(1, 17))
 _THRESHOLDS = (0.25, 0.5, 0.75, 1.0)
 _FOLDS = 4
-# A window is typical of a class if it is _CONTRAST times as frequent there, with this much log-likelihood to spare.
+# A window is typical of toxic text if it is _CONTRAST times as frequent there, with this much log-likelihood to spare.
 _CONTRAST, _EVIDENCE = 100, 7.0
+_STEM_CONTRAST, _STEM_EVIDENCE, _STEM_CHARS = 10, 14.0, 4
 _REMEMBERED_WINDOWS = 500_000
 
 
@@ -132,14 +134,35 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
 
 
-def _train_dictionary(own: Counter, other: Counter, size: int) -> bytes:
-    """The windows most typical of a class, given in how many documents of each class they occur."""
-    share = (own.total() + 1) / (own.total() + other.total() + 2)
-    purity = _CONTRAST * share / (_CONTRAST * share + 1 - share)
+def _evidence(in_toxic: Counter, in_ordinary: Counter, contrast: float) -> dict[str, float]:
+    """The log-likelihood ratio that each key is ``contrast`` times as frequent in toxic text, rather than as frequent."""
+    share = (in_toxic.total() + 1) / (in_toxic.total() + in_ordinary.total() + 2)
+    purity = contrast * share / (contrast * share + 1 - share)
     gain, loss = log(purity / share), log((1 - share) / (1 - purity))
-    frequent = ((window, count) for window, count in own.items() if count > 1 and count * gain > _EVIDENCE)
-    evidence = sorted(((count * gain - other[window] * loss, window) for window, count in frequent), reverse=True)
-    return (_END + b"".join(_entry(window) for weight, window in evidence if weight > _EVIDENCE))[:size]
+    return {key: count * gain - in_ordinary[key] * loss for key, count in in_toxic.items()}
+
+
+def _by_stem(counts: Counter) -> Counter:
+    stems = Counter()
+    for window, count in counts.items():
+        stems[window[:_STEM_CHARS]] += count
+    return stems
+
+
+def _train_dictionaries(in_toxic: Counter, in_ordinary: Counter, size: int) -> tuple[bytes, bytes]:
+    """The windows most typical of toxic text and the commonest others, given their document counts in each class.
+
+    A rare form needs less evidence of its own where its stem is typical.
+    """
+    own = _evidence(in_toxic, in_ordinary, _CONTRAST)
+    stems = _evidence(_by_stem(in_toxic), _by_stem(in_ordinary), _STEM_CONTRAST)
+    likely = sorted(((evidence, window) for window, evidence in own.items() if evidence > 0), reverse=True)
+    typical = dict.fromkeys(
+        window for evidence, window in likely if evidence > _EVIDENCE or stems[window[:_STEM_CHARS]] > _STEM_EVIDENCE
+    )
+    others = ((count, window) for window, count in in_ordinary.items() if window not in typical)
+    common = [window for _, window in nlargest(size // len(_END), others)]
+    return tuple((_END + b"".join(map(_entry, windows)))[:size] for windows in (typical, common))
 
 
 def _fit(examples: list[tuple[bool, list[str]]], prior: float, window_words: int, size: int) -> ToxicityModel:
@@ -153,20 +176,18 @@ def _fit(examples: list[tuple[bool, list[str]]], prior: float, window_words: int
             counters[not label].update(set(windows))
         return counters
 
-    def dictionaries(in_toxic: Counter, in_ordinary: Counter) -> tuple[bytes, bytes]:
-        return _train_dictionary(in_toxic, in_ordinary, size), _train_dictionary(in_ordinary, in_toxic, size)
-
     totals, unseen = counts(examples), [None] * len(examples)
     for fold in range(_FOLDS):
         held_out = examples[fold::_FOLDS]
-        savings = _Savings(*dictionaries(*(total - part for total, part in zip(totals, counts(held_out)))))
+        others = [total - part for total, part in zip(totals, counts(held_out))]
+        savings = _Savings(*_train_dictionaries(*others, size))
         unseen[fold::_FOLDS] = [savings.of(windows) for _, windows in held_out]
     importance = np.where(toxic, prior / toxic.mean(), (1 - prior) / (1 - toxic.mean()))
     _, weights, threshold = min(
         (*_calibrate(np.array([_features(each, threshold) for each in unseen]), toxic, importance), threshold)
         for threshold in _THRESHOLDS
     )
-    return ToxicityModel(*dictionaries(*totals), window_words, threshold, weights)
+    return ToxicityModel(*_train_dictionaries(*totals, size), window_words, threshold, weights)
 
 
 def _features(savings: np.ndarray, threshold: float) -> tuple[float, float, float, float]:
