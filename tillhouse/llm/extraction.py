@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +35,13 @@ _LAYOUT_WORDS = frozenset(
     "toolbar topbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
+# Class names that describe a page or a post, not the element: "has-sidebar", "tag-social".
+_DESCRIPTIVE_NAME = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|category)[-_]\S*")
+_ASIDE_HEADING = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|replies|responses)(?: \(\d+\))?|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|advertisement",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _COMMAS = ",،、，"
@@ -42,6 +50,7 @@ _COMMAS = ",،、，"
 _CONTAINERS = frozenset("article body center div form header main section td".split())
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _PARAGRAPH_CHARS = 25
+_LONE_PARAGRAPH_CHARS = 80
 _SIBLING_SHARE = 0.2
 
 
@@ -75,13 +84,17 @@ def main_text(html: str) -> str:
 
 def _name_words(element: Element) -> set[str]:
     names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
-    return {word.lower() for word in _NAME_WORD.findall(names)} if element.attributes else set()
+    return set() if names == " " else set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))))
 
 
 def _is_main(element: Element) -> bool:
     return element.tag in ("article", "main") or element.attributes.get("role") == "main"
 
 
+def _is_content(element: Element) -> bool:
+    return _is_main(element) or bool(_name_words(element) & _CONTENT_WORDS)
+
+
 def _is_furniture(element: Element) -> bool:
     attributes = element.attributes
     if element.tag in _FURNITURE_TAGS or not attributes:
@@ -104,46 +117,48 @@ def _totals(elements: list[Element], own: Counter) -> Counter:
 
 
 def _without_surroundings(page: Page) -> list[Block]:
-    """The blocks outside headers, forms and elements that are named like surroundings.
+    """The blocks outside headers, forms and elements that are named or headed like surroundings.
 
-    Layouts also wrap whole pages in such elements, as in ``class="with-sidebar"``. A wrapper is known by
-    the main element inside it or, where no paragraph would be left, by holding most of the page's text.
+    Layouts also wrap whole pages in such elements. They are spared if every main element lies inside
+    them or, on a page without one, if no paragraph is left and they hold something named as content.
     """
-    mains = _totals(page.elements, Counter(element.parent for element in page.elements if _is_main(element)))
-    blocks = _blocks_outside(page, set(mains))
-    if any(len(block.text) - block.link_chars >= _PARAGRAPH_CHARS for block in blocks):
-        return blocks
-    chars = Counter()
-    for block in _blocks_outside(page, set(page.elements)):
-        chars[block.holder] += len(block.text) - block.link_chars
-    titles = _totals(page.elements, Counter(element for element in page.elements if element.tag in HEADINGS))
-    chars = _totals(page.elements, chars)
-    wrappers = {element for element in titles if 2 * chars[element] > chars[page.elements[0]]}
-    return blocks if mains else _blocks_outside(page, {element for element in wrappers if element.tag != "header"})
-
-
-def _blocks_outside(page: Page, wrappers: set[Element]) -> list[Block]:
-    dropped, in_article = set(), set()
-    for element in page.elements:
-        words = _name_words(element)
-        if _is_main(element) or element.parent in in_article:
-            in_article.add(element)
-        is_layout = element.tag in ("form", "header") or bool(words & _LAYOUT_WORDS and not _is_main(element))
-        is_aside = bool(words & _ASIDE_WORDS) and not (_is_main(element) and "comment" not in words)
-        if element.parent in dropped or is_aside or (is_layout and element not in wrappers):
-            dropped.add(element)
+    mains = set(filter(_is_main, page.elements))
+    dropped = _surroundings(page, spared=())
+    if mains and mains <= dropped:
+        dropped = _surroundings(page, spared=mains)
+    prose = (block for block in page.blocks if len(block.text) - block.link_chars >= _PARAGRAPH_CHARS)
+    if not mains and all(block.holder in dropped for block in prose):
+        dropped = _surroundings(page, spared=filter(_is_content, page.elements))
 
     def is_headline(element: Element) -> bool:
-        return element.tag == "h1" and element in in_article and element.parent.parent not in dropped
+        """An article's own header holds its title beside bylines and buttons."""
+        owner = element.tag == "h1" and element.parent.parent
+        return bool(owner) and owner not in dropped and _is_content(owner)
 
     return [block for block in page.blocks if block.holder not in dropped or is_headline(block.holder)]
 
 
+def _surroundings(page: Page, spared: Iterable[Element]) -> set[Element]:
+    wrappers = _totals(page.elements, Counter(element.parent for element in spared))
+    first_blocks = {block.holder.parent: block for block in reversed(page.blocks)}
+    dropped = set()
+    for element in page.elements[1:]:
+        words, first = _name_words(element), first_blocks.get(element)
+        if _is_main(element):
+            is_around = "comment" in words
+        else:
+            is_layout = element.tag in ("form", "header") or words & _LAYOUT_WORDS
+            is_headed = first and first.holder.tag in HEADINGS - {"h1"} and _ASIDE_HEADING.fullmatch(first.text)
+            is_around = words & _ASIDE_WORDS or ((is_layout or is_headed) and element not in wrappers)
+        if is_around or element.parent in dropped or element.silent:
+            dropped.add(element)
+    return dropped
+
+
 class _ScoredTree:
     """The points, text length and link length of every element."""
 
     def __init__(self, elements: list[Element], blocks: list[Block]):
-        self._elements = elements
         points, chars, link_chars = Counter(), Counter(), Counter()
         containers = {None: None}
         for element in elements:
@@ -175,7 +190,7 @@ class _ScoredTree:
         is_marked, best = bool(ancestor), ancestor or best
         while best.parent and self._chars[best.parent] == self._chars[best]:
             best = best.parent
-        siblings = [element for element in self._elements if element.parent is best.parent and self._chars[element]]
+        siblings = [element for element in self._chars if element.parent is best.parent and element is not best]
         if is_marked:
             siblings = [element for element in siblings if element.tag in (best.tag, "h1")]
         return {best, *(element for element in siblings if self._continues(element, best, bar))}
@@ -189,10 +204,14 @@ class _ScoredTree:
     def _continues(self, sibling: Element, best: Element, bar: float) -> bool:
         if self._link_density(sibling) > 0.33:
             return False
+        # What stands beside an element named as the content is seldom more of it, unless their parent is too.
+        is_apart = not _is_content(best.parent) and (_is_content(best) or best.parent.parent is None)
         if sibling.tag not in _CONTAINERS:
-            return sibling.tag in HEADINGS or self._chars[sibling] >= 80 or not _name_words(best) & _CONTENT_WORDS
+            return sibling.tag in HEADINGS or self._chars[sibling] >= _LONE_PARAGRAPH_CHARS or not is_apart
         style = best.attributes.get("class")
-        return self._scores.get(sibling, 0) >= bar or bool(style and style == sibling.attributes.get("class"))
+        if style and style == sibling.attributes.get("class"):
+            return True
+        return self._scores.get(sibling, 0) >= bar and (_is_content(sibling) or not (is_apart and _is_content(best)))
 
     def _link_density(self, element: Element) -> float:
         return min(self._link_chars[element] / max(self._chars[element], 1), 1)
@@ -205,4 +224,4 @@ class _ScoredTree:
 
     @staticmethod
     def _emphasis(element: Element) -> float:
-        return 3 if _is_main(element) else 1.5 if _name_words(element) & _CONTENT_WORDS else 1
+        return 3 if _is_main(element) else 1.5 if _is_content(element) else 1
