@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs.daily import Landing
 from tillhouse.operators.gate import approved
-from tillhouse.operators.layout import spread_small_scan
 from tillhouse.plans import sales, vendors
 from tillhouse.plans.chain import SalesChain
 from tillhouse.sources.archive import Archive
@@ -41,8 +40,8 @@ def periods(cuts: Sequence[date], column: str) -> list[Column]:
 
 
 def raw_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw sales, for steps that go on to choose each order's latest version."""
-    return spread_small_scan(Archive(spark, folder).read("vendas_feed"), sales.ORDER_KEY)
+    """The raw sales."""
+    return Archive(spark, folder).read("vendas_feed")
 
 
 def sales_chain(spark: SparkSession, folder: str, today: date, loaded_before: date | None = None) -> SalesChain:
@@ -70,10 +69,10 @@ def land(lake: Lakehouse, folder: str, feed: str, only: Column | None = None) ->
     return target
 
 
-def land_with_times(lake: Lakehouse, folder: str, feed: str) -> Landing:
+def land_with_times(lake: Lakehouse, folder: str, feed: str, only: Column | None = None) -> Landing:
     """:func:`land`, with when each file arrived. Apart from the files' text, Spark can see how small that list is."""
     arrivals = materialize(Archive(lake.spark, folder).read(f"{feed}_files").select("file_name", "landed_ts"))
-    return Landing(land(lake, folder, feed), arrivals)
+    return Landing(land(lake, folder, feed, only), arrivals)
 
 
 def published(spec: TableSpec, rows: DataFrame) -> DataFrame:
