@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -11,8 +13,11 @@ from tests.rows import local_path
 from tillhouse.sources.literals import local_rows
 from tillhouse.storage import catalog
 from tillhouse.storage.catalog import TableSpec
+from tillhouse.storage.files import Files, Journal
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.scratch import materialize, staged
+from tillhouse.storage.tables import ConstraintViolated
+from tillhouse.streaming.sinks import append_stream
 
 NUMBERS = TableSpec("silver", "numbers", "It's a \\ test")
 MANAGED = TableSpec("bronze", "numbers", "Owned by the catalog", managed=True)
@@ -69,6 +74,81 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, partition_by, w
     assert values(table.read(), "id") == [0, 1, 2]
 
 
+def test_a_partition_swap_that_fails_at_any_step_leaves_exactly_the_old_rows(spark, lake, table, monkeypatch):
+    schema = "id int, part string"
+    old, new = [(1, "moved"), (2, None), (3, "vacated")], [(4, "moved"), (5, None), (6, "a new/part: 100%")]
+    table.replace(local_rows(spark, old, schema), ["part"])
+
+    def failing_at(step: int, steps: count, action):
+        def interrupted(*arguments, **options):
+            if next(steps) == step:
+                raise OSError("the catalog is away")
+            return action(*arguments, **options)
+
+        return interrupted
+
+    for step in count():
+        with monkeypatch.context() as patch:
+            steps = count()
+            patch.setattr(spark, "sql", failing_at(step, steps, spark.sql))
+            patch.setattr(Journal, "append", failing_at(step, steps, Journal.append))
+            try:
+                table.replace_where(local_rows(spark, new, schema), F.lit(True), ["part"])
+                break
+            except OSError:
+                pass
+        restarted = Lakehouse(spark, lake.root, f"{lake.namespace}_{step}")
+        assert values(spark.table(table.name), "id", "part") == values(restarted.read(NUMBERS), "id", "part") == old
+    assert step == 5
+    assert values(spark.table(table.name), "id", "part") == new
+
+
+def test_a_dropped_partition_does_not_return_with_an_append(spark, table):
+    table.append(by_parity(spark.range(2)), ["parity"])
+    table.replace_where(by_parity(spark.range(0)), F.col("parity") == 0, ["parity"])
+    assert table.append(by_parity(spark.range(2, 4)), ["parity"]) == 2
+    assert values(table.read(), "id") == [1, 2, 3]
+    superseded = [folder.rsplit("/", 1)[1] for folder in table.superseded_folders()]
+    assert superseded and not any(folder in name for folder in superseded for name in table.read().inputFiles())
+
+
+@pytest.mark.parametrize("partition_by", [[], ["parity"]])
+def test_a_constraint_outlasts_replacements_and_sessions_and_guards_every_write(spark, lake, table, partition_by):
+    good, bad = by_parity(spark.range(1, 3)), by_parity(spark.range(4).withColumn("id", F.nullif("id", F.lit(3))))
+    table.replace(bad, partition_by)
+    with pytest.raises(ConstraintViolated, match="2 rows violate positive"):
+        table.add_constraint("positive", "id > 0")
+    table.replace(good, partition_by)
+    table.add_constraint("positive", "id > 0")
+    table.replace_keeping(bad, F.col("id") > 0, ["id"] if partition_by else bad.columns, partition_by)
+
+    reopened = Lakehouse(spark, lake.root, f"{lake.namespace}_again").table(NUMBERS)
+    writes = [reopened.append, reopened.replace, lambda rows, by: reopened.replace_keeping(rows, F.lit(True), ["id"], by)]
+    if partition_by:
+        writes.append(lambda rows, by: reopened.replace_where(rows, F.lit(True), by))
+    for write in writes:
+        with pytest.raises(ConstraintViolated, match="2 rows violate positive"):
+            write(bad, partition_by)
+    assert values(reopened.read(), "id") == [1, 2]
+
+
+def test_a_constraint_stops_a_stream_too(spark, lake, table):
+    lake.table(MANAGED).append(spark.range(2))
+    table.ensure(spark.range(0).schema)
+    table.add_constraint("positive", "id > 0")
+    with pytest.raises(Exception, match="positive"):
+        append_stream(lake.table(MANAGED).read_stream(), table)
+    assert table.read().isEmpty()
+
+
+def test_a_journal_finds_its_last_record_without_listing_them(lake, monkeypatch):
+    monkeypatch.delattr(Files, "_matches")
+    writer, follower = lake.journal("counter"), lake.journal("counter")
+    for number in range(20):
+        writer.append({"number": number})
+        assert follower.latest() == lake.journal("counter").latest() == {"number": number}
+
+
 def test_retried_tasks_double_neither_rows_nor_counts(spark, table):
     def fail_at_first_attempt(batches):
         yield from batches

@@ -1,3 +1,3 @@
 """A layered retail lakehouse on PySpark: landing, bronze, silver, gold and demand forecasts."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

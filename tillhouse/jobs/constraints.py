@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import tables
@@ -12,15 +10,17 @@ from tillhouse.operators.gate import all_hold, holds
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.tables import Table
 
+# Spark orders NaN above every number.
+POSITIVE_REVENUE = "receita > 0 AND NOT isnan(receita)"
+
 
-def append_deliveries(
-    rows: DataFrame, constraints: Mapping[str, Column], target: Table, verdict_log: Table, batch: str
-) -> DataFrame:
-    """Append the deliveries, one per ``source_file``, in which every row meets every constraint.
+def append_deliveries(rows: DataFrame, target: Table, verdict_log: Table, batch: str) -> DataFrame:
+    """Append the deliveries, one per ``source_file``, in which every row meets every constraint of the target.
 
     All deliveries are judged by one aggregate and the accepted ones appear in one step. Returns the
     logged verdict on each; ``restricoes`` names what a refused one violated. Repeating a batch adds nothing.
     """
+    constraints = {name: F.expr(condition) for name, condition in target.constraints.items()}
     violated = [F.when(~F.every(holds(constraint)), name) for name, constraint in constraints.items()]
     verdicts = rows.groupBy("source_file").agg(
         F.count("*").alias("linhas"),
@@ -35,7 +35,7 @@ def append_deliveries(
 
 def append_positive_revenue(lake: Lakehouse, reports: DataFrame, batch: str) -> DataFrame:
     """Take vendor deliveries into the table that demands revenue above zero, and return the verdicts."""
-    # Spark orders NaN above every number.
-    constraints = {"receita_positiva": (F.col("receita") > 0) & ~F.isnan("receita")}
-    target, verdict_log = lake.table(tables.POSITIVE_REVENUE), lake.table(tables.DELIVERY_VERDICTS)
-    return append_deliveries(reports, constraints, target, verdict_log, batch)
+    target = lake.table(tables.POSITIVE_REVENUE)
+    target.ensure(reports.schema)
+    target.add_constraint("receita_positiva", POSITIVE_REVENUE)
+    return append_deliveries(reports, target, lake.table(tables.DELIVERY_VERDICTS), batch)

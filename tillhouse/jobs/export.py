@@ -14,7 +14,7 @@ _TYPES = {"quantidade": "int", "valor": "decimal(12,2)"}
 
 
 def export_sales(orders: DataFrame, folder: str) -> Export:
-    """Write ``vendas_<day>.csv`` for each day, replacing an earlier export of that day."""
+    """Write ``vendas_<day>.csv`` for each day, replacing an earlier export; a day that lost its sales gets none."""
     return export_daily_csv(orders, F.col("data_venda"), sales.FIELDS, folder, prefix="vendas_")
 
 

@@ -25,7 +25,7 @@ class ModelStore:
 
     def versions(self) -> list[int]:
         """All version numbers in numeric order."""
-        return sorted(int(name.removesuffix(".json")) for name in self._files.names(self._records, "[0-9]*.json"))
+        return sorted(int(name.removesuffix(".json")) for name in self._files.paths(self._records, "[0-9]*.json"))
 
     def save(self, model: PipelineModel, run: Mapping[str, Any]) -> int:
         """Store a model as the next version, with the facts of its training run, and return its number."""

@@ -1,15 +1,18 @@
-"""The catalog statements behind a table: create it, add columns and point it at another folder."""
+"""The catalog statements behind a table: create it, add columns, and point it or its partitions at other folders."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -29,14 +32,16 @@ class TableSpec:
 class Definition:
     """Where a table's files are and what they hold.
 
-    ``generation`` counts how often it was reset, and ``insertions`` the writes that may have added partitions.
+    ``partitions`` maps each partition's path, such as ``data=2026-06-01``, to the folder that it lies in.
+    ``constraints`` are named SQL conditions that every row meets, and ``generation`` counts the table's resets.
     """
 
     location: str
     columns: dict[str, str]
     partition_by: list[str]
     generation: int = 0
-    insertions: int = 0
+    partitions: dict[str, str] = field(default_factory=dict)
+    constraints: dict[str, str] = field(default_factory=dict)
 
     @property
     def column_order(self) -> list[str]:
@@ -49,6 +54,12 @@ def sql_text(value: str | None) -> str:
     return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def partition_values(path: str) -> dict[str, str | None]:
+    """The values, as text, that a partition's path stands for."""
+    steps = (step.split("=", 1) for step in path.split("/"))
+    return {name: None if value == _NULL_PARTITION else unquote(value) for name, value in steps}
+
+
 def create_database(spark: SparkSession, name: str, comment: str, location: str) -> None:
     """Create a database where it is missing; one of that name in another place is an error."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} COMMENT {sql_text(comment)} LOCATION {sql_text(location)}")
@@ -62,24 +73,30 @@ def describe(spark: SparkSession, name: str) -> dict[str, Any]:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
 
 
-def register(spark: SparkSession, name: str, spec: TableSpec, definition: Definition) -> None:
-    """Bring a table's catalog entry in line with its definition, in place wherever the catalog can do that."""
+def register(spark: SparkSession, name: str, spec: TableSpec, definition: Definition, known: Definition | None) -> None:
+    """Bring a table's catalog entry in line with its definition, in place if the entry is ``known`` and that will do.
+
+    Otherwise the entry is made anew, complete with its partitions before it takes the name, so that no
+    reader finds the table empty.
+    """
     if not spark.catalog.tableExists(name):
         _create(spark, name, spec, definition)
-    elif not _altered(spark, name, definition):
+        return
+    if known is None and not definition.partition_by:
+        entry = describe(spark, name)
+        known = Definition(entry["location"], dict(spark.table(name).dtypes), entry.get("partition_columns", []))
+    if known is None or not _altered(spark, name, known, definition):
         if describe(spark, name)["type"] != "EXTERNAL":
             raise ValueError(f"{name} has other columns than {definition.columns}, and dropping it would lose data")
+        successor = f"{name}_{uuid4().hex[:8]}"
+        _create(spark, successor, spec, definition)
         spark.sql(f"DROP TABLE {name}")
-        _create(spark, name, spec, definition)
-    if definition.partition_by:
-        spark.catalog.recoverPartitions(name)
+        spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
 
 
 def _create(spark: SparkSession, name: str, spec: TableSpec, definition: Definition) -> None:
-    if definition.partition_by:
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(definition.partition_by)})"
-    else:
-        layout = "OPTIONS (recursiveFileLookup 'true')"
+    partition_by = ", ".join(definition.partition_by)
+    layout = f"PARTITIONED BY ({partition_by})" if partition_by else "OPTIONS (recursiveFileLookup 'true')"
     location = f"LOCATION {sql_text(definition.location)}"
     spark.sql(
         f"CREATE TABLE {name} ({_ddl(definition.columns)}) USING parquet {layout} {'' if spec.managed else location} "
@@ -88,22 +105,41 @@ def _create(spark: SparkSession, name: str, spec: TableSpec, definition: Definit
     if spec.managed:
         # A location in CREATE TABLE would make the table external.
         spark.sql(f"ALTER TABLE {name} SET {location}")
+    _repoint(spark, name, {}, definition.partitions)
 
 
-def _altered(spark: SparkSession, name: str, definition: Definition) -> bool:
-    """Add the columns that the entry lacks and move it, if that is all it takes. Partitions can't be moved at once."""
-    entry, known = describe(spark, name), dict(spark.table(name).dtypes)
-    moved = entry["location"] != definition.location
-    added = {column: data_type for column, data_type in definition.columns.items() if column not in known}
-    altered = replace(definition, columns=known | added, partition_by=entry.get("partition_columns", []))
-    if altered != definition or altered.column_order != definition.column_order or (moved and definition.partition_by):
+def _altered(spark: SparkSession, name: str, known: Definition, definition: Definition) -> bool:
+    """Add the columns that the entry lacks and move it or some of its partitions, if that is all it takes."""
+    moved = known.location != definition.location
+    added = {column: data_type for column, data_type in definition.columns.items() if column not in known.columns}
+    altered = replace(known, columns=known.columns | added)
+    shapes = [(each.columns, each.column_order, each.partition_by) for each in (altered, definition)]
+    if shapes[0] != shapes[1] or (moved and definition.partition_by):
         return False
     if added:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_ddl(added)})")
     if moved:
         spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(definition.location)}")
+    _repoint(spark, name, known.partitions, definition.partitions)
     return True
 
 
+def _repoint(spark: SparkSession, name: str, old: Mapping[str, str], new: Mapping[str, str]) -> None:
+    """Add, move and drop partitions. Their table is external, so no file is touched."""
+
+    def partition(path: str) -> str:
+        return f"PARTITION ({', '.join(f'{key} = {sql_text(value)}' for key, value in partition_values(path).items())})"
+
+    def location(path: str) -> str:
+        return f"LOCATION {sql_text(f'{new[path]}/{path}')}"
+
+    if added := [f"{partition(path)} {location(path)}" for path in new if path not in old]:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
+    for path in (path for path in new if old.get(path, new[path]) != new[path]):
+        spark.sql(f"ALTER TABLE {name} {partition(path)} SET {location(path)}")
+    if dropped := [partition(path) for path in old if path not in new]:
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(dropped)}")
+
+
 def _ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())

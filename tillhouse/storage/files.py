@@ -57,14 +57,10 @@ class Files:
         if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
             raise FileExistsError(f"could not publish {path}; is another writer at work?")
 
-    def names(self, folder: str, pattern: str) -> list[str]:
-        """The sorted names in a folder that match a glob pattern."""
-        return [entry.getPath().getName() for entry in self._matches(folder, pattern)]
-
-    def last_name(self, folder: str, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        matches = self._matches(folder, pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def paths(self, folder: str, pattern: str) -> list[str]:
+        """The paths under a folder, relative to it, that match a glob pattern of one or more levels."""
+        levels = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-levels:]) for entry in self._matches(folder, pattern)]
 
     def read_record(self, path: str) -> dict[str, Any]:
         stream = self._system.open(self._path(path))
@@ -89,20 +85,32 @@ class Files:
 
 
 class Journal:
-    """A small piece of state that outlives a run, kept as numbered records of which the last one counts."""
+    """A small piece of state that outlives a run, kept as numbered records of which the last one counts.
+
+    The numbers have no gaps, so the last one is found by a few probes from the last one seen, never by a listing.
+    """
 
     def __init__(self, files: Files, folder: str):
         self._files = files
         self._folder = folder
+        self._seen = 0
 
     def latest(self) -> dict[str, Any] | None:
-        name = self._last_name()
-        return self._files.read_record(f"{self._folder}/{name}") if name else None
+        number = self._last_number()
+        return self._files.read_record(self._path(number)) if number else None
 
     def append(self, record: dict[str, Any]) -> None:
-        name = self._last_name()
-        number = int(name.removesuffix(".json")) + 1 if name else 1
-        self._files.write_record(f"{self._folder}/{number:010d}.json", record)
-
-    def _last_name(self) -> str | None:
-        return self._files.last_name(self._folder, "[0-9]*.json")
+        self._files.write_record(self._path(self._last_number() + 1), record)
+
+    def _last_number(self) -> int:
+        number, step = self._seen, 1
+        while step:
+            if self._files.exists(self._path(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        self._seen = number
+        return number
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"

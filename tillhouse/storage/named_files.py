@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.layout import by_partition
 from tillhouse.sources.literals import local_rows
-from tillhouse.storage.files import Files
+from tillhouse.storage.files import Files, literal_path
 from tillhouse.storage.scratch import scratch_folder
 
 # Quotes inside a field are doubled, and spaces around a value belong to it.
@@ -73,7 +73,8 @@ def export_daily_csv(rows: DataFrame, day: Column, columns: Sequence[str], folde
     """Write one CSV file with a header per day, ``<prefix><yyyy-MM-dd>.csv``.
 
     Spark formats the rows in parallel, splitting a busy day over tasks, into shared scratch space.
-    All that is left for a day's single writer is to join bytes. Other files in the folder stay.
+    All that is left for a day's single writer is to join bytes. ``rows`` are the whole export: the earlier
+    file of a day without rows is replaced by one with just the header. Other files in the folder stay.
     """
     spark = rows.sparkSession
     parts = f"{scratch_folder(spark)}/parts"
@@ -84,12 +85,15 @@ def export_daily_csv(rows: DataFrame, day: Column, columns: Sequence[str], folde
         seen, F.collect_set("export_day").alias("days"), F.count_if(text.rlike(r"[\r\n]")).alias("line_breaks")
     )
     arranged.write.partitionBy("export_day").options(**CSV_DIALECT, compression="none").csv(parts)
-    files = local_rows(spark, [(name,) for name in seen.get["days"]], "day string")
+    filled = set(seen.get["days"])
+    earlier = Files(spark, folder).paths(folder, literal_path(prefix) + "{????-??-??,undated}.csv")
+    days = filled | {name.removeprefix(prefix).removesuffix(".csv") for name in earlier}
+    files = local_rows(spark, [(name, name in filled) for name in days], "day string, filled boolean")
     written = write_files(
         files.repartition(spark.sparkContext.defaultParallelism, "day").select(
             F.concat(F.lit(prefix), "day", F.lit(".csv")).alias("name"),
             F.lit(",".join(columns) + "\n").alias("text"),
-            F.concat(F.lit(f"{parts}/export_day="), "day").alias("parts"),
+            F.when(F.col("filled"), F.concat(F.lit(f"{parts}/export_day="), "day")).alias("parts"),
         ),
         folder,
     )

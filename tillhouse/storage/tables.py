@@ -1,9 +1,9 @@
 """Catalog tables over Parquet, with writes that are safe to repeat and to interrupt.
 
 Spark's own overwrite empties a table before it writes and refuses to read the table meanwhile, and
-its append doubles rows when a job is retried. So a replacement goes to a new folder before the
-catalog is pointed at it, and an append is a named folder that appears once. Superseded folders stay
-for readers that still use them; expiring them is left to whoever runs the storage.
+its append doubles rows when a job is retried. So a new table or partition goes to a new folder before
+the catalog is pointed at it, and an append is a named folder that appears once. Superseded folders
+stay for readers that still use them; expiring them is left to whoever runs the storage.
 
 Each table's definition is also recorded beside the data, so that a session without a persistent
 metastore finds the tables of earlier runs.
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import UTC, datetime
 from functools import wraps
@@ -24,8 +24,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.gate import holds
+from tillhouse.sources.literals import local_rows
 from tillhouse.storage import catalog
-from tillhouse.storage.catalog import Definition, TableSpec, sql_text
+from tillhouse.storage.catalog import Definition, TableSpec, partition_values
 from tillhouse.storage.files import literal_path
 
 if TYPE_CHECKING:
@@ -33,6 +35,17 @@ if TYPE_CHECKING:
 
 logger = logging.getLogger(__name__)
 
+# The one batch that all earlier ones become when columns change their type.
+RETYPED_BATCH = "retyped"
+
+
+class ConstraintViolated(ValueError):
+    """A write or a new constraint was refused. ``violations`` counts the offending rows by constraint."""
+
+    def __init__(self, table: str, violations: Mapping[str, int]):
+        super().__init__(f"{table}: " + ", ".join(f"{rows} rows violate {name}" for name, rows in violations.items()))
+        self.violations = dict(violations)
+
 
 class Split(NamedTuple):
     """The outcome of :meth:`Table.replace_keeping`: two row counts, and the rows that were left out."""
@@ -115,14 +128,37 @@ class Table:
         widened = replace(definition, columns=definition.columns | columns)
         return definition if widened == definition else self._define(widened)
 
+    @_exclusive
+    def retype(self, types: Mapping[str, str]) -> None:
+        """Cast columns of an unpartitioned table to other types by rewriting it; a failure leaves it as it was."""
+        rows = self.read().withColumns({name: F.col(name).cast(data_type) for name, data_type in types.items()})
+        location = self._replacement_folder()
+        self._write(rows, f"{location}/{RETYPED_BATCH}")
+        self._move(location, rows.schema, ())
+
+    @_exclusive
+    def add_constraint(self, name: str, condition: str) -> None:
+        """From now on refuse, whole, every write with a row for which the SQL ``condition`` isn't true.
+
+        The constraint is itself refused while stored rows violate it. It outlasts replacements, resets and sessions.
+        """
+        definition = self.require()
+        if definition.constraints.get(name) != condition:
+            if violations := self.read().where(~holds(F.expr(condition))).count():
+                raise ConstraintViolated(self.name, {name: violations})
+            self._define(replace(definition, constraints=definition.constraints | {name: condition}))
+
+    @property
+    def constraints(self) -> dict[str, str]:
+        definition = self._definition()
+        return definition.constraints if definition else {}
+
     @_exclusive
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Replace all rows and return their number. ``rows`` may read this table; a failure leaves it as it was."""
         location = self._replacement_folder()
-        counted, observation = _counted(rows)
-        counted.write.partitionBy(*partition_by).parquet(location)
-        self._define(Definition(location, _columns(rows.schema), list(partition_by), self._generation()))
-        count = observation.get["rows"]
+        count, _ = self._write(rows, location, partition_by)
+        self._move(location, rows.schema, partition_by)
         logger.info("%s: replaced by %d rows", self.name, count)
         return count
 
@@ -135,61 +171,53 @@ class Table:
         Both parts come out of one pass and one write, as two folders of which the table takes one.
         """
         folder = self._replacement_folder()
-        flagged = rows.withColumn("kept", F.coalesce(keep, F.lit(False)))
-        counted, observation = _counted(flagged, F.count_if("kept").alias("kept"))
-        counted.write.partitionBy("kept", *partition_by).parquet(folder)
+        counts = self._write(rows.withColumn("kept", holds(keep)), folder, ["kept", *partition_by], F.col("kept"))
         location, rest = f"{folder}/kept=true", f"{folder}/kept=false"
         for part in (location, rest):
             self.lake.files.make_folder(part)
-        schema = StructType([rows.schema[name] for name in (*columns, *partition_by)])
-        self._define(Definition(location, _columns(schema), list(partition_by), self._generation()))
-        counts = observation.get
-        left_out = self._spark.read.schema(rows.schema).parquet(literal_path(rest))
-        return Split(counts["kept"], counts["rows"] - counts["kept"], left_out)
+        self._move(location, StructType([rows.schema[name] for name in (*columns, *partition_by)]), partition_by)
+        return Split(*counts, self._spark.read.schema(rows.schema).parquet(literal_path(rest)))
 
     @_exclusive
     def replace_where(self, rows: DataFrame, partitions: Column, partition_by: Sequence[str]) -> int:
         """Replace the partitions that meet a condition on the partition columns; the others aren't touched.
 
-        Rows outside those partitions are ignored, and a partition that gets no rows is emptied.
-        ``rows`` may read this table: Spark stages the new files and swaps them in after the last task.
+        Rows outside those partitions are ignored, and a partition that gets no rows is dropped.
+        ``rows`` may read this table; a failure leaves it as it was.
         """
-        identity = F.array(*[F.col(name).cast("string") for name in partition_by])
-        held = self.read().where(partitions).select(identity).distinct().collect() if self.exists() else []
-        definition = self.ensure(rows.schema, partition_by)
-        counted, observation = _counted(
-            _aligned(rows, definition).where(partitions), F.collect_set(identity).alias("written")
-        )
-        counted.write.insertInto(self.name, overwrite=True)
-        metrics = observation.get
-        for (values,) in held:
-            if values not in metrics["written"]:
-                self._empty_partition(definition, values)
-        self._after_insertion(definition)
-        return metrics["rows"]
+        definition, folder = self.ensure(rows.schema, partition_by), self._replacement_folder()
+        count, _ = self._write(_aligned(rows, definition).where(partitions), folder, partition_by)
+        staying = self._partition_list(definition).where(~holds(partitions)).select("_path").collect()
+        untouched = {path: definition.partitions[path] for (path,) in staying}
+        self._define(replace(definition, partitions=untouched | self._partitions_in(folder, partition_by)))
+        return count
 
     @_exclusive
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Add rows, all at once if the table has no partitions, widening it to their columns. Returns their number."""
+        """Add rows all at once, widening the table to their columns, and return their number.
+
+        A partition that gains rows is copied to a new folder with them.
+        """
         definition = self.ensure(rows.schema, partition_by)
-        counted, observation = _counted(_aligned(rows, definition))
-        if partition_by:
-            counted.write.insertInto(self.name)
-            self._after_insertion(definition)
-        else:
-            self.append_once(counted, f"rows-{uuid4().hex}")
-        return observation.get["rows"]
+        if not partition_by:
+            return self._add_batch(rows, definition, f"rows-{uuid4().hex}")
+        folder = self._replacement_folder()
+        count, _ = self._write(_aligned(rows, definition), folder, partition_by)
+        grown = self._partitions_in(folder, partition_by)
+        if older := [path for path in grown if path in definition.partitions]:
+            identity = F.array(*[F.col(name).cast("string") for name in partition_by])
+            values = [F.lit(list(partition_values(path).values())).cast("array<string>") for path in older]
+            self.read().where(identity.isin(values)).write.mode("append").partitionBy(*partition_by).parquet(folder)
+        self._define(replace(definition, partitions=definition.partitions | grown))
+        return count
 
     @_exclusive
     def append_once(self, rows: DataFrame, batch: str) -> bool:
         """Add a named batch to an unpartitioned table, whole or not at all; false if it was there already."""
-        location = self.ensure(rows.schema).location
-        if self.lake.files.exists(f"{location}/{batch}"):
+        definition = self.ensure(rows.schema)
+        if self.lake.files.exists(f"{definition.location}/{batch}"):
             return False
-        draft = f"{location}/_{uuid4().hex}"
-        rows.write.parquet(draft)
-        self.lake.files.publish(draft, f"{location}/{batch}")
-        self.refresh()
+        self._add_batch(rows, definition, batch)
         return True
 
     def has_batch(self, batch: str) -> bool:
@@ -197,16 +225,63 @@ class Table:
         definition = self._definition()
         return definition is not None and self.lake.files.exists(f"{definition.location}/{batch}")
 
+    def appends(self) -> int:
+        """How often :meth:`append` has added to an unpartitioned table since it was last replaced."""
+        return len(self.lake.files.paths(self.require().location, "rows-*"))
+
     def superseded_folders(self) -> list[str]:
         """The folders of earlier contents and of earlier failed writes. Newer ones may still be being written."""
-        current = self.require().location.removeprefix(f"{self._versions}/").split("/")[0]
-        return [f"{self._versions}/{name}" for name in self.lake.files.names(self._versions, "*") if name < current]
+        definition = self.require()
+        folders = (definition.location, *definition.partitions.values())
+        used = {folder.removeprefix(f"{self._versions}/").split("/")[0] for folder in folders}
+        unused = set(self.lake.files.paths(self._versions, "*")) - used
+        return [f"{self._versions}/{name}" for name in sorted(unused) if name < max(used)]
 
     @_exclusive
     def reset(self) -> None:
         """Empty the table but keep it defined. In the same step, the stream that fills it forgets its progress."""
         old = self.require()
-        self._define(replace(old, location=self._empty_folder(), generation=old.generation + 1))
+        self._define(replace(old, location=self._empty_folder(), partitions={}, generation=old.generation + 1))
+
+    def _write(
+        self, rows: DataFrame, folder: str, partition_by: Sequence[str] = (), entering: Column | None = None
+    ) -> tuple[int, int]:
+        """Write to a folder that no reader knows yet, checking the constraints on the way.
+
+        Returns the number of rows that are ``entering`` the table, by default all, and of the others.
+        """
+        entering, constraints, seen = F.lit(True) if entering is None else entering, self.constraints, Observation()
+        tallies = [entering, ~entering, *(entering & ~holds(F.expr(condition)) for condition in constraints.values())]
+        observed = rows.observe(seen, F.array(*map(F.count_if, tallies)).alias("counts"))
+        observed.write.partitionBy(*partition_by).parquet(folder)
+        entered, others, *violations = seen.get["counts"]
+        if any(violations):
+            raise ConstraintViolated(self.name, {name: count for name, count in zip(constraints, violations) if count})
+        return entered, others
+
+    def _add_batch(self, rows: DataFrame, definition: Definition, batch: str) -> int:
+        draft = f"{definition.location}/_{uuid4().hex}"
+        count, _ = self._write(_aligned(rows, definition), draft)
+        self.lake.files.publish(draft, f"{definition.location}/{batch}")
+        self.refresh()
+        return count
+
+    def _move(self, location: str, schema: StructType, partition_by: Sequence[str]) -> None:
+        """Make a written folder the whole table."""
+        partitions = self._partitions_in(location, partition_by)
+        layout = Definition(location, _columns(schema), list(partition_by), self._generation(), partitions)
+        self._define(replace(layout, constraints=self.constraints))
+
+    def _partitions_in(self, folder: str, partition_by: Sequence[str]) -> dict[str, str]:
+        pattern = "/".join(f"{name}=*" for name in partition_by)
+        return dict.fromkeys(self.lake.files.paths(folder, pattern) if partition_by else [], folder)
+
+    def _partition_list(self, definition: Definition) -> DataFrame:
+        """Each partition's ``_path`` and typed values, without reading any of its files."""
+        listed = [(path, *partition_values(path).values()) for path in definition.partitions]
+        schema = ", ".join(f"{name} string" for name in ("_path", *definition.partition_by))
+        typed = {name: F.col(name).cast(definition.columns[name]) for name in definition.partition_by}
+        return local_rows(self._spark, listed, schema).withColumns(typed)
 
     @_exclusive
     def _definition(self) -> Definition | None:
@@ -214,25 +289,30 @@ class Table:
         record = self._journal.latest()
         if record is None:
             return None
+        if record.pop("insertions", None) is not None:
+            # Recorded by version 0.1, which kept all partitions under the table's own location.
+            record["partitions"] = self._partitions_in(record["location"], record["partition_by"])
         definition = Definition(**record)
-        return definition if definition == self._registered else self._register(definition)
+        if definition != self._registered:
+            self._register(definition)
+        return definition
 
     def _define(self, definition: Definition) -> Definition:
-        self.lake.create_layer(self.spec.layer)
-        self._journal.append(asdict(definition))
-        return self._register(definition)
+        """Change the catalog and then the record. If any step fails, the catalog returns to what is recorded."""
+        try:
+            self._register(definition)
+            self._journal.append(asdict(definition))
+        except BaseException:
+            self._definition()
+            raise
+        return definition
 
-    def _register(self, definition: Definition) -> Definition:
+    def _register(self, definition: Definition) -> None:
         self.lake.create_layer(self.spec.layer)
-        catalog.register(self._spark, self.name, self.spec, definition)
+        # An entry that was left half changed is not known any more.
+        known, self._registered = self._registered, None
+        catalog.register(self._spark, self.name, self.spec, definition, known)
         self._registered = definition
-        return definition
-
-    def _after_insertion(self, definition: Definition) -> None:
-        """Spark has told this session's catalog of new partitions; the record makes other catalogs look for them."""
-        self.refresh()
-        self._registered = replace(definition, insertions=definition.insertions + 1)
-        self._journal.append(asdict(self._registered))
 
     def _generation(self) -> int:
         definition = self._definition()
@@ -251,22 +331,13 @@ class Table:
         self.lake.files.make_folder(folder)
         return folder
 
-    def _empty_partition(self, definition: Definition, values: Sequence[str | None]) -> None:
-        partition = ", ".join(f"{name} = {sql_text(value)}" for name, value in zip(definition.partition_by, values))
-        nulls = ", ".join("NULL" for name in definition.columns if name not in definition.partition_by)
-        self._spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} WHERE false")
-
 
 def _columns(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
-def _counted(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows"), *metrics), observation
-
-
 def _aligned(rows: DataFrame, definition: Definition) -> DataFrame:
     """The rows with the table's columns in the catalog's order, null where they lack one."""
-    lacking = {name: F.lit(None).cast(kind) for name, kind in definition.columns.items() if name not in rows.columns}
+    present = set(rows.columns)
+    lacking = {name: F.lit(None).cast(kind) for name, kind in definition.columns.items() if name not in present}
     return rows.withColumns(lacking).select(*definition.column_order)

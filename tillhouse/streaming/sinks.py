@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.functions.dates import interval_text
+from tillhouse.operators.expectations import Action, Expectation, enforce
 from tillhouse.operators.layout import by_partition
 from tillhouse.operators.matching import without_keys_of
 from tillhouse.sources.literals import local_rows
 from tillhouse.storage.scratch import staged
-from tillhouse.storage.tables import Table
+from tillhouse.storage.tables import RETYPED_BATCH, Table
 
 PARTITION = "particao"
 
@@ -30,8 +31,13 @@ class ProgressLost(RuntimeError):
 
 
 def append_stream(stream: DataFrame, table: Table, every: timedelta | None = None) -> StreamingQuery:
-    """Append a stream of fixed schema through Spark's file sink. The table must have no other writer."""
+    """Append a stream of fixed schema through Spark's file sink. The table must have no other writer.
+
+    A row that violates one of the table's constraints stops the stream before its micro-batch appears.
+    """
     table.ensure(stream.schema)
+    if guards := [Expectation(name, condition, Action.FAIL) for name, condition in table.constraints.items()]:
+        stream = enforce(stream, guards).select(*stream.columns)
     _check_progress(table, "_spark_metadata")
     query = _configured(stream.writeStream, table, every).toTable(table.name, format="parquet")
     return _caught_up(query, table, every)
@@ -110,7 +116,7 @@ def _batch_name(number: int) -> str:
 
 def _check_progress(table: Table, first_output: str) -> None:
     """A stream that starts over would take its batches for stored ones and skip them without a word."""
-    if not table.lake.files.exists(table.progress_folder) and table.has_batch(first_output):
+    if not table.lake.files.exists(table.progress_folder) and any(map(table.has_batch, (first_output, RETYPED_BATCH))):
         raise ProgressLost(f"{table.progress_folder} is missing: reset {table.name} and load it afresh")
 
 
