@@ -105,4 +105,10 @@ def test_csv_fields_undo_what_a_csv_writer_does(check):
 def test_only_one_whole_json_object_is_a_record(check):
     readable = {'{"n": 1}': {"n": 1, "s": None}, ' {"n": "1", "s": 2, "N": 3} ': {"n": None, "s": "2"}}
     broken = ['{"n": 1', '{"n": 1} x', '{"n": 1}{"n": 2}', '{"n": 1},{"n": 2}', '[{"n": 1}]', "{'n': 1}", "1", "", None]
-    check(lambda line: records.only_object(records.json_values(line, "struct<n: int, s: string>")), readable, broken)
+
+    def typed(line):
+        record = records.only_object(records.json_values(line, records.json_struct(["n", "s"])))
+        fields = records.json_value(record["n"], "int").alias("n"), records.json_value(record["s"]).alias("s")
+        return F.when(record.isNotNull(), F.struct(*fields))
+
+    check(typed, readable, broken)

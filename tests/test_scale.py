@@ -5,18 +5,22 @@ from __future__ import annotations
 import io
 import re
 from contextlib import redirect_stdout
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, run_sql, values
-from tests.rows import TODAY
+from tests.rows import TODAY, land_file
 from tillhouse.jobs import incremental
 from tillhouse.operators import layout, numbering
 from tillhouse.plans import decoding, kpis, stock, stores, vendors
 from tillhouse.plans.chain import SalesChain
-from tillhouse.queries import analytics_sql, monitoring
+from tillhouse.queries import analytics_sql, cleaning, monitoring
+from tillhouse.queries.replay import valid_orders
+from tillhouse.sources import delimited
 from tillhouse.sources.archive import Archive
+from tillhouse.sources.landing import read_lines
 
 
 def plan_of(rows) -> str:
@@ -79,9 +83,23 @@ def test_the_chain_needs_no_broadcast(archive, settings):
     assert "Broadcast" not in plan_of(daily_kpis)
 
 
-def test_large_input_is_not_shuffled_early_and_its_hot_partition_is_split(archive, skewed, settings, monkeypatch):
-    monkeypatch.setattr(layout, "SMALL_INPUT_BYTES", 0)
-    assert "Exchange" not in plan_of(layout.spread_small_scan(archive.read("vendas_feed"), ["pedido_id"]))
+@pytest.mark.parametrize(
+    ("query", "reduction"),
+    [(cleaning.sales_latest_per_order, "Aggregate"), (partial(valid_orders, today=TODAY), "WindowGroupLimit")],
+    ids=["order history", "valid orders"],
+)
+def test_every_shuffle_of_orders_follows_a_reduction_even_on_small_input(spark, archive, query, reduction):
+    below_exchanges = re.findall(r"Exchange \(\d+\)\n\W*(\w+)", plan_of(query(spark, archive.folder)))
+    assert below_exchanges and all(reduction in node for node in below_exchanges)
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, lake):
+    lines = read_lines(spark, land_file(lake, "vendas", "a.csv", "pedido_id\nA"))
+    over_all_lines = plan_of(delimited.header_places(lines)).split("\n\n")[0].rsplit("Exchange", 1)[1]
+    assert "HashAggregate" in over_all_lines and "Sort" not in over_all_lines
+
+
+def test_a_hot_table_partition_is_split_over_tasks(skewed, settings):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
     placed = layout.by_partition(skewed, ["key"]).withColumn("task", F.spark_partition_id())
     assert len({task for _, key, task in values(placed, "id", "key", "task") if key == 50}) > 2

@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Everything up to the next number outside a string, and that number.
+_UP_TO_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*[,}\]])"
+)
+# Text that no sender can know. It never appears in a result.
+_MARK = f"#{uuid4().hex[:12]}"
 
 
 def csv_fields(line: Column) -> Column:
@@ -22,16 +32,44 @@ def csv_value(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(is_quoted, inside).otherwise(field)
 
 
-def json_values(text: Column, data_type: str) -> Column:
-    """The text parsed as the content of a JSON array, to be unwrapped by :func:`only_object`.
+def json_values(text: Column, data_type: str, keep_numbers: bool = True) -> Column:
+    """The text parsed as the first item of a JSON array, to be unwrapped by :func:`only_object`.
 
-    ``from_json`` stops after the first value and would accept two records run together, or a
-    record followed by debris. Inside brackets, the text has to be valid up to its end.
+    ``from_json`` stops after the first value and would accept debris after a record. Here the text has
+    to be valid up to an item of our own. ``from_json`` would also respell numbers and make them look
+    like strings, so they are marked and quoted first; read them with :func:`json_value`.
     """
-    enclosed = F.concat(F.lit("["), text, F.lit(",null,null]"))
-    return F.from_json(enclosed, f"array<{data_type}>", _STANDARD_JSON)
+    if keep_numbers:
+        text = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":""}}]')), f"array<{data_type}>", _STANDARD_JSON)
+
+
+def json_struct(names: Iterable[str]) -> str:
+    """The type for :func:`json_values` that takes just the named fields."""
+    return "struct<" + ", ".join(f"`{name}`: string" for name in (*names, _MARK)) + ">"
 
 
 def only_object(values: Column) -> Column:
     """The parsed record if the text behind :func:`json_values` was exactly one JSON object, else null."""
-    return F.when(F.array_size(values) == 3, F.get(values, 0))
+    return F.when(F.get(values, 1)[_MARK].isNotNull(), F.get(values, 0))
+
+
+def json_value(field: Column, data_type: str = "string") -> Column:
+    """A field of a parsed record. As a string, any value is its text as sent; numeric types take only numbers."""
+    if data_type == "string":
+        # Inside an array or object, a marked number still has its quotes.
+        return F.when(field.contains(_MARK), F.regexp_replace(field, f'"?{_MARK}"?', "")).otherwise(field)
+    if data_type == "boolean":
+        return F.when(field.isin("true", "false"), field == "true")
+    return F.when(field.startswith(_MARK), F.replace(field, F.lit(_MARK))).try_cast(data_type)
+
+
+def last_of_repeated_names(record: Column) -> Column:
+    """A parsed map in which, as in a parsed struct, the last value of a repeated name counts."""
+    names = F.map_keys(record)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+
+    last = F.filter(F.map_entries(record), is_last)
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), F.map_from_entries(last)).otherwise(record)

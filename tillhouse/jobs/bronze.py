@@ -1,14 +1,14 @@
 """Load landing folders and the message log into bronze: every file and record once, nothing cleaned.
 
-Loaders catch up and return, or keep running when given ``every``. Rows are stamped with their load
-time in ``ingest_ts``. When a backlog of files is loaded at once, pass ``arrivals`` (``file_name``,
-``landed_ts``) to stamp each file with its arrival instead, so that later files still win.
+Loaders catch up and return, or keep running when given ``every``. The rows of a file get their load
+time in ``carga_ts`` and the file's arrival in ``ingest_ts``, which orders versions however files are
+batched. The arrival is the file's modification time, unless ``arrivals`` (``file_name``, ``landed_ts``) has it.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -17,20 +17,25 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.parsing import to_instant
+from tillhouse.functions.records import json_value
 from tillhouse.jobs import tables
 from tillhouse.plans import decoding, sales
 from tillhouse.sources import broker, delimited, json_lines
-from tillhouse.sources.landing import column_name, read_lines, stream_lines
+from tillhouse.sources.landing import collect_columns, column_name, read_lines, stream_lines
+from tillhouse.storage.files import Journal
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.tables import Table
 from tillhouse.streaming.sinks import append_stream, cached, for_each_batch
 
 logger = logging.getLogger(__name__)
 
-_SALES_LINEAGE = "ingest_ts timestamp_ltz, source_file string, file_size bigint"
+LINEAGE = ("ingest_ts", "source_file", "carga_ts")
+
+_LINEAGE_TYPES = "ingest_ts timestamp_ltz, source_file string, carga_ts timestamp_ltz"
+_SALES_LINEAGE = f"{_LINEAGE_TYPES}, file_size bigint"
 _HEADER_LOG = "source_file string, coluna string, carga int"
-_STOCK_LINEAGE = "event_time string, event_ts timestamp_ltz, ingest_ts timestamp_ltz, source_file string"
-_OWN_COLUMNS = ("ingest_ts", "source_file", "file_size", "event_time", "event_ts")
+_STOCK_LINEAGE = f"event_time string, event_ts timestamp_ltz, {_LINEAGE_TYPES}"
+_OWN_COLUMNS = (*LINEAGE, "landed_ts", "file_size", "event_time", "event_ts")
 
 
 def declare_sales_columns(lake: Lakehouse, names: Sequence[str] = sales.FIELDS) -> None:
@@ -58,7 +63,7 @@ def load_sales(
     def load(lines: DataFrame, batch: str) -> None:
         with cached(delimited.file_headers(lines)) as headers:
             names = delimited.header_names(headers)
-            distinct = sorted(name for (name,) in names.select("coluna").distinct().collect())
+            distinct = [name for (name,) in collect_columns(names.select("coluna").distinct())]
             if load_number is not None:
                 header_log.append_once(names.withColumn("carga", F.lit(load_number)), batch)
             rows = delimited.named_rows(lines, headers, {name: column_name(name, _OWN_COLUMNS) for name in distinct})
@@ -86,7 +91,7 @@ def sales_column_history(lake: Lakehouse) -> DataFrame:
         .groupBy("coluna")
         .agg(F.min("carga").alias("primeira_carga"), F.count("*").alias("arquivos"))
     )
-    names = [name for (name,) in seen.select("coluna").collect()]
+    names = [name for (name,) in collect_columns(seen.select("coluna"))]
     filled = F.map_from_arrays(
         F.array(*map(F.lit, names)).cast("array<string>"),
         F.array(*[F.count(column_name(name, _OWN_COLUMNS)) for name in names]).cast("array<bigint>"),
@@ -99,15 +104,63 @@ def sales_column_history(lake: Lakehouse) -> DataFrame:
 def load_weather(
     lake: Lakehouse, folder: str, arrivals: DataFrame | None = None, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Load weather JSON-lines files with typed measures."""
-    return _load_files(lake.table(tables.RAW_WEATHER), folder, decoding.weather_reports, arrivals, every)
+    """Load weather JSON-lines files. The known measures keep their types; any other field gets a typed column."""
+    table = lake.table(tables.RAW_WEATHER)
+    return load_json(table, folder, decoding.WEATHER_REPORT, widen=False, arrivals=arrivals, every=every)
+
+
+def load_json(
+    table: Table,
+    folder: str,
+    declared: Mapping[str, str],
+    widen: bool = True,
+    arrivals: DataFrame | None = None,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Load JSON-lines files into typed columns: the ``declared`` ones, and one for every other field with a value.
+
+    With ``widen``, a column grows along int, bigint, double to the widest number sent, which rewrites the
+    stored rows. A new column also turns to string for any other value, which in a declared one is null.
+    Without it no column ever changes, so new numbers are double, and a value that doesn't fit is null.
+    """
+    stored = table.require().columns if table.exists() else {}
+    starting = "".join(f"{name} {stored.get(name, kind)}, " for name, kind in declared.items())
+    table.ensure(StructType.fromDDL(starting + _LINEAGE_TYPES))
+
+    def type_for(kept: str | None, sent: str) -> str:
+        if not widen:
+            return kept or max(sent, "double", key=json_lines.WIDTHS.index)
+        return max(kept or sent, sent, key=json_lines.WIDTHS.index)
+
+    def load(lines: DataFrame, batch: str) -> None:
+        with cached(json_lines.open_records(lines.select("line", "source_file", "landed_ts"))) as records:
+            numeric = [name for name, kind in declared.items() if kind != "string"]
+            sent = {name: kind for name, kind in json_lines.field_types(records, numeric).items() if kind}
+            columns, kept = {name: column_name(name, _OWN_COLUMNS) for name in sent}, table.require().columns
+            types = {column: type_for(kept.get(column), sent[name]) for name, column in columns.items()}
+            _remember_names(table, {column: name for name, column in columns.items() if column != name})
+            if wider := {column: kind for column, kind in types.items() if kept.get(column, kind) != kind}:
+                table.retype(wider)
+            fields = [json_value(F.col("record")[name], types[column]).alias(column) for name, column in columns.items()]
+            table.append_once(_stamped(records.select(*fields, "source_file", "landed_ts"), arrivals), batch)
+
+    return for_each_batch(stream_lines(table.lake.spark, folder), table, load, every)
+
+
+def sent_names(table: Table) -> dict[str, str]:
+    """The names that senders used, for those columns of :func:`load_json` that couldn't take them."""
+    return _name_log(table).latest() or {}
 
 
 def load_vendor_reports(
     lake: Lakehouse, folder: str, arrivals: DataFrame | None = None, every: timedelta | None = None
 ) -> StreamingQuery:
     """Load headerless vendor CSV files with their declared schema."""
-    return _load_files(lake.table(tables.RAW_VENDOR_REPORTS), folder, decoding.vendor_reports, arrivals, every)
+    table = lake.table(tables.RAW_VENDOR_REPORTS)
+    rows = _stamped(decoding.vendor_reports(stream_lines(lake.spark, folder)), arrivals)
+    table.ensure(rows.schema)
+    # By named batches, as the table may hold imported history that Spark's file sink would hide.
+    return for_each_batch(rows, table, table.append_once, every)
 
 
 def load_stock_lines(lake: Lakehouse, folder: str, every: timedelta | None = None) -> StreamingQuery:
@@ -117,14 +170,11 @@ def load_stock_lines(lake: Lakehouse, folder: str, every: timedelta | None = Non
     table.ensure(StructType.fromDDL(known + _STOCK_LINEAGE))
 
     def load(lines: DataFrame, batch: str) -> None:
-        with cached(json_lines.text_records(lines.select("line", "source_file"))) as records:
-            record = F.col("record")
-            fields = [
-                record[name].alias(column_name(name, _OWN_COLUMNS))
-                for name in json_lines.field_names(records)
-                if name != "timestamp"
-            ]
-            rows = records.select(*fields, record["timestamp"].alias("event_time"), "source_file")
+        with cached(json_lines.open_records(lines.select("line", "source_file", "landed_ts"))) as records:
+            columns = {name: column_name(name, _OWN_COLUMNS) for name in json_lines.field_types(records)}
+            columns["timestamp"] = "event_time"
+            fields = [json_value(F.col("record")[name]).alias(column) for name, column in columns.items()]
+            rows = records.select(*fields, "source_file", "landed_ts")
             table.append_once(_stamped(rows.withColumn("event_ts", to_instant(F.col("event_time")))), batch)
 
     query = for_each_batch(stream_lines(lake.spark, folder), table, load, every)
@@ -137,7 +187,9 @@ def infer_stock_schema(lake: Lakehouse, folder: str) -> int:
     return lake.table(tables.STOCK_FIELDS).replace(json_lines.field_profile(read_lines(lake.spark, folder)))
 
 
-def load_typed_stock(lake: Lakehouse, folder: str, every: timedelta | None = None) -> StreamingQuery:
+def load_typed_stock(
+    lake: Lakehouse, folder: str, arrivals: DataFrame | None = None, every: timedelta | None = None
+) -> StreamingQuery:
     """Load stock JSON-lines files with typed fields, independently of :func:`load_stock_lines`.
 
     The declared fields keep their types, which a stray 'n/d' must not turn into text. Further plainly
@@ -145,16 +197,16 @@ def load_typed_stock(lake: Lakehouse, folder: str, every: timedelta | None = Non
     """
     fields = dict(decoding.STOCK_EVENT)
     inferred = lake.table(tables.STOCK_FIELDS)
-    for name, kind in sorted(inferred.read().select("campo", "tipo").collect()) if inferred.exists() else []:
+    for name, kind in collect_columns(inferred.read().select("campo", "tipo")) if inferred.exists() else []:
         if column_name(name, (*_OWN_COLUMNS, "evento_ts")) == name:
             fields.setdefault(name, "string" if kind in ("array", "struct") else kind)
     events = decoding.stock_events(stream_lines(lake.spark, folder), fields)
-    return append_stream(_stamped(events), lake.table(tables.TYPED_STOCK), every)
+    return append_stream(_stamped(events, arrivals), lake.table(tables.TYPED_STOCK), every)
 
 
 def load_log(lake: Lakehouse, log: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Decode a stream of log records into bronze. A bad payload gives nulls and never stops the job."""
-    return append_stream(_stamped(decoding.store_events(log)), lake.table(tables.LOG_RECORDS), every)
+    return append_stream(_loaded_now(decoding.store_events(log)), lake.table(tables.LOG_RECORDS), every)
 
 
 def load_log_tail(lake: Lakehouse, log: DataFrame, every: timedelta | None = None) -> StreamingQuery:
@@ -162,7 +214,7 @@ def load_log_tail(lake: Lakehouse, log: DataFrame, every: timedelta | None = Non
 
     Pass a subscription that starts at 'latest', or for an archived log the result of :func:`skip_backlog`.
     """
-    return append_stream(_stamped(decoding.short_store_events(log)), lake.table(tables.LOG_TAIL), every)
+    return append_stream(_loaded_now(decoding.short_store_events(log)), lake.table(tables.LOG_TAIL), every)
 
 
 def skip_backlog(lake: Lakehouse, log: DataFrame, stored: DataFrame, now: datetime) -> DataFrame:
@@ -173,22 +225,22 @@ def skip_backlog(lake: Lakehouse, log: DataFrame, stored: DataFrame, now: dateti
     return broker.after_backlog(log, start.read())
 
 
-def _load_files(
-    table: Table,
-    folder: str,
-    decode: Callable[[DataFrame], DataFrame],
-    arrivals: DataFrame | None,
-    every: timedelta | None,
-) -> StreamingQuery:
-    """Append by named batches, as the table may hold imported history that Spark's file sink would hide."""
-    rows = _stamped(decode(stream_lines(table.lake.spark, folder)), arrivals)
-    table.ensure(rows.schema)
-    return for_each_batch(rows, table, table.append_once, every)
+def _name_log(table: Table) -> Journal:
+    return table.lake.journal(f"fields/{table.spec.layer}.{table.spec.name}")
+
+
+def _remember_names(table: Table, names: Mapping[str, str]) -> None:
+    if names and not names.items() <= (known := sent_names(table)).items():
+        _name_log(table).append(known | names)
+
+
+def _loaded_now(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ingest_ts", F.current_timestamp())
 
 
 def _stamped(rows: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
-    if arrivals is None:
-        return rows.withColumn("ingest_ts", F.current_timestamp())
-    times = arrivals.select(F.col("file_name").alias("source_file"), F.col("landed_ts").alias("ingest_ts"))
-    timed = rows.join(times, "source_file", "left")
-    return timed.select(*rows.columns, F.coalesce("ingest_ts", F.current_timestamp()).alias("ingest_ts"))
+    own, arrival = [name for name in rows.columns if name != "landed_ts"], F.col("landed_ts")
+    if arrivals is not None:
+        times = arrivals.select(F.col("file_name").alias("source_file"), F.col("landed_ts").alias("ingest_ts"))
+        rows, arrival = rows.join(times, "source_file", "left"), F.coalesce("ingest_ts", "landed_ts")
+    return rows.select(*own, arrival.alias("ingest_ts"), F.current_timestamp().alias("carga_ts"))

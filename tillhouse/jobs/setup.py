@@ -43,7 +43,12 @@ def import_history(lake: Lakehouse, history: Mapping[TableSpec, DataFrame]) -> N
 
 
 def take_over(lake: Lakehouse, archive: Archive) -> None:
-    """Import an archive's loaded feeds into bronze and put its waiting files into the landing folders."""
+    """Import an archive's loaded feeds into bronze and put its waiting files into the landing folders.
+
+    The files' original arrivals are stored, as these and not the moment of copying order their versions.
+    """
+    arrivals = {feed: archive.read(f"{feed}_files").select("file_name", "landed_ts") for feed in FEEDS}
+    lake.table(tables.ARRIVALS).append_once(labelled("feed", arrivals), "history")
     import_history(lake, {spec: archive.read(f"{feed}_feed") for feed, spec in FEEDS.items()})
     for feed in FEEDS:
         deliver(archive.read(f"{feed}_files"), lake.landing_folder(feed))

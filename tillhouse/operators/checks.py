@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import total
+from tillhouse.functions.parsing import finite
 
 PASSED, FAILED = "OK", "FALHOU"
 
@@ -39,6 +40,24 @@ def load_audit(bronze: DataFrame) -> DataFrame:
     )
 
 
+def column_profile(rows: DataFrame, former_types: Mapping[str, str]) -> DataFrame:
+    """Per column, from one pass: its former and present type, its filled and null rows, and its finite numbers' sum."""
+
+    def profile(name: str, data_type: str) -> Column:
+        number = F.col(name) if data_type in ("int", "bigint", "double") else F.lit(None)
+        return F.struct(
+            F.lit(name).alias("coluna"),
+            F.lit(former_types.get(name)).cast("string").alias("tipo_inicial"),
+            F.lit(data_type).alias("tipo"),
+            F.count(name).alias("preenchidas"),
+            F.count_if(F.col(name).isNull()).alias("nulas"),
+            F.sum(finite(number.cast("double"))).alias("soma"),
+        )
+
+    profiles = F.array(*[profile(name, data_type) for name, data_type in rows.dtypes])
+    return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+
+
 def key_uniqueness(rows: DataFrame, key: str) -> DataFrame:
     """One row that tells how many rows repeat a non-null key."""
     counts = rows.agg(

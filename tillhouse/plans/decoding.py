@@ -44,11 +44,6 @@ STORE_EVENT = {
 SHORT_STORE_EVENT = {"produto": "string", "quantidade": "int", "timestamp": "string"}
 
 
-def weather_reports(lines: DataFrame) -> DataFrame:
-    """One typed report per line; a broken line gives nulls."""
-    return typed_records(lines, WEATHER_REPORT).select("record.*", "source_file")
-
-
 def vendor_reports(lines: DataFrame) -> DataFrame:
     """One typed report per headerless CSV line; an unreadable field is null and leaves the others intact.
 
@@ -67,7 +62,7 @@ def vendor_reports(lines: DataFrame) -> DataFrame:
 
 def stock_events(lines: DataFrame, fields: Mapping[str, str] = STOCK_EVENT) -> DataFrame:
     """One typed event per line, regional movements and store events alike, with its time in ``evento_ts``."""
-    return _with_event_time(typed_records(lines, fields).select("record.*", "source_file"))
+    return _with_event_time(typed_records(lines, fields).select("record.*", "source_file", "landed_ts"))
 
 
 def store_events(log: DataFrame) -> DataFrame:

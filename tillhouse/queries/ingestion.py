@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import bronze, setup, tables
-from tillhouse.operators.checks import side_by_side
+from tillhouse.operators.checks import column_profile, labelled, side_by_side
 from tillhouse.plans import decoding, sales
 from tillhouse.queries.replay import FEEDS_END, land, midnight, periods
+from tillhouse.session import concurrently
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.broker import Subscription
 from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.storage.tables import Table
 from tillhouse.streaming.sinks import running
 
 _POLL = timedelta(milliseconds=200)
@@ -64,7 +67,7 @@ def bronze_weather_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the waiting weather files with typed measures."""
     lake = Lakehouse.temporary(spark)
     bronze.load_weather(lake, land(lake, folder, "clima"))
-    return lake.read(tables.RAW_WEATHER).drop("ingest_ts")
+    return lake.read(tables.RAW_WEATHER).select(*decoding.WEATHER_REPORT, "source_file")
 
 
 def bronze_vendor_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +75,7 @@ def bronze_vendor_ingest(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lakehouse.temporary(spark)
     with running(bronze.load_vendor_reports(lake, lake.landing_folder("receita"), every=_POLL)):
         land(lake, folder, "receita")
-    return lake.read(tables.RAW_VENDOR_REPORTS).drop("produto_id", "quantidade", "ingest_ts")
+    return lake.read(tables.RAW_VENDOR_REPORTS).drop("produto_id", "quantidade", "ingest_ts", "carga_ts")
 
 
 def bronze_stock_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +90,14 @@ def bronze_stock_typed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the waiting stock files with numeric product and units and its event time."""
     lake = Lakehouse.temporary(spark)
     bronze.load_typed_stock(lake, land(lake, folder, "estoque"))
-    return lake.read(tables.TYPED_STOCK).drop("source_file", "ingest_ts")
+    return lake.read(tables.TYPED_STOCK).drop(*bronze.LINEAGE)
+
+
+def bronze_typed_evolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Let the typed weather and stock tables grow and widen with the waiting files, and profile their final columns."""
+    lake, specs = Lakehouse.temporary(spark), {"clima": tables.EVOLVING_WEATHER, "estoque": tables.EVOLVING_STOCK}
+    profiles = concurrently(spark, [partial(_evolved, lake.table(spec), folder, feed) for feed, spec in specs.items()])
+    return labelled("tabela", dict(zip(specs, profiles)))
 
 
 def stock_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,6 +134,15 @@ def stock_broker_subscription(spark: SparkSession, folder: str, subscription: Su
     return table.read().drop("ingest_ts")
 
 
+def _evolved(table: Table, folder: str, feed: str) -> DataFrame:
+    history = Archive(table.lake.spark, folder).read(f"{feed}_feed").withColumnRenamed("event_time", "timestamp")
+    starting = dict(history.drop(*bronze.LINEAGE).dtypes)
+    setup.import_history(table.lake, {table.spec: history})
+    bronze.load_json(table, land(table.lake, folder, feed), starting)
+    profile = column_profile(table.read().drop(*bronze.LINEAGE), starting)
+    return profile.replace(renamed, subset="coluna") if (renamed := bronze.sent_names(table)) else profile
+
+
 def _sent_or_null(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named columns of a widening table, as null text where no file has brought them yet."""
     stored = set(table.columns)

@@ -94,13 +94,15 @@ SELECT {json_text("evento_id")} AS evento_id, {json_text("timestamp")} AS event_
        {instant(json_text("timestamp"))} AS event_ts, file_name AS source_file
 FROM {json_lines("estoque_files")}"""
 
-LOADED_TYPED_STOCK = f"""
+LANDED_TYPED_STOCK = f"""
 SELECT {json_text("evento_id")} AS evento_id, {json_text("timestamp")} AS event_time, {json_text("loja_id")} AS loja_id,
        {json_integer("produto_id")} AS produto_id, {json_text("regiao")} AS regiao,
        {json_integer("quantidade")} AS quantidade, {json_text("tipo")} AS tipo,
-       {json_text("tipo_evento")} AS tipo_evento, {instant(json_text("timestamp"))} AS evento_ts
+       {json_text("tipo_evento")} AS tipo_evento, {instant(json_text("timestamp"))} AS evento_ts, landed_ts
 FROM {json_lines("estoque_files")}"""
 
+LOADED_TYPED_STOCK = f"SELECT * EXCLUDE (landed_ts) FROM ({LANDED_TYPED_STOCK})"
+
 STOCK_FIELD_PROFILE = f"""
 WITH field_values AS (
     SELECT file_name, entry.key AS campo, json_type(entry.value) AS kind, entry.value::VARCHAR AS text
@@ -122,3 +124,27 @@ SELECT kafka_partition, kafka_offset, {json_text("produto")} AS produto,
 FROM {LOG_PAYLOADS}
 QUALIFY (kafka_offset <= max(kafka_offset) FILTER (kafka_ts < TIMESTAMPTZ '2026-06-30 00:00:00+00')
                          OVER (PARTITION BY kafka_partition)) IS NOT TRUE"""
+
+EVOLVED_COLUMNS = " UNION ALL ".join(
+    f"""(
+WITH lines AS MATERIALIZED {json_lines(f"{table}_files")},
+starting AS (
+    SELECT replace(column_name, 'event_time', 'timestamp') AS coluna,
+           list_position(['INTEGER', 'BIGINT', 'DOUBLE', 'VARCHAR'], data_type) AS first_width
+    FROM duckdb_columns() WHERE table_name = '{table}_feed' AND column_name NOT IN ('ingest_ts', 'source_file')),
+cells AS (
+    SELECT replace(name, 'event_time', 'timestamp') AS coluna, value AS text, 1 AS width
+    FROM (UNPIVOT (SELECT COLUMNS(* EXCLUDE (ingest_ts, source_file))::VARCHAR FROM {table}_feed) ON COLUMNS(*))
+    UNION ALL
+    SELECT entry.key, entry.value::VARCHAR AS text,
+           CASE WHEN json_type(entry.value) NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 4
+                WHEN json_type(entry.value) = 'DOUBLE' OR TRY_CAST(text AS BIGINT) IS NULL THEN 3 ELSE 2 END
+    FROM lines, json_each(doc) AS entry WHERE json_type(entry.value) <> 'NULL'),
+fitting AS (FROM cells WHERE width < 4 OR coluna NOT IN (SELECT coluna FROM starting WHERE first_width < 4))
+SELECT '{table}' AS tabela, coluna, ['int', 'bigint', 'double', 'string'][first_width] AS tipo_inicial,
+       ['int', 'bigint', 'double', 'string'][greatest(first_width, max(width))] AS tipo, count(text) AS preenchidas,
+       (SELECT count(*) FROM lines) + (SELECT count(*) FROM {table}_feed) - count(text) AS nulas,
+       CASE WHEN tipo <> 'string' THEN fsum({finite("TRY_CAST(text AS DOUBLE)")}) END AS soma
+FROM starting FULL JOIN fitting USING (coluna) GROUP BY coluna, first_width)"""
+    for table in ("clima", "estoque")
+)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.records import csv_fields, csv_value
 
-_LINEAGE = ("source_file", "file_size")
+_LINEAGE = ("source_file", "file_size", "landed_ts")
 
 
 def positional_rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -23,11 +23,18 @@ def positional_rows(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return fields.select(*values, *_LINEAGE)
 
 
+def header_places(lines: DataFrame) -> DataFrame:
+    """The ``place`` of each file's first line. Over all lines, only a number per split is kept, in a hash table."""
+    splits = _placed(lines).groupBy("source_file", "block_start").agg(F.min("place.serial").alias("serial"))
+    return splits.groupBy("source_file").agg(F.min(F.struct("block_start", "serial")).alias("place"))
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: the ``names`` in its first line, lower-cased and trimmed, and that line's place."""
-    first = _placed(lines).groupBy("source_file").agg(F.min(F.struct("place", "line")).alias("first"))
-    names = F.transform(csv_fields(F.col("first.line")), lambda field: F.lower(F.trim(csv_value(field))))
-    return first.select("source_file", F.col("first.place").alias("header_place"), names.alias("names"))
+    """One row per file of a micro-batch: the ``names`` in its first line, lower-cased and trimmed, and its place."""
+    # One row per file, and a micro-batch has a fixed greatest number of files.
+    first = _placed(lines).join(F.broadcast(header_places(lines)), ["source_file", "place"])
+    names = F.transform(csv_fields(F.col("line")), lambda field: F.lower(F.trim(csv_value(field))))
+    return first.select("source_file", F.col("place").alias("header_place"), names.alias("names"))
 
 
 def header_names(headers: DataFrame) -> DataFrame:

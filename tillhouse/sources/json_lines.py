@@ -2,39 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.records import json_values, only_object
+from tillhouse.functions.records import json_struct, json_value, json_values, last_of_repeated_names, only_object
 from tillhouse.functions.text import first_that_applies
+from tillhouse.sources.landing import collect_columns
 
-
-def with_record(lines: DataFrame, data_type: str) -> DataFrame:
-    """Replace ``line`` by ``record``, a struct or map that is null unless the line is one valid JSON object."""
-    parsed = lines.withColumn("record", json_values(F.col("line"), data_type)).drop("line")
-    return parsed.withColumn("record", only_object(F.col("record")))
+# The types that a column passes through as it widens.
+WIDTHS = ("int", "bigint", "double", "string")
 
 
 def typed_records(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """:func:`with_record` for declared, case-sensitive fields and their types.
+    """Replace ``line`` by ``record``, a struct of the case-sensitive fields; null unless the line is one JSON object.
 
     A string field takes any value as its JSON text. In other fields a value of the wrong kind, a
-    quoted number too, is null and leaves the rest intact.
+    quoted number too, is null and leaves the rest intact. Of repeated names the last counts.
     """
-    return with_record(lines, "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in fields.items()) + ">")
+    record = F.col("record")
+    typed = F.struct(*[json_value(record[name], kind).alias(name) for name, kind in fields.items()])
+    return _parsed(lines, json_struct(fields)).withColumn("record", F.when(record.isNotNull(), typed))
+
 
+def open_records(lines: DataFrame) -> DataFrame:
+    """As :func:`typed_records`, with ``record`` as a map of every field that was sent, to be read by ``json_value``."""
+    return _parsed(lines, "map<string, string>").withColumn("record", last_of_repeated_names(F.col("record")))
 
-def text_records(lines: DataFrame) -> DataFrame:
-    """:func:`with_record` as a map from every field that was sent to its text."""
-    return with_record(lines, "map<string, string>")
 
+def field_types(records: DataFrame, numeric: Sequence[str] = ()) -> dict[str, str | None]:
+    """Each field of :func:`open_records` with the narrowest type for its values, or None if it has none.
 
-def field_names(records: DataFrame) -> list[str]:
-    """The distinct field names in :func:`text_records`: the schema of a batch, not its rows."""
-    names = records.select(F.explode(F.map_keys("record"))).distinct()
-    return sorted(name for (name,) in names.collect())
+    In the ``numeric`` fields, only numbers count as values.
+    """
+    fitting = [(json_value(F.col("value"), kind).isNotNull(), WIDTHS.index(kind)) for kind in ("bigint", "double")]
+    fitting.append((F.col("value").isNotNull() & ~F.col("name").isin(list(numeric)), WIDTHS.index("string")))
+    fields = records.select(F.explode("record").alias("name", "value"))
+    widest = fields.groupBy("name").agg(F.max(first_that_applies(fitting, None)))
+    return {name: None if width is None else WIDTHS[width] for name, width in collect_columns(widest)}
 
 
 def field_profile(lines: DataFrame) -> DataFrame:
@@ -42,8 +48,9 @@ def field_profile(lines: DataFrame) -> DataFrame:
 
     ``linhas`` counts lines with a value, ``numeros`` those with a number and ``arquivos`` their files.
     """
-    records = with_record(lines, "map<string, variant>")
-    fields = records.select("source_file", F.explode_outer("record").alias("campo", "value"))
+    records = _parsed(lines, "map<string, variant>", keep_numbers=False)
+    entries = F.explode_outer(last_of_repeated_names(F.col("record")))
+    fields = records.select("source_file", entries.alias("campo", "value"))
     outer_type = F.substring_index(F.schema_of_variant("value"), "<", 1)
     kinds = fields.groupBy("campo", "source_file", outer_type.alias("kind"))
     kind = F.col("kind")
@@ -66,3 +73,8 @@ def field_profile(lines: DataFrame) -> DataFrame:
             F.count_distinct("source_file").alias("arquivos"),
         )
     )
+
+
+def _parsed(lines: DataFrame, data_type: str, keep_numbers: bool = True) -> DataFrame:
+    values = lines.withColumn("record", json_values(F.col("line"), data_type, keep_numbers)).drop("line")
+    return values.withColumn("record", only_object(F.col("record")))

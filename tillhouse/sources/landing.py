@@ -6,7 +6,7 @@ import hashlib
 import re
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.storage.files import literal_path
@@ -18,7 +18,9 @@ _ENCODED_NAME = r"\A~(.*)~\z"
 # By default a file stream skips files a week older than its newest; a late delivery must still load.
 _ANY_AGE = "36500d"
 # A backlog is worked off in micro-batches of this size, so that a failure costs only the last of them.
+# Versions are ordered by their files' arrival, so no result depends on it.
 FILES_PER_BATCH = 20_000
+MAX_COLUMNS = 2_000
 
 
 def deliver(files: DataFrame, folder: str) -> int:
@@ -29,7 +31,7 @@ def deliver(files: DataFrame, folder: str) -> int:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-blank lines of a folder's files: ``line``, ``source_file``, ``file_size`` and ``block_start``.
+    """The non-blank lines of a folder: ``line``, ``source_file``, ``file_size``, ``landed_ts`` and ``block_start``.
 
     Large files are split over tasks; ``block_start`` is the offset of a line's split in its file.
     """
@@ -54,6 +56,14 @@ def column_name(field: str, reserved: Collection[str]) -> str:
     return f"campo_{readable}_{hashlib.sha256(field.encode()).hexdigest()[:8]}"
 
 
+def collect_columns(names: DataFrame) -> list[Row]:
+    """Fetch one row per name that senders chose, in order. Too many to be columns stop the load; none is dropped."""
+    rows = names.limit(MAX_COLUMNS + 1).collect()
+    if len(rows) > MAX_COLUMNS:
+        raise ValueError(f"more than {MAX_COLUMNS} field names, such as {rows[-1][0]!r}: is a file keyed by ids?")
+    return sorted(rows)
+
+
 def _lines(text: DataFrame) -> DataFrame:
     raw = F.col("value")
     line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
@@ -61,6 +71,7 @@ def _lines(text: DataFrame) -> DataFrame:
         line.alias("line"),
         _delivered_name(F.col("_metadata.file_name")).alias("source_file"),
         F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_modification_time").alias("landed_ts"),
         F.col("_metadata.file_block_start").alias("block_start"),
     )
 
