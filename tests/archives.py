@@ -83,7 +83,7 @@ def write_odd_archive(source: Path, target: Path) -> str:
     added = _odd_rows(random.Random(1))
     for name in SCHEMAS:
         table = pq.read_table(source / f"{name}.parquet")
-        extended = pa.concat_tables([table, pa.Table.from_pylist(added[name], table.schema)])
+        extended = pa.concat_tables([table, pa.Table.from_pylist(added.get(name, []), table.schema)])
         pq.write_table(extended, target / f"{name}.parquet")
     return str(target)
 

@@ -1,7 +1,8 @@
 """An archive of the raw feeds: a folder with one Parquet dataset, ``<name>.parquet``, per feed.
 
 A ``*_feed`` holds rows that earlier runs have loaded, ``estoque_log`` the records of a message log,
-and a ``*_files`` dataset whole files that still wait to be loaded.
+and a ``*_files`` dataset whole files that still wait to be loaded. The ``*_stored`` datasets are an
+extract of another lakehouse's tables, with the columns that an audit needs.
 """
 
 from __future__ import annotations
@@ -28,6 +29,13 @@ SCHEMAS = {
     "clima_files": _FILES,
     "estoque_files": _FILES,
     "receita_files": _FILES,
+    "vendas_stored": "pedido_id bigint, ingest_ts timestamp_ltz",
+    "quarentena_stored": "entidade string, pedido_id bigint, motivo_reprovacao string, gravado_ts timestamp_ltz",
+    "fato_stored": "pedido_id bigint, data date, produto_id bigint, regiao string, valor decimal(12,2)",
+    "kpi_diario_stored": "data date, regiao string, total_pedidos bigint, receita_dia decimal(22,2)",
+    "kpi_produto_stored": "produto_id bigint, total_pedidos bigint, receita_total decimal(22,2)",
+    "dim_produto_stored": "produto_id bigint, gravado_ts timestamp_ltz",
+    "dimensoes_stored": "dimensao string, data date, regiao string, gravado_ts timestamp_ltz",
 }
 
 
