@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import os
 import random
+import re
 from datetime import date
 
 import pytest
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, values
 from tests.rows import TODAY, feed, json_lines, june, land_file, sale, sales_csv, weather_report
+from tests.test_scale import plan_of
 from tillhouse.jobs import constraints, export, gold, health, incremental, quarantine, silver, tables
-from tillhouse.jobs.daily import DailyRefresh, DailySales, DailyVendorRevenue, Landing
-from tillhouse.jobs.partitions import LOAD_MONTH
+from tillhouse.jobs.daily import DailyRefresh, DailySales, DailyVendorRevenue, Landing, RollingSales
 from tillhouse.jobs.quarantine import Quarantine
 from tillhouse.jobs.tasks import TaskFailed, run_stages, task_states
 from tillhouse.operators.gate import REASON, approved, rejected
-from tillhouse.plans import kpis, sales, star
+from tillhouse.plans import kpis, quality, sales, star
 from tillhouse.plans.chain import SalesChain
 
 
@@ -46,7 +47,7 @@ def assert_tables_follow_from_bronze(lake, today):
         tables.CALENDAR: star.calendar_dimension(truth.enriched),
     }
     for spec, rows in expected.items():
-        assert_same_rows(lake.read(spec).drop(LOAD_MONTH), rows)
+        assert_same_rows(lake.read(spec), rows)
     verdicts = {quarantine.SALES: truth.judged_orders, quarantine.SALES_WITHOUT_WEATHER: truth.matched}
     for entity, judged in verdicts.items():
         columns = ("pedido_id", "ingest_ts", "valor", REASON)
@@ -141,6 +142,47 @@ def test_the_incremental_daily_job_equals_a_rebuild_even_after_a_failure(spark,
         assert_tables_follow_from_bronze(lake, TODAY)
 
 
+def test_the_incremental_daily_job_keeps_the_files_of_days_that_did_not_change(lake):
+    days = ["2026-06-01", "2026-06-02"]
+    land_file(lake, "vendas", "a.csv", sales_csv(*(sale(day, data_venda=day) for day in days)))
+    land_file(lake, "clima", "a.json", json_lines(*map(weather_report, days)))
+    daily(DailyRefresh, lake).run()
+    specs = (tables.SALES, tables.ENRICHED_SALES, tables.SALES_FACT, tables.DAILY_KPIS, tables.PRODUCT_DAYS)
+    settled = [files_of(lake, spec, days[0]) for spec in specs]
+    land_file(lake, "vendas", "b.csv", sales_csv(sale(days[1], data_venda=days[1], valor="1")))
+    daily(DailyRefresh, lake).run()
+    assert all(settled) and settled == [files_of(lake, spec, days[0]) for spec in specs]
+    assert values(lake.read(tables.PRODUCT_KPIS), "total_pedidos", "receita_total") == [(2, 11)]
+
+
+def test_the_rolling_job_refreshes_the_default_fact_and_leaves_older_days_stale(lake):
+    old, edge = "2026-06-22", "2026-06-23"
+    land_file(lake, "vendas", "a.csv", sales_csv(sale("A", data_venda=old), sale("B", data_venda=edge)))
+    land_file(lake, "clima", "a.json", json_lines(weather_report(old), weather_report(edge)))
+    daily(DailySales, lake).run()
+    settled = files_of(lake, tables.SALES_FACT, old)
+    land_file(lake, "vendas", "b.csv", sales_csv(sale("A", data_venda=old, valor="1"), sale("B", valor="0")))
+    daily(RollingSales, lake).run()
+    assert set(lake.read(tables.SALES_FACT).inputFiles()) == settled
+    report = quality.stale_days(lake.read(tables.DAILY_KPIS), lake.read(tables.ENRICHED_SALES))
+    assert values(report, "data", "receita_dia", "receita_silver", "defasado") == [(date(2026, 6, 22), 10, 1, True)]
+
+
+def test_the_fact_history_gives_the_fact_as_it_was_after_every_load(spark, lake):
+    amounts = {1: "10", 3: "10", 4: "5", 6: "0", 7: "5"}
+    orders = [sale(None, valor=amount, ingest_ts=june(day)) for day, amount in amounts.items()]
+    orders.append(sale(None, valor="99", ingest_ts=june(4), source_file="0.csv"))
+    reports = [weather_report(ingest_ts=june(2)), weather_report(chuva_mm=1.0, ingest_ts=june(5))]
+    reports.append(weather_report(chuva_mm=1.0, umidade_pct=60, ingest_ts=june(8)))
+    gold.publish_fact_history(lake, feed(spark, "vendas_feed", orders * 2), feed(spark, "clima_feed", reports), TODAY)
+    periods = [(2, 4, 10, 0), (4, 5, 5, 0), (5, 6, 5, 1), (7, None, 5, 1)]
+    stored = values(lake.read(tables.FACT_HISTORY), "valido_de", "valido_ate", "valor", "chuva_mm")
+    assert stored == [(june(start), end and june(end), *state) for start, end, *state in periods]
+    for instant in map(june, (1, 4, 6, 9)):
+        loaded = ([row for row in rows if row["ingest_ts"] <= instant] for rows in (orders, reports))
+        assert_same_rows(gold.fact_as_of(lake, instant), chain(spark, *loaded).fact)
+
+
 def test_appending_new_orders_starts_from_nothing_and_repeats_nothing(spark, lake):
     first = [sale("A"), sale(None)]
     later = [sale(order, valor=amount, ingest_ts=june(2)) for order, amount in [("A", "5"), (None, "5"), ("B", "5")]]
@@ -152,33 +194,36 @@ def test_appending_new_orders_starts_from_nothing_and_repeats_nothing(spark, lak
     assert values(lake.read(tables.QUARANTINE), "pedido_id", "execucao") == [("late and bad", "run 1")]
 
 
-def test_a_merge_inserts_updates_and_deletes_in_the_months_it_touches(spark, lake):
-    march, april = june(1).replace(month=3), june(1).replace(month=4)
-    stored = [sale("untouched", ingest_ts=march), sale("updated", ingest_ts=april), sale(None, ingest_ts=april)]
-    silver.rebuild_sales(lake, feed(spark, "vendas_feed", stored), TODAY, by_load_month=True)
-    untouched = files_of(lake, tables.SALES, "=2026-03-01")
+def test_a_merge_inserts_updates_and_deletes_in_the_days_it_touches(spark, lake):
+    stored = [sale("untouched", data_venda="2026-05-31"), sale("updated", data_venda="2026-05-30"), sale(None)]
+    earlier = feed(spark, "vendas_feed", [row | {"ingest_ts": june(1, -1)} for row in stored])
+    silver.rebuild_sales(lake, earlier, TODAY, by_day=True)
+    untouched = files_of(lake, tables.SALES, "=2026-05-31")
     new_rows = feed(spark, "vendas_feed", [sale("updated", valor="5"), sale(None, valor="0"), sale("inserted")])
     assert [incremental.merge_orders(lake, new_rows, TODAY).count() for _ in range(2)] == [3, 1]
     merged = [("inserted", 10), ("untouched", 10), ("updated", 5)]
     assert values(lake.read(tables.SALES), "pedido_id", "valor") == merged
     assert values(lake.read(tables.QUARANTINE), "pedido_id", REASON) == [(None, "valor_positivo")]
-    assert files_of(lake, tables.SALES, "=2026-03-01") == untouched != set()
+    assert files_of(lake, tables.SALES, "=2026-05-31") == untouched != set()
+    one_day = plan_of(lake.read(tables.SALES).where(F.col("data_venda") == TODAY))
+    assert re.search(r"PartitionFilters: .*data_venda", one_day)
 
 
-def test_daily_kpis_are_rewritten_for_new_former_and_revised_days_only(spark, lake):
+@pytest.mark.parametrize("by_day", [False, True])
+def test_daily_kpis_are_rewritten_for_new_former_and_revised_days_only(spark, lake, by_day):
     days = [f"2026-06-0{day}" for day in range(1, 5)]
     orders, reports = [sale(day, data_venda=day) for day in days], list(map(weather_report, days))
-    silver.rebuild_sales(lake, feed(spark, "vendas_feed", orders), TODAY)
+    silver.rebuild_sales(lake, feed(spark, "vendas_feed", orders), TODAY, by_day=by_day)
     silver.rebuild_weather(lake, feed(spark, "clima_feed", reports))
     gold.publish_daily_kpis(lake, chain(spark, orders, reports).daily_kpis, by_day=True)
-    untouched = files_of(lake, tables.DAILY_KPIS, days[3])
+    untouched = files_of(lake, tables.DAILY_KPIS, days[3]) | files_of(lake, tables.SALES, days[3])
     moved = [sale(days[0], data_venda=days[1], ingest_ts=june(9))]
     withdrawn = [weather_report(days[2], temp_media=None, ingest_ts=june(9))]
     news = feed(spark, "vendas_feed", moved), feed(spark, "clima_feed", withdrawn)
     assert list(map(str, incremental.update_daily_kpis(lake, *news, TODAY))) == days[:3]
     incremental.update_daily_kpis(lake, *news, TODAY)
     assert_same_rows(lake.read(tables.DAILY_KPIS), chain(spark, orders + moved, reports + withdrawn).daily_kpis)
-    assert files_of(lake, tables.DAILY_KPIS, days[3]) == untouched != set()
+    assert files_of(lake, tables.DAILY_KPIS, days[3]) | files_of(lake, tables.SALES, days[3]) == untouched != set()
 
 
 @pytest.mark.parametrize("by_day", [False, True])
@@ -233,3 +278,12 @@ def test_an_export_replaces_its_files_and_reads_back_in_another_csv_reader(spark
         records = csv.DictReader(file)
         assert tuple(records.fieldnames) == sales.FIELDS
         assert {record["pedido_id"]: record["produto"] or None for record in records} == names
+
+
+def test_an_order_that_moves_to_another_day_is_exported_once(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("")
+    for day in ("2026-06-01", "2026-06-02"):
+        export.export_sales(approved(chain(spark, [sale("A", data_venda=day)], []).judged_orders), str(tmp_path))
+    assert values(export.control_totals(spark, str(tmp_path)), "arquivo", "receita") == [("vendas_2026-06-02.csv", 10)]
+    assert (tmp_path / "vendas_2026-06-01.csv").read_text() == ",".join(sales.FIELDS) + "\n"
+    assert (tmp_path / "notes.txt").read_text() == ""

@@ -7,8 +7,10 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.jobs import bronze, gold, refresh, silver, tables
+from tillhouse.jobs.partitions import BY_SALE_DAY
 from tillhouse.jobs.tasks import Stage, TaskState, run_stages
 from tillhouse.plans import kpis
 from tillhouse.session import concurrently
@@ -22,6 +24,12 @@ class Landing:
     folder: str
     arrivals: DataFrame | None = None
 
+    @classmethod
+    def of(cls, lake: Lakehouse, feed: str) -> Landing:
+        """A feed's folder in a lakehouse, with the original arrivals of any files taken over from an archive."""
+        known = lake.table(tables.ARRIVALS)
+        return cls(lake.landing_folder(feed), known.read().where(F.col("feed") == feed) if known.exists() else None)
+
 
 @dataclass(frozen=True)
 class DailySales:
@@ -75,24 +83,46 @@ class DailySales:
 
     def model(self) -> int:
         enriched = self.lake.read(tables.ENRICHED_SALES)
-        writes = [
-            partial(gold.publish_fact, self.lake, enriched, self._partitioned()),
-            partial(gold.publish_dimensions, self.lake, enriched),
-        ]
+        writes = [partial(self.publish_fact, enriched), partial(gold.publish_dimensions, self.lake, enriched)]
+        if self._partitioned():
+            writes.append(partial(gold.publish_product_days, self.lake, enriched))
         return concurrently(self.lake.spark, writes)[0]
 
+    def publish_fact(self, enriched: DataFrame) -> int:
+        return gold.publish_fact(self.lake, enriched, by_day=True)
+
     def aggregate(self) -> int:
         return gold.publish_kpis(self.lake, self.lake.read(tables.SALES_FACT), self._partitioned())
 
     def _partitioned(self) -> bool:
         orders = self.lake.table(tables.SALES)
-        return orders.exists() and bool(orders.partition_by)
+        return orders.exists() and orders.partition_by == list(BY_SALE_DAY)
+
+
+@dataclass(frozen=True)
+class RollingSales(DailySales):
+    """The daily job with closed books: only the fact's last ``days`` are replaced, and the KPIs follow the stored fact.
+
+    Older days stay as published, even if they have been corrected since. A missing fact is built whole.
+    """
+
+    days: int = 7
+
+    @property
+    def run_name(self) -> str:
+        return f"vendas-recentes-{self.today}"
+
+    def publish_fact(self, enriched: DataFrame) -> int:
+        if not self.lake.table(tables.SALES_FACT).exists():
+            return super().publish_fact(enriched)
+        gold.replace_recent_days(self.lake, enriched, self.today, self.days)
+        return self.lake.read(tables.SALES_FACT).count()
 
 
 class DailyRefresh(DailySales):
     """The daily job for a long history: the same tables, but only new rows are cleaned and changed days rewritten.
 
-    Clean sales are partitioned by load month and the later tables by day. Its first run takes in all of bronze.
+    Its tables are partitioned by day of sale. Its first run takes in all of bronze.
     """
 
     @property

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs import tables
 from tillhouse.jobs.partitions import BY_DAY, daily_files, spread_days
-from tillhouse.operators.layout import clustered
+from tillhouse.operators.layout import by_partition, clustered
 from tillhouse.operators.numbering import number_rows
-from tillhouse.plans import kpis, star
+from tillhouse.operators.validity import as_of
+from tillhouse.plans import history, kpis, star
 from tillhouse.plans.regions import DAY_AND_REGION
 from tillhouse.session import concurrently
 from tillhouse.storage.catalog import TableSpec
 from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.storage.scratch import materialize
 
 
 def publish(lake: Lakehouse, contents: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, int]:
@@ -28,10 +30,11 @@ def publish(lake: Lakehouse, contents: Mapping[TableSpec, DataFrame]) -> dict[Ta
 
 def publish_dimensions(lake: Lakehouse, enriched: DataFrame) -> dict[TableSpec, int]:
     """Replace the product, calendar and region dimensions."""
+    regional_days = materialize(enriched.select(*DAY_AND_REGION).distinct())
     dimensions = {
         tables.PRODUCTS: star.product_dimension(enriched),
-        tables.CALENDAR: star.calendar_dimension(enriched),
-        tables.REGIONS: star.region_dimension(enriched),
+        tables.CALENDAR: star.calendar_dimension(regional_days),
+        tables.REGIONS: star.region_dimension(regional_days),
     }
     return publish(lake, dimensions)
 
@@ -40,7 +43,7 @@ def publish_fact(lake: Lakehouse, enriched: DataFrame, by_day: bool = False) ->
     """Replace the sales fact, laid out for reads by day and region, and return its row count.
 
     By default it is clustered, which keeps files large at any volume. ``by_day`` partitions it
-    instead, which :func:`replace_recent_days` needs.
+    instead, as the daily jobs do, so that single days can be replaced.
     """
     table, fact = lake.table(tables.SALES_FACT), star.sales_fact(enriched)
     if by_day:
@@ -48,6 +51,21 @@ def publish_fact(lake: Lakehouse, enriched: DataFrame, by_day: bool = False) ->
     return table.replace(clustered(fact, DAY_AND_REGION))
 
 
+def publish_fact_history(lake: Lakehouse, raw_sales: DataFrame, raw_weather: DataFrame, today: date) -> int:
+    """Replace the table of every state that the fact's rows have had, and return its row count."""
+    return lake.table(tables.FACT_HISTORY).replace(history.fact_history(raw_sales, raw_weather, today))
+
+
+def fact_as_of(lake: Lakehouse, instant: datetime) -> DataFrame:
+    """The sales fact over all that had been loaded up to and including an instant, from the stored history."""
+    return as_of(lake.read(tables.FACT_HISTORY), instant)
+
+
+def publish_product_days(lake: Lakehouse, enriched: DataFrame) -> int:
+    """Replace the daily product totals that the incremental job adds up, and return their row count."""
+    return lake.table(tables.PRODUCT_DAYS).replace(by_partition(kpis.product_days(enriched), BY_DAY), BY_DAY)
+
+
 def publish_vendor_fact(lake: Lakehouse) -> int:
     """Replace the vendor fact, from the clean reports and the stored dimensions, and return its row count."""
     inputs = map(lake.read, (tables.VENDOR_REPORTS, tables.CALENDAR, tables.REGIONS))
@@ -55,10 +73,16 @@ def publish_vendor_fact(lake: Lakehouse) -> int:
 
 
 def replace_recent_days(lake: Lakehouse, enriched: DataFrame, today: date, days: int = 7) -> int:
-    """Rewrite the fact from ``days`` before today onwards. The files of older days aren't touched."""
+    """Rewrite the fact from ``days`` before today onwards. The files of older days aren't touched.
+
+    A fact that isn't stored by day is given that layout first, once.
+    """
+    table = lake.table(tables.SALES_FACT)
+    if table.exists() and not table.partition_by:
+        table.replace(daily_files(table.read()), BY_DAY)
     is_recent = F.col("data") >= today - timedelta(days=days)
     recent = daily_files(star.sales_fact(enriched.where(is_recent)))
-    return lake.table(tables.SALES_FACT).replace_where(recent, is_recent, BY_DAY)
+    return table.replace_where(recent, is_recent, BY_DAY)
 
 
 def recluster_fact(lake: Lakehouse, files: int | None = None) -> int:

@@ -11,11 +11,11 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import quarantine, tables
-from tillhouse.jobs.partitions import BY_DAY, LOAD_MONTH, load_month, spread_days
+from tillhouse.jobs.partitions import BY_DAY, BY_SALE_DAY, daily_orders, spread_days
 from tillhouse.jobs.quarantine import Quarantine
 from tillhouse.jobs.silver import MANUAL_RUN
 from tillhouse.operators.gate import REASON, approved, is_approved, rejected
@@ -57,17 +57,18 @@ def append_new_orders(lake: Lakehouse, raw: DataFrame, today: date, run: str = M
     """Append the valid orders loaded after the high-water mark that clean sales lack. Stored rows never change."""
     target = lake.table(tables.SALES)
     mark = high_water_mark(target)
-    new_rows = raw.where(loaded_after(mark))
+    arrived = Observation()
+    new_rows = raw.where(loaded_after(mark)).observe(arrived, F.count("*").alias("rows"))
     judged = materialize(sales.judged_orders(new_rows, today))
     # The append moves the mark, so the rejections have to be safe first.
     Quarantine(lake, quarantine.SALES).add_new(rejected(judged), run, VERSION_KEY)
     orders = approved(judged) if mark is None else not_yet_in(approved(judged), target.read(), ORDER_KEY)
     if target.exists() and target.partition_by:
-        appended = target.append(orders.withColumn(LOAD_MONTH, load_month()), [LOAD_MONTH])
+        appended = target.append(daily_orders(orders), BY_SALE_DAY)
     else:
         appended = target.append(orders)
     verdicts = judged.agg(F.count_if(is_approved()), F.count_if(~is_approved())).first()
-    increment = Increment(mark, new_rows.count(), *verdicts, appended)
+    increment = Increment(mark, arrived.get["rows"] if any(verdicts) else 0, *verdicts, appended)
     logger.info("%s: %s", target.name, increment)
     return increment
 
@@ -85,14 +86,14 @@ def merge_orders(lake: Lakehouse, new_rows: DataFrame, today: date, run: str = M
 def order_changes(lake: Lakehouse, judged: DataFrame) -> DataFrame:
     """Those of the materialized, judged orders that clean sales lack or hold in an older version.
 
-    ``former_day`` and ``former_month`` are the stored version's day of sale and load month, null if there is none.
+    ``former_day`` is the stored version's day of sale, null if there is none.
     """
     target = lake.table(tables.SALES)
     if not target.exists():
-        target.ensure(approved(judged).withColumn(LOAD_MONTH, load_month()).schema, [LOAD_MONTH])
+        target.ensure(approved(judged).schema, BY_SALE_DAY)
     version = F.struct(*sales.PRECEDENCE)
-    stored = _months_that_hold(target, judged).select(
-        *ORDER_KEY, F.col("data_venda").alias("former_day"), load_month().alias("former_month"), version.alias("former")
+    stored = _days_that_hold(target, judged).select(
+        *ORDER_KEY, F.col("data_venda").alias("former_day"), version.alias("former")
     )
     # Narrowing the table to the new orders first spares it a shuffle when they are few.
     touched = with_keys_of(stored, judged, ORDER_KEY)
@@ -112,16 +113,16 @@ def rejections(judged: DataFrame) -> DataFrame:
 
 
 def apply_order_changes(lake: Lakehouse, changes: DataFrame, run: str) -> None:
-    """Store :func:`order_changes`. Of a partitioned table, only the load months they touch are rewritten."""
+    """Store :func:`order_changes`. Of a partitioned table, only the days they touch are rewritten."""
     refused = rejections(changes)
     Quarantine(lake, quarantine.SALES).add_new(refused, run, refused.columns)
     target = lake.table(tables.SALES)
     if not target.partition_by:
         target.replace(_merged(target.read(), changes, ORDER_KEY))
         return
-    touched = _is_one_of(changes.select(F.explode(F.array(F.when(is_approved(), load_month()), "former_month"))))
+    touched = _is_one_of(affected_days(changes))
     merged = _merged(target.read().where(touched), changes, ORDER_KEY)
-    target.replace_where(merged.withColumn(LOAD_MONTH, load_month()), touched, [LOAD_MONTH])
+    target.replace_where(daily_orders(merged), touched, BY_SALE_DAY)
 
 
 def update_daily_kpis(
@@ -167,22 +168,22 @@ def release_held_sales(lake: Lakehouse, reports: DataFrame) -> DataFrame:
     return retried
 
 
-def _months_that_hold(target: Table, orders: DataFrame) -> DataFrame:
+def _days_that_hold(target: Table, orders: DataFrame) -> DataFrame:
     """The partitions of clean sales that may hold any of the orders, found from hashes of the id column alone."""
     stored = target.read()
     if not target.partition_by:
         return stored
     digest = F.xxhash64(*ORDER_KEY).alias("digest")
-    months = stored.select(digest, LOAD_MONTH).join(orders.select(digest), "digest", "left_semi").select(LOAD_MONTH)
-    return stored.where(_is_one_of(months))
+    found = stored.select(digest, *BY_SALE_DAY).join(orders.select(digest), "digest", "left_semi")
+    return stored.where(_is_one_of(found.select(*BY_SALE_DAY).distinct()))
 
 
-def _is_one_of(months: DataFrame) -> Column:
-    """Whether an order's load month is among the given ones, as literals that prune partitions."""
-    return F.col(LOAD_MONTH).isin([month for (month,) in months.dropna().distinct().collect()])
+def _is_one_of(days: DataFrame) -> Column:
+    """Whether an order's day of sale is among the given, distinct ones, as literals that prune partitions."""
+    return F.col("data_venda").isin([day for (day,) in days.collect()])
 
 
 def _merged(stored: DataFrame, judged: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Stored rows after a merge: an approved new version replaces its key's row and a rejected one removes it."""
-    untouched = without_keys_of(stored.drop(LOAD_MONTH), judged, keys)
+    untouched = without_keys_of(stored, judged, keys)
     return untouched.unionByName(approved(judged).select(*untouched.columns))

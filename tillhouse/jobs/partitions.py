@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillhouse.functions.dates import utc_day
 from tillhouse.operators.layout import by_partition, over_all_cores
 
 BY_DAY = ("data",)
-LOAD_MONTH = "mes_carga"
+BY_SALE_DAY = ("data_venda",)
 
 
-def load_month() -> Column:
-    """The partition of a clean order: the first day of the UTC month in which it was loaded."""
-    return F.trunc(utc_day(F.col("ingest_ts")), "month")
+def daily_orders(orders: DataFrame) -> DataFrame:
+    """Arrange clean orders for a table partitioned by their day of sale."""
+    return by_partition(orders, BY_SALE_DAY)
 
 
 def daily_files(sales: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tillhouse.storage.catalog import TableSpec
 from tillhouse.storage.lakehouse import Lakehouse
 
 SALES, WEATHER, SALES_WITHOUT_WEATHER, VENDOR_REPORTS = "vendas", "clima", "vendas_clima", "receita"
+STOCK = "estoque"
 
 _PARTITIONS = ("entidade", "execucao")
 

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import gold, incremental, quarantine, silver, tables
-from tillhouse.jobs.partitions import BY_DAY, LOAD_MONTH, daily_files, load_month, spread_days
+from tillhouse.jobs.partitions import BY_DAY, BY_SALE_DAY, daily_files, daily_orders, spread_days
 from tillhouse.jobs.quarantine import Quarantine
 from tillhouse.operators.gate import REASON, approved, rejected
+from tillhouse.operators.layout import by_partition
 from tillhouse.operators.matching import with_keys_of, without_keys_of
 from tillhouse.plans import kpis, sales, star, weather
 from tillhouse.plans.sales import ORDER_KEY
@@ -30,8 +31,10 @@ def partition_tables(lake: Lakehouse) -> None:
     for table in map(lake.table, (tables.ENRICHED_SALES, tables.SALES_FACT, tables.DAILY_KPIS)):
         if table.exists() and not table.partition_by:
             table.replace(daily_files(table.read()), BY_DAY)
+    if lake.table(tables.ENRICHED_SALES).exists():
+        gold.publish_product_days(lake, lake.read(tables.ENRICHED_SALES))
     orders = lake.table(tables.SALES)
-    orders.replace(orders.read().withColumn(LOAD_MONTH, load_month()), [LOAD_MONTH])
+    orders.replace(daily_orders(orders.read().select(*sales.COLUMNS)), BY_SALE_DAY)
 
 
 def merge_sales(lake: Lakehouse, today: date, run: str) -> None:
@@ -57,19 +60,19 @@ def revise_weather(lake: Lakehouse, run: str) -> int:
 
 
 def publish_changed_days(lake: Lakehouse, run: str) -> None:
-    """Rewrite the enriched sales, the fact and the daily KPIs of the days logged since the last run."""
+    """Rewrite the enriched sales, the fact and the daily totals of the days logged since the last run."""
     log = lake.table(tables.CHANGED_DAYS).read_stream()
     for_each_batch(log, lake.table(tables.DAILY_KPIS), lambda days, _name: _publish_days(lake, days, run))
 
 
 def publish_totals(lake: Lakehouse) -> int:
-    """Replace the dimensions and the product KPIs, which span all days, and return the number of products."""
-    daily_kpis, enriched = lake.read(tables.DAILY_KPIS), lake.read(tables.ENRICHED_SALES)
+    """Replace the dimensions and the product KPIs, from daily totals alone, and return the number of products."""
+    daily_kpis, product_days = lake.read(tables.DAILY_KPIS), lake.read(tables.PRODUCT_DAYS)
     contents = {
         tables.CALENDAR: star.calendar_dimension(daily_kpis),
         tables.REGIONS: star.region_dimension(daily_kpis),
-        tables.PRODUCTS: star.product_dimension(enriched),
-        tables.PRODUCT_KPIS: kpis.per_product(enriched),
+        tables.PRODUCTS: star.product_dimension(product_days),
+        tables.PRODUCT_KPIS: kpis.per_product_from_days(product_days),
     }
     return gold.publish(lake, contents)[tables.PRODUCTS]
 
@@ -103,6 +106,7 @@ def _publish_days(lake: Lakehouse, logged: DataFrame, run: str) -> None:
         tables.ENRICHED_SALES: daily_files(enriched),
         tables.SALES_FACT: daily_files(star.sales_fact(enriched)),
         tables.DAILY_KPIS: spread_days(kpis.daily(enriched)),
+        tables.PRODUCT_DAYS: by_partition(kpis.product_days(enriched), BY_DAY),
     }
     writes = [partial(lake.table(spec).replace_where, rows, is_changed, BY_DAY) for spec, rows in contents.items()]
     concurrently(lake.spark, writes)

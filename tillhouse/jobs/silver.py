@@ -7,18 +7,19 @@ the quarantine under the label ``run``.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tillhouse.jobs import quarantine, tables
-from tillhouse.jobs.partitions import BY_DAY, LOAD_MONTH, daily_files, load_month
+from tillhouse.jobs.partitions import BY_DAY, BY_SALE_DAY, daily_files, daily_orders
 from tillhouse.jobs.quarantine import Quarantine
 from tillhouse.operators.gate import REASON, is_approved
-from tillhouse.plans import sales, vendors, weather
+from tillhouse.plans import sales, stock, vendors, weather
 from tillhouse.storage.lakehouse import Lakehouse
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -33,17 +34,17 @@ class Outcome(NamedTuple):
     rejected: int
 
 
-def rebuild_sales(
-    lake: Lakehouse, raw: DataFrame, today: date, run: str = MANUAL_RUN, by_load_month: bool = False
-) -> Outcome:
+def rebuild_sales(lake: Lakehouse, raw: DataFrame, today: date, run: str = MANUAL_RUN, by_day: bool = False) -> Outcome:
     """Keep the latest version of each order if it passes the sales rules.
 
-    ``by_load_month`` partitions the table, so that later merges rewrite only the months they touch.
+    ``by_day`` partitions the table by day of sale, so that later merges rewrite only the days they touch.
     """
-    judged = sales.judged_orders(raw, today)
-    partitions = {LOAD_MONTH: load_month()} if by_load_month else {}
-    held = Quarantine(lake, quarantine.SALES)
-    return _publish(judged.withColumns(partitions), lake.table(tables.SALES), held, run, list(partitions))
+    judged, table, held = sales.judged_orders(raw, today), lake.table(tables.SALES), Quarantine(lake, quarantine.SALES)
+    if not by_day:
+        return _publish(judged, table, held, run)
+    # Rejected orders may name any day, so they are kept out of the partitioned write.
+    judged = materialize(judged)
+    return Outcome(table.replace(daily_orders(approved(judged)), BY_SALE_DAY), held.restate(rejected(judged), run))
 
 
 def rebuild_sales_lines(lake: Lakehouse, raw: DataFrame, today: date, run: str = MANUAL_RUN) -> Outcome:
@@ -63,6 +64,12 @@ def rebuild_vendor_reports(lake: Lakehouse, raw: DataFrame, run: str = MANUAL_RU
     return _publish(vendors.judged_reports(raw), lake.table(tables.VENDOR_REPORTS), held, run)
 
 
+def rebuild_stock_events(lake: Lakehouse, sources: Mapping[str, DataFrame], run: str = MANUAL_RUN) -> Outcome:
+    """Keep the usable stock events of all sources, each id once. Their units are wider, so their own quarantine."""
+    held = Quarantine(lake, quarantine.STOCK, tables.STOCK_QUARANTINE)
+    return _publish(stock.judged_events(sources), lake.table(tables.STOCK_EVENTS), held, run)
+
+
 def enrich_sales(
     lake: Lakehouse, orders: DataFrame, reports: DataFrame, run: str = MANUAL_RUN, by_day: bool = False
 ) -> Outcome:
@@ -75,6 +82,6 @@ def enrich_sales(
 def _publish(judged: DataFrame, table: Table, held: Quarantine, run: str, partition_by: Sequence[str] = ()) -> Outcome:
     columns = [name for name in judged.columns if name not in (REASON, *partition_by)]
     split = table.replace_keeping(judged, is_approved(), columns, partition_by)
-    held.restate(split.rest.drop(LOAD_MONTH), run)
+    held.restate(split.rest, run)
     logger.info("%s: %d rows approved, %d quarantined", table.name, split.kept, split.left_out)
     return Outcome(split.kept, split.left_out)

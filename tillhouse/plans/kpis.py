@@ -32,11 +32,28 @@ def daily(fact: DataFrame, amount: str = "valor") -> DataFrame:
 
 def per_product(fact: DataFrame) -> DataFrame:
     """Orders, units and revenue per product; all null ids form one row."""
-    return fact.groupBy("produto_id").agg(
+    return fact.groupBy("produto_id").agg(*_product_totals())
+
+
+def product_days(enriched: DataFrame) -> DataFrame:
+    """Totals per day, product and name, with their last load: all that the product KPIs and dimension need."""
+    return enriched.groupBy("data", "produto_id", "produto").agg(
+        *_product_totals(), F.max("ingest_ts").alias("ingest_ts")
+    )
+
+
+def per_product_from_days(days: DataFrame) -> DataFrame:
+    """:func:`per_product`, added up from :func:`product_days`."""
+    measures = ("total_pedidos", "total_unidades", "receita_total")
+    return days.groupBy("produto_id").agg(*[F.sum(name).cast(days.schema[name].dataType).alias(name) for name in measures])
+
+
+def _product_totals() -> list[Column]:
+    return [
         F.count("*").alias("total_pedidos"),
         total("quantidade").alias("total_unidades"),
         total("valor").alias("receita_total"),
-    )
+    ]
 
 
 def daily_distinct(fact: DataFrame) -> DataFrame:

@@ -75,6 +75,18 @@ def reconciliation(daily_kpis: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def stale_days(daily_kpis: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Published KPIs next to today's enriched sales, with whether corrections have left them behind."""
+    return reconciliation(daily_kpis, enriched).select(
+        *DAY_AND_REGION,
+        F.col("pedidos_kpi").alias("total_pedidos"),
+        F.col("receita_kpi").alias("receita_dia"),
+        F.col("pedidos_fato").alias("pedidos_silver"),
+        F.col("receita_fato").alias("receita_silver"),
+        (~F.col("confere")).alias("defasado"),
+    )
+
+
 def weather_gaps(without_weather: DataFrame, rejected_weather: DataFrame) -> DataFrame:
     """Orders and revenue held back per day and region, and whether the report was invalid or never came."""
     held = without_weather.groupBy(*DAY_AND_REGION).agg(

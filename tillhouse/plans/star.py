@@ -22,6 +22,9 @@ OTHER_CATEGORY = "Outros"
 MACRO_REGIONS = {"Sul-Sudeste": ("Sudeste", "Sul")}
 OTHER_MACRO_REGION = "Norte-Nordeste-Centro"
 
+_FACT_KEYS = ("pedido_id", "data", "cliente_id", "produto_id", "regiao")
+FACT_COLUMNS = (*_FACT_KEYS, "quantidade", "valor", "temp_media", "chuva_mm")
+
 
 def product_dimension(enriched: DataFrame) -> DataFrame:
     """Each product with its most recently loaded name, the least among equals, and that name's category."""
@@ -45,9 +48,7 @@ def region_dimension(sales: DataFrame) -> DataFrame:
 
 def sales_fact(enriched: DataFrame) -> DataFrame:
     """One row per enriched order: its keys, its measures and its unit price."""
-    keys = ("pedido_id", "data", "cliente_id", "produto_id", "regiao")
-    measures = ("quantidade", "valor", "temp_media", "chuva_mm")
-    return with_unit_price(enriched.select(*keys, *measures))
+    return with_unit_price(enriched.select(*FACT_COLUMNS))
 
 
 def with_unit_price(sales: DataFrame) -> DataFrame:

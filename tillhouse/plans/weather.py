@@ -16,10 +16,14 @@ MEASURES = ("temp_media", "chuva_mm", "umidade_pct")
 COLUMNS = (*DAY_AND_REGION, *MEASURES, "ingest_ts")
 
 
-def judged_reports(raw: DataFrame) -> DataFrame:
-    """The latest report per day and region with its verdict. A rejected one doesn't bring back an older one."""
+def judged_reports(raw: DataFrame, per_load: bool = False) -> DataFrame:
+    """The latest report per day and region, or that of each load, with its verdict.
+
+    A rejected one doesn't bring back an older one.
+    """
     cleaned = raw.select(*COLUMNS, "source_file").withColumns(_cleaned_fields())
-    latest = latest_per_key(cleaned, DAY_AND_REGION, ("ingest_ts", "source_file", *MEASURES))
+    keys = (*DAY_AND_REGION, "ingest_ts") if per_load else DAY_AND_REGION
+    latest = latest_per_key(cleaned, keys, ("ingest_ts", "source_file", *MEASURES))
     return judge(latest.select(*COLUMNS), _is_plausible(), "clima_invalido")
 
 

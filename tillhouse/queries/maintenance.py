@@ -20,8 +20,10 @@ from tillhouse.plans.regions import DAY_AND_REGION
 from tillhouse.queries.replay import FEEDS_END, before, raw_orders, sales_chain, valid_orders
 from tillhouse.session import concurrently
 from tillhouse.sources.archive import Archive
+from tillhouse.sources.literals import local_rows
 from tillhouse.storage.lakehouse import Lakehouse
 from tillhouse.storage.scratch import materialize, scratch_folder
+from tillhouse.storage.tables import ConstraintViolated
 
 _MONTH_START, _LAST_PUBLISHED = date(2026, 6, 1), date(2026, 6, 26)
 
@@ -41,7 +43,7 @@ def silver_sales_upsert(
 ) -> DataFrame:
     """Clean sales after merging new orders and corrections, with what the merge did to each in ``acao``."""
     raw, lake = raw_orders(spark, folder), Lakehouse.temporary(spark)
-    silver.rebuild_sales(lake, raw.where(before(built_on)), today, by_load_month=True)
+    silver.rebuild_sales(lake, raw.where(before(built_on)), today, by_day=True)
     changes = incremental.merge_orders(lake, raw.where(~before(built_on)), today, run=today.isoformat())
     action = F.when(F.col("former_day").isNull(), INSERTED).otherwise(UPDATED)
     actions = changes.select("pedido_id", action.alias("acao"))
@@ -56,7 +58,7 @@ def kpi_daily_incremental(
     lake, is_old = Lakehouse.temporary(spark), before(built_on)
     raw_sales, raw_weather = raw_orders(spark, folder), Archive(spark, folder).read("clima_feed")
     rebuilds = [
-        partial(silver.rebuild_sales, lake, raw_sales.where(is_old), today, by_load_month=True),
+        partial(silver.rebuild_sales, lake, raw_sales.where(is_old), today, by_day=True),
         partial(silver.rebuild_weather, lake, raw_weather.where(is_old)),
     ]
     concurrently(spark, rebuilds)
@@ -92,6 +94,13 @@ def gold_fact_replace_recent(
     return lake.read(tables.SALES_FACT).select(*current.fact.columns)
 
 
+def gold_fact_history(spark: SparkSession, folder: str, today: date = FEEDS_END) -> DataFrame:
+    """Every state of each order's fact row, with the period of loads in which it held."""
+    lake = Lakehouse.temporary(spark)
+    gold.publish_fact_history(lake, raw_orders(spark, folder), Archive(spark, folder).read("clima_feed"), today)
+    return lake.read(tables.FACT_HISTORY)
+
+
 def fact_recluster(spark: SparkSession, folder: str, today: date = FEEDS_END) -> DataFrame:
     """Store the fact scattered, recluster it, and show the rows, revenue and files of each day and region."""
     lake = Lakehouse.temporary(spark)
@@ -111,6 +120,35 @@ def revenue_constraint_write(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def table_constraint_enforce(spark: SparkSession, folder: str, month: date = _MONTH_START) -> DataFrame:
+    """A drill for a lasting constraint: add it to a table with bad rows, clean up, then try every kind of write.
+
+    Each step reports the rows that got it refused, and the table's state afterwards. ``month`` is a month's first day.
+    """
+    table, by_month = Lakehouse.temporary(spark).table(tables.POSITIVE_REVENUE), ["mes"]
+    reports = Archive(spark, folder).read("receita_feed").withColumn("mes", F.trunc("data", "month"))
+    old, new, positive = reports.where(before(month)), reports.where(~before(month)), constraints.POSITIVE_REVENUE
+    constrain = partial(table.add_constraint, "chk_receita", positive)
+    clean_up = partial(table.replace, old.where(positive), by_month)
+    steps = [
+        *(constrain, clean_up) * 2,
+        partial(table.append, new, by_month),
+        partial(table.append, new.where(positive), by_month),
+        partial(table.replace_where, reports, F.col("mes") >= month, by_month),
+        partial(table.replace, reports, by_month),
+    ]
+    table.replace(old, by_month)
+    outcomes = []
+    for number, step in enumerate(steps, start=1):
+        violations = 0
+        try:
+            step()
+        except ConstraintViolated as refusal:
+            violations = refusal.violations["chk_receita"]
+        outcomes.append((number, violations, not violations, bool(table.constraints), table.read().count()))
+    return local_rows(spark, outcomes, "passo int, violacoes bigint, aceito boolean, restrita boolean, linhas bigint")
+
+
 def sales_csv_export(spark: SparkSession, folder: str, today: date = FEEDS_END) -> DataFrame:
     """Export clean sales as one CSV file per day, and read each file's totals back."""
     target = scratch_folder(spark)

@@ -1,6 +1,16 @@
 """The tables that the upkeep jobs leave behind, stated in DuckDB SQL."""
 
-from tillhouse.queries.replay_sql import CHAIN, ORDERS, WEATHER, chain_steps, earlier_chain, loaded_before, order_steps
+from tillhouse.queries.replay_sql import (
+    CHAIN,
+    ORDERS,
+    WEATHER,
+    cents,
+    chain_steps,
+    earlier_chain,
+    loaded_before,
+    order_steps,
+    weather_steps,
+)
 
 _STORED_ORDERS = f"stored AS (WITH {order_steps(loaded_before('vendas_feed', '2026-06-01'))} FROM valid_orders)"
 _PAST_THE_MARK = "(FROM vendas_feed WHERE (ingest_ts <= (SELECT max(ingest_ts) FROM stored)) IS NOT TRUE)"
@@ -44,3 +54,36 @@ WITH {ORDERS}
 SELECT 'vendas_' || data_venda || '.csv' AS arquivo, count(*) AS linhas, sum(quantidade)::BIGINT AS unidades,
        sum(valor)::DECIMAL(22, 2) AS receita, sum(length(concat(pedido_id, produto)))::BIGINT AS caracteres
 FROM valid_orders GROUP BY ALL"""
+
+FACT_HISTORY = f"""
+WITH {order_steps(key="pedido_id, ingest_ts")}, {weather_steps(key="data, regiao, ingest_ts")},
+orders AS (SELECT *, dense_rank() OVER (ORDER BY pedido_id) AS number FROM judged),
+instants AS (
+    SELECT number, ingest_ts AS valido_de FROM orders
+    UNION SELECT number, w.ingest_ts FROM orders o JOIN latest_weather w ON data_venda = data AND o.regiao = w.regiao),
+states AS (
+    SELECT pedido_id, valido_de, CASE WHEN motivo_reprovacao = '' AND ok THEN struct_pack(
+        data, cliente_id, produto_id, regiao := o.regiao, quantidade, valor, temp_media, chuva_mm) END AS state
+    FROM instants i ASOF JOIN orders o ON i.number = o.number AND valido_de >= o.ingest_ts
+    ASOF LEFT JOIN latest_weather w ON data_venda = data AND o.regiao = w.regiao AND valido_de >= w.ingest_ts),
+periods AS (
+    SELECT pedido_id, valido_de, lead(valido_de) OVER (PARTITION BY pedido_id ORDER BY valido_de) AS valido_ate, state.*
+    FROM (FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY pedido_id ORDER BY valido_de)))
+SELECT *, {cents("valor", "quantidade")} AS valor_unitario FROM periods WHERE data IS NOT NULL"""
+
+CONSTRAINT_DRILL = """
+WITH reports AS (
+    SELECT receita IS NULL OR isnan(receita) OR receita <= 0 AS bad, (data >= DATE '2026-06-01') IS TRUE AS recent,
+           ingest_ts < TIMESTAMPTZ '2026-06-01 00:00:00+00' AS old
+    FROM receita_feed),
+counts AS (
+    SELECT count(*) FILTER (old AND bad) AS old_bad, count(*) FILTER (old AND NOT bad) AS old_good,
+           count(*) FILTER (NOT old AND bad) AS new_bad, count(*) FILTER (recent AND bad) AS recent_bad,
+           count(*) FILTER (NOT bad) AS good
+    FROM reports)
+SELECT passo, violacoes, violacoes = 0 AS aceito, passo >= 3 OR old_bad = 0 AS restrita, linhas
+FROM (SELECT old_bad, unnest([1, 2, 3, 4, 5, 6, 7, 8]) AS passo,
+             unnest([old_bad, 0, 0, 0, new_bad, 0, recent_bad, old_bad + new_bad]) AS violacoes,
+             unnest([old_bad + old_good, old_good, old_good, old_good, if(new_bad = 0, good, old_good), good, good, good])
+                 AS linhas
+      FROM counts)"""

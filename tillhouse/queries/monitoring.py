@@ -25,7 +25,7 @@ def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, folder: str, today: date = FEEDS_END) -> DataFrame:
     """The row count of every sales and weather table in each layer, to see where data waits or drops out."""
-    archive, chain = Archive(spark, folder), sales_chain(spark, folder, today)
+    archive, chain = Archive(spark, folder), sales_chain(spark, folder, today).stored()
 
     def stored(*names: str) -> dict[str, Column]:
         return {name: checks.row_count(archive.read(name)).scalar() for name in names}
@@ -43,7 +43,7 @@ def layer_row_counts(spark: SparkSession, folder: str, today: date = FEEDS_END)
             "gold_dim_product": F.col("products"),
             "gold_dim_calendar": F.col("days"),
             "gold_dim_region": F.col("regions"),
-            "gold_fact_sales": F.col("published_orders"),
+            "gold_fact_sales": checks.row_count(chain.fact).scalar(),
             "gold_kpi_daily": F.col("regional_days"),
             "gold_kpi_product": F.col("products"),
         },

@@ -99,7 +99,7 @@ def loaded_before(feed: str, day_text: str) -> str:
     return f"(FROM {feed} WHERE ingest_ts < TIMESTAMPTZ '{day_text} 00:00:00+00')"
 
 
-def order_steps(raw: str = "vendas_feed", today: str = "2026-06-30") -> str:
+def order_steps(raw: str = "vendas_feed", today: str = "2026-06-30", key: str = "pedido_id") -> str:
     """The subqueries ``typed``, ``judged``, ``valid_orders`` and ``rejected_orders``."""
     return f"""
 typed AS (
@@ -115,12 +115,12 @@ judged AS (
         CASE WHEN cliente_id IS NULL THEN 'cliente_informado' END,
         CASE WHEN (data_venda <= DATE '{today}') IS NOT TRUE THEN 'data_nao_futura' END,
         CASE WHEN (regiao IN {REGIONS}) IS NOT TRUE THEN 'regiao_conhecida' END) AS motivo_reprovacao
-    FROM typed QUALIFY row_number() OVER (PARTITION BY pedido_id ORDER BY {LATEST_VERSION_FIRST}) = 1),
+    FROM typed QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {LATEST_VERSION_FIRST}) = 1),
 valid_orders AS (SELECT {SALE_COLUMNS} FROM judged WHERE motivo_reprovacao = ''),
 rejected_orders AS (FROM judged WHERE motivo_reprovacao <> '')"""
 
 
-def weather_steps(raw: str = "clima_feed") -> str:
+def weather_steps(raw: str = "clima_feed", key: str = "data, regiao") -> str:
     """The subqueries ``valid_weather`` and ``rejected_weather``."""
     return f"""
 latest_weather AS (
@@ -130,7 +130,7 @@ latest_weather AS (
     FROM (SELECT {day("data")} AS data, {region("regiao")} AS regiao, {finite("temp_media")} AS temp_media,
                  {finite("chuva_mm")} AS chuva_mm, TRY_CAST(umidade_pct AS INT) AS umidade_pct, ingest_ts, source_file
           FROM {raw})
-    QUALIFY row_number() OVER (PARTITION BY data, regiao ORDER BY ingest_ts DESC, source_file DESC,
+    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY ingest_ts DESC, source_file DESC,
         temp_media DESC NULLS LAST, chuva_mm DESC NULLS LAST, umidade_pct DESC NULLS LAST) = 1),
 valid_weather AS (SELECT * EXCLUDE (ok) FROM latest_weather WHERE ok),
 rejected_weather AS (SELECT * EXCLUDE (ok), 'clima_invalido' AS motivo_reprovacao FROM latest_weather WHERE NOT ok)"""

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import suppress
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import health, setup, tables
-from tillhouse.jobs.daily import DailyRefresh, DailySales, DailyVendorRevenue, Landing
+from tillhouse.jobs.daily import DailyRefresh, DailySales, DailyVendorRevenue, Landing, RollingSales
 from tillhouse.jobs.tasks import TaskFailed, task_states
-from tillhouse.queries.replay import FEEDS_END, FILES_END, land_with_times
+from tillhouse.plans import quality
+from tillhouse.queries.replay import FEEDS_END, FILES_END, land_with_times, periods
 from tillhouse.session import concurrently
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.literals import local_rows
@@ -46,12 +48,25 @@ def daily_refresh(spark: SparkSession, folder: str, today: date = FILES_END, las
     """Run the incremental daily job before and after the waiting files land, and return the daily KPI table."""
     lake = Lakehouse.temporary(spark)
     _import_history(lake, folder, "vendas", "clima")
-    DailyRefresh(lake, Landing(lake.landing_folder("vendas")), Landing(lake.landing_folder("clima")), last_run).run()
+    DailyRefresh(lake, Landing.of(lake, "vendas"), Landing.of(lake, "clima"), last_run).run()
     DailyRefresh(lake, land_with_times(lake, folder, "vendas"), land_with_times(lake, folder, "clima"), today).run()
     stored = lake.read(tables.DAILY_KPIS)
     return stored.select("data", *stored.drop("data").columns)
 
 
+def fact_rolling_refresh(
+    spark: SparkSession, folder: str, runs_on: Sequence[date] = (date(2026, 7, 7), FILES_END), days: int = 7
+) -> DataFrame:
+    """After a full daily run, refresh only the fact's last days as files land, and show which days have gone stale."""
+    lake, feeds = Lakehouse.temporary(spark), ("vendas", "clima")
+    _import_history(lake, folder, *feeds)
+    DailySales(lake, *(Landing.of(lake, feed) for feed in feeds), FEEDS_END).run()
+    for today, landed in zip(runs_on, periods([day + timedelta(days=1) for day in runs_on[:-1]], "landed_ts")):
+        landings = concurrently(spark, [partial(land_with_times, lake, folder, feed, landed) for feed in feeds])
+        RollingSales(lake, *landings, today, days).run()
+    return quality.stale_days(lake.read(tables.DAILY_KPIS), lake.read(tables.ENRICHED_SALES))
+
+
 def lakehouse_health(spark: SparkSession, folder: str, today: date = FILES_END) -> DataFrame:
     """Run the daily sales job, then check its stored tables for freshness, repeats, losses and missing keys."""
     job = _daily_sales(spark, folder, today)

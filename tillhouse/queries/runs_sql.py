@@ -38,3 +38,25 @@ WITH {vendor_steps(f"(FROM receita_feed UNION ALL BY NAME FROM {LANDED_VENDOR_RE
 SELECT data, regiao, count(*) AS total_pedidos, sum(receita)::DECIMAL(20, 2) AS receita_dia,
        sum(receita)::DOUBLE / count(*) AS ticket_medio, min(receita) AS venda_minima, max(receita) AS venda_maxima
 FROM valid_reports GROUP BY ALL"""
+
+_FIRST_WEEK = "WHERE ingest_ts < TIMESTAMPTZ '2026-07-08 00:00:00+00'"
+_AFTER_FIRST_WEEK = chain_steps(
+    f"(FROM vendas_feed UNION ALL BY NAME FROM landed_sales {_FIRST_WEEK})",
+    f"(FROM clima_feed UNION ALL BY NAME FROM {LANDED_WEATHER} {_FIRST_WEEK})",
+    today="2026-07-07",
+)
+
+STALE_DAYS = f"""
+WITH {_DAILY_JOB},
+sides AS (
+    SELECT *, true AS published FROM (WITH {chain_steps()} FROM fact) WHERE data < DATE '2026-06-30'
+    UNION ALL SELECT *, true FROM (WITH {_AFTER_FIRST_WEEK} FROM fact)
+              WHERE data BETWEEN DATE '2026-06-30' AND DATE '2026-07-06'
+    UNION ALL SELECT *, true FROM fact WHERE data >= DATE '2026-07-07'
+    UNION ALL SELECT *, false FROM fact)
+SELECT data, regiao, count(*) FILTER (published) AS total_pedidos,
+       coalesce(sum(valor) FILTER (published), 0)::DECIMAL(22, 2) AS receita_dia,
+       count(*) FILTER (NOT published) AS pedidos_silver,
+       coalesce(sum(valor) FILTER (NOT published), 0)::DECIMAL(22, 2) AS receita_silver,
+       total_pedidos <> pedidos_silver OR receita_dia <> receita_silver AS defasado
+FROM sides GROUP BY data, regiao"""
