@@ -10,6 +10,8 @@ from tests.comparison import assert_same_table, run_sql
 from tillhouse.queries import (
     analytics,
     analytics_sql,
+    audits,
+    audits_sql,
     cleaning,
     cleaning_sql,
     forecasting,
@@ -32,6 +34,7 @@ STATEMENTS = {
     runs.daily_run: runs_sql.DAILY_JOB_KPIS,
     runs.daily_run_resume: runs_sql.RESUMED_TASKS,
     runs.daily_refresh: runs_sql.DAILY_JOB_KPIS,
+    runs.fact_rolling_refresh: runs_sql.STALE_DAYS,
     runs.lakehouse_health: runs_sql.HEALTH_AFTER_DAILY_JOB,
     runs.vendor_daily_run: runs_sql.VENDOR_JOB_KPIS,
     ingestion.lakehouse_setup: ingestion_sql.BRONZE_COLUMNS,
@@ -42,6 +45,7 @@ STATEMENTS = {
     ingestion.bronze_vendor_ingest: ingestion_sql.LOADED_VENDOR_REPORTS,
     ingestion.bronze_stock_ingest: ingestion_sql.LOADED_STOCK_LINES,
     ingestion.bronze_stock_typed_ingest: ingestion_sql.LOADED_TYPED_STOCK,
+    ingestion.bronze_typed_evolution: ingestion_sql.EVOLVED_COLUMNS,
     ingestion.stock_schema_inference: ingestion_sql.STOCK_FIELD_PROFILE,
     ingestion.bronze_stock_log_ingest: ingestion_sql.DECODED_LOG,
     ingestion.bronze_stock_log_tail: ingestion_sql.LOG_TAIL,
@@ -83,12 +87,17 @@ STATEMENTS = {
     monitoring.kpi_fact_reconciliation: monitoring_sql.KPI_RECONCILIATION,
     monitoring.source_file_quality: monitoring_sql.FILE_OUTCOMES,
     monitoring.weather_gaps: monitoring_sql.WEATHER_GAPS,
+    audits.stored_order_faults: audits_sql.ORDER_FAULTS,
+    audits.stored_kpi_faults: audits_sql.KPI_FAULTS,
+    audits.stored_dimension_faults: audits_sql.DIMENSION_FAULTS,
     maintenance.silver_sales_incremental: maintenance_sql.APPENDED_ORDERS,
     maintenance.silver_sales_upsert: maintenance_sql.MERGED_ORDERS,
     maintenance.kpi_daily_incremental: maintenance_sql.UPDATED_DAILY_KPIS,
     maintenance.late_weather_replay: maintenance_sql.RELEASED_SALES,
     maintenance.gold_fact_replace_recent: maintenance_sql.PARTLY_REFRESHED_FACT,
     maintenance.revenue_constraint_write: maintenance_sql.DELIVERY_VERDICTS,
+    maintenance.table_constraint_enforce: maintenance_sql.CONSTRAINT_DRILL,
+    maintenance.gold_fact_history: maintenance_sql.FACT_HISTORY,
     maintenance.sales_csv_export: maintenance_sql.EXPORT_TOTALS,
     sales_streams.declared_sales_flow: sales_streams_sql.DECLARED_KPIS,
     sales_streams.declared_silver_sales: sales_streams_sql.EXPECTED_LINES,
@@ -102,6 +111,7 @@ STATEMENTS = {
     inventory.stock_latest_windows: inventory_sql.LATEST_WINDOWS,
     inventory.stock_running_balance: inventory_sql.RUNNING_BALANCE,
     inventory.stock_outflow_vs_sales: inventory_sql.OUTFLOW_AGAINST_SALES,
+    inventory.silver_stock_events: inventory_sql.CLEAN_STOCK_EVENTS,
     inventory.stock_log_dead_letters: inventory_sql.DEAD_LETTERS,
     inventory.store_events_dedup_stream: inventory_sql.FIRST_STORE_EVENTS,
     inventory.store_windows_stream: inventory_sql.CLOSED_STORE_WINDOWS,

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 
-from tests.rows import json_lines, land_file, sale, sales_csv, weather_report
+import pytest
+
+from tests.comparison import values
+from tests.rows import json_lines, land_file, local_path, sale, sales_csv, weather_report
 from tillhouse import cli
 from tillhouse.jobs import tables
 from tillhouse.jobs.reports import REPORTS
+from tillhouse.sources import landing
 
 
 def test_a_day_of_commands(spark, lake, data_root, tmp_path, capsys):
@@ -24,7 +28,10 @@ def test_a_day_of_commands(spark, lake, data_root, tmp_path, capsys):
     assert run("stock") == run("stock", "--rebuild", "--typed") == 0
     for name in REPORTS:
         assert run("report", name) == 0
-    assert run("stores", "--archive", str(data_root / "sf0.001")) == 0
+    for command in ("stores", "stock-events"):
+        assert run(command, "--archive", str(data_root / "sf0.001")) == 0
+    assert run("sales", "--recent-days", "7") == run("history") == run("history", "--as-of", "2026-06-01T12:00") == 0
+    assert run("sql", f"SELECT nivel FROM {lake.database('gold')}.nivel_estoque") == 0
     assert run("export", str(tmp_path / "out")) == 0
     assert (run("check"), run("check", today="2026-06-02")) == (0, 1)
 
@@ -36,3 +43,15 @@ def test_a_day_of_commands(spark, lake, data_root, tmp_path, capsys):
     run("tables")
     shown = capsys.readouterr().out
     assert "12.34" in shown and tables.SALES_FACT.comment in shown
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_the_file_that_arrived_later_wins_in_batches_of_any_size(spark, lake, monkeypatch, files_per_batch):
+    monkeypatch.setattr(landing, "FILES_PER_BATCH", files_per_batch)
+    for name, amount in (("z.csv", 1), ("a.csv", 2)):
+        folder = land_file(lake, "vendas", name, sales_csv(sale("A", valor=str(amount))))
+        os.utime(local_path(folder) / name, (1e9 + amount, 1e9 + amount))
+    for commands in (["sales"], ["reload", "sales"]):
+        for command in commands:
+            cli.main(["--root", lake.root, "--namespace", lake.namespace, "--today", "2026-06-01", command], spark)
+        assert values(lake.read(tables.SALES), "valor") == [2]

@@ -21,7 +21,7 @@ from tests.rows import (
     sales_csv,
     stream_with,
 )
-from tillhouse.jobs import bronze, declared, setup, tables
+from tillhouse.jobs import bronze, declared, setup, stock, tables
 from tillhouse.sources import landing
 from tillhouse.sources.broker import Subscription, log_records
 from tillhouse.sources.literals import local_rows
@@ -82,6 +82,56 @@ def test_the_typed_loader_takes_further_fields_from_the_inferred_schema(lake):
     assert values(lake.read(tables.TYPED_STOCK), "quantidade", "peso") == [(None, 1.0), (3, 0.5)]
 
 
+def test_every_json_reader_refuses_debris_keeps_numbers_as_sent_and_takes_the_last_of_a_name(lake):
+    debris = ['{"regiao":"a"},{"regiao":"b"},{"regiao":"c"}]', '{"regiao":"a"},null,null] junk', '{"regiao":01}', "{1:2}"]
+    numbers = ["1.50", "1e2", "1e999", "-0", "12345678901234567890.123", '[1.0,{"a":2E+1},"3"]']
+    lines = [*debris, *(f'{{"regiao": {text} }}' for text in numbers), '{"regiao":"a","regiao":"b \\" 1.0,"}']
+    expected = [None] * len(debris) + sorted([*numbers, 'b " 1.0,'])
+    folder = land_file(lake, "feed", "a.json", "\n".join(lines))
+    loaders = {
+        tables.RAW_WEATHER: bronze.load_weather,
+        tables.STOCK_LINES: bronze.load_stock_lines,
+        tables.TYPED_STOCK: bronze.load_typed_stock,
+    }
+    for spec, load in loaders.items():
+        load(lake, folder)
+        assert values(lake.read(spec), "regiao") == expected
+    bronze.infer_stock_schema(lake, folder)
+    assert values(lake.read(tables.STOCK_FIELDS), "campo", "linhas", "numeros") == [("regiao", 7, 5)]
+
+    payloads = [line.replace("regiao", "loja_id").encode() for line in lines]
+    log = stream_with(lake, "estoque_log", [log_record(n, "") | {"kafka_value": each} for n, each in enumerate(payloads)])
+    bronze.load_log(lake, log)
+    stock.set_aside_dead_letters(lake, log)
+    assert values(lake.read(tables.LOG_RECORDS), "loja_id") == expected
+    assert values(lake.read(tables.DEAD_LETTERS).where("motivo = 'json_invalido'"), "kafka_offset") == [0, 1, 2, 3]
+
+
+def test_new_weather_fields_reach_bronze_while_the_known_ones_keep_their_types(lake):
+    for name, line in {"a": {"vento_kmh": 3, "umidade_pct": 50}, "b": {"vento_kmh": 3.5, "umidade_pct": 50.5}}.items():
+        bronze.load_weather(lake, land_file(lake, "clima", name, json_lines(line)))
+    assert values(lake.read(tables.RAW_WEATHER), "vento_kmh", "umidade_pct") == [(3.0, 50), (3.5, None)]
+
+
+def test_columns_widen_over_several_runs_without_losing_or_doubling_rows(lake):
+    table = lake.table(tables.EVOLVING_STOCK)
+    sent = [{"units": 2**40, "lot": 1, "unused": None}, {"units": 0.5, "Lot": 2}, {"units": "n/d", "lot": "x"}]
+    for number, line in enumerate(sent):
+        bronze.load_json(table, land_file(lake, "estoque", f"{number}.json", json_lines(line)), {"units": "int"})
+        forget_last_commit(lake, table.spec)
+    (look_alike,) = bronze.sent_names(table)
+    rows = table.read().drop(*bronze.LINEAGE)
+    assert rows.dtypes == [("units", "double"), ("lot", "string"), (look_alike, "bigint")]
+    assert values(rows, *rows.columns) == [(None, "x", None), (0.5, None, 2), (2**40, "1", None)]
+
+
+def test_a_file_keyed_by_ids_stops_the_load_and_adds_no_column(lake, monkeypatch):
+    monkeypatch.setattr(landing, "MAX_COLUMNS", 5)
+    with pytest.raises(Exception, match="more than 5 field names"):
+        bronze.load_stock_lines(lake, land_file(lake, "estoque", "a.json", json_lines({f"id{n}": 1 for n in range(6)})))
+    assert "id0" not in lake.read(tables.STOCK_LINES).columns
+
+
 def test_an_endless_loader_picks_up_files_while_it_runs(lake):
     query = bronze.load_vendor_reports(lake, lake.landing_folder("receita"), every=timedelta(milliseconds=100))
     with running(query):
@@ -127,11 +177,11 @@ def test_the_log_tail_skips_the_backlog_only_at_its_first_start(spark, lake):
 
 def test_a_subscription_is_encrypted_and_keeps_its_password_out_of_logs():
     # The address and the credentials are made up for the test.
-    subscription = Subscription("broker.invalid:9093", "stock", "reader", 'not"a\\secret', "latest", 500)
+    subscription = Subscription("broker.invalid:9093", "stock", "reader", 'not"a\\secret', "latest")
     options = subscription.options()
     assert options["kafka.security.protocol"] == "SASL_SSL"
     assert options["kafka.sasl.jaas.config"].endswith('required username="reader" password="not\\"a\\\\secret";')
-    assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("latest", "500")
+    assert options["startingOffsets"] == "latest" and "maxOffsetsPerTrigger" not in options
     assert "secret" not in repr(subscription)
 
 

@@ -73,17 +73,12 @@ def test_key_filters_match_nulls_and_lookups_do_not(spark):
     assert values(matching.look_up(rows, other, ["key"], "hit"), "key", "hit") == [(None, False), (1, True), (2, False)]
 
 
-def test_a_key_range_keeps_every_possible_match(spark):
-    stored = spark.range(10)
-    assert values(matching.within_range_of(stored, stored.where("id IN (3, 5)"), "id"), "id") == [3, 4, 5]
-    assert matching.within_range_of(stored, stored.limit(0), "id").isEmpty()
-
-
-def test_a_salted_join_equals_a_plain_one(spark):
-    rows = spark.range(900).withColumn("key", F.when(F.col("id") < 300, 0).otherwise(F.col("id") % 50))
-    sizes = rows.where("key != 7").groupBy("key").count()
-    salted = matching.join_salted(rows, sizes, ["key"], size="count", spread_by="id", rows_per_task=40)
-    assert_same_rows(salted, rows.join(sizes, "key"))
+def test_a_few_old_keys_do_not_widen_the_range_of_new_ones(spark):
+    stored = spark.range(1000)
+    batch = stored.where("id IN (3, 500) OR id >= 900")
+    assert_same_rows(matching.near_keys_of(stored, batch, "id"), batch)
+    assert values(matching.near_keys_of(stored, batch, "id", stragglers=1), "id") == [3, *range(500, 1000)]
+    assert matching.near_keys_of(stored, stored.limit(0), "id").isEmpty()
 
 
 def test_missing_days_are_zero_and_history_looks_only_back(spark):

@@ -13,6 +13,7 @@ from tests.rows import (
     json_lines,
     june,
     land_file,
+    local_path,
     log_record,
     movement,
     sale,
@@ -20,6 +21,7 @@ from tests.rows import (
     weather_report,
 )
 from tillhouse.jobs import bronze, declared, live, silver, stock, tables
+from tillhouse.jobs.daily import Landing
 from tillhouse.session import STATE_ON_DISK
 
 
@@ -72,8 +74,8 @@ def test_a_resent_event_changes_nothing_after_a_restart(lake):
     assert values(lake.read(tables.STORE_WINDOWS), "janela_inicio", "venda", "eventos") == [(june(1), 3, 1)]
 
 
-def test_stock_levels_match_a_replay_in_time_order_however_events_arrive(lake, settings):
-    settings({"spark.sql.streaming.stateStore.providerClass": STATE_ON_DISK})
+def test_stock_levels_match_a_replay_in_time_order_however_events_arrive(lake, monkeypatch):
+    monkeypatch.setattr(stock, "COMPACT_EVERY", 3)
     rng = random.Random(4)
     kinds = ["contagem", *["reposicao", "venda"] * 3]
     events = [
@@ -90,7 +92,35 @@ def test_stock_levels_match_a_replay_in_time_order_however_events_arrive(lake, s
         levels = defaultdict(int)
         for _, _, store, kind, units in sorted(events[: start + 50]):
             levels[store] = units if kind == "contagem" else levels[store] + (units if kind == "reposicao" else -units)
-        assert values(lake.read(tables.STOCK_LEVELS), "loja_id", "nivel") == sorted(levels.items())
+        assert values(stock.current_levels(lake), "loja_id", "nivel") == sorted(levels.items())
+        forget_last_commit(lake, tables.STOCK_LEVELS)
+    assert sum(values(stock.current_levels(lake), "eventos")) == len(events)
+    assert lake.table(tables.STOCK_LEVELS).appends() < 3
+
+
+def test_a_small_batch_writes_one_level_per_shelf_and_leaves_no_scratch_files(spark, lake):
+    scratch = local_path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    for offsets in (range(200), range(200, 206)):
+        records = [log_record(offset, f"e{offset}", loja_id=f"L{offset // 2 % 100}") for offset in offsets]
+        stock.deduplicate_store_events(lake, stream_with(lake, "estoque_log", records))
+        stock.track_stock_levels(lake)
+    assert lake.read(tables.STOCK_LEVELS).count() == 100 + 3
+    assert values(stock.current_levels(lake), "nivel") == [-4] * 3 + [-2] * 97
+    assert set(scratch.iterdir()) == before
+
+
+def test_stock_events_of_all_sources_are_kept_once_or_quarantined(spark, lake):
+    history = [movement(0), movement(0), movement(0, evento_id="a", tipo="other"), movement(0, evento_id="b")]
+    lake.table(tables.RAW_STOCK).append(feed(spark, "estoque_feed", history))
+    sent = {"timestamp": june(1).isoformat(), "produto_id": 1, "quantidade": 2**40, "tipo": "saida", "regiao": " SUL"}
+    land_file(lake, "estoque", "a.json", json_lines(sent | {"evento_id": "a"}, sent | {"evento_id": "c"}, {}))
+    log = stream_with(lake, "estoque_log", [log_record(0, "a"), log_record(1, "b")])
+    for _ in range(2):
+        assert stock.clean_stock_events(lake, Landing.of(lake, "estoque"), log) == (5, 2)
+    kept = [(None, "feed", "Sul")] * 2 + [("a", "log", None), ("b", "feed", "Sul"), ("c", "arquivo", "Sul")]
+    assert values(lake.read(tables.STOCK_EVENTS), "evento_id", "origem", "regiao") == kept
+    assert values(lake.read(tables.STOCK_QUARANTINE), "origem", "motivo_reprovacao")[1] == ("feed", "operacao_conhecida")
 
 
 def test_expectations_count_and_keep_each_line_once(lake):
@@ -121,7 +151,8 @@ def test_live_totals_resume_and_rewrite_only_the_partitions_that_change(spark, l
     assert len(first_files & set(totals.inputFiles())) == 1
 
 
-def test_estimates_remember_ids_across_a_restart(lake):
+def test_estimates_remember_ids_across_a_restart(lake, settings):
+    settings({"spark.sql.streaming.stateStore.providerClass": STATE_ON_DISK})
     for lines in ([sale("A"), sale(None)], [sale("A"), sale("B", cliente_id="8")]):
         live.track_estimates(lake, stream_with(lake, "vendas_feed", lines))
     assert values(lake.read(tables.ESTIMATED_KPIS), "linhas", "pedidos", "clientes") == [(4, 2, 2)]

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import bronze, declared, export, forecast, gold, health, live, setup, stock, tables
-from tillhouse.jobs.daily import DailyRefresh, DailySales, DailyVendorRevenue, Landing
+from tillhouse.jobs.daily import DailyRefresh, DailySales, DailyVendorRevenue, Landing, RollingSales
 from tillhouse.jobs.reports import REPORTS
 from tillhouse.operators.checks import FAILED
 from tillhouse.session import build_session
@@ -40,8 +40,19 @@ def _setup(lake: Lakehouse, options: Namespace) -> None:
 
 def _sales(lake: Lakehouse, options: Namespace) -> None:
     """Load new sales and weather files and bring silver, the star schema and the KPIs up to date."""
-    folders = Landing(lake.landing_folder("vendas")), Landing(lake.landing_folder("clima"))
-    (DailyRefresh if options.incremental else DailySales)(lake, *folders, options.today).run()
+    inputs = lake, Landing.of(lake, "vendas"), Landing.of(lake, "clima"), options.today
+    if options.recent_days is not None:
+        RollingSales(*inputs, options.recent_days).run()
+    else:
+        (DailyRefresh if options.incremental else DailySales)(*inputs).run()
+
+
+def _history(lake: Lakehouse, options: Namespace) -> None:
+    """Rebuild the history of the sales fact from bronze, or show the stored fact as of an instant."""
+    if options.as_of:
+        gold.fact_as_of(lake, options.as_of.replace(tzinfo=options.as_of.tzinfo or UTC)).show()
+    else:
+        gold.publish_fact_history(lake, lake.read(tables.RAW_SALES), lake.read(tables.RAW_WEATHER), options.today)
 
 
 def _dashboard(lake: Lakehouse, _options: Namespace) -> None:
@@ -52,7 +63,7 @@ def _dashboard(lake: Lakehouse, _options: Namespace) -> None:
 
 def _vendors(lake: Lakehouse, options: Namespace) -> None:
     """Load new vendor files and publish their KPIs, and their fact once the dimensions exist."""
-    DailyVendorRevenue(lake, Landing(lake.landing_folder("receita")), options.today).run()
+    DailyVendorRevenue(lake, Landing.of(lake, "receita"), options.today).run()
     if lake.table(tables.CALENDAR).exists():
         gold.publish_vendor_fact(lake)
 
@@ -79,7 +90,7 @@ def _stock(lake: Lakehouse, options: Namespace) -> None:
     if options.typed:
         if not lake.table(tables.STOCK_FIELDS).exists():
             bronze.infer_stock_schema(lake, folder)
-        bronze.load_typed_stock(lake, folder)
+        bronze.load_typed_stock(lake, folder, Landing.of(lake, "estoque").arrivals)
 
 
 def _stores(lake: Lakehouse, options: Namespace) -> None:
@@ -92,6 +103,11 @@ def _stores(lake: Lakehouse, options: Namespace) -> None:
     _await_streams(lake, options)
 
 
+def _stock_events(lake: Lakehouse, options: Namespace) -> None:
+    """Load new stock files and log records, and rebuild the one clean table of all stock events."""
+    stock.clean_stock_events(lake, Landing.of(lake, "estoque"), _message_log(lake.spark, options))
+
+
 def _forecast(lake: Lakehouse, _options: Namespace) -> None:
     """Retrain the revenue model, make it the champion, score all days and forecast the next seven."""
     forecast.retrain(lake).show()
@@ -136,7 +152,8 @@ def _tables(lake: Lakehouse, options: Namespace) -> None:
 
 def _sql(lake: Lakehouse, options: Namespace) -> None:
     """Answer SQL over the stored tables, such as gold.kpi_diario."""
-    setup.stored_tables(lake)
+    if lake.table(tables.STOCK_LEVELS) in setup.stored_tables(lake):
+        stock.current_levels(lake)
     lake.spark.sql(options.statement).show(options.rows, truncate=False)
 
 
@@ -152,7 +169,8 @@ def _recluster(lake: Lakehouse, _options: Namespace) -> None:
 
 def _reload(lake: Lakehouse, _options: Namespace) -> None:
     """After load progress was lost: empty bronze sales and load the whole landing folder again."""
-    bronze.reload_sales(lake, lake.landing_folder("vendas"))
+    landing = Landing.of(lake, "vendas")
+    bronze.reload_sales(lake, landing.folder, landing.arrivals)
 
 
 def _message_log(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -160,7 +178,7 @@ def _message_log(spark: SparkSession, options: Namespace) -> DataFrame:
         return Archive(spark, options.archive).stream("estoque_log")
     servers, topic, username, password_file = options.broker
     password = Path(password_file).read_text().strip()
-    return Subscription(servers, topic, username, password, options.start, options.records_per_batch).stream(spark)
+    return Subscription(servers, topic, username, password, options.start).stream(spark)
 
 
 def _await_streams(lake: Lakehouse, options: Namespace) -> None:
@@ -190,7 +208,10 @@ def _parser() -> argparse.ArgumentParser:
     endless = {"type": _seconds, "metavar": "SECONDS", "help": "keep running, and look for new rows this often"}
     shown = {"type": int, "default": 20, "help": "how many rows to show"}
     add("setup", _setup).add_argument("--archive", help="take over the loaded feeds and waiting files of an archive")
-    add("sales", _sales).add_argument("--incremental", action="store_true", help="rewrite only what new rows change")
+    extent = add("sales", _sales).add_mutually_exclusive_group()
+    extent.add_argument("--incremental", action="store_true", help="rewrite only what new rows change")
+    extent.add_argument("--recent-days", type=int, metavar="DAYS", help="replace only the last days of the fact")
+    add("history", _history).add_argument("--as-of", type=datetime.fromisoformat, help="an instant; by default in UTC")
     add("dashboard", _dashboard)
     add("vendors", _vendors)
     add("declared", _declared)
@@ -199,11 +220,11 @@ def _parser() -> argparse.ArgumentParser:
     stock_files.add_argument("--rebuild", action="store_true", help="first redo all windows, late events included")
     stock_files.add_argument("--typed", action="store_true", help="also load the files into the typed event table")
     stores = add("stores", _stores)
-    source = stores.add_mutually_exclusive_group(required=True)
-    source.add_argument("--broker", nargs=4, metavar=("SERVERS", "TOPIC", "USERNAME", "PASSWORD_FILE"))
-    source.add_argument("--archive", help="read an archive's log in place of a broker")
-    stores.add_argument("--start", choices=("earliest", "latest"), default="earliest", help="for the first start only")
-    stores.add_argument("--records-per-batch", type=int, help="work off a broker's backlog in steps of this size")
+    for reader in (stores, add("stock-events", _stock_events)):
+        source = reader.add_mutually_exclusive_group(required=True)
+        source.add_argument("--broker", nargs=4, metavar=("SERVERS", "TOPIC", "USERNAME", "PASSWORD_FILE"))
+        source.add_argument("--archive", help="read an archive's log in place of a broker")
+        reader.add_argument("--start", choices=("earliest", "latest"), default="earliest", help="at the first start")
     stores.add_argument("--every", **endless)
     add("forecast", _forecast)
     add("backtest", _backtest)

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillhouse.jobs import bronze, tables
-from tillhouse.operators.matching import not_yet_in, within_range_of
+from tillhouse.jobs import bronze, silver, tables
+from tillhouse.jobs.daily import Landing
+from tillhouse.operators.dedup import latest_per_key
+from tillhouse.operators.matching import near_keys_of, not_yet_in, with_keys_of
 from tillhouse.plans import decoding, stock, stores
+from tillhouse.session import concurrently
 from tillhouse.storage.catalog import TableSpec
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.streaming.sinks import append_stream, cached, for_each_batch, upsert_stream
+from tillhouse.storage.scratch import staged
+from tillhouse.streaming.sinks import append_stream, cached, for_each_batch
 
-# Stock levels are stored in this many groups of stores. Changing it means resetting their table.
-_STORE_GROUPS = 16
+# Superseded stock levels are dropped after this many micro-batches.
+COMPACT_EVERY = 100
 
 
 def close_windows(
@@ -46,6 +53,19 @@ def run_stock_chain(lake: Lakehouse, folder: str) -> None:
     close_windows(lake, lake.table(tables.STOCK_LINES).read_stream(), tables.STOCK_LINE_WINDOWS)
 
 
+def clean_stock_events(lake: Lakehouse, files: Landing, log: DataFrame, run: str = silver.MANUAL_RUN) -> silver.Outcome:
+    """Load unseen stock files and log records, then rebuild one clean table from them and any imported feed."""
+    loads = [partial(bronze.load_typed_stock, lake, files.folder, files.arrivals), partial(bronze.load_log, lake, log)]
+    concurrently(lake.spark, loads)
+    sources = {
+        "arquivo": lake.read(tables.TYPED_STOCK),
+        "log": lake.read(tables.LOG_RECORDS).withColumn("ingest_ts", F.col("kafka_ts")),
+    }
+    if lake.table(tables.RAW_STOCK).exists():
+        sources["feed"] = stock.events(lake.read(tables.RAW_STOCK)).withColumnRenamed("event_ts", "evento_ts")
+    return silver.rebuild_stock_events(lake, sources, run)
+
+
 def set_aside_dead_letters(lake: Lakehouse, log: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Send each log record to exactly one of two tables: usable events, or dead letters with their bytes."""
     usable, dead = lake.table(tables.USABLE_RECORDS), lake.table(tables.DEAD_LETTERS)
@@ -71,21 +91,21 @@ def deduplicate_store_events(lake: Lakehouse, log: DataFrame, every: timedelta |
     """Append each store event once, as first received, however much later it is resent.
 
     No watermark could bound such state, so the event table itself is the memory of seen ids: a
-    micro-batch scans its own range of that one column, and no state store has to keep a second copy.
+    micro-batch scans that one column near its own ids, and no state store has to keep a second copy.
     """
     table = lake.table(tables.STORE_EVENTS)
 
     def write(batch: DataFrame, name: str) -> None:
-        stored = table.read()
+        stored, firsts = table.read(), stores.first_records(batch).withColumn(stores.BATCH, F.lit(name))
         if stored.isEmpty():
-            table.append_once(stores.first_records(batch), name)
+            table.append_once(firsts, name)
             return
-        with cached(stores.first_records(batch)) as events:
-            seen = within_range_of(stored, events, "evento_id")
+        with cached(firsts) as events:
+            seen = near_keys_of(stored, events, "evento_id")
             table.append_once(not_yet_in(events, seen, stores.EVENT_KEY), name)
 
     decoded = decoding.store_events(log).select(*stores.EVENT_COLUMNS)
-    table.ensure(decoded.schema)
+    table.ensure(decoded.withColumn(stores.BATCH, F.lit("")).schema)
     return for_each_batch(decoded, table, write, every)
 
 
@@ -96,13 +116,40 @@ def close_store_windows(lake: Lakehouse, every: timedelta | None = None) -> Stre
 
 
 def track_stock_levels(lake: Lakehouse, every: timedelta | None = None) -> StreamingQuery:
-    """Upsert the level of every store and product that new deduplicated events touch, in whatever order they come."""
-    events = lake.table(tables.STORE_EVENTS)
-    return upsert_stream(
-        stores.shelf_summaries(events.read_stream()),
-        lake.table(tables.STOCK_LEVELS),
-        stores.SHELF,
-        F.pmod(F.hash("loja_id"), F.lit(_STORE_GROUPS)),
-        every,
-        finish=lambda changed: stores.stock_levels(changed, events.read()),
+    """Upsert the level of every store and product that new deduplicated events touch, in whatever order they come.
+
+    A micro-batch appends one row per shelf that it changes, and :func:`current_levels` takes the newest of
+    each. A level names the last events that it has taken in, so replayed events are never added twice.
+    """
+    events, versions = lake.table(tables.STORE_EVENTS), lake.table(tables.STOCK_LEVELS)
+    versions.ensure(StructType.fromDDL(stores.LEVEL_SCHEMA))
+
+    def newest(levels: DataFrame) -> DataFrame:
+        return latest_per_key(levels, stores.SHELF, ["eventos"])
+
+    def advance(batch: DataFrame, _name: str) -> None:
+        with ExitStack() as scratch:
+            arrived = scratch.enter_context(staged(lake.spark, batch))
+            former = newest(with_keys_of(versions.read(), arrived.select(*stores.SHELF).distinct(), stores.SHELF))
+            news = stores.unapplied(arrived, scratch.enter_context(staged(lake.spark, former)))
+            shelves = scratch.enter_context(staged(lake.spark, stores.changed_shelves(news)))
+            versions.append(stores.advanced_levels(news, shelves, stores.shelf_events(events.read())))
+        if versions.appends() >= COMPACT_EVERY:
+            versions.replace(newest(versions.read()))
+
+    return for_each_batch(stores.shelf_events(events.read_stream()), versions, advance, every)
+
+
+def current_levels(lake: Lakehouse) -> DataFrame:
+    """The newest level of each store and product. SQL then finds it too, as the view ``gold.nivel_estoque``."""
+    view = f"{lake.database('gold')}.nivel_estoque"
+    lake.sql(
+        f"""CREATE VIEW IF NOT EXISTS {view} AS
+            SELECT loja_id, produto_id, nivel, contagem_ts, ultimo_ts, eventos
+            FROM (SELECT *, row_number() OVER (PARTITION BY loja_id, produto_id ORDER BY eventos DESC) AS age
+                  FROM {{versions}})
+            WHERE age = 1""",
+        versions=tables.STOCK_LEVELS,
     )
+    lake.table(tables.STOCK_LEVELS).refresh()
+    return lake.spark.table(view)

@@ -6,13 +6,13 @@ session's threshold; beyond that it shuffles, and adaptive execution splits the
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.storage.scratch import materialize
-
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], found: str) -> DataFrame:
     """Every row with the columns of its match in ``lookup``, which is unique on ``keys``.
@@ -23,25 +23,6 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], found: str)
     return matched.withColumn(found, F.col(found).isNotNull())
 
 
-def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str, spread_by: str, rows_per_task: int = 1_000_000
-) -> DataFrame:
-    """An inner join that splits hot keys itself, for where adaptive execution doesn't, as in stateful streams.
-
-    ``lookup`` is unique on ``keys`` and tells in ``size`` how many rows each key has. Only keys above
-    ``rows_per_task`` are split, by a hash of ``spread_by``, and only their lookup rows are copied.
-    """
-    salts = F.greatest(F.ceil(F.col(size) / rows_per_task), F.lit(1))
-    hot = lookup.where(salts > 1).select(*keys, salts.alias("_salts"))
-    if hot.isEmpty():
-        return rows.join(lookup, list(keys))
-    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_salts", F.lit(1)))
-    # Written out, the few hot keys have a known size, so Spark broadcasts them.
-    spread = rows.join(materialize(hot), list(keys), "left").withColumn("_salt", salt)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copies, [*keys, "_salt"]).drop("_salts", "_salt")
-
-
 def join_on_identity(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left join in which null equals null; the keys appear once."""
     renamed = {key: f"_other_{key}" for key in keys}
@@ -68,10 +49,15 @@ def not_yet_in(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return without_keys_of(batch, with_keys_of(stored.select(*keys), batch, keys), keys)
 
 
-def within_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key lies between the batch's least and greatest, which holds every non-null match.
+def near_keys_of(stored: DataFrame, batch: DataFrame, key: str, stragglers: int = 64) -> DataFrame:
+    """The stored rows that may share a non-null key with the batch, by a filter of literals that reaches the scan.
 
-    The bounds reach the scan as literals. Where keys rise over time, Parquet statistics then skip the older files.
+    The batch's least keys are looked up one by one and the others as a range. Where keys rise over time,
+    Parquet statistics then skip the older files, even if the batch repeats a few very old keys.
     """
-    least, greatest = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(least, greatest))
+    keys = batch.select(key).dropna()
+    least = [value for (value,) in keys.orderBy(key).limit(stragglers + 1).collect()]
+    if not least:
+        return stored.limit(0)
+    recent = F.col(key).between(least[-1], keys.agg(F.max(key)).first()[0])
+    return stored.where(reduce(operator.or_, [F.col(key) == value for value in least[:-1]], recent))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.amounts import total
 from tillhouse.functions.dates import period_start, utc_day
 from tillhouse.functions.parsing import to_instant, to_integer
-from tillhouse.operators.checks import side_by_side
+from tillhouse.operators.checks import labelled, side_by_side
+from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.gate import is_approved, judge_all
 from tillhouse.operators.numbering import top
 from tillhouse.plans.regions import is_known_region, standard_region
 from tillhouse.storage.scratch import materialize
@@ -21,6 +24,7 @@ WINDOWS = Tumbling(length=timedelta(minutes=5), lateness=timedelta(minutes=10))
 WINDOW_KEY = ("janela_inicio", "produto_id", "regiao")
 
 _DIRECTIONS = ("entrada", "saida")
+_OPERATIONS = (*_DIRECTIONS, "contagem", "reposicao", "venda")
 _PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # The rank of an estimated percentile is off by at most 1 in this many rows.
 _PERCENTILE_ACCURACY = 5_000
@@ -39,6 +43,27 @@ def events(bronze: DataFrame) -> DataFrame:
     return bronze.withColumns(columns)
 
 
+def judged_events(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """Typed events of both shapes from the named sources, with their verdicts, and without the resends.
+
+    Of the usable events with one id, the first to arrive stays. Those without an id can't be told apart and all stay.
+    """
+    content = ("evento_ts", "loja_id", "produto_id", "regiao", "operacao", "quantidade")
+    unified = labelled("origem", sources).withColumns(
+        {"regiao": standard_region(), "operacao": F.coalesce("tipo_evento", "tipo"), "chegada_ts": F.col("ingest_ts")}
+    )
+    rules = {
+        "horario_legivel": F.col("evento_ts").isNotNull(),
+        "produto_informado": F.col("produto_id").isNotNull(),
+        "quantidade_informada": F.col("quantidade").isNotNull(),
+        "operacao_conhecida": F.col("operacao").isin(*_OPERATIONS),
+    }
+    judged = materialize(judge_all(unified.select("evento_id", *content, "origem", "chegada_ts"), rules))
+    competes = is_approved() & F.col("evento_id").isNotNull()
+    firsts = first_per_key(judged.where(competes), ["evento_id"], ["chegada_ts", "origem", *content])
+    return firsts.unionByName(judged.where(~competes))
+
+
 def window_totals(stock_events: DataFrame) -> DataFrame:
     """Units in and out, and all events, per window, product and region.
 
@@ -60,7 +85,7 @@ def dropped_as_late(windows: DataFrame, stock_events: DataFrame) -> DataFrame:
     Only windows that lack events appear.
     """
     measures = ("eventos", *_DIRECTIONS)
-    is_closed = F.col("janela_inicio") <= windows.agg(F.max("janela_inicio")).scalar()
+    is_closed = F.col("janela_fim") <= stock_events.agg(F.max("event_ts") - WINDOWS.lateness).scalar()
     arrived = window_totals(stock_events).where(is_closed).select("janela_inicio", *measures)
     published = windows.select("janela_inicio", *[(-F.col(name)).alias(name) for name in measures])
     missing = arrived.union(published).groupBy("janela_inicio").agg(*[F.sum(name).alias(name) for name in measures])

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import total
 from tillhouse.operators.dedup import first_per_key
-from tillhouse.operators.matching import join_salted
 from tillhouse.plans.decoding import POSITION
 from tillhouse.plans.stock import WINDOWS
 
 EVENT_KEY = ("evento_id",)
 EVENT_COLUMNS = (*EVENT_KEY, "evento_ts", "loja_id", "produto_id", "quantidade", "tipo_evento", *POSITION)
 SHELF = ("loja_id", "produto_id")
+# The micro-batch that stored an event, or the last one that a level has taken in. Their names sort by time.
+BATCH = "lote"
+LEVEL_SCHEMA = (
+    "loja_id string, produto_id bigint, nivel bigint, contagem_ts timestamp_ltz, ultimo_ts timestamp_ltz, "
+    f"eventos bigint, contagem_id string, {BATCH} string"
+)
 
 _COUNT, _REFILL, _SALE = "contagem", "reposicao", "venda"
 
@@ -34,40 +39,57 @@ def window_totals(events: DataFrame) -> DataFrame:
     return WINDOWS.totals(events, "evento_ts", ["loja_id"], measures)
 
 
-def shelf_summaries(events: DataFrame) -> DataFrame:
-    """Per store and product, what can be kept up in any order of arrival and in constant space.
+def shelf_events(events: DataFrame) -> DataFrame:
+    """The events that bear on the level of a store and product."""
+    return events.where(F.col("tipo_evento").isin(_COUNT, _REFILL, _SALE)).dropna(subset=[*SHELF, "quantidade"])
 
-    That is the latest count, the net of all movements, the latest event time and the number of events.
+
+def unapplied(events: DataFrame, levels: DataFrame) -> DataFrame:
+    """The events that their shelf's level hasn't taken in yet, each with that level as ``former``."""
+    known = events.join(levels.select(*SHELF, F.struct("*").alias("former")), list(SHELF), "left")
+    return known.where(F.col("former").isNull() | (F.col(BATCH) > F.col(f"former.{BATCH}")))
+
+
+def changed_shelves(news: DataFrame) -> DataFrame:
+    """Per shelf with :func:`unapplied` events, its ``last_count`` and the level that their movements add to.
+
+    A shelf is ``late`` if its new count is no later than an event that came before it.
     """
-    usable = events.where(F.col("tipo_evento").isin(_COUNT, _REFILL, _SALE)).dropna(subset=[*SHELF, "quantidade"])
-    return usable.groupBy(*SHELF).agg(
-        F.max(F.when(_is(_COUNT), F.struct("evento_ts", "evento_id", "quantidade"))).alias("last_count"),
-        F.sum(_movement()).alias("net_movement"),
-        F.max("evento_ts").alias("ultimo_ts"),
-        F.count("*").alias("eventos"),
+    counts = news.groupBy(*SHELF, "former").agg(
+        F.max(F.when(_is(_COUNT), _count("evento_ts", "evento_id", F.col("quantidade")))).alias("new_count")
     )
+    # With a null time, the former level stands before every event, as a start from zero does.
+    carried = _count("former.contagem_ts", "former.contagem_id", F.coalesce("former.nivel", F.lit(0)))
+    is_late = (F.col("new_count") > carried) & (F.col("new_count.evento_ts") <= F.col("former.ultimo_ts"))
+    return counts.select(*SHELF, "former", F.greatest("new_count", carried).alias("last_count"), is_late.alias("late"))
 
 
-def stock_levels(summaries: DataFrame, events: DataFrame) -> DataFrame:
-    """The level of each summarised shelf: its last count plus the movements after it, or all of them if uncounted.
+def advanced_levels(news: DataFrame, shelves: DataFrame, history: DataFrame) -> DataFrame:
+    """The new level of each of the :func:`changed_shelves`: its last count plus the movements after it.
 
-    A count that arrives late moves the line between earlier and later movements, so the later ones
-    are summed from ``events``. Only events since the oldest of these counts are read.
+    Only a late count moves the line between movements that were already added, so only such shelves
+    read ``history``, from the oldest of those counts on.
     """
-    counts = summaries.where(F.col("last_count").isNotNull()).select(*SHELF, "last_count", "eventos")
-    (oldest,) = counts.agg(F.unix_micros(F.min("last_count.evento_ts"))).first()
-    recent = events.where(F.col("evento_ts") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+    late = shelves.where("late").select(*SHELF, "former")
+    moves = news.select(*SHELF, "evento_ts", "evento_id", _movement().alias("units"), BATCH)
+    if (oldest := shelves.where("late").agg(F.unix_micros(F.min("last_count.evento_ts"))).first()[0]) is not None:
+        recent = history.where(F.col("evento_ts") >= F.timestamp_micros(F.lit(oldest))).join(late, list(SHELF))
+        applied = recent.where(F.col(BATCH) <= F.col(f"former.{BATCH}"))
+        moves = moves.union(applied.select(*SHELF, "evento_ts", "evento_id", _movement(), F.lit(None)))
     after_count = F.struct("evento_ts", "evento_id") > F.struct("last_count.evento_ts", "last_count.evento_id")
-    matched = join_salted(recent, counts, SHELF, size="eventos", spread_by="evento_id")
-    since_count = matched.where(after_count).groupBy(*SHELF).agg(F.sum(_movement()).alias("since_count"))
-    counted_level = F.col("last_count.quantidade") + F.coalesce("since_count", F.lit(0))
-    return summaries.join(since_count, list(SHELF), "left").select(
-        *SHELF,
-        F.coalesce(counted_level, "net_movement").alias("nivel"),
+    totals = moves.join(shelves, list(SHELF)).groupBy(*SHELF, "former", "last_count")
+    return totals.agg(
+        (F.col("last_count.level") + total("units", where=after_count)).alias("nivel"),
         F.col("last_count.evento_ts").alias("contagem_ts"),
-        "ultimo_ts",
-        "eventos",
-    )
+        F.greatest("former.ultimo_ts", F.max("evento_ts")).alias("ultimo_ts"),
+        (F.coalesce("former.eventos", F.lit(0)) + F.count(BATCH)).alias("eventos"),
+        F.col("last_count.evento_id").alias("contagem_id"),
+        F.max(BATCH).alias(BATCH),
+    ).drop("former", "last_count")
+
+
+def _count(time: str, event: str, level: Column) -> Column:
+    return F.struct(F.col(time).alias("evento_ts"), F.col(event).alias("evento_id"), level.cast("bigint").alias("level"))
 
 
 def _is(kind: str) -> Column:

@@ -8,14 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.jobs import setup, tables
 from tillhouse.jobs import stock as streams
-from tillhouse.jobs import tables
 from tillhouse.operators.matching import join_on_identity
 from tillhouse.plans import stock
-from tillhouse.queries.replay import FEEDS_END, land, periods, valid_orders
+from tillhouse.queries.replay import FEEDS_END, land, land_with_times, periods, valid_orders
 from tillhouse.sources.archive import Archive
 from tillhouse.storage.lakehouse import Lakehouse
-from tillhouse.streaming.sinks import PARTITION
 
 _RESTARTS = (date(2026, 6, 29), date(2026, 6, 30))
 
@@ -78,6 +77,14 @@ def stock_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return stock.delay_quantiles(_stock_events(spark, folder))
 
 
+def silver_stock_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The usable stock events of the feed, the waiting files and the log in one table, each identified event once."""
+    archive, lake = Archive(spark, folder), Lakehouse.temporary(spark)
+    setup.import_history(lake, {tables.RAW_STOCK: archive.read("estoque_feed")})
+    streams.clean_stock_events(lake, land_with_times(lake, folder, "estoque"), archive.stream("estoque_log"))
+    return lake.read(tables.STOCK_EVENTS)
+
+
 def stock_log_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """The log records that aren't usable store events, with the reason and their size."""
     lake = Lakehouse.temporary(spark)
@@ -101,7 +108,7 @@ def store_stock_level_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The stock level of each store and product at the end of the log."""
     lake = _with_store_events(spark, folder)
     streams.track_stock_levels(lake)
-    return lake.read(tables.STOCK_LEVELS).drop(PARTITION)
+    return streams.current_levels(lake)
 
 
 def _stock_events(spark: SparkSession, folder: str) -> DataFrame:

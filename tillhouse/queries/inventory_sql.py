@@ -1,6 +1,12 @@
 """Stock windows, balances and store events, stated in DuckDB SQL."""
 
-from tillhouse.queries.ingestion_sql import DECODED_LOG, LOADED_STOCK_LINES, LOG_PAYLOADS, STORE_EVENT_FIELDS
+from tillhouse.queries.ingestion_sql import (
+    DECODED_LOG,
+    LANDED_TYPED_STOCK,
+    LOADED_STOCK_LINES,
+    LOG_PAYLOADS,
+    STORE_EVENT_FIELDS,
+)
 from tillhouse.queries.replay_sql import ORDERS, REGIONS, instant, integer, region
 
 _UNITS = """coalesce(sum(quantidade) FILTER (tipo = 'entrada'), 0)::BIGINT AS entrada,
@@ -56,7 +62,7 @@ SELECT a.janela_inicio, sum(a.eventos - coalesce(p.eventos, 0))::BIGINT AS event
        sum(a.entrada - coalesce(p.entrada, 0))::BIGINT AS entrada, sum(a.saida - coalesce(p.saida, 0))::BIGINT AS saida
 FROM ({CLOSED_WINDOWS}) a LEFT JOIN published p
   ON (a.janela_inicio, a.produto_id, a.regiao) IS NOT DISTINCT FROM (p.janela_inicio, p.produto_id, p.regiao)
-WHERE a.janela_inicio <= (SELECT max(janela_inicio) FROM published) AND a.eventos > coalesce(p.eventos, 0)
+WHERE a.eventos > coalesce(p.eventos, 0)
 GROUP BY a.janela_inicio"""
 
 LATEST_WINDOWS = f"""
@@ -122,3 +128,15 @@ SELECT loja_id, produto_id,
        (sum(if(tipo_evento = 'venda', -1, 1) * quantidade::BIGINT) FILTER (later_counts = 0))::BIGINT AS nivel,
        max(evento_ts) FILTER (tipo_evento = 'contagem') AS contagem_ts, max(evento_ts) AS ultimo_ts, count(*) AS eventos
 FROM usable GROUP BY ALL"""
+
+CLEAN_STOCK_EVENTS = f"""
+WITH combined AS (
+    SELECT *, {instant("event_time")} AS evento_ts, 'feed' AS origem, ingest_ts AS chegada_ts FROM estoque_feed
+    UNION ALL BY NAME SELECT *, 'arquivo' AS origem, landed_ts AS chegada_ts FROM ({LANDED_TYPED_STOCK})
+    UNION ALL BY NAME SELECT *, 'log' AS origem, kafka_ts AS chegada_ts FROM ({DECODED_LOG}))
+FROM (SELECT evento_id, evento_ts, loja_id, produto_id, {region("regiao")} AS regiao,
+             coalesce(tipo_evento, tipo) AS operacao, quantidade, origem, chegada_ts FROM combined)
+WHERE evento_ts IS NOT NULL AND produto_id IS NOT NULL AND quantidade IS NOT NULL
+  AND operacao IN ('entrada', 'saida', 'contagem', 'reposicao', 'venda')
+QUALIFY evento_id IS NULL OR 1 = row_number() OVER (PARTITION BY evento_id
+    ORDER BY chegada_ts, origem, evento_ts, loja_id NULLS FIRST, produto_id, regiao NULLS FIRST, operacao, quantidade)"""

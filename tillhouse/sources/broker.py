@@ -16,7 +16,8 @@ _PLAIN_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 class Subscription:
     """A topic on a broker that speaks the Kafka protocol, reached over TLS with SASL/PLAIN.
 
-    ``start`` applies at a stream's first start only; afterwards its checkpoint decides.
+    ``start`` applies at a stream's first start only; afterwards its checkpoint decides. A micro-batch takes all
+    that has arrived: a cap on offsets would let one partition overtake another, and change which record is first.
     """
 
     servers: str
@@ -24,12 +25,11 @@ class Subscription:
     username: str
     password: str = field(repr=False)
     start: Literal["earliest", "latest"] = "earliest"
-    records_per_batch: int | None = None
 
     def options(self) -> dict[str, str]:
         """The options of Spark's Kafka source."""
         login = f"{_PLAIN_LOGIN} required username={_jaas_text(self.username)} password={_jaas_text(self.password)};"
-        options = {
+        return {
             "kafka.bootstrap.servers": self.servers,
             "kafka.security.protocol": "SASL_SSL",
             "kafka.sasl.mechanism": "PLAIN",
@@ -37,9 +37,6 @@ class Subscription:
             "subscribe": self.topic,
             "startingOffsets": self.start,
         }
-        if self.records_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
-        return options
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's records. Needs the spark-sql-kafka package on the class path."""
