@@ -85,7 +85,8 @@ def test_the_daily_job_doubles_nothing_and_the_health_report_sees_damage(lake):
         return values(health.health_report(lake, today).where("status = 'FALHOU'"), "verificacao")
 
     assert failing(date(2026, 6, 1)) == []
-    lake.table(tables.SALES_FACT).append(lake.read(tables.SALES_FACT).withColumn("produto_id", F.lit(2**40)))
+    fact = lake.table(tables.SALES_FACT)
+    fact.append(fact.read().withColumn("produto_id", F.lit(2**40)), fact.partition_by)
     damaged = ["dim_produto_completa", "kpis_conferem", "kpis_em_dia", "pedidos_preservados", "pedidos_unicos"]
     assert failing(TODAY) == damaged
 
