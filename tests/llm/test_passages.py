@@ -69,6 +69,14 @@ def test_no_exact_repeat_is_missed_among_frequent_lines(spark):
     assert repeats > 50
 
 
+def test_text_that_repeats_itself_is_aligned_once_and_cut_everywhere(spark):
+    passage = prose(1, 60)
+    texts = ["buy now " * 5000, "Hey " + "buy now " * 9000 + "bye", passage, f"{passage} one {passage} two {passage}"]
+    docs = table(spark, enumerate(texts))
+    assert [row.text for row in remove_passages(docs).orderBy("doc_id").collect()[1::2]] == ["Hey bye", "one two "]
+    assert find_passages(docs).count() < 10
+
+
 @given(st.lists(st.tuples(st.integers(0, 60), st.integers(0, 60), st.integers(1, 9)), min_size=1, max_size=25))
 @settings(deadline=None, database=None)
 def test_the_best_chain_scores_like_the_quadratic_recurrence(seeds):

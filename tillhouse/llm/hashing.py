@@ -53,12 +53,13 @@ def with_words(rows: Iterable[tuple]) -> Iterator[tuple]:
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every ``length`` consecutive values."""
-    count = max(len(hashes) - length + 1, 0)
-    runs = hashes[:count]
-    for offset in range(1, length):
-        runs = combine(runs, hashes[offset : offset + count])
-    return runs
+    """A hash of every ``length`` consecutive values, from those of two shorter runs."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        hashes = combine(hashes[:-step], hashes[step:])
+        covered += step
+    return hashes
 
 
 def minimizers(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -7,10 +7,11 @@
 A frequent seed may first occur in a document that has only a scrap of the passage. Stretches with
 such seeds are therefore seeded again with k-mers as long as a whole passage. So every exact repeat
 of ``min_words`` across documents is found; edited ones are found when some seeds survive the edits.
+What a document repeats within itself is seeded once, and a verdict on it then spreads to its copies.
 
 Words are separated by ASCII white space, with A-Z in lower case, and counted from 0. Documents are
 ordered by id, null last, and then by a hash of their text. Rows with the same id and text are one
-document, and repeats within one document are left alone. Null and short texts have no passages.
+document, and what no other document has is left alone. Null and short texts have no passages.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tillhouse.llm.chaining import align_chain, chains, merge_matches
 from tillhouse.llm.frames import (
@@ -36,7 +39,7 @@ from tillhouse.llm.frames import (
     with_text,
 )
 from tillhouse.llm.hashing import Words, minimizers, run_hashes, with_words
-from tillhouse.llm.spans import cut, merge_spans, or_no_spans
+from tillhouse.llm.spans import SPANS, cut, merge_spans, or_no_spans
 from tillhouse.llm.tasks import map_rows
 
 _SEEDS = f"doc {DOCUMENT_KEY}, seed array<bigint>, start array<int>"
@@ -67,9 +70,24 @@ class PassageSearch:
         kmers = run_hashes(words.hashes, self.seed_words)
         return kmers.view(np.int64), minimizers(kmers, self.spacing)
 
+    @property
+    def choices(self) -> int:
+        """How many of those runs lie in a window of ``min_words``."""
+        return self.min_words - self.seed_words - self.spacing + 2
+
+    def windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every window of ``min_words``, and whether it is the document's first with that hash."""
+        hashes = run_hashes(words.hashes, self.min_words).view(np.int64)
+        is_first = np.zeros(len(hashes), bool)
+        is_first[np.unique(hashes, return_index=True)[1]] = True
+        return hashes, is_first
+
 
 def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
-    """Each passage (``doc_id``, ``start``, ``end``) with its ``edits`` from a range of an earlier ``source_id``."""
+    """Each passage (``doc_id``, ``start``, ``end``) with its ``edits`` from a range of an earlier ``source_id``.
+
+    A passage that a document holds several times is listed at its first place.
+    """
     return _passages(keyed_texts(docs), search).select(
         "doc.doc_id", "start", "end", F.col("source.doc_id").alias("source_id"), "source_start", "source_end", "edits"
     )
@@ -82,31 +100,55 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
     any document, earlier or later. Other columns pass through, except namesakes of these three. Texts
     without a cut stay as they are, null too. An empty table gives an empty result.
     """
+    outcome = StructType.fromDDL(f"text binary, removed {SPANS}, shared {SPANS}")
+    fields = to_arrow_type(outcome)
 
-    @F.arrow_udf("binary")
-    def outside(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = ((each or [], text, text) for each, text in zip(spans.to_pylist(), texts.to_pylist()))
-        return pa.array([_without_words(text, words, each) for each, text, words in with_words(rows)], pa.binary())
+    @F.arrow_udf(outcome)
+    def applied(removed: pa.Array, shared: pa.Array, texts: pa.Array) -> pa.Array:
+        rows = zip(removed.to_pylist(), shared.to_pylist(), *[texts.to_pylist()] * 2)
+        return pa.array([row[1] and _apply(*row, search) for row in with_words(rows)], fields)
 
     found = stored(_passages(keyed_texts(docs), search))
     both_sides = found.select("doc", "start", "end").union(found.select("source", "source_start", "source_end"))
     sources = found.groupBy("doc").agg(F.sort_array(F.collect_set("source.doc_id")).alias("source_ids"))
     cuts = merge_spans(found, "doc").toDF("doc", "removed").join(sources, "doc")
     verdicts = stored(merge_spans(both_sides, "doc").toDF("doc", "shared").join(cuts, "doc", "left"))
-    size = 128 + 4 * F.length(F.to_json(F.struct("shared", "removed", "source_ids")))
+    size = 128 + 32 * (F.size("shared") + F.coalesce(F.array_size("removed") + F.array_size("source_ids"), F.lit(0)))
     marked = packed(docs, doc=document_key()).join(broadcast_if_small(verdicts, size), "doc", "left")
 
-    row = F.col("row").withField("removed", or_no_spans("removed")).withField("shared", or_no_spans("shared"))
-    row = row.withField("source_ids", F.coalesce("source_ids", F.array().cast("array<bigint>")))
-    touched = F.col("removed").isNotNull()
-    rest = outside(F.when(touched, text_bytes("row.text")).otherwise(F.lit(b"")), "removed").cast("string")
-    return with_text(marked.withColumn("row", row), F.when(touched, rest).otherwise(F.col("row.text")))
+    concerned = F.when(F.col("shared").isNotNull(), text_bytes("row.text")).otherwise(F.lit(b""))
+    judged = marked.withColumn("outcome", applied("removed", "shared", concerned))
+    row = F.col("row").withField("source_ids", F.coalesce("source_ids", F.array().cast("array<bigint>")))
+    for name in ("removed", "shared"):
+        row = row.withField(name, or_no_spans(f"outcome.{name}"))
+    return with_text(judged.withColumn("row", row), F.coalesce(F.col("outcome.text").cast("string"), "row.text"))
+
 
+def _apply(removed: list[dict] | None, shared: list[dict], text: bytes, words: Words, search: PassageSearch) -> tuple:
+    """Spread both kinds of spans to every equal window, and cut the text. A word goes with the space after it."""
+    hashes, length = search.windows(words)[0], search.min_words
 
-def _without_words(text: bytes, words: Words, spans: list[dict[str, int]]) -> bytes:
-    """A word goes with the white space after it."""
-    edges = np.append(words.starts, len(text))
-    return cut(text, [(edges[span["start"]], edges[span["end"]]) for span in spans])
+    def spread(spans: list[dict]) -> np.ndarray:
+        inside = np.zeros(len(words.hashes), bool)
+        for span in spans:
+            inside[span["start"] : span["end"]] = True
+        inside |= _reached(np.isin(hashes, hashes[_counts(inside, length) == length]), length)
+        return np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2)
+
+    cuts = spread(removed or [])
+    rest = cut(text, np.append(words.starts, len(text))[cuts].tolist()) if removed else None
+    return rest, *(list(map(tuple, spans.tolist())) for spans in (cuts, spread(shared)))
+
+
+def _counts(flags: np.ndarray, length: int) -> np.ndarray:
+    """How many of every ``length`` consecutive flags are set."""
+    totals = np.concatenate([[0], np.cumsum(flags)])
+    return totals[length:] - totals[:-length]
+
+
+def _reached(starts: np.ndarray, length: int) -> np.ndarray:
+    """Whether each place lies in a run of ``length`` that starts at a flag."""
+    return _counts(np.pad(starts, length - 1), length) > 0
 
 
 def _passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -123,31 +165,30 @@ def _short_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
             if len(words.hashes) >= search.min_words:
                 kmers, chosen = search.seeds(words)
                 starts = chosen[np.diff(chosen, prepend=-1) != 0]
+                if (np.diff(np.sort(kmers[starts])) == 0).any():
+                    starts = np.unique(chosen[_reached(search.windows(words)[1], search.choices)])
                 yield doc, kmers[starts], starts
 
     return map_rows(texts, seed, _SEEDS)
 
 
 def _long_seeds(texts: DataFrame, short: DataFrame, search: PassageSearch) -> DataFrame:
-    """Every run of ``min_words`` whose short seeds are all shared, one at least by more than two places."""
-    reach = search.min_words - search.seed_words - search.spacing + 2
-
-    def within_runs(flags: np.ndarray) -> np.ndarray:
-        totals = np.concatenate([[0], np.cumsum(flags)])
-        return totals[reach:] - totals[:-reach]
+    """Every window of ``min_words`` whose short seeds are all shared, one at least by more than two places."""
 
     def seed(rows):
         for doc, shared, frequent, words in with_words(rows):
             _, chosen = search.seeds(words)
-            doubtful = (within_runs(np.isin(chosen, shared)) == reach) & (within_runs(np.isin(chosen, frequent)) > 0)
-            if len(starts := np.flatnonzero(doubtful).astype(np.int32)):
-                yield doc, run_hashes(words.hashes, search.min_words)[starts].view(np.int64), starts
+            doubtful = _counts(np.isin(chosen, shared), search.choices) == search.choices
+            if doubtful.any():
+                hashes, is_first = search.windows(words)
+                starts = np.flatnonzero(doubtful & is_first & (_counts(np.isin(chosen, frequent), search.choices) > 0))
+                yield doc, hashes[starts], starts.astype(np.int32)
 
     places = short.groupBy("doc").agg(
         F.collect_set("start").alias("shared"), F.collect_set(F.when(F.col("frequent"), F.col("start"))).alias("frequent")
     )
     places = stored(places.where("size(shared) >= 3 and size(frequent) > 0"))
-    marked = texts.join(broadcast_if_small(places, 96 + 8 * F.size("shared")), "doc")
+    marked = texts.join(places, "doc")
     return map_rows(marked.select("doc", "shared", "frequent", "text"), seed, _SEEDS)
 
 
@@ -156,7 +197,7 @@ def _shared(seeded: DataFrame, length: int) -> DataFrame:
     seeds = stored(seeded).select("doc", F.inline(F.arrays_zip("seed", "start")))
     tag = F.xxhash64("doc")
     spread = seeds.groupBy("seed").agg((F.min(tag) != F.max(tag)).alias("shared"), (F.count("*") > 2).alias("frequent"))
-    shared = broadcast_if_small(stored(spread.where("shared").drop("shared")), 32)
+    shared = stored(spread.where("shared").drop("shared"))
     return stored(seeds.join(shared, "seed")).withColumn("length", F.lit(length))
 
 
