@@ -48,6 +48,13 @@ def test_every_kind_of_block_in_the_article_is_kept():
     assert main_text(html).split("\n\n") == blocks
 
 
+def test_without_telling_names_the_scores_alone_find_the_article():
+    notice = "<div class=x1><p>We store small files on your device, as you may know.</div>"
+    remarks = "".join(f"<div><a href=/u>reader</a><p>{prose(seed, 12)}</div>" for seed in range(4))
+    html = f"{notice}<div class=x2>{LINKS}</div><div class=x3><h1>Title</h1>{STORY}</div><div class=x4>{remarks}</div>"
+    assert main_text(html) == f"Title\n\n{A}\n\n{B}\n\n{C}"
+
+
 def test_short_and_absent_articles():
     around = f'<nav>{LINKS}</nav><div class="ad">{NOISE}</div>%s<div class="sidebar"><h3>More</h3><p>{NOISE}</div>'
     assert main_text(around % "<article><h1>Hi</h1><p>Ok.</article>") == "Hi\n\nOk."

@@ -51,7 +51,8 @@ _CONTAINERS = frozenset("article body center div form header main section td".sp
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _PARAGRAPH_CHARS = 25
 _LONE_PARAGRAPH_CHARS = 80
-_SIBLING_SHARE = 0.2
+# A sibling needs a fifth of the best score, but no less than ten points or half of that score.
+_SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -147,7 +148,7 @@ def _surroundings(page: Page, spared: Iterable[Element]) -> set[Element]:
         if _is_main(element):
             is_around = "comment" in words
         else:
-            is_layout = element.tag in ("form", "header") or words & _LAYOUT_WORDS
+            is_layout = element.tag in ("form", "header") or (words & _LAYOUT_WORDS and element.tag not in HEADINGS)
             is_headed = first and first.holder.tag in HEADINGS - {"h1"} and _ASIDE_HEADING.fullmatch(first.text)
             is_around = words & _ASIDE_WORDS or ((is_layout or is_headed) and element not in wrappers)
         if is_around or element.parent in dropped or element.silent:
@@ -172,15 +173,16 @@ class _ScoredTree:
                     points[ancestor] += earned * share
                     ancestor = containers[ancestor.parent]
         self._chars, self._link_chars = _totals(elements, chars), _totals(elements, link_chars)
+        titled = {containers[block.holder] for block in blocks if block.holder.tag == "h1"} - {elements[0]}
         self._scores = {
-            element: earned * self._emphasis(element) * (1 - self._link_density(element))
+            element: earned * self._emphasis(element, element in titled) * (1 - self._link_density(element))
             for element, earned in points.items()
         }
 
     def article(self) -> set[Element]:
         """The best container and the siblings that continue it."""
         best = max(self._scores, key=self._scores.get)
-        bar = _SIBLING_SHARE * self._scores[best]
+        bar = max(_SIBLING_SHARE * self._scores[best], min(_SIBLING_POINTS, self._scores[best] / 2))
         if bar <= 0:
             return set()
         # One section of an article may outscore the whole, and a wrapper hides its content's siblings.
@@ -223,5 +225,5 @@ class _ScoredTree:
         return 1 + sum(map(text.count, _COMMAS)) + min(len(text) / 100, 3)
 
     @staticmethod
-    def _emphasis(element: Element) -> float:
-        return 3 if _is_main(element) else 1.5 if _is_content(element) else 1
+    def _emphasis(element: Element, has_headline: bool) -> float:
+        return (3 if _is_main(element) else 1.5 if _is_content(element) else 1) * (1.5 if has_headline else 1)
