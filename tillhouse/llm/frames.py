@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from tillhouse.storage.scratch import materialize
 BROADCAST_BYTES = 32 << 20
 DOCUMENT_KEY = "struct<unnamed: boolean, doc_id: bigint, version: bigint>"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_settings = threading.Lock()
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,13 +24,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to the shared checkpoint folder and read them back; the shuffles behind them are then released."""
-    settings = rows.sparkSession.conf
-    former = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only the thread that switched the setting on switches it off, so the session ends up as it was."""
+    with _changing_settings:
+        was_on = spark.conf.get(_RELEASE_SHUFFLES) == "true"
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, former)
+        if not was_on:
+            with _changing_settings:
+                spark.conf.set(_RELEASE_SHUFFLES, "false")
 
 
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
