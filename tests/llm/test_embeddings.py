@@ -40,7 +40,8 @@ def test_tight_and_loose_crowds_are_counted_exactly_over_many_tiles(spark):
     rng = np.random.default_rng(2)
     units = unit_rows(rng.normal(size=(150, 16)) + 0.5)
     tight = turned(units[[0] * 200], rng.uniform(0.97, 1, 200), rng)
-    vectors = np.vstack([units, tight, turned(units[[1] * 100], rng.uniform(0.85, 0.99, 100), rng), tight[:9], units[:9]])
+    loose = turned(units[[1] * 100], rng.uniform(0.85, 0.99, 100), rng)
+    vectors = np.vstack([units, tight, loose, tight[:9], units[:9]])
     links, found = true_links(vectors), search(spark, vectors, tile_vectors=32)
     assert [row.n_links for row in found] == links.sum(axis=1).tolist()
     expected = smallest_reachable(range(len(vectors)), np.argwhere(links).tolist())

@@ -12,6 +12,7 @@ from tillhouse.llm.extraction import extract_main_text, main_text
 A, B, C = (f"{prose(seed, 20)}, {prose(seed + 10, 15)}." for seed in range(3))
 NOISE = ", ".join(prose(seed, 12) for seed in range(20, 30))
 STORY = f"<p>{A}</p><p>{B}</p><p>{C}</p>"
+TAGS = "<p> </p> <div> </div> <h1> <article> <td> <li> <form> <a".split()
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 8)}</a>' for n in range(9))
 
 
@@ -44,8 +45,8 @@ def test_every_kind_of_block_in_the_article_is_kept():
         "<blockquote>quo<i>ted</i> <a href=x>link</a></blockquote><pre> a\n  b</pre><table><tr><td>1<td>2</table>"
         "<p>&lt;b&gt; &amp;amp; caf&eacute; &#x1F600; 1 < 2<br>next</article>"
     )
-    blocks = ["The title", "Hi.", "Part", A, "one", "two", "quoted link", "a b", "1", "2", "<b> &amp; café 😀 1 < 2 next"]
-    assert main_text(html).split("\n\n") == blocks
+    blocks = ["The title", "Hi.", "Part", A, "one", "two", "quoted link", "a b", "1", "2"]
+    assert main_text(html).split("\n\n") == [*blocks, "<b> &amp; café 😀 1 < 2 next"]
 
 
 def test_without_telling_names_the_scores_alone_find_the_article():
@@ -61,12 +62,14 @@ def test_short_and_absent_articles():
     assert main_text(around % "<article></article>") == main_text(around % "") == main_text(f"<ul>{LINKS}</ul>") == ""
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<b><p>", "</i>", "<a href='", "<!--", "<", "&#1", "9", "<li><ul>", "<x y="])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<b><p>", "</i>", "<a href='", "<!--", "<", "&#1", "9", "<li><ul>", "<x y="]
+)
 def test_endless_repetition_of_broken_markup_takes_linear_time(piece):
     assert main_text(f"<p>{A}</p><p>&#{piece * 50_000}").startswith(A)
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' &#;x", *"<p> </p> <div> </div> <h1> <article> <td> <li> <form> <a".split(), A])))
+@given(st.lists(st.sampled_from([*"<>/=\"' &#;x", *TAGS, A])))
 @settings(deadline=None, database=None)
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))

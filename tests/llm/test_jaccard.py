@@ -32,7 +32,8 @@ def all_links(texts: list[str | None]) -> dict[tuple[int, int], float]:
 def awkward_texts() -> list[str | None]:
     line, long = words(1, 400), prose(2, 30_000)
     return [
-        *(None, None, "", " \t\n", "one", "ONE", "one two", "two one", "É", "é", "a b c d e", "A\tb\nc d  e ", "x " * 50, "x " * 9),
+        *(None, None, "", " \t\n", "one", "ONE", "one two", "two one", "É", "é"),
+        *("a b c d e", "A\tb\nc d  e ", "x " * 50, "x " * 9),
         # 30 of 40 shingles is exactly the threshold; 29 of 39 is just below it.
         *(" ".join(words(3, 44)[:count]) for count in (34, 44)),
         *(" ".join(words(4, 43)[:count]) for count in (33, 43)),
@@ -67,7 +68,8 @@ def test_a_mass_of_near_copies_made_of_common_shingles_is_one_class(spark):
 
 def test_exactly_one_row_of_each_class_stays(spark):
     one, two = prose(1, 200), prose(2, 200)
-    rows = [(5, one), (5, one), (7, edited(one, 1, 1)), (None, one), (7, two), (None, "z"), (None, "z"), (8, None), (9, "")]
+    rows = [(5, one), (5, one), (7, edited(one, 1, 1)), (None, one), (7, two)]
+    rows += [(None, "z"), (None, "z"), (8, None), (9, "")]
     docs = table(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -36,7 +36,8 @@ def words_by_source(rows) -> Counter:
 
 
 def test_every_source_gets_its_budget_to_the_word_in_any_layout(spark, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     docs, size = table(spark, ROWS, DOCS), word_count(F.col("text"))
     plan, sizes = plan_mix(docs, size, (5, 2, 1)).collect(), words_by_source(ROWS)
     targets = by_resharing(sizes, dict(zip(["B", "Z", "a", "blank", "hot", "é", None], (5, 2, 1) * 3)))

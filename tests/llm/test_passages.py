@@ -32,7 +32,8 @@ def test_later_copies_are_cut_and_the_first_stays(spark):
         *[(5, None), (6, ""), (7, long), (8, f"{long} end")],
     ]
     found = remove_passages(table(spark, rows)).orderBy("doc_id").collect()
-    assert [row.text for row in found] == ["", rows[0][1], *["Before\nafter."] * 2, *(text for _, text in rows[4:9]), "end"]
+    untouched = [text for _, text in rows[4:9]]
+    assert [row.text for row in found] == ["", rows[0][1], *["Before\nafter."] * 2, *untouched, "end"]
     assert [row.source_ids for row in found] == [[1], [], [1], [1], [], [], [], [], [], [7]]
     assert (found[1].shared, found[1].removed, found[2].removed) == ([(30, 80)], [], [(1, 51)])
     assert_extras_kept(found)
@@ -57,7 +58,8 @@ def test_edited_passages_are_aligned_as_a_whole(spark):
 
 def test_no_exact_repeat_is_missed_among_frequent_lines(spark):
     rng, lines = random.Random(1), [prose(seed, 14) for seed in range(4)]
-    scraps = [f"{prose(50 + n, 30)} {line} {other} {prose(90 + n, 30)}" for n, line in enumerate(lines) for other in lines]
+    pairs = [(n, f"{line} {other}") for n, line in enumerate(lines) for other in lines]
+    scraps = [f"{prose(50 + n, 30)} {pair} {prose(90 + n, 30)}" for n, pair in pairs]
     texts = scraps + [" ".join(rng.choices(lines, k=6)) for _ in range(40)]
     found = {row.doc_id: row.removed for row in remove_passages(table(spark, enumerate(texts))).collect()}
     first, repeats = {}, 0

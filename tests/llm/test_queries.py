@@ -135,7 +135,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folders):
 
 def test_toxicity_of_held_out_sample_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
-    judged = queries.toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    judged = held_out.join(read_table(spark, folder, "labels"), "doc_id")
     outcomes = Counter((row.toxic, row.predicted) for row in judged.collect())
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) > 0.9
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) > 0.9

@@ -62,7 +62,7 @@ def test_a_group_lists_every_occurrence_of_its_repeat(spark):
         groups[row.repeat_id, texts[row.doc_id][row.start : row.start + row.length]].append((row.doc_id, row.start))
     assert len(groups) == len({repeat_id for repeat_id, _ in groups}) > 10
     for (_, repeat), found in groups.items():
-        places = [(n, start) for n, text in enumerate(texts) for start in range(len(text)) if text.startswith(repeat, start)]
+        places = [(n, at) for n, text in enumerate(texts) for at in range(len(text)) if text.startswith(repeat, at)]
         assert sorted(found) == places and len(places) > 1 and len(repeat) >= 30
 
 

@@ -34,7 +34,8 @@ def test_every_row_gets_a_computable_slot_in_any_layout(spark, tmp_path):
     assert_extras_kept(found)
     assert sorted(row.slot * 7 + row.shard for row in found) == list(range(len(rows)))
     positions = Permutation(len(rows), 5).forward(np.arange(len(rows)))
-    assert all((row.slot, row.shard) == divmod(positions[row.doc_id + 1], 7) for row in found if row.doc_id in range(200))
+    unique = [row for row in found if row.doc_id in range(200)]
+    assert all((row.slot, row.shard) == divmod(positions[row.doc_id + 1], 7) for row in unique)
 
     again = assign_shards(docs.repartition(5), 7, seed=5).select("doc_id", "shard", "slot").collect()
     assert Counter(map(tuple, again)) == Counter((row.doc_id, row.shard, row.slot) for row in found)

@@ -56,7 +56,9 @@ class Quantiser:
         scale, spread, shift = factors.T
         signs = 2.0 * np.unpackbits(codes, axis=1, count=queries.shape[1]) - 1
         offsets = queries - self.centre
-        left = np.column_stack([signs * scale[:, None], errors * spread, shift + errors * _ROUNDING, np.ones(len(codes))])
+        left = np.column_stack(
+            [signs * scale[:, None], errors * spread, shift + errors * _ROUNDING, np.ones(len(codes))]
+        )
         right = np.column_stack(
             [offsets @ self.rotation, np.linalg.norm(offsets, axis=1), np.ones(len(queries)), offsets @ self.centre]
         )

@@ -110,8 +110,8 @@ def _roots(corpus: Shingled, threshold: Fraction, tile_texts: int) -> DataFrame:
     first_round = stored(meetings(members, tile_texts, first_tile_only=True))
     roots = connected_components(_search(first_round, sets, threshold))
     unfinished = first_round.where("tiles > 1 and tile = right").join(roots, "node", "left")
-    second_round = meetings(stored(unfinished.select("block", "node", "size", F.col("root").alias("clique"))), tile_texts)
-    further = stored(_search(second_round, sets, threshold).select("node", "other"))
+    in_cliques = stored(unfinished.select("block", "node", "size", F.col("root").alias("clique")))
+    further = stored(_search(meetings(in_cliques, tile_texts), sets, threshold).select("node", "other"))
     return roots if further.isEmpty() else connected_components(further.union(roots))
 
 

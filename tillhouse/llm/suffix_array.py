@@ -19,7 +19,7 @@ _EDGE = 256
 
 
 class Repeat(NamedTuple):
-    """A string of ``length`` bytes that starts in ``column`` of exactly these ``rows``, and extends in neither direction."""
+    """``length`` bytes that start in ``column`` of exactly these ``rows``, and extend in neither direction."""
 
     column: int
     length: int

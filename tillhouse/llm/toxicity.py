@@ -135,7 +135,7 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
 
 
 def _evidence(in_toxic: Counter, in_ordinary: Counter, contrast: float) -> dict[str, float]:
-    """The log-likelihood ratio that each key is ``contrast`` times as frequent in toxic text, rather than as frequent."""
+    """Per key, the log-likelihood ratio of being ``contrast`` times as frequent in toxic text, against equally so."""
     share = (in_toxic.total() + 1) / (in_toxic.total() + in_ordinary.total() + 2)
     purity = contrast * share / (contrast * share + 1 - share)
     gain, loss = log(purity / share), log((1 - share) / (1 - purity))

@@ -60,8 +60,9 @@ def write_archives(
     rows make no files.
     """
     folder = _made_folder(pages.sparkSession, folder)
-    rows = pages.select(F.col("page_id").cast("bigint"), text_bytes("url").alias("url"), text_bytes("html").alias("body"))
-    rows = rows.withColumn("digest", F.sha2("body", 256))
+    rows = pages.select(
+        F.col("page_id").cast("bigint"), text_bytes("url").alias("url"), text_bytes("html").alias("body")
+    ).withColumn("digest", F.sha2("body", 256))
     groups = rows.where(F.length("body") >= revisit_bytes).groupBy("digest")
     repeated = groups.agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
     marked = rows.join(broadcast_if_small(stored(repeated), 128), "digest", "left")
@@ -143,8 +144,8 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid5(NAMESPACE_URL, f'{page_id}/{digest}').urn}>"
 
 
-def _capture_record(page_id: int | None, url: bytes, body: bytes, digest: str, first_id: int | None, date: str) -> bytes:
-    revisits = first_id not in (None, page_id)
+def _capture_record(page_id: int | None, url: bytes, body: bytes, digest: str, first: int | None, date: str) -> bytes:
+    revisits = first not in (None, page_id)
     fields = {
         "WARC-Type": "revisit" if revisits else "response",
         "WARC-Record-ID": _record_id(page_id, digest),
