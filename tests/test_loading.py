@@ -83,7 +83,8 @@ def test_the_typed_loader_takes_further_fields_from_the_inferred_schema(lake):
 
 
 def test_every_json_reader_refuses_debris_keeps_numbers_as_sent_and_takes_the_last_of_a_name(lake):
-    debris = ['{"regiao":"a"},{"regiao":"b"},{"regiao":"c"}]', '{"regiao":"a"},null,null] junk', '{"regiao":01}', "{1:2}"]
+    debris = ['{"regiao":"a"},{"regiao":"b"},{"regiao":"c"}]', '{"regiao":"a"},null,null] junk']
+    debris += ['{"regiao":01}', "{1:2}"]
     numbers = ["1.50", "1e2", "1e999", "-0", "12345678901234567890.123", '[1.0,{"a":2E+1},"3"]']
     lines = [*debris, *(f'{{"regiao": {text} }}' for text in numbers), '{"regiao":"a","regiao":"b \\" 1.0,"}']
     expected = [None] * len(debris) + sorted([*numbers, 'b " 1.0,'])
@@ -100,7 +101,8 @@ def test_every_json_reader_refuses_debris_keeps_numbers_as_sent_and_takes_the_la
     assert values(lake.read(tables.STOCK_FIELDS), "campo", "linhas", "numeros") == [("regiao", 7, 5)]
 
     payloads = [line.replace("regiao", "loja_id").encode() for line in lines]
-    log = stream_with(lake, "estoque_log", [log_record(n, "") | {"kafka_value": each} for n, each in enumerate(payloads)])
+    records = [log_record(offset, "") | {"kafka_value": payload} for offset, payload in enumerate(payloads)]
+    log = stream_with(lake, "estoque_log", records)
     bronze.load_log(lake, log)
     stock.set_aside_dead_letters(lake, log)
     assert values(lake.read(tables.LOG_RECORDS), "loja_id") == expected

@@ -120,7 +120,8 @@ def test_stock_events_of_all_sources_are_kept_once_or_quarantined(spark, lake):
         assert stock.clean_stock_events(lake, Landing.of(lake, "estoque"), log) == (5, 2)
     kept = [(None, "feed", "Sul")] * 2 + [("a", "log", None), ("b", "feed", "Sul"), ("c", "arquivo", "Sul")]
     assert values(lake.read(tables.STOCK_EVENTS), "evento_id", "origem", "regiao") == kept
-    assert values(lake.read(tables.STOCK_QUARANTINE), "origem", "motivo_reprovacao")[1] == ("feed", "operacao_conhecida")
+    refused = values(lake.read(tables.STOCK_QUARANTINE), "origem", "motivo_reprovacao")
+    assert refused[1] == ("feed", "operacao_conhecida")
 
 
 def test_expectations_count_and_keep_each_line_once(lake):

@@ -123,7 +123,8 @@ def test_a_constraint_outlasts_replacements_and_sessions_and_guards_every_write(
     table.replace_keeping(bad, F.col("id") > 0, ["id"] if partition_by else bad.columns, partition_by)
 
     reopened = Lakehouse(spark, lake.root, f"{lake.namespace}_again").table(NUMBERS)
-    writes = [reopened.append, reopened.replace, lambda rows, by: reopened.replace_keeping(rows, F.lit(True), ["id"], by)]
+    writes = [reopened.append, reopened.replace]
+    writes.append(lambda rows, by: reopened.replace_keeping(rows, F.lit(True), ["id"], by))
     if partition_by:
         writes.append(lambda rows, by: reopened.replace_where(rows, F.lit(True), by))
     for write in writes:

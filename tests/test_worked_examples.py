@@ -66,7 +66,8 @@ def test_regions_that_tie_are_ranked_by_code_point_and_replaced_reports_add_noth
 
 
 def test_a_balance_joins_spellings_changes_window_on_the_minute_and_may_be_negative(run):
-    moves = [movement(4.99, quantidade=2), movement(5, tipo="saida", quantidade=3, regiao=" SUL"), movement(5, tipo="x")]
+    moves = [movement(4.99, quantidade=2), movement(5, tipo="saida", quantidade=3, regiao=" SUL")]
+    moves.append(movement(5, tipo="x"))
     expected = [(1, "Sul", june(1), 2, 0, 2), (1, "Sul", june(1, 5), 0, 3, -1), (1, "Sul", june(1, 10), 0, 0, -1)]
     assert run(inventory.stock_running_balance, estoque=[*moves, movement(10, quantidade=None)]) == expected
 
@@ -99,7 +100,11 @@ def test_every_line_has_one_fate_and_every_layer_its_count(run):
             sale("invalid weather", regiao="Norte", valor="3"),
             sale("no weather", regiao="Nordeste", valor="4"),
         ],
-        "clima": [weather_report(), weather_report(regiao="Norte", umidade_pct=101), weather_report(FRIDAY, chuva_mm=-1.0)],
+        "clima": [
+            weather_report(),
+            weather_report(regiao="Norte", umidade_pct=101),
+            weather_report(FRIDAY, chuva_mm=-1.0),
+        ],
     }
     assert run(monitoring.source_file_quality, **feeds) == [("a.csv", 5, 2, 1, 2, 0, 0), ("b.csv", 1, 0, 0, 0, 1, 7)]
     gaps = [row[1:] for row in run(monitoring.weather_gaps, **feeds)]
@@ -128,7 +133,8 @@ def test_naive_forecasts_start_on_the_eighth_day_with_sales(run):
 
 
 def test_unreadable_values_are_told_from_missing_ones(run):
-    sales = [sale("A", quantidade=str(2**31), valor=None), sale("B", quantidade=str(2**31 - 1), data_venda="2026-02-30")]
+    sales = [sale("A", quantidade=str(2**31), valor=None)]
+    sales.append(sale("B", quantidade=str(2**31 - 1), data_venda="2026-02-30"))
     found = {field: counts for field, *counts in run(monitoring.sales_unreadable_values, vendas=sales)}
     faults = {"data_venda": [2, 0, 1], "quantidade": [2, 0, 1], "valor": [2, 1, 0]}
     assert found == {"cliente_id": [2, 0, 0], "produto_id": [2, 0, 0]} | faults
@@ -141,11 +147,12 @@ def test_audits_name_each_kind_of_damage_and_pass_resends_and_split_totals(run):
     def product_total(product: int | None, count: int, revenue: str) -> dict:
         return {"produto_id": product, "total_pedidos": count, "receita_total": Decimal(revenue)}
 
+    in_two_parts = [product_total(7, 1, "1")] * 2
     extract = {
         "vendas_stored": orders(1, 1, 2, 3, 4, 5, None),
         "quarentena_stored": orders(3, 5, 5, None),
         "fato_stored": orders(1, 3, produto_id=7, valor=Decimal(1)) + orders(4, 4, 6, valor=Decimal(1)),
-        "kpi_produto_stored": [*[product_total(7, 1, "1")] * 2, product_total(None, 3, "2.99"), product_total(8, 1, "5")],
+        "kpi_produto_stored": [*in_two_parts, product_total(None, 3, "2.99"), product_total(8, 1, "5")],
         "dim_produto_stored": [{"produto_id": product} for product in (7, 7, 8)],
     }
     assert [(row[0], row[-1]) for row in run(audits.stored_order_faults, **extract)] == [

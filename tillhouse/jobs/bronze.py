@@ -141,7 +141,8 @@ def load_json(
             _remember_names(table, {column: name for name, column in columns.items() if column != name})
             if wider := {column: kind for column, kind in types.items() if kept.get(column, kind) != kind}:
                 table.retype(wider)
-            fields = [json_value(F.col("record")[name], types[column]).alias(column) for name, column in columns.items()]
+            record = F.col("record")
+            fields = [json_value(record[name], types[column]).alias(column) for name, column in columns.items()]
             table.append_once(_stamped(records.select(*fields, "source_file", "landed_ts"), arrivals), batch)
 
     return for_each_batch(stream_lines(table.lake.spark, folder), table, load, every)

@@ -45,7 +45,8 @@ def product_days(enriched: DataFrame) -> DataFrame:
 def per_product_from_days(days: DataFrame) -> DataFrame:
     """:func:`per_product`, added up from :func:`product_days`."""
     measures = ("total_pedidos", "total_unidades", "receita_total")
-    return days.groupBy("produto_id").agg(*[F.sum(name).cast(days.schema[name].dataType).alias(name) for name in measures])
+    sums = [F.sum(name).cast(days.schema[name].dataType).alias(name) for name in measures]
+    return days.groupBy("produto_id").agg(*sums)
 
 
 def _product_totals() -> list[Column]:

@@ -89,7 +89,9 @@ def advanced_levels(news: DataFrame, shelves: DataFrame, history: DataFrame) ->
 
 
 def _count(time: str, event: str, level: Column) -> Column:
-    return F.struct(F.col(time).alias("evento_ts"), F.col(event).alias("evento_id"), level.cast("bigint").alias("level"))
+    """A level at a point in the order of events."""
+    point = F.col(time).alias("evento_ts"), F.col(event).alias("evento_id")
+    return F.struct(*point, level.cast("bigint").alias("level"))
 
 
 def _is(kind: str) -> Column:

@@ -139,4 +139,5 @@ FROM (SELECT evento_id, evento_ts, loja_id, produto_id, {region("regiao")} AS re
 WHERE evento_ts IS NOT NULL AND produto_id IS NOT NULL AND quantidade IS NOT NULL
   AND operacao IN ('entrada', 'saida', 'contagem', 'reposicao', 'venda')
 QUALIFY evento_id IS NULL OR 1 = row_number() OVER (PARTITION BY evento_id
-    ORDER BY chegada_ts, origem, evento_ts, loja_id NULLS FIRST, produto_id, regiao NULLS FIRST, operacao, quantidade)"""
+    ORDER BY chegada_ts, origem, evento_ts, loja_id NULLS FIRST, produto_id, regiao NULLS FIRST,
+             operacao, quantidade)"""

@@ -84,6 +84,6 @@ counts AS (
 SELECT passo, violacoes, violacoes = 0 AS aceito, passo >= 3 OR old_bad = 0 AS restrita, linhas
 FROM (SELECT old_bad, unnest([1, 2, 3, 4, 5, 6, 7, 8]) AS passo,
              unnest([old_bad, 0, 0, 0, new_bad, 0, recent_bad, old_bad + new_bad]) AS violacoes,
-             unnest([old_bad + old_good, old_good, old_good, old_good, if(new_bad = 0, good, old_good), good, good, good])
-                 AS linhas
+             unnest([old_bad + old_good, old_good, old_good, old_good,
+                     if(new_bad = 0, good, old_good), good, good, good]) AS linhas
       FROM counts)"""
