@@ -5,7 +5,9 @@ Put each set's shingles in one global order, rarest first. Two sets with a Jacca
 it, and a text joins the blocks of those first shingles. Similar texts therefore share a block,
 near copies join only one or two, and a text with enough shingles of its own joins none.
 
-A shingle and a text (``node``) are each known by a 64-bit hash.
+A shingle and a text (``node``) are each known by a 64-bit hash. To rank the shingles, a posting
+packs the top of one (``code``) and the bottom of the other (``tag``) into eight bytes. Where codes
+or tags collide, texts join more blocks than they need, and the search there still counts exactly.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from tillhouse.llm.frames import DOCUMENT_KEY, broadcast_if_small, keyed_texts,
 from tillhouse.llm.hashing import Words, run_hashes, with_words
 from tillhouse.llm.tasks import chunks, map_rows
 
+_TAG_BITS = 38
+_TAG_MASK = (1 << _TAG_BITS) - 1
 _BUCKET_POSTINGS = 1_000_000
 _COMMON_PROBES = 8
 _COMMON_SHINGLES = 500_000
@@ -31,24 +35,24 @@ _COMMON_RANK = 1 << 40
 
 
 class _Common(NamedTuple):
-    """Shingles whose inverted list could overwhelm one task, sorted, with a rank and a block for each.
+    """The sorted codes of shingles whose inverted list could overwhelm one task, with a rank and a block for each.
 
     Any order and any blocks give the same links, so estimating these costs no exactness.
     """
 
-    shingles: np.ndarray
+    codes: np.ndarray
     ranks: np.ndarray
     blocks: np.ndarray
 
-    def find(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where common shingles stand among the given ones, and where in this table."""
-        places = np.searchsorted(self.shingles, shingles)
-        found = np.flatnonzero((places < len(self.shingles)) & (np.append(self.shingles, 0)[places] == shingles))
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where common codes stand among the given ones, and where in this table."""
+        places = np.searchsorted(self.codes, codes)
+        found = np.flatnonzero((places < len(self.codes)) & (np.append(self.codes, 0)[places] == codes))
         return found, places[found]
 
 
 class Shingled:
-    """A corpus as sets of ``length``-word shingles. ``documents`` has each row's ``doc``, ``node`` and ``n_shingles``."""
+    """A corpus as sets of shingles. ``documents`` has each row's ``doc``, ``node`` and ``n_shingles``."""
 
     def __init__(self, docs: DataFrame, length: int):
         if length < 1:
@@ -58,21 +62,23 @@ class Shingled:
             for doc, words in with_words(rows):
                 shingles = _shingle_set(words, length)
                 probes = shingles[[doc["version"] % len(shingles), 0]].tolist() if len(shingles) else (None, None)
-                yield doc, doc["version"], len(shingles), *probes
+                yield doc, doc["version"], len(shingles), np.count_nonzero(~_changes(shingles >> _TAG_BITS)), *probes
 
         texts = keyed_texts(docs)
-        schema = f"doc {DOCUMENT_KEY}, node bigint, n_shingles bigint, probe bigint, least bigint"
+        schema = f"doc {DOCUMENT_KEY}, node bigint, n_shingles bigint, collisions bigint, probe bigint, least bigint"
         self.documents = stored(map_rows(texts, measure, schema))
         self._texts = texts.select(F.col("doc.version").alias("node"), "text")
         self._length = length
 
     def blocks(self, threshold: Fraction) -> DataFrame:
         """Rows of (``block``, ``node``, ``n_shingles``) such that any two texts this similar share a block."""
-        shares = self._shared_shingles().groupBy("node", "rank", "block").agg(F.sum("shingles").alias("shingles"))
-        backwards = Window.partitionBy("node").orderBy(F.desc("rank"), F.desc("block"))
-        tails = shares.withColumn("from_here", F.sum("shingles").over(backwards))
-        sized = tails.join(self.documents.select("node", "n_shingles").distinct(), "node")
-        early = sized.where(F.col("from_here") * threshold.denominator >= F.col("n_shingles") * threshold.numerator)
+        shares = self._shared_codes().groupBy("tag", "rank", "block").agg(F.sum("codes").alias("codes"))
+        backwards = Window.partitionBy("tag").orderBy(F.desc("rank"), F.desc("block"))
+        tails = shares.withColumn("from_here", F.sum("codes").over(backwards))
+        texts = self.documents.select("node", "n_shingles", "collisions").distinct()
+        sized = tails.join(texts.withColumn("tag", F.col("node").bitwiseAND(_TAG_MASK)), "tag")
+        reachable = F.col("from_here") + F.col("collisions")
+        early = sized.where(reachable * threshold.denominator >= F.col("n_shingles") * threshold.numerator)
         return stored(early.select("block", "node", "n_shingles").distinct())
 
     def sets(self, nodes: DataFrame) -> DataFrame:
@@ -85,10 +91,10 @@ class Shingled:
         texts = self._texts.join(broadcast_if_small(nodes.select("node")), "node", "left_semi")
         return stored(map_rows(texts, pack, "node bigint, shingles binary").dropDuplicates(["node"]))
 
-    def _shared_shingles(self) -> DataFrame:
-        """Per text, how many of its shingles have each rank (the length of their inverted list) and block.
+    def _shared_codes(self) -> DataFrame:
+        """Per text, how many of its codes have each rank (the length of their inverted list) and block.
 
-        Postings travel in packed parcels, one per batch of texts and bucket of shingles. Those of common
+        Postings travel in parcels, one per batch of texts and bucket of shingles. Those of common
         shingles are dealt by text instead, which spreads their lists over all buckets.
         """
         context, length = self._texts.sparkSession.sparkContext, self._length
@@ -97,15 +103,14 @@ class Shingled:
         common = self._common_shingles()
 
         def deal(rows):
-            for batch in chunks(_distinct_sets(rows, length), 2 * _BUCKET_POSTINGS, lambda row: len(row[1]) + 32):
+            for batch in chunks(_distinct_sets(rows, length), _BUCKET_POSTINGS, lambda row: len(row[1]) + 32):
                 yield from _parcels(batch, buckets, common)
 
         def invert(parcels: pa.Table) -> pa.Table:
-            shingles, nodes = (np.frombuffer(b"".join(parcels[name].to_pylist()), np.int64) for name in (1, 2))
-            return _invert(shingles, nodes, common)
+            return _invert(np.frombuffer(b"".join(parcels["postings"].to_pylist()), np.int64), common)
 
-        parcels = map_rows(self._texts, deal, "bucket int, shingles binary, nodes binary")
-        return parcels.groupBy("bucket").applyInArrow(invert, "node bigint, rank bigint, block bigint, shingles bigint")
+        parcels = map_rows(self._texts, deal, "bucket int, postings binary")
+        return parcels.groupBy("bucket").applyInArrow(invert, "tag bigint, rank bigint, block bigint, codes bigint")
 
     def _common_shingles(self) -> _Common:
         """Every text names one random shingle. The block of one that many name is their usual least hash."""
@@ -114,7 +119,7 @@ class Shingled:
         named = votes.agg(F.sum("count").alias("probes"), F.max_by("least", "count").alias("block"))
         top = named.where(F.col("probes") >= _COMMON_PROBES).orderBy(F.desc("probes")).limit(_COMMON_SHINGLES)
         shingles, probes, blocks = np.array(sorted(top.collect()), np.int64).reshape(-1, 3).T
-        return _Common(shingles.copy(), probes + _COMMON_RANK, blocks.copy())
+        return _Common(shingles >> _TAG_BITS, probes + _COMMON_RANK, blocks.copy())
 
 
 def _shingle_set(words: Words, length: int) -> np.ndarray:
@@ -142,33 +147,27 @@ def _distinct_sets(rows: Iterable[tuple[int, bytes]], length: int) -> Iterator[t
     return ((node, _shingle_set(words, length)) for node, words in with_words(first_copies()))
 
 
-def _parcels(sets: list[tuple[int, np.ndarray]], buckets: int, common: _Common) -> Iterator[tuple[int, bytes, bytes]]:
+def _parcels(sets: list[tuple[int, np.ndarray]], buckets: int, common: _Common) -> Iterator[tuple[int, bytes]]:
     shingles = np.concatenate([each for _, each in sets])
-    nodes = np.repeat(np.array([node for node, _ in sets], np.int64), [len(each) for _, each in sets])
-    bucket = shingles % buckets
-    spread, _ = common.find(shingles)
-    bucket[spread] = nodes[spread] % buckets
+    tags = np.repeat(np.array([node & _TAG_MASK for node, _ in sets]), [len(each) for _, each in sets])
+    postings, bucket = (shingles & ~_TAG_MASK) | tags, shingles % buckets
+    spread, _ = common.find(shingles >> _TAG_BITS)
+    bucket[spread] = tags[spread] % buckets
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
     for part in np.split(order, np.flatnonzero(_changes(bucket[order])))[1:]:
-        yield int(bucket[part[0]]), shingles[part].tobytes(), nodes[part].tobytes()
-
-
-def _invert(shingles: np.ndarray, nodes: np.ndarray, common: _Common) -> pa.Table:
-    order = np.argsort(shingles)
-    shingles = shingles[order]
-    # Most shingles occur once; dropping them first makes the two-key sort cheap.
-    shared = ~(_changes(shingles) & _changes(shingles[::-1])[::-1])
-    shared[common.find(shingles)[0]] = True
-    shingles, nodes = shingles[shared], nodes[order[shared]]
-    nodes = nodes[np.lexsort((nodes, shingles))]
-    distinct = _changes(shingles) | _changes(nodes)
-    shingles, nodes = shingles[distinct], nodes[distinct]
-
-    heads = np.flatnonzero(_changes(shingles))
-    lengths = np.diff(heads, append=len(shingles))
-    ranks, blocks = np.repeat(lengths, lengths), np.repeat(nodes[heads], lengths)
-    found, places = common.find(shingles)
+        yield int(bucket[part[0]]), postings[part].tobytes()
+
+
+def _invert(postings: np.ndarray, common: _Common) -> pa.Table:
+    postings = np.sort(postings)
+    postings = postings[_changes(postings)]
+    codes, tags = postings >> _TAG_BITS, postings & _TAG_MASK
+    heads = np.flatnonzero(_changes(codes))
+    lengths = np.diff(heads, append=len(codes))
+    ranks, blocks = lengths.copy(), tags[heads]
+    found, places = common.find(codes[heads])
     ranks[found], blocks[found] = common.ranks[places], common.blocks[places]
-    postings = pa.table({"node": nodes, "rank": ranks, "block": blocks}).filter(ranks > 1)
-    counts = postings.group_by(postings.column_names, use_threads=False).aggregate([([], "count_all")])
-    return counts.rename_columns({"count_all": "shingles"})
+    ranks, blocks = np.repeat(ranks, lengths), np.repeat(blocks, lengths)
+    shared = pa.table({"tag": tags, "rank": ranks, "block": blocks}).filter(ranks > 1)
+    counts = shared.group_by(shared.column_names, use_threads=False).aggregate([([], "count_all")])
+    return counts.rename_columns({"count_all": "codes"})
