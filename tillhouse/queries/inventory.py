@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.jobs import setup, tables
 from tillhouse.jobs import stock as streams
 from tillhouse.operators.matching import join_on_identity
-from tillhouse.plans import stock
+from tillhouse.plans import stock, stores
 from tillhouse.queries.replay import FEEDS_END, land, land_with_times, periods, valid_orders
 from tillhouse.sources.archive import Archive
 from tillhouse.storage.lakehouse import Lakehouse
@@ -94,7 +94,7 @@ def stock_log_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_events_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each store event of the log once, as first received."""
-    return _with_store_events(spark, folder).read(tables.STORE_EVENTS)
+    return _with_store_events(spark, folder).read(tables.STORE_EVENTS).select(*stores.EVENT_COLUMNS)
 
 
 def store_windows_stream(spark: SparkSession, folder: str) -> DataFrame:
