@@ -6,6 +6,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.decontamination import drop_contaminated
@@ -13,8 +15,9 @@ from tillhouse.llm.frames import read_table, stored
 from tillhouse.llm.jaccard import drop_near_duplicates
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.queries import SHARDS, SOURCE_WEIGHTS, toxicity_model
-from tillhouse.llm.sharding import assign_shards
+from tillhouse.llm.sharding import assign_shards, write_shards
 from tillhouse.llm.toxicity import drop_toxic
+from tillhouse.session import build_session
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into shuffled training shards.")
+    parser.add_argument("corpus", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="a new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.corpus), options.shards)
+
+
+if __name__ == "__main__":
+    main()
