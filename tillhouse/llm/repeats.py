@@ -138,7 +138,7 @@ def _shared_segments(texts: DataFrame, min_bytes: int) -> DataFrame:
     shared = stored(segments.groupBy("anchor").count().where("count > 1").select("anchor"))
     chosen = segments.join(broadcast_if_small(shared, 32), "anchor", "left_semi")
     wanted = stored(chosen.groupBy("doc").agg(F.collect_set(F.struct(*fields)).alias("wanted")))
-    marked = texts.join(broadcast_if_small(wanted, 64 + 48 * F.size("wanted")), "doc")
+    marked = texts.join(wanted, "doc")
     fetched = map_rows(marked, fetch, f"doc {DOCUMENT_KEY}, start int, anchor bigint, lead int, content binary")
     return stored(fetched.withColumn("variant", F.xxhash64("content")))
 
