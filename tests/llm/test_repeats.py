@@ -66,6 +66,15 @@ def test_a_group_lists_every_occurrence_of_its_repeat(spark):
         assert sorted(found) == places and len(places) > 1 and len(repeat) >= 30
 
 
+def test_a_repeat_of_many_segments_is_one_group(spark):
+    passage = prose(1, 900)
+    texts = [f"a{passage}b", f"cc{passage}d{passage}", passage]
+    found = repeat_groups(table(spark, enumerate(texts))).collect()
+    size = len(passage.encode())
+    assert len({row.repeat_id for row in found}) == 1
+    assert sorted(row[1:] for row in found) == [(size, 0, 1), (size, 1, 2), (size, 1, size + 3), (size, 2, 0)]
+
+
 @given(st.lists(st.tuples(st.integers(0, 1), st.integers(0, 3), st.text("ab\x00", min_size=1, max_size=9)), min_size=1))
 @settings(deadline=None, database=None)
 def test_the_interval_scan_finds_exactly_the_maximal_repeats(rows):

@@ -45,10 +45,10 @@ _STRIDES = (64, 8, 1)
 
 
 def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_segments: int = BUCKET_SEGMENTS) -> DataFrame:
-    """Every occurrence (``doc_id``, byte ``start``) of every repeat (``repeat_id``, ``length``) of ``min_bytes`` or more.
+    """Each maximal repeat (``repeat_id``, ``length``) with all its occurrences (``doc_id``, byte ``start``).
 
-    A repeat is maximal within the segments that hold it. One that is longer than a segment, at most
-    twice ``min_bytes``, comes as a chain of overlapping groups, each with all of its occurrences.
+    Where a stretch of a repeat occurs in further places too, that stretch is a group of its own, and
+    the longer repeat may be listed as the parts around it. Together the groups cover every repeated byte.
     """
 
     def occurrences(repeats: Iterable[Repeat], _: int) -> Iterator[tuple[int, int, int]]:
@@ -56,12 +56,9 @@ def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_segments:
 
     found = _scan(docs, min_bytes, bucket_segments, occurrences)
     length = F.col("until") - F.col("since")
-    return found.select(
-        F.xxhash64(F.substring("content", F.col("since") + 1, length)).alias("repeat_id"),
-        length.alias("length"),
-        "doc.doc_id",
-        (F.col("start") + F.col("since")).alias("start"),
-    )
+    piece = F.xxhash64(F.substring("content", F.col("since") + 1, length)).alias("piece")
+    pieces = found.select(piece, length.alias("length"), "doc", (F.col("start") + F.col("since")).alias("start"))
+    return _stitched(stored(pieces), min_bytes)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_segments: int = BUCKET_SEGMENTS) -> DataFrame:
@@ -93,6 +90,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_segments:
     return unpacked(marked, spans=or_no_spans("spans"), kept=kept)
 
 
+def _stitched(pieces: DataFrame, min_bytes: int) -> DataFrame:
+    """Join the repeats of neighbouring segments whose occurrences lie at the same distances from each other."""
+    heads = pieces.groupBy("piece").agg(F.min(F.struct("doc", "start")).alias("head"))
+    layout = F.sum(F.xxhash64("doc", F.col("start") - F.col("head.start")).cast("decimal(20,0)")).alias("layout")
+    groups = pieces.join(heads, "piece").groupBy("piece", "length", "head.doc", "head.start").agg(layout)
+    window_starts = stored(groups.withColumn("end", F.col("start") + F.col("length") - min_bytes + 1))
+    runs = merge_spans(window_starts, "layout", "doc").select("layout", "doc", F.inline("spans"))
+    openings = runs.join(window_starts.drop("end"), ["layout", "doc", "start"])
+    lengths = openings.select("piece", (F.col("end") - F.col("start") + min_bytes - 1).alias("length"))
+    whole = pieces.drop("length").join(lengths, "piece")
+    return whole.select(F.col("piece").alias("repeat_id"), "length", "doc.doc_id", "start")
+
+
 def _scan(
     docs: DataFrame,
     min_bytes: int,
