@@ -52,11 +52,16 @@ def test_splitting_crowded_buckets_changes_nothing(spark, length):
     rng = random.Random(length)
     middle = "".join(rng.choices("ab", k=length - 4))
     rows = [(n, "".join([*rng.choices("abc", k=n % 9), middle, *rng.choices("abc", k=n % 7)])) for n in range(150)]
+    rows += [(150 + n, f"{n}{middle[: n % 4 + 1] * 90}{n}") for n in range(20)]
     assert removed(spark, rows, min_bytes=length, bucket_segments=2) == by_counting_windows(rows, length)
 
 
+def test_a_megabyte_of_one_letter_is_one_span(spark):
+    assert removed(spark, [(1, f"<{'a' * 10**6}>")]) == {(1, b"<>", 1): 1}
+
+
 def test_a_group_lists_every_occurrence_of_its_repeat(spark):
-    texts = [edited(prose(1, 40), seed, seed % 3).encode() for seed in range(12)]
+    texts = [edited(prose(1, 40), seed, seed % 3).encode() for seed in range(12)] + [b"xy" * 40]
     groups = defaultdict(list)
     for row in repeat_groups(table(spark, enumerate(text.decode() for text in texts)), min_bytes=30).collect():
         groups[row.repeat_id, texts[row.doc_id][row.start : row.start + row.length]].append((row.doc_id, row.start))

@@ -57,7 +57,8 @@ def repeat_groups(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_segments:
     found = _scan(docs, min_bytes, bucket_segments, occurrences)
     length = F.col("until") - F.col("since")
     piece = F.xxhash64(F.substring("content", F.col("since") + 1, length)).alias("piece")
-    pieces = found.select(piece, length.alias("length"), "doc", (F.col("start") + F.col("since")).alias("start"))
+    starts = F.expr("explode(sequence(start + since, start + since + (times - 1) * period, period))")
+    pieces = found.select(piece, length.alias("length"), "doc", starts.alias("start"))
     return _stitched(stored(pieces), min_bytes)
 
 
@@ -82,7 +83,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_segments:
         return pa.array([cut(text.as_py() or b"", each) for text, each in zip(texts, ranges)], pa.binary())
 
     found = _scan(docs, min_bytes, bucket_segments, extents)
-    ranges = found.selectExpr("doc", "start + since as start", "start + until as end")
+    ranges = found.selectExpr("doc", "start + since as start", "start + until + (times - 1) * period as end")
     spans = broadcast_if_small(stored(merge_spans(ranges, "doc")), 64 + 32 * F.size("spans"))
     marked = packed(docs, doc=document_key()).join(spans, "doc", "left")
     text, touched = text_bytes("row.text"), F.col("spans").isNotNull()
@@ -125,36 +126,39 @@ def _scan(
                     yield anchors[row], variants[row], start - columns[row], end - columns[row]
 
     segments = _in_bounded_buckets(_shared_segments(keyed_texts(docs), min_bytes), min_bytes, bucket_segments)
-    variants = segments.groupBy("anchor", "variant", "lead", "content").count()
+    variants = segments.groupBy("anchor", "variant", "lead", "content").sum("times")
     buckets = variants.repartition("anchor").sortWithinPartitions("anchor")
     ranges = map_rows(buckets, search, "anchor bigint, variant bigint, since int, until int")
     return segments.join(ranges, ["anchor", "variant"])
 
 
 def _shared_segments(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """The segments whose ``anchor`` occurs more than once. It lies ``lead`` bytes into their ``content``."""
+    """The segments whose ``anchor`` occurs more than once. It lies ``lead`` bytes into their ``content``.
+
+    In periodic text a segment comes several ``times`` in a row, ``period`` bytes apart, and is still one row.
+    """
 
     def divide(rows):
         return ((doc, *_segments(text, min_bytes)) for doc, text in rows if len(text) >= min_bytes)
 
     def fetch(rows):
         for doc, text, wanted in rows:
-            for each in wanted:
-                yield doc, each["start"], each["anchor"], each["lead"], text[each["start"] : each["end"]]
+            for anchor, lead, start, end, times in map(dict.values, wanted):
+                yield doc, start, times, end - start - min_bytes + 1, anchor, lead, text[start:end]
 
-    fields = ("anchor", "lead", "start", "end")
-    schema = f"doc {DOCUMENT_KEY}, anchor array<bigint>, lead array<int>, start array<int>, end array<int>"
+    fields = ("anchor", "lead", "start", "end", "times")
+    schema = f"doc {DOCUMENT_KEY}, anchor array<bigint>" + "".join(f", {name} array<int>" for name in fields[1:])
     segments = stored(map_rows(texts, divide, schema)).select("doc", F.inline(F.arrays_zip(*fields)))
-    shared = stored(segments.groupBy("anchor").count().where("count > 1").select("anchor"))
+    shared = stored(segments.groupBy("anchor").agg(F.sum("times").alias("count")).where("count > 1").select("anchor"))
     chosen = segments.join(broadcast_if_small(shared, 32), "anchor", "left_semi")
     wanted = stored(chosen.groupBy("doc").agg(F.collect_set(F.struct(*fields)).alias("wanted")))
     marked = texts.join(wanted, "doc")
-    fetched = map_rows(marked, fetch, f"doc {DOCUMENT_KEY}, start int, anchor bigint, lead int, content binary")
-    return stored(fetched.withColumn("variant", F.xxhash64("content")))
+    schema = f"doc {DOCUMENT_KEY}, start int, times int, period int, anchor bigint, lead int, content binary"
+    return stored(map_rows(marked, fetch, schema).withColumn("variant", F.xxhash64("content")))
 
 
-def _segments(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The anchor, lead, start and end of each run of windows that choose the same anchor."""
+def _segments(text: bytes, min_bytes: int) -> list[np.ndarray]:
+    """The anchor, lead, start, end and times of each run of windows that choose the same anchor."""
     anchor_bytes = 1 << max((min_bytes // 4).bit_length() - 1, 0)
     windows, parts = len(text) - min_bytes + 1, []
     for offset in range(0, windows, _HASHED_BYTES):
@@ -164,8 +168,14 @@ def _segments(text: bytes, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.n
         parts.append((hashes[chosen[firsts]].view(np.int64), chosen[firsts] + offset, firsts + offset))
     anchors, places, starts = map(np.concatenate, zip(*parts))
     new = np.diff(places, prepend=-1) != 0
-    ends = np.append(starts[new][1:], windows) + min_bytes - 1
-    return anchors[new], *(values.astype(np.int32) for values in ((places - starts)[new], starts[new], ends))
+    anchors, leads, starts = anchors[new], (places - starts)[new], starts[new]
+    ends = np.append(starts[1:], windows) + min_bytes - 1
+
+    differs = np.ones(len(starts), bool)
+    for row in np.flatnonzero(anchors[1:] == anchors[:-1]):
+        differs[row + 1] = text[starts[row] : ends[row]] != text[starts[row + 1] : ends[row + 1]]
+    times = np.diff(np.flatnonzero(differs), append=len(starts))
+    return [anchors[differs], *np.array([leads[differs], starts[differs], ends[differs], times], np.int32)]
 
 
 def _string_hashes(data: bytes, length: int) -> np.ndarray:
@@ -201,6 +211,8 @@ def _split(segments: DataFrame, min_bytes: int, stride: int) -> DataFrame:
     first, last = F.greatest(core - stride + 1, F.lit(0)), F.least(core, last_window)
     pieces = segments.withColumn("run", F.explode(runs)).select(
         "doc",
+        "times",
+        "period",
         (F.col("start") + first).alias("start"),
         F.xxhash64("anchor", "run", F.substring("content", core + 1, min_bytes - stride + 1)).alias("anchor"),
         (F.col("lead") - first).alias("lead"),
