@@ -99,10 +99,17 @@ def test_a_partition_swap_that_fails_at_any_step_leaves_exactly_the_old_rows(spa
                 pass
         restarted = Lakehouse(spark, lake.root, f"{lake.namespace}_{step}")
         assert values(spark.table(table.name), "id", "part") == values(restarted.read(NUMBERS), "id", "part") == old
-    assert step == 5
+    assert step == 7
     assert values(spark.table(table.name), "id", "part") == new
 
 
+def test_a_new_handle_leaves_a_current_catalog_entry_alone(spark, lake, table, monkeypatch):
+    table.replace(by_parity(spark.range(2)), ["parity"])
+    table.append(by_parity(spark.range(2, 3)), ["parity"])
+    monkeypatch.delattr(catalog, "_repoint")
+    assert values(Lakehouse(spark, lake.root, lake.namespace).read(NUMBERS), "id") == [0, 1, 2]
+
+
 def test_a_dropped_partition_does_not_return_with_an_append(spark, table):
     table.append(by_parity(spark.range(2)), ["parity"])
     table.replace_where(by_parity(spark.range(0)), F.col("parity") == 0, ["parity"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -48,6 +49,12 @@ class Definition:
         """The names as the catalog lists them, with the partition columns last."""
         return [name for name in self.columns if name not in self.partition_by] + self.partition_by
 
+    @property
+    def fingerprint(self) -> str:
+        """Kept with a partitioned table's catalog entry while that is complete, so that other sessions can trust it."""
+        layout = [self.location, self.columns, self.column_order, self.partitions]
+        return hashlib.sha256(json.dumps(layout, sort_keys=True).encode()).hexdigest()
+
 
 def sql_text(value: str | None) -> str:
     """A SQL string literal."""
@@ -82,9 +89,12 @@ def register(spark: SparkSession, name: str, spec: TableSpec, definition: Defini
     if not spark.catalog.tableExists(name):
         _create(spark, name, spec, definition)
         return
-    if known is None and not definition.partition_by:
+    if known is None:
         entry = describe(spark, name)
-        known = Definition(entry["location"], dict(spark.table(name).dtypes), entry.get("partition_columns", []))
+        if not definition.partition_by:
+            known = Definition(entry["location"], dict(spark.table(name).dtypes), entry.get("partition_columns", []))
+        elif entry["table_properties"].get("layout") == definition.fingerprint:
+            return
     if known is None or not _altered(spark, name, known, definition):
         if describe(spark, name)["type"] != "EXTERNAL":
             raise ValueError(f"{name} has other columns than {definition.columns}, and dropping it would lose data")
@@ -105,7 +115,7 @@ def _create(spark: SparkSession, name: str, spec: TableSpec, definition: Definit
     if spec.managed:
         # A location in CREATE TABLE would make the table external.
         spark.sql(f"ALTER TABLE {name} SET {location}")
-    _repoint(spark, name, {}, definition.partitions)
+    _repoint(spark, name, {}, definition)
 
 
 def _altered(spark: SparkSession, name: str, known: Definition, definition: Definition) -> bool:
@@ -120,12 +130,15 @@ def _altered(spark: SparkSession, name: str, known: Definition, definition: Defi
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_ddl(added)})")
     if moved:
         spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(definition.location)}")
-    _repoint(spark, name, known.partitions, definition.partitions)
+    _repoint(spark, name, known.partitions, definition)
     return True
 
 
-def _repoint(spark: SparkSession, name: str, old: Mapping[str, str], new: Mapping[str, str]) -> None:
+def _repoint(spark: SparkSession, name: str, old: Mapping[str, str], definition: Definition) -> None:
     """Add, move and drop partitions. Their table is external, so no file is touched."""
+    new = definition.partitions
+    if not definition.partition_by:
+        return
 
     def partition(path: str) -> str:
         return f"PARTITION ({', '.join(f'{key} = {sql_text(value)}' for key, value in partition_values(path).items())})"
@@ -133,12 +146,15 @@ def _repoint(spark: SparkSession, name: str, old: Mapping[str, str], new: Mappin
     def location(path: str) -> str:
         return f"LOCATION {sql_text(f'{new[path]}/{path}')}"
 
+    if old:
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (layout = 'changing')")
     if added := [f"{partition(path)} {location(path)}" for path in new if path not in old]:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
     for path in (path for path in new if old.get(path, new[path]) != new[path]):
         spark.sql(f"ALTER TABLE {name} {partition(path)} SET {location(path)}")
     if dropped := [partition(path) for path in old if path not in new]:
         spark.sql(f"ALTER TABLE {name} DROP {', '.join(dropped)}")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (layout = '{definition.fingerprint}')")
 
 
 def _ddl(columns: Mapping[str, str]) -> str:
