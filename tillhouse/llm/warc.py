@@ -153,7 +153,7 @@ def _capture_record(page_id: int | None, url: bytes, body: bytes, digest: str, f
         "WARC-Target-URI": quote(url, _URI_PUNCTUATION) or "about:blank",
         "WARC-Payload-Digest": f"sha256:{digest}",
         "WARC-Profile": _REVISIT_PROFILE if revisits else None,
-        "WARC-Refers-To": _record_id(first_id, digest) if revisits else None,
+        "WARC-Refers-To": _record_id(first, digest) if revisits else None,
         "Page-ID": page_id,
         "Content-Type": "application/http;msgtype=response",
     }
