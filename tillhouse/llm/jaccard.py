@@ -68,7 +68,7 @@ def similar_pairs(
     """
     corpus, exact = Shingled(docs, shingle_words), _exactly(threshold)
     members = _members(corpus, exact)
-    links = _search(meetings(members, tile_texts), corpus.sets(members), exact, every_link=True).distinct()
+    links = _search(stored(meetings(members, tile_texts)), corpus.sets(members), exact, every_link=True).distinct()
     names = corpus.documents.groupBy("node").agg(F.min("doc").alias("doc"))
     named = links.join(names, "node").join(names.toDF("other", "partner"), "other")
     return named.select(
@@ -111,7 +111,7 @@ def _roots(corpus: Shingled, threshold: Fraction, tile_texts: int) -> DataFrame:
     roots = connected_components(_search(first_round, sets, threshold))
     unfinished = first_round.where("tiles > 1 and tile = right").join(roots, "node", "left")
     in_cliques = stored(unfinished.select("block", "node", "size", F.col("root").alias("clique")))
-    further = stored(_search(meetings(in_cliques, tile_texts), sets, threshold).select("node", "other"))
+    further = stored(_search(stored(meetings(in_cliques, tile_texts)), sets, threshold).select("node", "other"))
     return roots if further.isEmpty() else connected_components(further.union(roots))
 
 
@@ -120,7 +120,8 @@ def _search(invited: DataFrame, sets: DataFrame, threshold: Fraction, every_link
         links = _links(meeting, threshold, every_link)
         return pa.Table.from_pylist([dict(zip(_LINK.names, link)) for link in links], _LINK)
 
-    grouped = invited.join(sets, "node").groupBy(*MEETING)
+    # Meetings differ a hundredfold in size, which ranges even out and hashing would not.
+    grouped = sets.join(broadcast_if_small(invited, 128), "node").repartitionByRange(*MEETING).groupBy(*MEETING)
     return grouped.applyInArrow(search, "node bigint, other bigint, similarity double")
 
 
