@@ -1,7 +1,7 @@
 """Passages that documents share, word for word or with edits: seed, chain, align.
 
-1. A document's seeds are minimizers of its word k-mers. A join pairs every occurrence of a seed with
-   its first one in the corpus, so a passage in a million documents makes a million pairs, not their square.
+1. Exact copies are set aside. A document's seeds are minimizers of its word k-mers, and a join pairs each
+   with its first occurrence, so a passage in a million documents makes a million pairs, not their square.
 2. The matches of each pair are chained with gap costs, and long chains are aligned on the words.
 
 A frequent seed may first occur in a document that has only a scrap of the passage. Stretches with
@@ -42,7 +42,7 @@ from tillhouse.llm.hashing import Words, minimizers, run_hashes, with_words
 from tillhouse.llm.spans import SPANS, cut, merge_spans, or_no_spans
 from tillhouse.llm.tasks import map_rows
 
-_SEEDS = f"doc {DOCUMENT_KEY}, seed array<bigint>, start array<int>"
+_SEEDS = f"doc {DOCUMENT_KEY}, n_words int, seed array<bigint>, start array<int>"
 _RANGES = f"doc {DOCUMENT_KEY}, start int, end int, source {DOCUMENT_KEY}, source_start int, source_end int"
 _KEY_PARTS = ("unnamed", "doc_id", "version")
 _LOT_CHAINS = 1024
@@ -78,8 +78,9 @@ class PassageSearch:
     def windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every window of ``min_words``, and whether it is the document's first with that hash."""
         hashes = run_hashes(words.hashes, self.min_words).view(np.int64)
-        is_first = np.zeros(len(hashes), bool)
-        is_first[np.unique(hashes, return_index=True)[1]] = True
+        is_first = np.full(len(hashes), _are_distinct(hashes))
+        if not is_first.all():
+            is_first[np.unique(hashes, return_index=True)[1]] = True
         return hashes, is_first
 
 
@@ -126,13 +127,14 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
 
 def _apply(removed: list[dict] | None, shared: list[dict], text: bytes, words: Words, search: PassageSearch) -> tuple:
     """Spread both kinds of spans to every equal window, and cut the text. A word goes with the space after it."""
-    hashes, length = search.windows(words)[0], search.min_words
+    (hashes, is_first), length = search.windows(words), search.min_words
 
     def spread(spans: list[dict]) -> np.ndarray:
         inside = np.zeros(len(words.hashes), bool)
         for span in spans:
             inside[span["start"] : span["end"]] = True
-        inside |= _reached(np.isin(hashes, hashes[_counts(inside, length) == length]), length)
+        if not is_first.all():
+            inside |= _reached(np.isin(hashes, hashes[_counts(inside, length) == length]), length)
         return np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2)
 
     cuts = spread(removed or [])
@@ -140,6 +142,10 @@ def _apply(removed: list[dict] | None, shared: list[dict], text: bytes, words: W
     return rest, *(list(map(tuple, spans.tolist())) for spans in (cuts, spread(shared)))
 
 
+def _are_distinct(values: np.ndarray) -> bool:
+    return bool(np.diff(np.sort(values)).all())
+
+
 def _counts(flags: np.ndarray, length: int) -> np.ndarray:
     """How many of every ``length`` consecutive flags are set."""
     totals = np.concatenate([[0], np.cumsum(flags)])
@@ -152,11 +158,20 @@ def _reached(starts: np.ndarray, length: int) -> np.ndarray:
 
 
 def _passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    short = _shared(_short_seeds(texts, search), search.seed_words)
-    seeds = short.union(_shared(_long_seeds(texts, short, search), search.min_words))
-    firsts = stored(seeds.groupBy("seed").agg(F.min(F.struct("doc", "start")).alias("first")))
-    matches = seeds.join(firsts, "seed").where(F.col("doc") != F.col("first.doc"))
-    return _aligned(texts, _chained(matches, search), search)
+    seeded = stored(_short_seeds(texts, search))
+    copies = stored(_whole_copies(seeded))
+    short = _shared(seeded.join(broadcast_if_small(copies.select("doc")), "doc", "left_anti"))
+    long = _occurrences(stored(_long_seeds(texts, short, search)))
+    matches = _matches(short, search.seed_words).union(_matches(long, search.min_words))
+    return _aligned(texts, _chained(matches, search), search).union(copies)
+
+
+def _whole_copies(seeded: DataFrame) -> DataFrame:
+    """Each later copy of a text as one passage."""
+    firsts = seeded.groupBy(F.col("doc.version").alias("text")).agg(F.min("doc").alias("source"))
+    later = seeded.join(firsts, F.col("doc.version") == F.col("text")).where("doc != source")
+    own, original = ("0 as start", "n_words as end"), ("0 as source_start", "n_words as source_end")
+    return later.selectExpr("doc", *own, "source", *original, "0 as edits").distinct()
 
 
 def _short_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -165,9 +180,9 @@ def _short_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
             if len(words.hashes) >= search.min_words:
                 kmers, chosen = search.seeds(words)
                 starts = chosen[np.diff(chosen, prepend=-1) != 0]
-                if (np.diff(np.sort(kmers[starts])) == 0).any():
+                if not _are_distinct(kmers[starts]):
                     starts = np.unique(chosen[_reached(search.windows(words)[1], search.choices)])
-                yield doc, kmers[starts], starts
+                yield doc, len(words.hashes), kmers[starts], starts
 
     return map_rows(texts, seed, _SEEDS)
 
@@ -178,27 +193,42 @@ def _long_seeds(texts: DataFrame, short: DataFrame, search: PassageSearch) -> Da
     def seed(rows):
         for doc, shared, frequent, words in with_words(rows):
             _, chosen = search.seeds(words)
-            doubtful = _counts(np.isin(chosen, shared), search.choices) == search.choices
+            sharing = np.zeros(len(words.hashes), np.int8)
+            sharing[shared], sharing[frequent] = 1, 2
+            doubtful = _counts(sharing[chosen] == 0, search.choices) == 0
             if doubtful.any():
                 hashes, is_first = search.windows(words)
-                starts = np.flatnonzero(doubtful & is_first & (_counts(np.isin(chosen, frequent), search.choices) > 0))
-                yield doc, hashes[starts], starts.astype(np.int32)
+                starts = np.flatnonzero(doubtful & is_first & (_counts(sharing[chosen] == 2, search.choices) > 0))
+                yield doc, len(words.hashes), hashes[starts], starts.astype(np.int32)
 
     places = short.groupBy("doc").agg(
-        F.collect_set("start").alias("shared"), F.collect_set(F.when(F.col("frequent"), F.col("start"))).alias("frequent")
+        F.collect_set("start").alias("shared"),
+        F.collect_set(F.when(F.col("frequent"), F.col("start"))).alias("frequent"),
     )
     places = stored(places.where("size(shared) >= 3 and size(frequent) > 0"))
     marked = texts.join(places, "doc")
     return map_rows(marked.select("doc", "shared", "frequent", "text"), seed, _SEEDS)
 
 
-def _shared(seeded: DataFrame, length: int) -> DataFrame:
+def _occurrences(seeded: DataFrame) -> DataFrame:
+    return seeded.select("doc", F.inline(F.arrays_zip("seed", "start")))
+
+
+def _shared(seeded: DataFrame) -> DataFrame:
     """One row per occurrence of a seed that two documents have."""
-    seeds = stored(seeded).select("doc", F.inline(F.arrays_zip("seed", "start")))
-    tag = F.xxhash64("doc")
+    seeds, tag = _occurrences(seeded), F.xxhash64("doc")
     spread = seeds.groupBy("seed").agg((F.min(tag) != F.max(tag)).alias("shared"), (F.count("*") > 2).alias("frequent"))
-    shared = stored(spread.where("shared").drop("shared"))
-    return stored(seeds.join(shared, "seed")).withColumn("length", F.lit(length))
+    return stored(seeds.join(stored(spread.where("shared").drop("shared")), "seed"))
+
+
+def _matches(seeds: DataFrame, length: int) -> DataFrame:
+    """Each occurrence of a seed against its first, in an earlier ``source``. Matches that overlap are joined."""
+    firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc", "start")).alias("first"))
+    later = seeds.join(stored(firsts), "seed").where(F.col("doc") != F.col("first.doc"))
+    diagonal = (F.col("first.start") - F.col("start")).alias("diagonal")
+    runs = later.groupBy("doc", F.col("first.doc").alias("source"), diagonal, F.expr(f"start div {length:d}"))
+    joined = runs.agg(F.min("start").alias("start"), (F.max("start") - F.min("start") + length).alias("length"))
+    return joined.selectExpr("doc", "source", "start", "start + diagonal as at", "length")
 
 
 def _chained(matches: DataFrame, search: PassageSearch) -> DataFrame:
@@ -217,10 +247,9 @@ def _chained(matches: DataFrame, search: PassageSearch) -> DataFrame:
                     yield pair[:3], start, end, pair[3:], source_start, source_end, places
 
     # A word starts at most one match of each length, so a pair's matches are bounded by its document.
-    pairs = matches.select("doc", F.col("first.doc").alias("source"), "start", F.col("first.start").alias("at"), "length")
     keys = [F.col(f"{side}.{part}").alias(f"{side}_{part}") for side in ("doc", "source") for part in _KEY_PARTS]
-    flat = pairs.select(*keys, "start", "at", "length")
-    dealt = flat.repartition(*flat.columns[:6]).distinct().sortWithinPartitions(*flat.columns[:6])
+    flat = matches.select(*keys, "start", "at", "length")
+    dealt = flat.repartition(*flat.columns[:6]).sortWithinPartitions(*flat.columns[:6])
     chained = map_rows(dealt, chain_up, f"{_RANGES}, places array<array<int>>")
     return stored(chained.withColumn("chain", F.monotonically_increasing_id()))
 
@@ -252,5 +281,5 @@ def _aligned(texts: DataFrame, chained: DataFrame, search: PassageSearch) -> Dat
         F.max(F.when(~F.col("is_source"), F.col("words"))).alias("words"),
         F.max(F.when(F.col("is_source"), F.col("words"))).alias("source_words"),
     )
-    tasks = chained.join(paired, "chain").select("doc", "start", "source", "source_start", "places", *paired.columns[1:])
+    tasks = chained.join(paired, "chain").drop("chain", "end", "source_end")
     return map_rows(tasks, align, f"{_RANGES}, edits int").distinct()
