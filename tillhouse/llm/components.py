@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = stored(_downwards(links, F.col("node"), F.col("other"), F.lit(True)).distinct())
     while not edges.where("moved").isEmpty():
-        least = edges.groupBy("node").agg(F.min("root").alias("least"))
+        least = stored(edges.groupBy("node").agg(F.min("root").alias("least")))
         around = edges.join(least, "node").join(least.toDF("root", "beyond"), "root", "left")
         is_least = F.col("root") == F.col("least")
         start = F.when(is_least, F.col("node")).otherwise(F.col("least"))

@@ -23,7 +23,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared checkpoint folder and read them back; the shuffles behind them are then released."""
+    """Write rows to the shared checkpoint folder and read them back; the shuffles behind them are then released.
+
+    An aggregate is also stored before a join on its own key: fused with it, Spark could not split that join's hot keys.
+    """
     with _releasing_shuffles(rows.sparkSession):
         return materialize(rows)
 

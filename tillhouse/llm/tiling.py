@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm.frames import stored
+
 MEETING = ("block", "left", "right")
 
 
@@ -19,7 +21,7 @@ def meetings(members: DataFrame, capacity: int, first_tile_only: bool = False) -
     tile gets tiles of its own that never meet, which keeps the work on a mass of near copies linear.
     With ``first_tile_only`` all tiles meet just the first, a random sample of the block.
     """
-    placed = members.join(_layouts(members, capacity), "block")
+    placed = members.join(stored(_layouts(members, capacity)), "block")
     own, loose = (
         F.get(F.filter("lots", lambda lot: lot["clique"].eqNullSafe(clique)), 0) for clique in (F.col("clique"), None)
     )
