@@ -150,7 +150,7 @@ def _shared_segments(texts: DataFrame, min_bytes: int) -> DataFrame:
     schema = f"doc {DOCUMENT_KEY}, anchor array<bigint>" + "".join(f", {name} array<int>" for name in fields[1:])
     segments = stored(map_rows(texts, divide, schema)).select("doc", F.inline(F.arrays_zip(*fields)))
     shared = stored(segments.groupBy("anchor").agg(F.sum("times").alias("count")).where("count > 1").select("anchor"))
-    chosen = segments.join(broadcast_if_small(shared, 32), "anchor", "left_semi")
+    chosen = segments.join(shared, "anchor", "left_semi")
     wanted = stored(chosen.groupBy("doc").agg(F.collect_set(F.struct(*fields)).alias("wanted")))
     marked = texts.join(wanted, "doc")
     schema = f"doc {DOCUMENT_KEY}, start int, times int, period int, anchor bigint, lead int, content binary"
