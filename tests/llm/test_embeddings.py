@@ -62,7 +62,8 @@ def test_estimates_are_unbiased_and_bounds_hold_while_ruling_out_most_pairs():
     units = unit_rows(rng.normal(size=(1500, 64)) + 0.3)
     near = turned(units, np.full(1500, 0.9), rng)
     quantiser = Quantiser.fit(units, seed=0)
-    estimates, bounds = (quantiser.upper_bounds(*quantiser.encode(units), near, errors) for errors in (0, 3))
+    codes, queries = quantiser.encode(units), quantiser.encode(near)
+    estimates, bounds = (quantiser.upper_bounds(codes, queries, errors) for errors in (0, 3))
     assert abs(np.diag(estimates).mean() - 0.9) < 0.005
     assert (np.diag(bounds) >= 0.9).all()
     assert (bounds >= units @ near.T).mean() > 0.995

@@ -6,13 +6,14 @@ This is the quantiser of Gao and Long (SIGMOD 2024), with the spherical k-means
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import sqrt
+from math import ceil, sqrt
 
 import numpy as np
 
 _KMEANS_ROUNDS = 4
 _SCORES_AT_ONCE = 1 << 22
 _ROUNDING = 1e-4
+_MIDDLE_LEVEL = 7.5
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -38,31 +39,46 @@ class Quantiser:
         basis, triangle = np.linalg.qr(np.random.default_rng(seed).normal(size=(units.shape[1],) * 2))
         return cls(units.mean(axis=0), basis * np.sign(np.diag(triangle)))
 
-    def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Packed sign bits, and three factors per vector.
+    @property
+    def layout(self) -> np.dtype:
+        """A code: sign bits, four-bit ``levels`` for when the vector is the query, and the correction factors.
 
-        ``scale`` removes the bias that a code has for pointing slightly beside its vector, ``spread`` bounds
-        the standard error that remains, and ``shift`` is the inner product with the centre.
+        ``scale`` removes the bias that the signs have for pointing slightly beside their vector, and ``spread``
+        bounds the standard error that remains. ``shift`` is the vector's inner product with the centre,
+        ``norm`` its distance from there, and ``step`` the width of a level.
         """
-        rotated = (units - self.centre) @ self.rotation
-        dimensions = rotated.shape[1]
-        squared = np.square(rotated).sum(axis=1)
-        scale = squared / np.maximum(np.abs(rotated).sum(axis=1), np.finfo(float).tiny)
-        spread = np.sqrt(np.maximum(dimensions * scale**2 - squared, 0) / max(dimensions - 1, 1))
-        return np.packbits(rotated > 0, axis=1), np.column_stack([scale, spread, units @ self.centre])
-
-    def upper_bounds(self, codes: np.ndarray, factors: np.ndarray, queries: np.ndarray, errors: float) -> np.ndarray:
-        """Per code and unit query, the estimated cosine plus ``errors`` standard errors, in one matrix product."""
-        scale, spread, shift = factors.T
-        signs = 2.0 * np.unpackbits(codes, axis=1, count=queries.shape[1]) - 1
-        offsets = queries - self.centre
-        left = np.column_stack(
-            [signs * scale[:, None], errors * spread, shift + errors * _ROUNDING, np.ones(len(codes))]
-        )
-        right = np.column_stack(
-            [offsets @ self.rotation, np.linalg.norm(offsets, axis=1), np.ones(len(queries)), offsets @ self.centre]
-        )
-        return left.astype(np.float32) @ right.astype(np.float32).T
+        dimensions = len(self.centre)
+        bits = [("signs", "u1", (ceil(dimensions / 8),)), ("levels", "u1", (ceil(dimensions / 2),))]
+        return np.dtype(bits + [(factor, "<f4") for factor in ("scale", "spread", "shift", "norm", "step")])
+
+    def encode(self, units: np.ndarray) -> np.ndarray:
+        rotated, dimensions = (units - self.centre) @ self.rotation, len(self.centre)
+        squared, sizes = np.square(rotated).sum(axis=1), np.maximum(np.abs(rotated), np.finfo(np.float32).tiny)
+        scale, step = squared / sizes.sum(axis=1), sizes.max(axis=1) / _MIDDLE_LEVEL
+        levels = np.rint(rotated / step[:, None] + _MIDDLE_LEVEL).astype(np.uint8)
+        levels = np.pad(levels, [(0, 0), (0, dimensions % 2)])
+
+        codes = np.empty(len(units), self.layout)
+        codes["signs"], codes["levels"] = np.packbits(rotated > 0, axis=1), levels[:, 0::2] << 4 | levels[:, 1::2]
+        codes["scale"], codes["step"] = scale, step
+        codes["spread"] = np.sqrt(np.maximum(dimensions * scale**2 - squared, 0) / max(dimensions - 1, 1))
+        codes["shift"], codes["norm"] = units @ self.centre, np.sqrt(squared)
+        return codes
+
+    def upper_bounds(self, codes: np.ndarray, queries: np.ndarray, errors: float) -> np.ndarray:
+        """Per code and coded query, the estimated cosine plus ``errors`` standard errors, in one matrix product."""
+        dimensions = len(self.centre)
+        signs = 2.0 * np.unpackbits(codes["signs"], axis=1, count=dimensions) - 1
+        levels = np.stack(np.divmod(queries["levels"], 16), axis=2).reshape(len(queries), -1)[:, :dimensions]
+        terms = [
+            (signs * codes["scale"][:, None], (levels - _MIDDLE_LEVEL) * queries["step"][:, None]),
+            (codes["shift"] - self.centre @ self.centre + errors * _ROUNDING, np.ones(len(queries))),
+            (np.ones(len(codes)), queries["shift"]),
+            (errors * codes["spread"], queries["norm"]),
+            (errors * codes["scale"] * sqrt(dimensions / 12), queries["step"]),
+        ]
+        left, right = (np.column_stack(factors).astype(np.float32) for factors in zip(*terms))
+        return left @ right.T
 
 
 @dataclass(frozen=True)

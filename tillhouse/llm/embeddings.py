@@ -1,18 +1,20 @@
 """Near-duplicate embeddings by cosine, screened with randomised binary codes.
 
-Every distinct vector is stored with its code and correction factors, and indexed in its nearest
-cells. Within a cell the codes give each pair an unbiased estimate and a confidence bound; only
-pairs whose bound reaches the threshold are recomputed exactly. No link is ever below the threshold.
+Every distinct vector gets a code with correction factors, and only the codes go to its nearest cells.
+There they give each pair an unbiased estimate and a confidence bound. Vectors are fetched only for the
+pairs whose bound reaches the threshold, and recomputed exactly, so no link is ever below it.
 A link is missed only if its ends share no cell or the bound fails, and both are rare.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +82,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineS
 def _links(vectors: DataFrame, dimensions: int, count: int, search: CosineSearch) -> DataFrame:
     """Rows that add ``links`` to a ``node`` and connect it with an ``other``; far fewer than the links themselves."""
     sample = vectors.orderBy("node").limit(max(search.sample_values // dimensions, 2)).select("vector").toArrow()
-    units = unit_rows(_matrix(sample["vector"].combine_chunks()))
+    units = unit_rows(_matrix(sample["vector"]))
     quantiser = Quantiser.fit(units, search.seed)
     # With about the square root of the rows as cells, finding the cells costs as much as searching them.
     cells = Cells.fit(units, min(ceil(2 * sqrt(count)), ceil(len(units) / 2)), search.threshold)
@@ -88,13 +90,18 @@ def _links(vectors: DataFrame, dimensions: int, count: int, search: CosineSearch
     def encode(batches):
         return (_encode(batch, quantiser, cells, search) for batch in batches if batch.num_rows)
 
-    def compare(meeting: pa.Table) -> pa.Table:
-        return _compare(meeting.combine_chunks().to_batches()[0], quantiser, search)
+    def screen(meeting: pa.Table) -> pa.Table:
+        return meeting.select(seat).take(np.union1d(*_undecided_pairs(meeting, quantiser, search)))
 
-    added = "code binary, factors array<float>, cells array<int>, clique int"
-    coded = stored(vectors.mapInArrow(encode, f"{vectors.schema.toDDL()}, {added}"))
-    members = coded.withColumn("block", F.explode("cells")).withColumn("size", F.lit(1))
-    compared = meetings(members, search.tile_vectors).groupBy(*MEETING).applyInArrow(compare, _FOUND)
+    def recompute(meeting: pa.Table) -> pa.Table:
+        return _exact_links(meeting, *_undecided_pairs(meeting, quantiser, search), search.threshold)
+
+    coded = stored(vectors.mapInArrow(encode, f"{vectors.schema.toDDL()}, code binary, cells array<int>, clique int"))
+    members = coded.select("node", "code", "cells", "clique", F.explode("cells").alias("block"), F.lit(1).alias("size"))
+    invited, seat = meetings(members, search.tile_vectors), [*MEETING, "tile", "node"]
+    # Screening names the members of undecided pairs and not the pairs, of which a crowd has too many.
+    undecided = invited.groupBy(*MEETING).applyInArrow(screen, invited.select(*seat).schema.toNullable())
+    compared = stored(undecided).join(coded, "node").groupBy(*MEETING).applyInArrow(recompute, _FOUND)
 
     # The vectors in a cell's core are all linked, so they are counted rather than compared.
     cores = coded.where(F.col("clique").isNotNull())
@@ -103,51 +110,64 @@ def _links(vectors: DataFrame, dimensions: int, count: int, search: CosineSearch
     return compared.union(counted)
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
 def _encode(batch: pa.RecordBatch, quantiser: Quantiser, cells: Cells, search: CosineSearch) -> pa.RecordBatch:
     units = unit_rows(_matrix(batch["vector"]))
-    codes, factors = quantiser.encode(units)
     nearest = cells.nearest(units, search.probes)
     added = {
-        "code": pa.array([code.tobytes() for code in codes]),
-        "factors": pa.array(list(factors.astype(np.float32))),
+        "code": pa.array([code.tobytes() for code in quantiser.encode(units)]),
         "cells": pa.array(list(nearest)),
         "clique": pa.array(nearest[:, 0], mask=~cells.in_core(units, nearest[:, 0], search.threshold)),
     }
     return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | added)
 
 
-def _compare(meeting: pa.RecordBatch, quantiser: Quantiser, search: CosineSearch) -> pa.Table:
+def _undecided_pairs(meeting: pa.Table, quantiser: Quantiser, search: CosineSearch) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of those pairs in a meeting that the codes can't rule out, whichever of the two is the query."""
     block, left, right = (meeting[name][0].as_py() for name in MEETING)
-    nodes, copies, tiles = (meeting[name].to_numpy() for name in ("node", "copies", "tile"))
-    vectors, cells = rescaled(_matrix(meeting["vector"])), _matrix(meeting["cells"])
-    codes = np.frombuffer(b"".join(meeting["code"].to_pylist()), np.uint8).reshape(len(nodes), -1)
-    norms, cliques = np.linalg.norm(vectors, axis=1), meeting["clique"].fill_null(-1).to_numpy()
-
-    coded, asking = np.flatnonzero(tiles == left), np.flatnonzero(tiles == right)
-    queries, factors = vectors[asking] / norms[asking, None], _matrix(meeting["factors"])[coded]
-    bounds = quantiser.upper_bounds(codes[coded], factors, queries, search.standard_errors)
-    ones, others = np.nonzero(bounds >= search.threshold)
-    ones, others = coded[ones], asking[others]
-    in_one_core = (cliques[ones] == cliques[others]) & (cliques[ones] >= 0)
-    open_pairs = ((left != right) | (nodes[ones] < nodes[others])) & ~in_one_core
-    ones, others = ones[open_pairs], others[open_pairs]
-
-    linked, step = np.zeros(len(ones), bool), max(_VALUES_AT_ONCE // max(vectors.shape[1], cells.shape[1] ** 2), 1)
-    for start in range(0, len(ones), step):
-        one, other = ones[start : start + step], others[start : start + step]
-        # A pair that shares several cells belongs to the lowest of them.
+    codes = np.frombuffer(b"".join(meeting["code"].to_pylist()), quantiser.layout)
+    cells, cliques = _matrix(meeting["cells"]), meeting["clique"].fill_null(-1).to_numpy()
+    lefts, rights = (np.flatnonzero(meeting["tile"].to_numpy() == tile) for tile in (left, right))
+    if not len(lefts) or not len(rights):
+        return lefts[:0], rights[:0]
+
+    def may_link(coded: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        return quantiser.upper_bounds(codes[coded], codes[queries], search.standard_errors) >= search.threshold
+
+    def is_ours(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """A pair that shares several cells belongs to the lowest of them, and one within a core to none."""
         shared = (cells[one][:, :, None] == cells[other][:, None, :]).any(axis=2)
-        ours = np.flatnonzero(~(shared & (cells[one] < block)).any(axis=1))
-        one, other = one[ours], other[ours]
-        cosines = np.einsum("ij,ij->i", vectors[one], vectors[other]) / (norms[one] * norms[other])
-        linked[start + ours] = cosines >= search.threshold
-    ones, others = ones[linked], others[linked]
+        in_one_core = (cliques[one] == cliques[other]) & (cliques[one] >= 0)
+        return ~(shared & (cells[one] < block)).any(axis=1) & ~in_one_core
+
+    possible = may_link(lefts, rights)
+    ones, others = np.nonzero(possible & (np.triu(possible.T, 1) if left == right else may_link(rights, lefts).T))
+    return _pairs_where(is_ours, lefts[ones], rights[others], cells.shape[1] ** 2)
+
 
+def _exact_links(meeting: pa.Table, ones: np.ndarray, others: np.ndarray, threshold: float) -> pa.Table:
+    nodes, copies = (meeting[name].to_numpy() for name in ("node", "copies"))
+    vectors = rescaled(_matrix(meeting["vector"]))
+    norms = np.linalg.norm(vectors, axis=1)
+
+    def is_link(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", vectors[one], vectors[other]) / (norms[one] * norms[other]) >= threshold
+
+    ones, others = _pairs_where(is_link, ones, others, vectors.shape[1])
     links = np.zeros(len(nodes), np.int64)
     np.add.at(links, np.concatenate([ones, others]), copies[np.concatenate([others, ones])])
     roots = nodes[local_roots(len(nodes), ones, others)]
     return pa.table({"node": nodes, "other": roots, "links": links}).filter(links > 0)
+
+
+def _pairs_where(
+    test: Callable[[np.ndarray, np.ndarray], np.ndarray], ones: np.ndarray, others: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Filter pairs in slices, as the test takes memory for ``width`` values a pair."""
+    passed, step = np.zeros(len(ones), bool), max(_VALUES_AT_ONCE // width, 1)
+    for start in range(0, len(ones), step):
+        passed[start : start + step] = test(ones[start : start + step], others[start : start + step])
+    return ones[passed], others[passed]
