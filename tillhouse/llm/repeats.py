@@ -95,7 +95,7 @@ def _stitched(pieces: DataFrame, min_bytes: int) -> DataFrame:
     """Join the repeats of neighbouring segments whose occurrences lie at the same distances from each other."""
     heads = pieces.groupBy("piece").agg(F.min(F.struct("doc", "start")).alias("head"))
     layout = F.sum(F.xxhash64("doc", F.col("start") - F.col("head.start")).cast("decimal(20,0)")).alias("layout")
-    groups = pieces.join(heads, "piece").groupBy("piece", "length", "head.doc", "head.start").agg(layout)
+    groups = pieces.join(stored(heads), "piece").groupBy("piece", "length", "head.doc", "head.start").agg(layout)
     window_starts = stored(groups.withColumn("end", F.col("start") + F.col("length") - min_bytes + 1))
     runs = merge_spans(window_starts, "layout", "doc").select("layout", "doc", F.inline("spans"))
     openings = runs.join(window_starts.drop("end"), ["layout", "doc", "start"])
