@@ -168,7 +168,8 @@ def _passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 def _whole_copies(seeded: DataFrame) -> DataFrame:
     """Each later copy of a text as one passage."""
-    firsts = seeded.groupBy(F.col("doc.version").alias("text")).agg(F.min("doc").alias("source"))
+    texts = seeded.groupBy(F.col("doc.version").alias("text"))
+    firsts = stored(texts.agg(F.min("doc").alias("source"), F.count("*").alias("copies")).where("copies > 1"))
     later = seeded.join(firsts, F.col("doc.version") == F.col("text")).where("doc != source")
     own, original = ("0 as start", "n_words as end"), ("0 as source_start", "n_words as source_end")
     return later.selectExpr("doc", *own, "source", *original, "0 as edits").distinct()
