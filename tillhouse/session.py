@@ -41,7 +41,7 @@ def apply_defaults(spark: SparkSession) -> None:
         # Stateful streams don't merge small partitions, and would keep 200 state stores on one machine.
         preferred["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     else:
-        # One entry per store and product would outgrow the heap, where the default provider keeps state.
+        # Open windows per store or product would outgrow the heap, where the default provider keeps state.
         preferred["spark.sql.streaming.stateStore.providerClass"] = STATE_ON_DISK
     for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
