@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,10 +14,18 @@ T = TypeVar("T")
 
 _DECODED_ROWS = 512
 _BATCH_BYTES = 4 << 20
+_INPUT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Spark's default batches of long texts take hundreds of megabytes outside the heap. A chosen size stays."""
+    if spark.conf.get(_INPUT_BATCH_BYTES, None) is None:
+        spark.conf.set(_INPUT_BATCH_BYTES, _BATCH_BYTES)
 
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition through ``function`` as tuples in column order."""
+    prefer_small_batches(rows.sparkSession)
     result = StructType.fromDDL(schema)
     fields = to_arrow_schema(result)
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import text_bytes
 from tillhouse.llm.hashing import run_hashes, with_words
+from tillhouse.llm.tasks import prefer_small_batches
 
 REJECT_FROM = 0.3
 
@@ -87,6 +88,7 @@ def train_toxicity(
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJECT_FROM) -> DataFrame:
     """The rows that score below ``reject_from``, with all their columns. Each is judged by its text alone."""
+    prefer_small_batches(docs.sparkSession)
     return docs.where(model.score() < reject_from)
 
 
