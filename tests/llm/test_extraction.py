@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from tests.llm.corpus import assert_extras_kept, prose, table
 from tillhouse.llm.extraction import extract_main_text, main_text
@@ -12,7 +16,8 @@ from tillhouse.llm.extraction import extract_main_text, main_text
 A, B, C = (f"{prose(seed, 20)}, {prose(seed + 10, 15)}." for seed in range(3))
 NOISE = ", ".join(prose(seed, 12) for seed in range(20, 30))
 STORY = f"<p>{A}</p><p>{B}</p><p>{C}</p>"
-TAGS = "<p> </p> <div> </div> <h1> <article> <td> <li> <form> <a".split()
+TITLED = f"<h1>Title</h1>{STORY}"
+TAGS = "<p> </p> <div> </div> <h1> <h2>Comments</h2> <article> <header> <td> <li> <form> <a".split()
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 8)}</a>' for n in range(9))
 
 
@@ -56,7 +61,52 @@ def test_without_telling_names_the_scores_alone_find_the_article():
     assert main_text(html) == f"Title\n\n{A}\n\n{B}\n\n{C}"
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<article>{TITLED}<section>{f'<article><p>{NOISE}</article>' * 3}</section></article>",
+        f"<div class=post>{TITLED}<h3>2 Comments</h3><div><p>{NOISE}</div><h4>Ann</h4><p>{NOISE}</div>",
+        f"<div><div>{TITLED}</div><h2>Comments</h2><p>{NOISE}</div>",
+        f"<article>{TITLED}<h3>Related posts</h3><ul>{LINKS}</ul></article>",
+        f"<div class=x1>{TITLED}</div><div class=x2>{f'<div><a href=/u>Ann</a><p>{NOISE}</div>' * 40}</div>",
+        f"<main><div>{TITLED}</div><div><h2>Your say</h2>{f'<div><p>{NOISE}<p>Ann, 3 May</div>' * 2}</div></main>",
+        f"<div>{TITLED}</div><div>{f'<article><h2><a href=/n>Next</a></h2><p>{NOISE}</article>' * 2}</div>",
+        f"<div>{TITLED}</div><div class=sidebar><article><p>{NOISE}</article></div>",
+        f"<div>{TITLED}<div id=commentsection>{NOISE}</div><div class=cookiebar>{NOISE}</div></div>",
+    ],
+)
+def test_comments_and_teasers_go_even_where_they_outweigh_the_article(html):
+    assert main_text(html) == f"Title\n\n{A}\n\n{B}\n\n{C}"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<form><ul>{LINKS}</ul><div>{TITLED}</div></form>",
+        f'<div class="post comments-open">{TITLED}</div>',
+        f'<div class="layout sidebar-right"><div>{TITLED}</div></div><div>All rights reserved by the publisher.</div>',
+        f'<div class="content sidebar-right">{TITLED}</div>',
+        f"<div class=post><div class=title><h1>Title</h1></div><div class=entry-content>{STORY}</div></div>",
+        f"<article><header><div><h1><a href=/self>Title</a></h1></div>By Ann</header><div>{STORY}</div></article>",
+        f"<header><h1>Site</h1></header><div><header><h1>Title</h1></header>{STORY}</div>",
+        f"<h1>Site</h1><article>{TITLED}</article>",
+        f"<div><h1>Title</h1><div><p>{A}<p>{B}</div><div class=ad>{NOISE}</div><div><p>{C}</div></div>",
+    ],
+)
+def test_wrappers_cost_neither_the_article_nor_its_title(html):
+    assert main_text(html) == f"Title\n\n{A}\n\n{B}\n\n{C}"
+
+
+def test_parts_of_an_article_that_resemble_surroundings_stay():
+    items = "".join(f"<div class=item><h2><a href=/p>Pick</a></h2><p>{text}</div>" for text in (B, C))
+    assert main_text(f"<div><h1>Title</h1><p>{A}</p>{items}</div>").split("\n\n") == ["Title", A, "Pick", B, "Pick", C]
+    assert main_text(f"<div>{items}</div>").split("\n\n") == ["Pick", B, "Pick", C]
+    resumed = f"<article><p>{A}<h2>Related stories</h2><ul>{LINKS}</ul><h2 id=related-work>Related work</h2><p>{B}"
+    assert main_text(resumed).split("\n\n") == [A, "Related work", B]
+
+
 def test_short_and_absent_articles():
+    assert main_text(f"<div>{NOISE}</div><article><h1>Hi</h1><p>Ok.</article>") == "Hi\n\nOk."
     around = f'<nav>{LINKS}</nav><div class="ad">{NOISE}</div>%s<div class="sidebar"><h3>More</h3><p>{NOISE}</div>'
     assert main_text(around % "<article><h1>Hi</h1><p>Ok.</article>") == "Hi\n\nOk."
     assert main_text(around % "<article></article>") == main_text(around % "") == main_text(f"<ul>{LINKS}</ul>") == ""
@@ -69,6 +119,11 @@ def test_endless_repetition_of_broken_markup_takes_linear_time(piece):
     assert main_text(f"<p>{A}</p><p>&#{piece * 50_000}").startswith(A)
 
 
+@pytest.mark.parametrize("piece", ["<div><h1>x</h1>", "<article>", "<div><h2>Comments</h2>", "<div>Ann"])
+def test_deeply_nested_stories_take_linear_time(piece):
+    assert A in main_text(f"<p>{A}</p>" + f"{piece}<p>{A}</p>" * 20_000)
+
+
 @given(st.lists(st.sampled_from([*"<>/=\"' &#;x", *TAGS, A])))
 @settings(deadline=None, database=None)
 def test_any_markup_gives_trimmed_blocks(pieces):
@@ -76,6 +131,12 @@ def test_any_markup_gives_trimmed_blocks(pieces):
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
 
 
+def test_the_extractor_runs_where_the_package_is_missing():
+    task = "import pickle, sys; sys.modules['tillhouse'] = None; print(pickle.load(sys.stdin.buffer)('<p id=a>Hi'))"
+    done = subprocess.run([sys.executable, "-c", task], input=cloudpickle.dumps(main_text), capture_output=True)
+    assert done.stdout.strip() == b"Hi", done.stderr
+
+
 def test_every_row_keeps_its_columns(spark):
     rows = [(1, STORY), (1, STORY), (None, None), (2, ""), (3, f"<p>{A}" * 5000)]
     found = extract_main_text(table(spark, rows, "page_id bigint, html string")).orderBy("page_id").collect()

@@ -7,49 +7,21 @@ container is kept, with those of its siblings that look like more of the same ar
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.markup import HEADINGS, Block, Element, Page, read_page
-
-# Elements and ARIA roles that never hold the article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer label menu nav object select svg template video".split()
-)
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split()
-)
-# Words in class names and ids that mark what surrounds an article, and those that mark the article.
-_ASIDE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts comment commentlist comments consent cookie cookies "
-    "disqus gdpr newsletter popup promo recommended related replies reply respond sponsor sponsored".split()
-)
-_LAYOUT_WORDS = frozenset(
-    "alert aside banner breadcrumb breadcrumbs copyright disclaimer discussion foot footer header legal login masthead "
-    "menu modal nav navbar navigation notice pager pagination rail share sharing side sidebar signup social subscribe "
-    "toolbar topbar widget".split()
-)
-_CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
-# Class names that describe a page or a post, not the element: "has-sidebar", "tag-social".
-_DESCRIPTIVE_NAME = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|category)[-_]\S*")
-_ASIDE_HEADING = re.compile(
-    r"(?:\d+ |reader )?(?:comments?|replies|responses)(?: \(\d+\))?|leave a (?:comment|reply)"
-    r"|related (?:articles|posts|stories)|advertisement",
-    re.IGNORECASE,
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_COMMAS = ",،、，"
+from tillhouse.llm.markup import HEADINGS, PARAGRAPH_CHARS, Element, Page, read_page
+from tillhouse.llm.surroundings import is_content, is_furniture, is_headline, is_main, without_surroundings
 
+_COMMAS = ",،、，"
 # Text in any other block element is a paragraph of the nearest such ancestor.
-_CONTAINERS = frozenset("article body center div form header main section td".split())
+_CONTAINERS = frozenset("article body center div form main section td".split())
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_PARAGRAPH_CHARS = 25
+# The head start of a main element with a headline and more, which lets a brief article beat a long notice.
+_DECLARED_POINTS = 25
 _LONE_PARAGRAPH_CHARS = 80
 # A sibling needs a fifth of the best score, but no less than ten points or half of that score.
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
@@ -71,113 +43,37 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by blank lines; empty if the page has none."""
-    page = read_page(html, _is_furniture)
-    blocks = _without_surroundings(page)
-    if not blocks:
+    page = without_surroundings(read_page(html, is_furniture))
+    if not page.blocks:
         return ""
-    tree = _ScoredTree(page.elements, blocks)
+    tree = _ScoredTree(page)
     kept = tree.article()
     for element in page.elements:
         if element.parent in kept and not tree.is_link_list(element):
             kept.add(element)
-    return "\n\n".join(block.text for block in blocks if block.holder in kept)
-
-
-def _name_words(element: Element) -> set[str]:
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
-    return set() if names == " " else set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))))
-
-
-def _is_main(element: Element) -> bool:
-    return element.tag in ("article", "main") or element.attributes.get("role") == "main"
-
-
-def _is_content(element: Element) -> bool:
-    return _is_main(element) or bool(_name_words(element) & _CONTENT_WORDS)
-
-
-def _is_furniture(element: Element) -> bool:
-    attributes = element.attributes
-    if element.tag in _FURNITURE_TAGS or not attributes:
-        return element.tag in _FURNITURE_TAGS
-    return (
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or attributes.get("role") in _FURNITURE_ROLES
-        or bool(_INVISIBLE.search(attributes.get("style", "")))
-        or (element.holder is not element and element.holder.tag != "pre" and bool(_name_words(element) & _ASIDE_WORDS))
-    )
-
-
-def _totals(elements: list[Element], own: Counter) -> Counter:
-    """Amounts per element, with those of its descendants added."""
-    for element in reversed(elements[1:]):
-        if element in own:
-            own[element.parent] += own[element]
-    return own
-
-
-def _without_surroundings(page: Page) -> list[Block]:
-    """The blocks outside headers, forms and elements that are named or headed like surroundings.
-
-    Layouts also wrap whole pages in such elements. They are spared if every main element lies inside
-    them or, on a page without one, if no paragraph is left and they hold something named as content.
-    """
-    mains = set(filter(_is_main, page.elements))
-    dropped = _surroundings(page, spared=())
-    if mains and mains <= dropped:
-        dropped = _surroundings(page, spared=mains)
-    prose = (block for block in page.blocks if len(block.text) - block.link_chars >= _PARAGRAPH_CHARS)
-    if not mains and all(block.holder in dropped for block in prose):
-        dropped = _surroundings(page, spared=filter(_is_content, page.elements))
-
-    def is_headline(element: Element) -> bool:
-        """An article's own header holds its title beside bylines and buttons."""
-        owner = element.tag == "h1" and element.parent.parent
-        return bool(owner) and owner not in dropped and _is_content(owner)
-
-    return [block for block in page.blocks if block.holder not in dropped or is_headline(block.holder)]
-
-
-def _surroundings(page: Page, spared: Iterable[Element]) -> set[Element]:
-    wrappers = _totals(page.elements, Counter(element.parent for element in spared))
-    first_blocks = {block.holder.parent: block for block in reversed(page.blocks)}
-    dropped = set()
-    for element in page.elements[1:]:
-        words, first = _name_words(element), first_blocks.get(element)
-        if _is_main(element):
-            is_around = "comment" in words
-        else:
-            is_layout = element.tag in ("form", "header") or (words & _LAYOUT_WORDS and element.tag not in HEADINGS)
-            is_headed = first and first.holder.tag in HEADINGS - {"h1"} and _ASIDE_HEADING.fullmatch(first.text)
-            is_around = words & _ASIDE_WORDS or ((is_layout or is_headed) and element not in wrappers)
-        if is_around or element.parent in dropped or element.silent:
-            dropped.add(element)
-    return dropped
+    return "\n\n".join(block.text for block in page.blocks if block.holder in kept)
 
 
 class _ScoredTree:
     """The points, text length and link length of every element."""
 
-    def __init__(self, elements: list[Element], blocks: list[Block]):
-        points, chars, link_chars = Counter(), Counter(), Counter()
-        containers = {None: None}
-        for element in elements:
+    def __init__(self, page: Page):
+        self._page = page
+        self._chars = page.totals(lambda block: len(block.text))
+        self._link_chars = page.totals(lambda block: block.link_chars)
+        self._headline_chars = page.totals(lambda block: is_headline(block) * len(block.text))
+        self._paragraphs = page.totals(lambda block: block.holder.tag == "p")
+        points, containers = Counter(), {None: None}
+        for element in page.elements:
             containers[element] = element if element.tag in _CONTAINERS else containers[element.parent]
-        for block in blocks:
-            chars[block.holder] += len(block.text)
-            link_chars[block.holder] += block.link_chars
+        for block in page.blocks:
             earned, ancestor = self._paragraph_points(block.text), containers[block.holder]
             for share in _ANCESTOR_SHARES:
                 if ancestor:
                     points[ancestor] += earned * share
                     ancestor = containers[ancestor.parent]
-        self._chars, self._link_chars = _totals(elements, chars), _totals(elements, link_chars)
-        titled = {containers[block.holder] for block in blocks if block.holder.tag == "h1"} - {elements[0]}
-        self._scores = {
-            element: earned * self._emphasis(element, element in titled) * (1 - self._link_density(element))
-            for element, earned in points.items()
-        }
+        self._titled = {containers[block.holder] for block in filter(is_headline, page.blocks)} - {page.elements[0]}
+        self._scores = {element: self._score(element, earned) for element, earned in points.items()}
 
     def article(self) -> set[Element]:
         """The best container and the siblings that continue it."""
@@ -193,37 +89,54 @@ class _ScoredTree:
         while best.parent and self._chars[best.parent] == self._chars[best]:
             best = best.parent
         siblings = [element for element in self._chars if element.parent is best.parent and element is not best]
+        titles = self._titles(siblings, best)
         if is_marked:
-            siblings = [element for element in siblings if element.tag in (best.tag, "h1")]
-        return {best, *(element for element in siblings if self._continues(element, best, bar))}
+            siblings = [element for element in siblings if element.tag == best.tag]
+        return {best, *titles, *(element for element in siblings if self._continues(element, best, bar))}
 
     def is_link_list(self, element: Element) -> bool:
         """Whether a part of the article is mostly links. Prose may link nearly all of its words."""
         if element.holder is not element or element.tag in HEADINGS or element.tag in ("li", "td", "th"):
             return False
-        return self._link_density(element) > (0.9 if element.tag == "p" else 0.5)
+        return not self._is_title(element) and self._link_density(element) > (0.9 if element.tag == "p" else 0.5)
+
+    def _titles(self, siblings: list[Element], best: Element) -> list[Element]:
+        """The siblings that are just a headline. Beside a story that has its own, they name the site."""
+        titles = list(filter(self._is_title, siblings))
+        if not titles or best in self._headline_chars:
+            return []
+        inside = self._page.within([best])
+        opening = next(block for block in self._page.blocks if block.holder in inside)
+        return [title for title in titles if title.tag == "h1" or opening.holder.tag not in HEADINGS]
+
+    def _is_title(self, element: Element) -> bool:
+        return self._headline_chars[element] == self._chars[element] > 0
 
     def _continues(self, sibling: Element, best: Element, bar: float) -> bool:
-        if self._link_density(sibling) > 0.33:
+        if self._link_density(sibling) > 0.33 or self._is_title(sibling):
             return False
         # What stands beside an element named as the content is seldom more of it, unless their parent is too.
-        is_apart = not _is_content(best.parent) and (_is_content(best) or best.parent.parent is None)
+        is_apart = not is_content(best.parent) and (is_content(best) or best.parent.parent is None)
         if sibling.tag not in _CONTAINERS:
             return sibling.tag in HEADINGS or self._chars[sibling] >= _LONE_PARAGRAPH_CHARS or not is_apart
         style = best.attributes.get("class")
-        if style and style == sibling.attributes.get("class"):
-            return True
-        return self._scores.get(sibling, 0) >= bar and (_is_content(sibling) or not (is_apart and _is_content(best)))
+        shares_headline = best.parent in self._titled and best not in self._headline_chars
+        if style == sibling.attributes.get("class") and (style or (shares_headline and sibling in self._paragraphs)):
+            return bool(style) or not is_apart
+        return self._scores.get(sibling, 0) >= bar and (is_content(sibling) or not (is_apart and is_content(best)))
+
+    def _score(self, element: Element, earned: float) -> float:
+        has_headline = element in self._titled
+        if has_headline and is_main(element) and not self._is_title(element):
+            earned += _DECLARED_POINTS
+        emphasis = (3 if is_main(element) else 1.5 if is_content(element) else 1) * (1.5 if has_headline else 1)
+        return earned * emphasis * (1 - self._link_density(element))
 
     def _link_density(self, element: Element) -> float:
         return min(self._link_chars[element] / max(self._chars[element], 1), 1)
 
     @staticmethod
     def _paragraph_points(text: str) -> float:
-        if len(text) < _PARAGRAPH_CHARS:
+        if len(text) < PARAGRAPH_CHARS:
             return len(text) / 100
         return 1 + sum(map(text.count, _COMMAS)) + min(len(text) / 100, 3)
-
-    @staticmethod
-    def _emphasis(element: Element, has_headline: bool) -> float:
-        return (3 if _is_main(element) else 1.5 if _is_content(element) else 1) * (1.5 if has_headline else 1)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPH_CHARS = 25
 # Elements that start and end a block of text.
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -61,11 +63,48 @@ class Block(NamedTuple):
     text: str
     link_chars: int
 
+    @property
+    def is_prose(self) -> bool:
+        return len(self.text) - self.link_chars >= PARAGRAPH_CHARS and self.holder.tag not in HEADINGS
+
 
 class Page(NamedTuple):
     elements: list[Element]
     blocks: list[Block]
 
+    def totals(self, amount: Callable[[Block], int]) -> Counter:
+        """Per element, the sum of an amount over all blocks inside it. Elements without any are absent."""
+        totals = Counter()
+        for block in self.blocks:
+            if own := amount(block):
+                totals[block.holder] += own
+        for element in reversed(self.elements[1:]):
+            if element in totals:
+                totals[element.parent] += totals[element]
+        return totals
+
+    def within(self, elements: Iterable[Element]) -> set[Element]:
+        """The elements and their descendants."""
+        if found := set(elements):
+            for element in self.elements:
+                if element.parent in found:
+                    found.add(element)
+        return found
+
+    def around(self, elements: Iterable[Element]) -> set[Element]:
+        """The ancestors of the elements."""
+        found = set()
+        for element in elements:
+            while element.parent and element.parent not in found:
+                element = element.parent
+                found.add(element)
+        return found
+
+    def without(self, elements: Iterable[Element]) -> Page:
+        """The same tree without the text inside the elements."""
+        dropped = self.within(elements)
+        return Page(self.elements, [block for block in self.blocks if block.holder not in dropped])
+
 
 def read_page(html: str, silences: Callable[[Element], bool]) -> Page:
     """Parse any string. No text is taken from inside the elements for which ``silences`` holds."""
