@@ -14,6 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.bloom import with_membership
 from tillhouse.llm.frames import BROADCAST_BYTES, broadcast_if_small, document_key, packed, stored, unpacked, with_text
 from tillhouse.llm.spans import merge_spans, or_no_spans
 
@@ -30,7 +31,8 @@ def find_contamination(
     Spans count words from 0. Item ids are distinct strings in order. An item with a null id hits
     words but isn't listed, and items that share an id count as one. Null and repeated document ids
     keep their own rows, other columns are ignored, and an empty benchmark hits nothing.
-    Windows of more than ``broadcast_bytes`` in all are joined by a shuffle, with the same result.
+    Of windows that take more than ``broadcast_bytes`` in all, only a Bloom filter is broadcast, and what
+    passes it is verified through a shuffle. The result is the same.
     """
     found = stored(_scan(docs, benchmark, window, broadcast_bytes))
     hits = found.where(F.col("end").isNotNull())
@@ -109,13 +111,15 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_bytes: i
         .withColumn("n_words", F.size("words").cast("bigint"))
     )
     inside = F.col("start") >= 0
+    is_document = ~inside & (F.col("length") == lengths[0])
+    probe = F.coalesce(*[F.when(F.col("length") == length, _window_hash(length)) for length in lengths])
     if (size or 0) <= broadcast_bytes:
-        probe = F.coalesce(*[F.when(F.col("length") == length, _window_hash(length)) for length in lengths])
         # Written so that the phrase is no join key, and is built only where the hashes agree.
         verified = F.when(inside, _phrase() == F.col("item_phrase")).otherwise(False)
         matched = probes.join(F.broadcast(windows), (probe == F.col("item_hash")) & verified, "left")
     else:
-        phrases = probes.withColumn("phrase", _phrase()).drop("words")
+        screened = with_membership(probes.withColumn("item_hash", probe), windows, "item_hash", "likely")
+        phrases = screened.where(F.col("likely") | is_document).withColumn("phrase", _phrase()).drop("item_hash")
         matched = phrases.join(windows, (F.col("phrase") == F.col("item_phrase")) & inside, "left")
-    wanted = matched.where(F.col("item_length").isNotNull() | (~inside & (F.col("length") == lengths[0])))
+    wanted = matched.where(F.col("item_length").isNotNull() | is_document)
     return wanted.select("doc", "n_words", "start", (F.col("start") + F.col("item_length")).alias("end"), "item_ids")
