@@ -145,14 +145,17 @@ def test_the_incremental_daily_job_equals_a_rebuild_even_after_a_failure(spark,
 
 def test_the_incremental_daily_job_keeps_the_files_of_days_that_did_not_change(lake):
     days = ["2026-06-01", "2026-06-02"]
-    land_file(lake, "vendas", "a.csv", sales_csv(*(sale(day, data_venda=day) for day in days)))
+    waiting = sale("no weather", data_venda=days[1], regiao="Norte")
+    land_file(lake, "vendas", "a.csv", sales_csv(waiting, *(sale(day, data_venda=day) for day in days)))
     land_file(lake, "clima", "a.json", json_lines(*map(weather_report, days)))
     daily(DailyRefresh, lake).run()
+    held = lake.read(tables.QUARANTINE).inputFiles()
     specs = (tables.SALES, tables.ENRICHED_SALES, tables.SALES_FACT, tables.DAILY_KPIS, tables.PRODUCT_DAYS)
     settled = [files_of(lake, spec, days[0]) for spec in specs]
     land_file(lake, "vendas", "b.csv", sales_csv(sale(days[1], data_venda=days[1], valor="1")))
     daily(DailyRefresh, lake).run()
     assert all(settled) and settled == [files_of(lake, spec, days[0]) for spec in specs]
+    assert held and set(held) == set(lake.read(tables.QUARANTINE).inputFiles())
     assert values(lake.read(tables.PRODUCT_KPIS), "total_pedidos", "receita_total") == [(2, 11)]
 
 

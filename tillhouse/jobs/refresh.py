@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import gold, incremental, quarantine, silver, tables
@@ -109,9 +109,12 @@ def _publish_days(lake: Lakehouse, logged: DataFrame, run: str) -> None:
         tables.PRODUCT_DAYS: by_partition(kpis.product_days(enriched), BY_DAY),
     }
     writes = [partial(lake.table(spec).replace_where, rows, is_changed, BY_DAY) for spec, rows in contents.items()]
-    concurrently(lake.spark, writes)
+    concurrently(lake.spark, [*writes, partial(_hold_back, lake, rejected(matched), is_changed, run)])
 
+
+def _hold_back(lake: Lakehouse, waiting: DataFrame, days: Column, run: str) -> None:
+    """Make ``waiting`` the held sales of those days. One that is held unchanged stays with the run that stored it."""
     held = Quarantine(lake, quarantine.SALES_WITHOUT_WEATHER)
-    held.ensure(matched)
-    held.release(held.read().where(is_changed), ["data"])
-    held.add_new(rejected(matched), run, ORDER_KEY)
+    held.ensure(waiting)
+    held.release(without_keys_of(held.read().where(days), waiting, waiting.columns), waiting.columns)
+    held.add_new(waiting, run, ORDER_KEY)
