@@ -56,6 +56,19 @@ def test_edited_passages_are_aligned_as_a_whole(spark):
         assert edit_distance(own, source) <= row.edits <= 0.2 * len(own)
 
 
+def test_nine_in_ten_edited_passages_are_found_and_nothing_else(spark):
+    kinds, rows = [(60, 1), (100, 5), (200, 20)], []
+    for number, (length, edits) in enumerate(kinds * 100):
+        passage = prose(number, length)
+        for doc_id, version in enumerate([passage, edited(passage, number, edits)], 2 * number):
+            rows.append((doc_id, f"{prose(10_000 + doc_id, 40)} {version} {prose(20_000 + doc_id, 40)}"))
+    found = find_passages(table(spark, rows)).collect()
+    assert all(row.doc_id % 2 and row.source_id == row.doc_id - 1 for row in found)
+    for kind, (length, _) in enumerate(kinds):
+        own = [row for row in found if row.doc_id // 2 % len(kinds) == kind]
+        assert len({row.doc_id for row in own if row.end - row.start >= 0.8 * length}) >= 90
+
+
 def test_no_exact_repeat_is_missed_among_frequent_lines(spark):
     rng, lines = random.Random(1), [prose(seed, 14) for seed in range(4)]
     pairs = [(n, f"{line} {other}") for n, line in enumerate(lines) for other in lines]
