@@ -57,7 +57,7 @@ def test_edited_passages_are_aligned_as_a_whole(spark):
 
 
 def test_nine_in_ten_edited_passages_are_found_and_nothing_else(spark):
-    kinds, rows = [(60, 1), (100, 5), (200, 20)], []
+    kinds, rows = [(60, 1), (100, 5), (200, 20), (60, 6), (100, 10)], []
     for number, (length, edits) in enumerate(kinds * 100):
         passage = prose(number, length)
         for doc_id, version in enumerate([passage, edited(passage, number, edits)], 2 * number):
@@ -69,6 +69,18 @@ def test_nine_in_ten_edited_passages_are_found_and_nothing_else(spark):
         assert len({row.doc_id for row in own if row.end - row.start >= 0.8 * length}) >= 90
 
 
+def test_the_shortest_passages_are_found_up_to_the_last_edit_allowed(spark):
+    rng, rows = random.Random(1), []
+    patterns = [range(4, 44, 4), range(20, 30), *(rng.sample(range(1, 49), 10) for _ in range(40)), range(4, 48, 4)]
+    for number, places in enumerate(patterns):
+        parts = words(number, 50)
+        changed = [word + "x" * (place in places) for place, word in enumerate(parts)]
+        for doc_id, version in enumerate([parts, changed], 2 * number):
+            rows.append((doc_id, " ".join([*words(10_000 + doc_id, 20), *version, *words(20_000 + doc_id, 20)])))
+    found = find_passages(table(spark, rows)).orderBy("doc_id").collect()
+    assert found == [(2 * number + 1, 20, 70, 2 * number, 20, 70, 10) for number in range(len(patterns) - 1)]
+
+
 def test_no_exact_repeat_is_missed_among_frequent_lines(spark):
     rng, lines = random.Random(1), [prose(seed, 14) for seed in range(4)]
     pairs = [(n, f"{line} {other}") for n, line in enumerate(lines) for other in lines]

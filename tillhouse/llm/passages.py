@@ -1,6 +1,6 @@
 """Passages that documents share, word for word or with edits: seed, chain, align.
 
-1. Exact copies are set aside. A document's seeds are minimizers of its word k-mers, and a join pairs each
+1. Exact copies are set aside. A document's seeds are all its word k-mers, and a join pairs each
    with its first occurrence, so a passage in a million documents makes a million pairs, not their square.
 2. The matches of each pair are chained with gap costs, and long chains are aligned on the words.
 
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.chaining import align_chain, chains, merge_matches
+from tillhouse.llm.anchoring import passages_through, surroundings
+from tillhouse.llm.chaining import Alignment, align_chain, chains, merge_matches
 from tillhouse.llm.frames import (
     DOCUMENT_KEY,
     broadcast_if_small,
@@ -38,7 +39,7 @@ from tillhouse.llm.frames import (
     text_bytes,
     with_text,
 )
-from tillhouse.llm.hashing import Words, minimizers, run_hashes, with_words
+from tillhouse.llm.hashing import Words, run_hashes, with_words
 from tillhouse.llm.spans import SPANS, cut, merge_spans, or_no_spans
 from tillhouse.llm.tasks import map_rows
 
@@ -50,30 +51,54 @@ _LOT_CHAINS = 1024
 
 @dataclass(frozen=True)
 class PassageSearch:
-    """A passage has ``min_words`` or more, and at most ``1 - identity`` edits per word."""
+    """A passage has ``min_words`` or more, at most ``1 - identity`` edits per word, and none at either end.
+
+    ``seed_words`` is by default the longest run of words that the edits can't avoid leaving intact.
+    """
 
     min_words: int = 50
     identity: float = 0.8
-    seed_words: int = 6
+    seed_words: int | None = None
 
     def __post_init__(self):
-        if not 1 <= self.seed_words <= self.min_words - 2 or not 0.5 < self.identity <= 1:
-            raise ValueError("seeds must be shorter than passages, and the identity above 0.5 and at most 1")
+        if self.min_words < 3 or not 0.5 < self.identity <= 1:
+            raise ValueError("passages must have three words or more, and the identity be above 0.5 and at most 1")
+        longest = max(length for length in range(1, self.min_words - 1) if self.intact(length) > 0)
+        if self.seed_words is None:
+            object.__setattr__(self, "seed_words", longest)
+        if not 1 <= self.seed_words <= longest:
+            raise ValueError(f"seeds must have 1 to {longest} words, or a passage's edits could break them all")
+
+    @property
+    def edit_rate(self) -> float:
+        """Rounded up, so that a passage exactly at the identity counts."""
+        return 1 - self.identity + 1e-9
 
     @property
-    def spacing(self) -> int:
-        """One of every so many k-mers is a seed, which gives the shortest passage three."""
-        return (self.min_words - self.seed_words + 1) // 3
+    def reach(self) -> int:
+        """Every passage longer than this holds a shorter one."""
+        return int(2 * self.min_words / self.identity)
+
+    def most_edits(self, lengths: np.ndarray | int) -> np.ndarray:
+        return np.floor(self.edit_rate * lengths)
+
+    def intact(self, run: int) -> int:
+        """The fewest runs of so many words that a passage shares with its source, as an edit breaks at most ``run``."""
+        lengths = np.arange(self.min_words, self.reach + 1)
+        return int((lengths - run + 1 - run * self.most_edits(lengths)).min())
 
     def seeds(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of every k-mer, and the place of the seed that each run of ``spacing`` of them chooses."""
-        kmers = run_hashes(words.hashes, self.seed_words)
-        return kmers.view(np.int64), minimizers(kmers, self.spacing)
+        """The hash and place of every k-mer, except deep inside what the document has said before."""
+        kmers = run_hashes(words.hashes, self.seed_words).view(np.int64)
+        starts = np.arange(len(kmers), dtype=np.int32)
+        if not _are_distinct(kmers):
+            starts = starts[_reached(self.windows(words)[1], self.choices)]
+        return kmers[starts], starts
 
     @property
     def choices(self) -> int:
-        """How many of those runs lie in a window of ``min_words``."""
-        return self.min_words - self.seed_words - self.spacing + 2
+        """How many seeds lie in a window of ``min_words``."""
+        return self.min_words - self.seed_words + 1
 
     def windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every window of ``min_words``, and whether it is the document's first with that hash."""
@@ -179,11 +204,7 @@ def _short_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
     def seed(rows):
         for doc, words in with_words(rows):
             if len(words.hashes) >= search.min_words:
-                kmers, chosen = search.seeds(words)
-                starts = chosen[np.diff(chosen, prepend=-1) != 0]
-                if not _are_distinct(kmers[starts]):
-                    starts = np.unique(chosen[_reached(search.windows(words)[1], search.choices)])
-                yield doc, len(words.hashes), kmers[starts], starts
+                yield doc, len(words.hashes), *search.seeds(words)
 
     return map_rows(texts, seed, _SEEDS)
 
@@ -193,7 +214,7 @@ def _long_seeds(texts: DataFrame, short: DataFrame, search: PassageSearch) -> Da
 
     def seed(rows):
         for doc, shared, frequent, words in with_words(rows):
-            _, chosen = search.seeds(words)
+            chosen = np.arange(len(words.hashes) - search.seed_words + 1)
             sharing = np.zeros(len(words.hashes), np.int8)
             sharing[shared], sharing[frequent] = 1, 2
             doubtful = _counts(sharing[chosen] == 0, search.choices) == 0
@@ -206,7 +227,7 @@ def _long_seeds(texts: DataFrame, short: DataFrame, search: PassageSearch) -> Da
         F.collect_set("start").alias("shared"),
         F.collect_set(F.when(F.col("frequent"), F.col("start"))).alias("frequent"),
     )
-    places = stored(places.where("size(shared) >= 3 and size(frequent) > 0"))
+    places = stored(places.where("size(frequent) > 0"))
     marked = texts.join(places, "doc")
     return map_rows(marked.select("doc", "shared", "frequent", "text"), seed, _SEEDS)
 
@@ -234,14 +255,14 @@ def _matches(seeds: DataFrame, length: int) -> DataFrame:
 
 def _chained(matches: DataFrame, search: PassageSearch) -> DataFrame:
     """The chains that may be passages: their ranges in both documents with a margin, and their matches in those."""
-    shortest = search.min_words - 2 * (search.spacing - 1)
-    margin = 2 * search.min_words
+    fewest, margin = search.intact(search.seed_words), search.reach
 
     def chain_up(rows):
         for pair, group in groupby(rows, itemgetter(slice(6))):
-            for chain in chains(merge_matches(row[6:] for row in group)):
-                first, last = chain[0], chain[-1]
-                if last.start + last.length - first.start >= shortest:
+            merged = merge_matches(row[6:] for row in group)
+            if sum(match.length - search.seed_words + 1 for match in merged) >= fewest:
+                for chain in chains(merged):
+                    first, last = chain[0], chain[-1]
                     start, source_start = max(first.start - margin, 0), max(first.source_start - margin, 0)
                     end, source_end = (place + last.length + margin for place in (last.start, last.source_start))
                     places = [(match.start - start, match.source_start - source_start) for match in chain]
@@ -255,6 +276,18 @@ def _chained(matches: DataFrame, search: PassageSearch) -> DataFrame:
     return stored(chained.withColumn("chain", F.monotonically_increasing_id()))
 
 
+def _along(words: list[int], source: list[int], places: list[list[int]], search: PassageSearch) -> list[Alignment]:
+    """A chain's passages. Extension stops short where edits crowd, so the matches it leaves out get the exact test."""
+    extended = align_chain(words, source, places, search.identity, search.min_words // 2)
+    found = [each for each in extended if each.end - each.start >= search.min_words]
+    for start, at in places:
+        if not any(each.start <= start < each.end for each in found):
+            own, other = surroundings(words, start, search), surroundings(source, at, search)
+            for _, (back, on, source_back, source_on, edits) in passages_through(own, other[None], search):
+                found.append(Alignment(start + back, start + on, at + source_back, at + source_on, edits))
+    return found
+
+
 def _aligned(texts: DataFrame, chained: DataFrame, search: PassageSearch) -> DataFrame:
     """Fetch just the words around each chain from both of its documents, and align them."""
 
@@ -266,10 +299,9 @@ def _aligned(texts: DataFrame, chained: DataFrame, search: PassageSearch) -> Dat
     def align(rows):
         for doc, start, source, source_start, places, *sides in rows:
             words, source_words = (np.frombuffer(side, "u4").tolist() for side in sides)
-            for found in align_chain(words, source_words, places, search.identity, search.min_words // 2):
-                if found.end - found.start >= search.min_words:
-                    source_range = source_start + found.source_start, source_start + found.source_end
-                    yield doc, start + found.start, start + found.end, source, *source_range, found.edits
+            for found in _along(words, source_words, places, search):
+                source_range = source_start + found.source_start, source_start + found.source_end
+                yield doc, start + found.start, start + found.end, source, *source_range, found.edits
 
     own = chained.select("doc", "chain", F.lit(False).alias("is_source"), "start", "end")
     ranges = own.union(chained.select("source", "chain", F.lit(True), "source_start", "source_end"))
