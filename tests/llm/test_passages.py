@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import random
+from itertools import permutations
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pytest import approx
+from pytest import approx, mark
 
 from tests.llm.corpus import assert_extras_kept, edited, prose, split, table, words
 from tillhouse.llm.chaining import Match, align_chain, chains, merge_matches
@@ -20,6 +22,21 @@ def edit_distance(one: list, other: list) -> int:
     return row[-1]
 
 
+def has_passage(one: list, other: list) -> bool:
+    """Whether any two ranges with equal first and last words make a passage, by one full table per beginning."""
+    equal, steps = np.equal.outer(one, other), np.arange(len(other) + 1)
+    for start, source_start in np.argwhere(equal[:-49]):
+        row = shifts = steps[: len(steps) - source_start]
+        for length, same in enumerate(equal[start:, source_start:], 1):
+            if length >= 50 and (row[:-1][same] <= length // 5).any():
+                return True
+            row = np.append(length, np.minimum(row[:-1] + ~same, row[1:] + 1))
+            row = np.minimum.accumulate(row - shifts) + shifts
+            if row.min() > (len(one) - start) // 5:
+                break
+    return False
+
+
 def test_later_copies_are_cut_and_the_first_stays(spark):
     passage, long = prose(1, 50), prose(2, 40_000)
     rows = [
@@ -96,6 +113,39 @@ def test_no_exact_repeat_is_missed_among_frequent_lines(spark):
     assert repeats > 50
 
 
+def test_an_edited_passage_is_found_behind_partial_quotes(spark):
+    parts = words(1, 70)
+    versions = [parts[:45], parts[25:], parts, [*parts[:35], "other", *parts[36:]]]
+    texts = [" ".join([*words(10 + n, 30), *version, *words(20 + n, 30)]) for n, version in enumerate(versions)]
+    assert find_passages(table(spark, enumerate(texts))).collect() == [(3, 30, 100, 2, 30, 100, 1)]
+
+
+def test_a_passage_is_shared_with_a_later_text_that_was_cut_for_another(spark):
+    edits = [range(6, 54, 6), range(7, 55, 6), ()]
+    texts = [" ".join(word + "x" * (n in places) for n, word in enumerate(words(1, 60))) for places in edits]
+    found = remove_passages(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [(row.shared, row.removed) for row in found] == [([(0, 60)], [])] * 2 + [([(0, 60)], [(0, 60)])]
+
+
+@mark.parametrize("sizes", [{}, {"_TILE_PLACES": 8, "_SLICE_WORDS": 2000}])
+def test_edited_passages_among_frequent_lines_equal_brute_force(spark, monkeypatch, sizes):
+    for name, size in sizes.items():
+        monkeypatch.setattr(f"tillhouse.llm.passages.{name}", size)
+    rng, lines = random.Random(1), [prose(seed, 14) for seed in range(4)]
+    pairs = [f"{line} {other}" for line in lines for other in lines]
+    scraps = [f"{prose(50 + n, 12)} {pair} {prose(90 + n, 12)}" for n, pair in enumerate(pairs)]
+    texts = scraps + [edited(" ".join(rng.choices(lines, [5, 3, 1, 1], k=5)), n, n % 12) for n in range(40)]
+    docs, parts = table(spark, enumerate(texts)), list(map(split, texts))
+    links = [(n, m) for n, m in permutations(range(len(texts)), 2) if has_passage(parts[n], parts[m])]
+    found = remove_passages(docs).collect()
+    assert 10 < len({n for n, m in links if m < n}) < 40
+    assert {row.doc_id for row in found if row.removed} == {n for n, m in links if m < n}
+    assert {row.doc_id for row in found if row.shared} == {n for n, _ in links}
+    for row in find_passages(docs).collect():
+        own, source = parts[row.doc_id][row.start : row.end], parts[row.source_id][row.source_start : row.source_end]
+        assert len(own) >= 50 and edit_distance(own, source) <= row.edits <= len(own) // 5
+
+
 def test_text_that_repeats_itself_is_aligned_once_and_cut_everywhere(spark):
     passage = prose(1, 60)
     texts = ["buy now " * 5000, "Hey " + "buy now " * 9000 + "bye", passage, f"{passage} one {passage} two {passage}"]

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from typing import TYPE_CHECKING
 
 import numpy as np
 
 from tillhouse.llm.chaining import Alignment
+from tillhouse.llm.hashing import combine, mix
 
 if TYPE_CHECKING:
     from tillhouse.llm.passages import PassageSearch
 
-_NEVER = 1 << 20
+# So many holders are aligned side by side.
+_LOT = 512
+_WORD_SLOTS = 4096
 
 
 def surroundings(words: Sequence[int], start: int, search: PassageSearch) -> np.ndarray:
@@ -23,15 +27,104 @@ def surroundings(words: Sequence[int], start: int, search: PassageSearch) -> np.
     return around
 
 
+class Holders:
+    """The surroundings of one seed in many places, indexed by their pairs of adjacent words."""
+
+    def __init__(self, around: np.ndarray, search: PassageSearch, fewest_pairs: int):
+        self._around, self._search, self._fewest_pairs = around, search, fewest_pairs
+        keys = self._keys(around)
+        order = np.argsort(keys, axis=None)
+        self._sorted, self._owners = keys.ravel()[order], order // keys.shape[1]
+
+    def passages(self, own: np.ndarray, among: slice, continues: bool, settled: int) -> Iterator[tuple]:
+        """Holders in order, each with its passage through the seed, until no other's exact match would add to them.
+
+        ``settled`` words from the seed on are covered already. Where the search ``continues`` from the word
+        before, the holders with that word have been tried there.
+        """
+        waiting, before = np.arange(len(self._around))[among], self._search.reach - 1
+        if continues:
+            waiting = waiting[self._around[among, before] != own[before]]
+        waiting, size = self._outrunning(own, waiting, settled), 8
+        if not len(waiting):
+            return
+        waiting, pairs = self._sharing_pairs(own, waiting)
+        while len(waiting):
+            lot = self._promising(own, waiting[:size], *pairs)
+            if len(lot) and (first := next(passages_through(own, self._around[lot], self._search), None)):
+                number, found = first
+                yield lot[number], found
+                waiting = self._outrunning(own, waiting[waiting > lot[number]], found.end)
+            else:
+                waiting, size = waiting[size:], _LOT
+
+    def _outrunning(self, own: np.ndarray, holders: np.ndarray, settled: int) -> np.ndarray:
+        """The holders whose exact match goes beyond the ``settled`` words. Further on, another search takes over."""
+        search = self._search
+        if settled < search.seed_words:
+            return holders
+        end = search.reach + settled
+        if settled >= search.min_words + search.seed_words or not own[end]:
+            return holders[:0]
+        holders = holders[self._around[holders, end] == own[end]]
+        return holders[(self._around[holders, search.reach : end] == own[search.reach : end]).all(axis=1)]
+
+    def _keys(self, around: np.ndarray) -> np.ndarray:
+        """Each pair's hash plus its place, so that its occurrences within the band are a range of keys."""
+        words = around.astype(np.uint64)
+        pairs = (mix(combine(words[..., :-1], words[..., 1:])) >> 2).view(np.int64)
+        return pairs + np.arange(pairs.shape[-1])
+
+    def _sharing_pairs(self, own: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, tuple]:
+        """The holders that share as many pairs as every passage keeps, and which pairs they share."""
+        search, keys = self._search, self._keys(own)
+        lows = self._sorted.searchsorted(keys - search.band)
+        sizes = (self._sorted.searchsorted(keys + search.band, "right") - lows) * (np.minimum(own[:-1], own[1:]) > 0)
+        # A pair that most of many holders have is granted to all of them, which saves listing them.
+        granted = sizes > max(len(self._around) // 2, 16)
+        sizes[granted] = 0
+        lacking = self._fewest_pairs - np.count_nonzero(granted)
+        if np.count_nonzero(sizes) < lacking:
+            return holders[:0], ()
+        places = np.repeat(np.arange(len(keys)), sizes)
+        owners = self._owners[(lows + sizes - sizes.cumsum())[places] + np.arange(len(places))]
+        enough = np.bincount(owners, minlength=len(self._around))[holders] >= lacking
+        return holders[enough], (granted, places, owners)
+
+    def _promising(
+        self, own: np.ndarray, chosen: np.ndarray, granted: np.ndarray, places: np.ndarray, owners: np.ndarray
+    ) -> np.ndarray:
+        """The ``chosen`` holders for which a lower bound on the edits leaves room for a passage."""
+        search, is_chosen = self._search, np.zeros(len(self._around), bool)
+        is_chosen[chosen] = True
+        kept, absent = is_chosen[owners], ~self._vocabularies[chosen[:, None], own % _WORD_SLOTS].T
+        broken = np.repeat(~granted[:, None], len(chosen), axis=1)
+        broken[places[kept], chosen.searchsorted(owners[kept])] = False
+        # A broken pair takes half an edit and an absent word a whole one, and no passage ends on such a word.
+        spare = search.edit_rate - np.maximum(broken, absent[:-1].astype(np.int8) + absent[1:]) / 2
+        sides = []
+        for side in (slice(search.reach - 1, None, -1), slice(-search.reach, None)):
+            totals = np.where(absent[side], -np.inf, spare[side].cumsum(axis=0))
+            sides.append(np.vstack([np.zeros(len(chosen)), totals]))
+        return chosen[_can_balance(*sides, search)]
+
+    @cached_property
+    def _vocabularies(self) -> np.ndarray:
+        """Per holder, a flag for each of its words. Words that share a slot can only seem present, never absent."""
+        flags = np.zeros((len(self._around), _WORD_SLOTS), bool)
+        np.put_along_axis(flags, self._around % _WORD_SLOTS, True, axis=1)
+        return flags
+
+
 def passages_through(own: np.ndarray, others: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, Alignment]]:
-    """The number of each of ``others`` that shares a passage through the seed, and the best one, counted from the seed."""
+    """The number of each of ``others`` with a passage through the seed, and its best one, counted from the seed."""
     reach, seed = search.reach, search.seed_words
     before, source_back = _edits(own[:reach][::-1], others[:, :reach][:, ::-1], search)
     after, source_on = _edits(own[-reach:], others[:, -reach:], search)
     lengths = np.add.outer(np.arange(len(before)), np.arange(len(after))) + seed
     allowed = np.where(lengths >= search.min_words, search.most_edits(lengths), -1)
     spare = (search.edit_rate * np.arange(len(side))[:, None] - side for side in (before, after))
-    for number in np.flatnonzero(_can_balance(*spare, search.edit_rate * seed, search)):
+    for number in np.flatnonzero(_can_balance(*spare, search)):
         edits = np.add.outer(before[:, number], after[:, number])
         scores = np.where(edits <= allowed, search.edit_rate * lengths - edits, -1)
         back, on = np.unravel_index(scores.argmax(), scores.shape)
@@ -39,17 +132,17 @@ def passages_through(own: np.ndarray, others: np.ndarray, search: PassageSearch)
         yield number, Alignment(*map(int, found))
 
 
-def _can_balance(before: np.ndarray, after: np.ndarray, credit: float, search: PassageSearch) -> np.ndarray:
-    """Per column, whether two sides that make a passage's length add up to ``-credit``. Row n is a side of n words."""
+def _can_balance(before: np.ndarray, after: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """Per column, whether the seed and two sides make a passage. Row n has the edits that n words leave to spare."""
     lacking = np.maximum(search.min_words - search.seed_words - np.arange(len(before)), 0)
     usable, best = lacking < len(after), np.maximum.accumulate(after[::-1])[::-1]
-    return (before[usable] + best[lacking[usable]] >= -credit).any(axis=0)
+    return (before[usable] + best[lacking[usable]] >= -search.edit_rate * search.seed_words).any(axis=0)
 
 
 def _edits(own: np.ndarray, others: np.ndarray, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
     """Per prefix of ``own`` and other text, the fewest edits to a prefix with the same last word, and its length."""
-    others, band = np.ascontiguousarray(others.T), int(search.most_edits(search.reach + search.seed_words))
-    steps = np.arange(len(others) + 1, dtype=np.int32)[:, None]
+    others, band = np.ascontiguousarray(others.T), search.band
+    steps = np.arange(len(others) + 1, dtype=np.min_scalar_type(-4 * search.reach))[:, None]
     row = np.repeat(steps, others.shape[1], axis=1)
     edits, lengths = [row[0].copy()], [row[0].copy()]
     for length, word in enumerate(own, 1):
@@ -58,7 +151,7 @@ def _edits(own: np.ndarray, others: np.ndarray, search: PassageSearch) -> tuple[
         if not word or part.min() > band:
             break
         differs = others[low:high] != word
-        ending = np.where(differs, _NEVER, part[:-1])
+        ending = np.where(differs, 2 * search.reach, part[:-1])
         edits.append(ending.min(axis=0))
         lengths.append(ending.argmin(axis=0) + low + 1)
         part[1:], part[0] = np.minimum(part[:-1] + differs, part[1:] + 1), length

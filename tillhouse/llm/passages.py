@@ -1,12 +1,11 @@
 """Passages that documents share, word for word or with edits: seed, chain, align.
 
-1. Exact copies are set aside. A document's seeds are all its word k-mers, and a join pairs each
-   with its first occurrence, so a passage in a million documents makes a million pairs, not their square.
-2. The matches of each pair are chained with gap costs, and long chains are aligned on the words.
+1. Exact copies are set aside. A document's seeds are all its word k-mers, so short that every passage keeps one.
+2. A join pairs each seed with its first occurrence, so a passage in a million documents makes a million pairs,
+   not their square. The matches of each pair are chained with gap costs, and long chains are aligned on the words.
+3. That first document may have only a scrap of a passage, and edits may leave only a short chain. So each shared
+   seed that is still outside all passages is tried against every other document that has it, the earliest first.
 
-A frequent seed may first occur in a document that has only a scrap of the passage. Stretches with
-such seeds are therefore seeded again with k-mers as long as a whole passage. So every exact repeat
-of ``min_words`` across documents is found; edited ones are found when some seeds survive the edits.
 What a document repeats within itself is seeded once, and a verdict on it then spreads to its copies.
 
 Words are separated by ASCII white space, with A-Z in lower case, and counted from 0. Documents are
@@ -16,19 +15,21 @@ document, and what no other document has is left alone. Null and short texts hav
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.anchoring import passages_through, surroundings
-from tillhouse.llm.chaining import Alignment, align_chain, chains, merge_matches
+from tillhouse.llm.anchoring import Holders, surroundings
+from tillhouse.llm.chaining import align_chain, chains, merge_matches
 from tillhouse.llm.frames import (
     DOCUMENT_KEY,
     broadcast_if_small,
@@ -42,11 +43,16 @@ from tillhouse.llm.frames import (
 from tillhouse.llm.hashing import Words, run_hashes, with_words
 from tillhouse.llm.spans import SPANS, cut, merge_spans, or_no_spans
 from tillhouse.llm.tasks import map_rows
+from tillhouse.storage.scratch import staged
 
-_SEEDS = f"doc {DOCUMENT_KEY}, n_words int, seed array<bigint>, start array<int>"
+_SEEDS = f"doc {DOCUMENT_KEY}, seed array<bigint>, start array<int>, preceding array<int>"
 _RANGES = f"doc {DOCUMENT_KEY}, start int, end int, source {DOCUMENT_KEY}, source_start int, source_end int"
 _KEY_PARTS = ("unnamed", "doc_id", "version")
 _LOT_CHAINS = 1024
+# The seeds of a large corpus are worked off in slices, so that only one slice's shuffles lie on disk at a time.
+_SLICE_WORDS, _MOST_SLICES = 8_000_000, 4
+# A task indexes about so many places of one seed at a time.
+_TILE_PLACES = 4096
 
 
 @dataclass(frozen=True)
@@ -74,11 +80,16 @@ class PassageSearch:
         """Rounded up, so that a passage exactly at the identity counts."""
         return 1 - self.identity + 1e-9
 
-    @property
+    @cached_property
     def reach(self) -> int:
         """Every passage longer than this holds a shorter one."""
         return int(2 * self.min_words / self.identity)
 
+    @cached_property
+    def band(self) -> int:
+        """The most edits in a passage within ``reach``, and so the furthest they can shift a word."""
+        return int(self.most_edits(self.reach))
+
     def most_edits(self, lengths: np.ndarray | int) -> np.ndarray:
         return np.floor(self.edit_rate * lengths)
 
@@ -114,7 +125,8 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
 
     A passage that a document holds several times is listed at its first place.
     """
-    return _passages(keyed_texts(docs), search).select(
+    found = _passages(keyed_texts(docs), search).where("source < doc")
+    return found.select(
         "doc.doc_id", "start", "end", F.col("source.doc_id").alias("source_id"), "source_start", "source_end", "edits"
     )
 
@@ -134,8 +146,9 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
         rows = zip(removed.to_pylist(), shared.to_pylist(), *[texts.to_pylist()] * 2)
         return pa.array([row[1] and _apply(*row, search) for row in with_words(rows)], fields)
 
-    found = stored(_passages(keyed_texts(docs), search))
-    both_sides = found.select("doc", "start", "end").union(found.select("source", "source_start", "source_end"))
+    either_way = stored(_passages(keyed_texts(docs), search))
+    found = either_way.where("source < doc")
+    both_sides = either_way.select("doc", "start", "end").union(found.select("source", "source_start", "source_end"))
     sources = found.groupBy("doc").agg(F.sort_array(F.collect_set("source.doc_id")).alias("source_ids"))
     cuts = merge_spans(found, "doc").toDF("doc", "removed").join(sources, "doc")
     verdicts = stored(merge_spans(both_sides, "doc").toDF("doc", "shared").join(cuts, "doc", "left"))
@@ -183,70 +196,65 @@ def _reached(starts: np.ndarray, length: int) -> np.ndarray:
 
 
 def _passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    seeded = stored(_short_seeds(texts, search))
-    copies = stored(_whole_copies(seeded))
-    short = _shared(seeded.join(broadcast_if_small(copies.select("doc")), "doc", "left_anti"))
-    long = _occurrences(stored(_long_seeds(texts, short, search)))
-    matches = _matches(short, search.seed_words).union(_matches(long, search.min_words))
-    return _aligned(texts, _chained(matches, search), search).union(copies)
+    """The passages with their ``source``, which is a later document only for a stretch that no earlier one has."""
+
+    def measure(rows):
+        return ((doc, len(words.hashes)) for doc, words in with_words(rows) if len(words.hashes) >= search.min_words)
+
+    lengths = stored(map_rows(texts, measure, f"doc {DOCUMENT_KEY}, n_words int"))
+    copies = stored(_whole_copies(lengths))
+    originals = texts.join(broadcast_if_small(copies.select("doc")), "doc", "left_anti")
+    count = min((lengths.agg(F.sum("n_words")).first()[0] or 0) // _SLICE_WORDS + 1, _MOST_SLICES)
+    slices = [_shared(_seeds(originals, number, count, search)) for number in range(count)]
+    shared = reduce(DataFrame.union, slices)
+    aligned = stored(_aligned(texts, _chained(_matches(shared, search.seed_words), search), search))
+    unaligned = stored(_unaligned(texts, shared, aligned, search))
+    searched = [stored(_searched(texts, each, unaligned, search)) for each in slices]
+    return aligned.union(_outermost(reduce(DataFrame.union, searched))).union(copies)
 
 
-def _whole_copies(seeded: DataFrame) -> DataFrame:
+def _whole_copies(lengths: DataFrame) -> DataFrame:
     """Each later copy of a text as one passage."""
-    texts = seeded.groupBy(F.col("doc.version").alias("text"))
+    texts = lengths.groupBy(F.col("doc.version").alias("text"))
     firsts = stored(texts.agg(F.min("doc").alias("source"), F.count("*").alias("copies")).where("copies > 1"))
-    later = seeded.join(firsts, F.col("doc.version") == F.col("text")).where("doc != source")
+    later = lengths.join(firsts, F.col("doc.version") == F.col("text")).where("doc != source")
     own, original = ("0 as start", "n_words as end"), ("0 as source_start", "n_words as source_end")
     return later.selectExpr("doc", *own, "source", *original, "0 as edits").distinct()
 
 
-def _short_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
+def _seeds(texts: DataFrame, number: int, slices: int, search: PassageSearch) -> DataFrame:
+    """Each document's seeds in one slice, with the ``preceding`` word's hash, or 0 where there is none."""
+
     def seed(rows):
         for doc, words in with_words(rows):
             if len(words.hashes) >= search.min_words:
-                yield doc, len(words.hashes), *search.seeds(words)
+                kmers, starts = search.seeds(words)
+                own, preceding = kmers % slices == number, np.append(np.int32(0), words.hashes.astype(np.int32))
+                yield doc, kmers[own], starts[own], preceding[starts[own]]
 
     return map_rows(texts, seed, _SEEDS)
 
 
-def _long_seeds(texts: DataFrame, short: DataFrame, search: PassageSearch) -> DataFrame:
-    """Every window of ``min_words`` whose short seeds are all shared, one at least by more than two places."""
-
-    def seed(rows):
-        for doc, shared, frequent, words in with_words(rows):
-            chosen = np.arange(len(words.hashes) - search.seed_words + 1)
-            sharing = np.zeros(len(words.hashes), np.int8)
-            sharing[shared], sharing[frequent] = 1, 2
-            doubtful = _counts(sharing[chosen] == 0, search.choices) == 0
-            if doubtful.any():
-                hashes, is_first = search.windows(words)
-                starts = np.flatnonzero(doubtful & is_first & (_counts(sharing[chosen] == 2, search.choices) > 0))
-                yield doc, len(words.hashes), hashes[starts], starts.astype(np.int32)
-
-    places = short.groupBy("doc").agg(
-        F.collect_set("start").alias("shared"),
-        F.collect_set(F.when(F.col("frequent"), F.col("start"))).alias("frequent"),
-    )
-    places = stored(places.where("size(frequent) > 0"))
-    marked = texts.join(places, "doc")
-    return map_rows(marked.select("doc", "shared", "frequent", "text"), seed, _SEEDS)
-
-
-def _occurrences(seeded: DataFrame) -> DataFrame:
-    return seeded.select("doc", F.inline(F.arrays_zip("seed", "start")))
-
-
 def _shared(seeded: DataFrame) -> DataFrame:
-    """One row per occurrence of a seed that two documents have."""
-    seeds, tag = _occurrences(seeded), F.xxhash64("doc")
-    spread = seeds.groupBy("seed").agg((F.min(tag) != F.max(tag)).alias("shared"), (F.count("*") > 2).alias("frequent"))
-    return stored(seeds.join(stored(spread.where("shared").drop("shared")), "seed"))
+    """Each place of a seed that two documents have, its ``first`` one, and whether the word before it ``varies``."""
+    with staged(seeded.sparkSession, seeded) as written:
+        seeds = written.select("doc", F.inline(F.arrays_zip("seed", "start", "preceding")))
+        counts = written.select(F.explode("seed").alias("seed")).repartition("seed").groupBy("seed").count()
+        repeated = stored(counts.where("count > 1").select("seed"))
+        seeds = stored(seeds.join(repeated, "seed"))
+    facts = seeds.groupBy("seed").agg(
+        F.min(F.struct("doc", "start")).alias("first"),
+        F.max("doc").alias("last"),
+        F.expr("min(preceding) != max(preceding)").alias("varies"),
+        F.count("*").alias("places"),
+    )
+    facts = stored(facts.where("first.doc != last").drop("last"))
+    return stored(seeds.drop("preceding").join(facts, "seed"))
 
 
 def _matches(seeds: DataFrame, length: int) -> DataFrame:
     """Each occurrence of a seed against its first, in an earlier ``source``. Matches that overlap are joined."""
-    firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc", "start")).alias("first"))
-    later = seeds.join(stored(firsts), "seed").where(F.col("doc") != F.col("first.doc"))
+    later = seeds.where(F.col("doc") != F.col("first.doc"))
     diagonal = (F.col("first.start") - F.col("start")).alias("diagonal")
     runs = later.groupBy("doc", F.col("first.doc").alias("source"), diagonal, F.expr(f"start div {length:d}"))
     joined = runs.agg(F.min("start").alias("start"), (F.max("start") - F.min("start") + length).alias("length"))
@@ -254,21 +262,23 @@ def _matches(seeds: DataFrame, length: int) -> DataFrame:
 
 
 def _chained(matches: DataFrame, search: PassageSearch) -> DataFrame:
-    """The chains that may be passages: their ranges in both documents with a margin, and their matches in those."""
-    fewest, margin = search.intact(search.seed_words), search.reach
+    """The chains as long as a passage: their ranges in both documents with a margin, and their matches in those.
+
+    The seeds of shorter chains stay unaligned, and so get the exact test of :func:`_searched`.
+    """
+    margin = 2 * search.min_words
 
     def chain_up(rows):
         for pair, group in groupby(rows, itemgetter(slice(6))):
-            merged = merge_matches(row[6:] for row in group)
-            if sum(match.length - search.seed_words + 1 for match in merged) >= fewest:
-                for chain in chains(merged):
-                    first, last = chain[0], chain[-1]
+            for chain in chains(merge_matches(row[6:] for row in group)):
+                first, last = chain[0], chain[-1]
+                if last.start + last.length - first.start >= search.min_words:
                     start, source_start = max(first.start - margin, 0), max(first.source_start - margin, 0)
                     end, source_end = (place + last.length + margin for place in (last.start, last.source_start))
                     places = [(match.start - start, match.source_start - source_start) for match in chain]
                     yield pair[:3], start, end, pair[3:], source_start, source_end, places
 
-    # A word starts at most one match of each length, so a pair's matches are bounded by its document.
+    # A word starts at most one match, so a pair's matches are bounded by its document.
     keys = [F.col(f"{side}.{part}").alias(f"{side}_{part}") for side in ("doc", "source") for part in _KEY_PARTS]
     flat = matches.select(*keys, "start", "at", "length")
     dealt = flat.repartition(*flat.columns[:6]).sortWithinPartitions(*flat.columns[:6])
@@ -276,18 +286,6 @@ def _chained(matches: DataFrame, search: PassageSearch) -> DataFrame:
     return stored(chained.withColumn("chain", F.monotonically_increasing_id()))
 
 
-def _along(words: list[int], source: list[int], places: list[list[int]], search: PassageSearch) -> list[Alignment]:
-    """A chain's passages. Extension stops short where edits crowd, so the matches it leaves out get the exact test."""
-    extended = align_chain(words, source, places, search.identity, search.min_words // 2)
-    found = [each for each in extended if each.end - each.start >= search.min_words]
-    for start, at in places:
-        if not any(each.start <= start < each.end for each in found):
-            own, other = surroundings(words, start, search), surroundings(source, at, search)
-            for _, (back, on, source_back, source_on, edits) in passages_through(own, other[None], search):
-                found.append(Alignment(start + back, start + on, at + source_back, at + source_on, edits))
-    return found
-
-
 def _aligned(texts: DataFrame, chained: DataFrame, search: PassageSearch) -> DataFrame:
     """Fetch just the words around each chain from both of its documents, and align them."""
 
@@ -299,9 +297,10 @@ def _aligned(texts: DataFrame, chained: DataFrame, search: PassageSearch) -> Dat
     def align(rows):
         for doc, start, source, source_start, places, *sides in rows:
             words, source_words = (np.frombuffer(side, "u4").tolist() for side in sides)
-            for found in _along(words, source_words, places, search):
-                source_range = source_start + found.source_start, source_start + found.source_end
-                yield doc, start + found.start, start + found.end, source, *source_range, found.edits
+            for found in align_chain(words, source_words, places, search.identity, search.min_words // 2):
+                if found.end - found.start >= search.min_words:
+                    source_range = source_start + found.source_start, source_start + found.source_end
+                    yield doc, start + found.start, start + found.end, source, *source_range, found.edits
 
     own = chained.select("doc", "chain", F.lit(False).alias("is_source"), "start", "end")
     ranges = own.union(chained.select("source", "chain", F.lit(True), "source_start", "source_end"))
@@ -316,3 +315,105 @@ def _aligned(texts: DataFrame, chained: DataFrame, search: PassageSearch) -> Dat
     )
     tasks = chained.join(paired, "chain").drop("chain", "end", "source_end")
     return map_rows(tasks, align, f"{_RANGES}, edits int").distinct()
+
+
+def _unaligned(texts: DataFrame, shared: DataFrame, aligned: DataFrame, search: PassageSearch) -> DataFrame:
+    """The seeds that no alignment covers, that could lie in a passage, and at which a match can begin.
+
+    Such a seed ``continues`` the search of the seed before it, except at the head of a run and every ``min_words`` on.
+    """
+
+    def select(rows):
+        for doc, places, repeats, varied, own, lent, words in with_words(rows):
+            index = np.arange(len(words.hashes) - search.seed_words + 1)
+            is_shared, is_repeat, varies, is_seed = np.zeros((4, len(index)), bool)
+            is_shared[places] = is_repeat[repeats] = varies[varied] = is_seed[search.seeds(words)[1]] = True
+            wanted = is_shared & outside(own, words) & (is_repeat | outside(lent, words))
+            if wanted.any():
+                wanted &= _possible(is_seed & ~is_shared, search)
+                heads = np.maximum.accumulate(np.where(wanted, 0, index + 1))
+                continues = (index - heads) % search.min_words != 0
+                starts = np.flatnonzero(wanted & (varies | ~continues))
+                kmers = run_hashes(words.hashes, search.seed_words).view(np.int64)
+                yield doc, kmers[starts], starts.astype(np.int32), continues[starts]
+
+    def outside(spans: list[dict] | None, words: Words) -> np.ndarray:
+        free = np.ones(len(words.hashes), bool)
+        for span in spans or ():
+            free[span["start"] : span["end"]] = False
+        return _counts(free, search.seed_words) > 0
+
+    places = shared.groupBy("doc").agg(
+        F.collect_set("start").alias("places"),
+        F.collect_set(F.when(F.col("doc") != F.col("first.doc"), F.col("start"))).alias("repeats"),
+        F.collect_set(F.when(F.col("varies"), F.col("start"))).alias("varied"),
+    )
+    sources = aligned.selectExpr("source as doc", "source_start as start", "source_end as end")
+    for name, ranges in (("own", aligned), ("lent", sources)):
+        places = places.join(merge_spans(ranges, "doc").toDF("doc", name), "doc", "left")
+    marked = texts.join(places, "doc").select(*places.columns, "text")
+    fields = f"doc {DOCUMENT_KEY}, seed array<bigint>, start array<int>, continues array<boolean>"
+    return map_rows(marked, select, fields).selectExpr("doc", "inline(arrays_zip(seed, start, continues))").distinct()
+
+
+def _possible(unique: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """Whether each seed lies in a stretch of a passage's length whose ``unique`` seeds its edits could all break."""
+    rate, index = search.seed_words * search.edit_rate, np.arange(len(unique))
+    spare = np.concatenate([[0], np.cumsum(rate - unique)])
+    best_later = np.maximum.accumulate(spare[::-1])
+    ends = len(unique) - best_later.searchsorted(spare[:-1] - rate * (search.seed_words - 1))
+    return np.maximum.accumulate(np.where(ends - index >= search.choices, ends, 0)) > index
+
+
+def _searched(texts: DataFrame, shared: DataFrame, unaligned: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages through unaligned seeds. A seed's places are dealt into tiles, and unaligned ones visit them all."""
+    fewest_pairs = search.intact(2)
+
+    def fetch(rows):
+        for doc, wanted, words in with_words(rows):
+            hashes = np.maximum(words.hashes.astype("u4"), 1)
+            for each in wanted:
+                yield doc, *each.values(), surroundings(hashes, each["start"], search).tobytes()
+
+    def compare(rows):
+        for _, tile in groupby(rows, itemgetter(0, 1)):
+            residents = []
+            for visits, group in groupby(tile, itemgetter(2)):
+                places = ((row[3:6], *row[6:8], np.frombuffer(row[8], "u4")) for row, _ in groupby(group))
+                if not visits:
+                    residents = places = list(places)
+                    docs, starts, _, around = zip(*residents)
+                    holders = Holders(np.array(around), search, fewest_pairs)
+                if residents:
+                    for doc, own in groupby((place for place in places if place[2] is not None), itemgetter(0)):
+                        yield from look_up(doc, own, holders, docs, starts)
+
+    def look_up(doc, places, holders, docs, starts):
+        sides, reached = (slice(bisect_left(docs, doc)), slice(bisect_right(docs, doc), None)), [0, 0]
+        for _, start, continues, own in places:
+            for side, among in enumerate(sides):
+                for number, found in holders.passages(own, among, continues, max(reached[: side + 1]) - start):
+                    reached[side] = max(reached[side], start + found.end)
+                    source_range = starts[number] + found.source_start, starts[number] + found.source_end
+                    yield doc, start + found.start, start + found.end, docs[number], *source_range, found.edits
+
+    sought = shared.join(unaligned.select("seed").distinct(), "seed", "left_semi")
+    places = sought.join(unaligned, ["doc", "seed", "start"], "left")
+    place = F.struct("seed", F.ceil(F.col("places") / _TILE_PLACES).alias("tiles"), "start", "continues")
+    wanted = stored(places.groupBy("doc").agg(F.collect_set(place).alias("wanted")))
+    marked = texts.join(wanted, "doc").select("doc", "wanted", "text")
+    fields = f"doc {DOCUMENT_KEY}, seed bigint, tiles bigint, start int, continues boolean, words binary"
+    home = F.pmod(F.xxhash64("doc", "start"), F.col("tiles"))
+    tiles = F.when(F.col("continues").isNull(), F.array(home)).otherwise(F.sequence(F.lit(0), F.col("tiles") - 1))
+    tiled = map_rows(marked, fetch, fields).withColumn("tile", F.explode(tiles))
+    flat = tiled.select("seed", "tile", (F.col("tile") != home).alias("visits"), "doc.*", "start", "continues", "words")
+    dealt = flat.repartition("seed", "tile").sortWithinPartitions(*flat.columns[:7])
+    return map_rows(dealt, compare, f"{_RANGES}, edits int")
+
+
+def _outermost(found: DataFrame) -> DataFrame:
+    """Several seeds find the same passage: drop those inside another whose source is likewise earlier or later."""
+    ranks = "start", F.desc("end"), "source", "edits", "source_start", "source_end"
+    order = Window.partitionBy("doc", F.expr("source < doc")).orderBy(*ranks)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    return found.withColumn("reached", F.max("end").over(before)).where("end > coalesce(reached, 0)").drop("reached")
