@@ -20,6 +20,7 @@ from tillhouse.jobs.quarantine import Quarantine
 from tillhouse.jobs.silver import MANUAL_RUN
 from tillhouse.operators.gate import REASON, approved, is_approved, rejected
 from tillhouse.operators.matching import join_on_identity, not_yet_in, with_keys_of, without_keys_of
+from tillhouse.operators.screening import KeyFilter
 from tillhouse.plans import kpis, sales, weather
 from tillhouse.plans.regions import DAY_AND_REGION
 from tillhouse.plans.sales import ORDER_KEY, VERSION_KEY
@@ -91,11 +92,12 @@ def order_changes(lake: Lakehouse, judged: DataFrame) -> DataFrame:
     target = lake.table(tables.SALES)
     if not target.exists():
         target.ensure(approved(judged).schema, BY_SALE_DAY)
+    if target.read().isEmpty():
+        return judged.withColumn("former_day", F.lit(None).cast("date"))
     version = F.struct(*sales.PRECEDENCE)
-    stored = _days_that_hold(target, judged).select(
+    stored = _possible_versions(target, judged).select(
         *ORDER_KEY, F.col("data_venda").alias("former_day"), version.alias("former")
     )
-    # Narrowing the table to the new orders first spares it a shuffle when they are few.
     touched = with_keys_of(stored, judged, ORDER_KEY)
     is_newer = F.col("former").isNull() | (version > F.col("former"))
     return materialize(join_on_identity(judged, touched, ORDER_KEY, "left").where(is_newer).drop("former"))
@@ -168,9 +170,9 @@ def release_held_sales(lake: Lakehouse, reports: DataFrame) -> DataFrame:
     return retried
 
 
-def _days_that_hold(target: Table, orders: DataFrame) -> DataFrame:
-    """The partitions of clean sales that may hold any of the orders, found from hashes of the id column alone."""
-    stored = target.read()
+def _possible_versions(target: Table, orders: DataFrame) -> DataFrame:
+    """The clean sales that may be versions of the orders. Their partitions are found from the id column alone."""
+    stored = KeyFilter.of(orders, ORDER_KEY).candidates(target.read())
     if not target.partition_by:
         return stored
     digest = F.xxhash64(*ORDER_KEY).alias("digest")
@@ -185,5 +187,8 @@ def _is_one_of(days: DataFrame) -> Column:
 
 def _merged(stored: DataFrame, judged: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Stored rows after a merge: an approved new version replaces its key's row and a rejected one removes it."""
-    untouched = without_keys_of(stored, judged, keys)
-    return untouched.unionByName(approved(judged).select(*untouched.columns))
+    entering = approved(judged).select(*stored.columns)
+    if stored.isEmpty():
+        return entering
+    changed = KeyFilter.of(judged, keys)
+    return changed.others(stored).union(without_keys_of(changed.candidates(stored), judged, keys)).union(entering)

@@ -20,6 +20,11 @@ def daily_files(sales: DataFrame) -> DataFrame:
     return by_partition(sales, BY_DAY, then_by=["regiao"])
 
 
+def daily_files_in_place(sales: DataFrame) -> DataFrame:
+    """:func:`daily_files` without a shuffle, for sales that come from a table partitioned by day."""
+    return sales.sortWithinPartitions(*BY_DAY, "regiao")
+
+
 def spread_days(daily_rows: DataFrame) -> DataFrame:
     """Spread a few rows per day over all cores. Adaptive execution would leave every day's file to one task."""
     return over_all_cores(daily_rows, BY_DAY)

@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import gold, incremental, quarantine, silver, tables
-from tillhouse.jobs.partitions import BY_DAY, BY_SALE_DAY, daily_files, daily_orders, spread_days
+from tillhouse.jobs.partitions import BY_DAY, BY_SALE_DAY, daily_files, daily_files_in_place, daily_orders, spread_days
 from tillhouse.jobs.quarantine import Quarantine
 from tillhouse.operators.gate import REASON, approved, rejected
 from tillhouse.operators.layout import by_partition
 from tillhouse.operators.matching import with_keys_of, without_keys_of
+from tillhouse.operators.screening import KeyFilter
 from tillhouse.plans import kpis, sales, star, weather
 from tillhouse.plans.sales import ORDER_KEY
 from tillhouse.session import concurrently
@@ -83,16 +84,18 @@ def _merge(lake: Lakehouse, new_rows: DataFrame, today: date, run: str) -> None:
     held.ensure(sales.judged_versions(versions, today))
     quarantined = held.read().withColumnRenamed("data", "data_venda")
     due = quarantined.where(F.col(REASON).contains(sales.NOT_IN_THE_FUTURE) & (F.col("data_venda") <= today))
+    held_orders = KeyFilter.of(quarantined, ORDER_KEY)
     # A quarantined version competes with the new ones: if it is the latest, the order stays rejected.
-    resent = with_keys_of(quarantined, versions.select(*ORDER_KEY).distinct(), ORDER_KEY)
+    resent = with_keys_of(quarantined, held_orders.candidates(versions).select(*ORDER_KEY).distinct(), ORDER_KEY)
     contenders = resent.unionByName(due).select(*sales.COLUMNS)
-    judged = materialize(sales.judged_versions(contenders.unionByName(versions), today))
+    judged = materialize(sales.judged_versions(contenders.unionByName(versions), today, screened=True))
 
     changes = incremental.order_changes(lake, judged)
     lake.table(tables.CHANGED_DAYS).append(incremental.affected_days(changes))
     incremental.apply_order_changes(lake, changes, run)
     standing = incremental.rejections(judged)
-    superseded = without_keys_of(with_keys_of(held.read(), judged, ORDER_KEY), standing, standing.columns)
+    judged_again = with_keys_of(held.read(), held_orders.candidates(judged), ORDER_KEY)
+    superseded = without_keys_of(judged_again, standing, standing.columns)
     held.release(superseded, standing.columns)
 
 
@@ -103,8 +106,8 @@ def _publish_days(lake: Lakehouse, logged: DataFrame, run: str) -> None:
     matched = materialize(sales.with_weather(orders, lake.read(tables.WEATHER)))
     enriched = approved(matched)
     contents = {
-        tables.ENRICHED_SALES: daily_files(enriched),
-        tables.SALES_FACT: daily_files(star.sales_fact(enriched)),
+        tables.ENRICHED_SALES: daily_files_in_place(enriched),
+        tables.SALES_FACT: daily_files_in_place(star.sales_fact(enriched)),
         tables.DAILY_KPIS: spread_days(kpis.daily(enriched)),
         tables.PRODUCT_DAYS: by_partition(kpis.product_days(enriched), BY_DAY),
     }

@@ -12,13 +12,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.screening import KeyFilter
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], screened: bool = False) -> DataFrame:
     """Each key's greatest row by ``order``, null lowest. Null is a key like any other.
 
     Remaining ties are broken by the other columns, so retries and row order never change the result.
+
+    ``screened`` finds the keys that repeat right away, and then sorts and shuffles only their rows. The others
+    keep their order, in which they also compress better. It reads ``rows`` three times, so they must not change.
     """
-    return _one_per_key(rows, keys, order, F.desc)
+    if not screened:
+        return _one_per_key(rows, keys, order, F.desc)
+    repeats = KeyFilter.of_repeats(rows, keys)
+    return repeats.others(rows).union(_one_per_key(repeats.candidates(rows), keys, order, F.desc))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

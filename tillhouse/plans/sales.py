@@ -70,9 +70,9 @@ def judged_orders(raw: DataFrame, today: date) -> DataFrame:
     return judged_versions(standardised(raw), today)
 
 
-def judged_versions(versions: DataFrame, today: date) -> DataFrame:
+def judged_versions(versions: DataFrame, today: date, screened: bool = False) -> DataFrame:
     """:func:`judged_orders` for lines that are :func:`standardised` already."""
-    return judge_all(latest_per_key(versions, ORDER_KEY, PRECEDENCE), rules(today))
+    return judge_all(latest_per_key(versions, ORDER_KEY, PRECEDENCE, screened), rules(today))
 
 
 def judged_lines(raw: DataFrame, today: date) -> DataFrame:
