@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
-from tests.rows import TODAY, feed, sale, weather_report
+from tests.comparison import assert_same_rows, values
+from tests.rows import TODAY, feed, june, sale, weather_report
 from tillhouse.jobs import refresh, setup, silver, tables
 from tillhouse.operators.dedup import latest_per_key
 
@@ -62,3 +62,10 @@ def test_a_first_refresh_shuffles_the_sales_only_once(spark, lake):
     # One of digests, one of orders by day and two of the totals of as many products.
     assert sum(stage.shuffled_rows >= ORDERS for stage in stages) == 4
     assert lake.read(tables.SALES_FACT).count() == ORDERS
+
+
+def test_a_rebuild_shuffles_only_the_orders_that_repeat(spark, lake):
+    raw = many_sales(spark).union(feed(spark, "vendas_feed", [sale("7", quantidade="9", ingest_ts=june(2))]))
+    stages = stages_of(spark, lambda: silver.rebuild_sales(lake, raw, TODAY))
+    assert sum(stage.shuffled_bytes for stage in stages) < 32 * ORDERS
+    assert values(lake.read(tables.SALES), "quantidade") == [2] * (ORDERS - 1) + [9]

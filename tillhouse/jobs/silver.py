@@ -1,7 +1,7 @@
 """Full rebuilds of the silver tables.
 
-Each reads its input once, replaces its table by the approved rows and restates its rejections in
-the quarantine under the label ``run``.
+Each replaces its table by the approved rows and restates its rejections in the quarantine under
+the label ``run``.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ def rebuild_sales(lake: Lakehouse, raw: DataFrame, today: date, run: str = MANUA
 
     ``by_day`` partitions the table by day of sale, so that later merges rewrite only the days they touch.
     """
-    judged, table, held = sales.judged_orders(raw, today), lake.table(tables.SALES), Quarantine(lake, quarantine.SALES)
+    judged = sales.judged_orders(raw, today, screened=True)
+    table, held = lake.table(tables.SALES), Quarantine(lake, quarantine.SALES)
     if not by_day:
         return _publish(judged, table, held, run)
     # Rejected orders may name any day, so they are kept out of the partitioned write.
