@@ -69,3 +69,19 @@ def test_a_rebuild_shuffles_only_the_orders_that_repeat(spark, lake):
     stages = stages_of(spark, lambda: silver.rebuild_sales(lake, raw, TODAY))
     assert sum(stage.shuffled_bytes for stage in stages) < 32 * ORDERS
     assert values(lake.read(tables.SALES), "quantidade") == [2] * (ORDERS - 1) + [9]
+
+
+def test_small_files_do_not_crowd_the_large_ones_into_one_task(spark, lake):
+    table = lake.table(tables.RAW_VENDOR_REPORTS)
+    for rows, files in ((3_000_000, 4), (100, 100)):
+        table.append(spark.range(rows, numPartitions=files).select(F.xxhash64("id").alias("vendor_id")))
+    assert max(values(table.read().groupBy(F.spark_partition_id()).count(), "count")) <= 1_500_000
+
+
+def test_vendor_reports_that_do_not_repeat_are_not_shuffled(spark, lake):
+    report = {"data": TODAY, "regiao": "Sul", "receita": 1.0, "ingest_ts": june(1)}
+    own = many_sales(spark).selectExpr("bigint(pedido_id) as vendor_id", "produto as source_file")
+    raw = own.crossJoin(F.broadcast(feed(spark, "receita_feed", [report]).drop(*own.columns)))
+    stages = stages_of(spark, lambda: silver.rebuild_vendor_reports(lake, raw))
+    assert sum(stage.shuffled_bytes for stage in stages) < 32 * ORDERS
+    assert lake.read(tables.VENDOR_REPORTS).count() == ORDERS

@@ -62,7 +62,7 @@ def rebuild_weather(lake: Lakehouse, raw: DataFrame, run: str = MANUAL_RUN) -> O
 def rebuild_vendor_reports(lake: Lakehouse, raw: DataFrame, run: str = MANUAL_RUN) -> Outcome:
     """Keep the latest report per vendor and day if it has a region and positive revenue."""
     held = Quarantine(lake, quarantine.VENDOR_REPORTS)
-    return _publish(vendors.judged_reports(raw), lake.table(tables.VENDOR_REPORTS), held, run)
+    return _publish(vendors.judged_reports(raw, screened=True), lake.table(tables.VENDOR_REPORTS), held, run)
 
 
 def rebuild_stock_events(lake: Lakehouse, sources: Mapping[str, DataFrame], run: str = MANUAL_RUN) -> Outcome:
