@@ -12,6 +12,7 @@ from tests.comparison import assert_same_rows, values
 from tests.rows import TODAY, feed, june, sale, weather_report
 from tillhouse.jobs import refresh, setup, silver, tables
 from tillhouse.operators.dedup import latest_per_key
+from tillhouse.queries import maintenance
 
 ORDERS = 5000
 
@@ -85,3 +86,17 @@ def test_vendor_reports_that_do_not_repeat_are_not_shuffled(spark, lake):
     stages = stages_of(spark, lambda: silver.rebuild_vendor_reports(lake, raw))
     assert sum(stage.shuffled_bytes for stage in stages) < 32 * ORDERS
     assert lake.read(tables.VENDOR_REPORTS).count() == ORDERS
+
+
+def test_a_merge_too_large_to_broadcast_leaves_other_orders_unshuffled(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    loads = (None, 1), (None, 3), ("B", 3)
+    lines = [sale(order, data_venda="2026-06-02", ingest_ts=june(day)) for order, day in loads]
+    many_sales(spark).union(feed(spark, "vendas_feed", lines)).write.parquet(str(tmp_path / "vendas_feed.parquet"))
+
+    def merge():
+        merged = maintenance.silver_sales_upsert(spark, str(tmp_path), built_on=june(2).date())
+        assert sorted(row.acao for row in merged.collect()) == ["atualizada", "inserida", *["mantida"] * ORDERS]
+
+    # The first build shuffles the digests, and the orders by day.
+    assert sum(stage.shuffled_rows >= ORDERS for stage in stages_of(spark, merge)) == 2

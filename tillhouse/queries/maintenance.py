@@ -15,6 +15,7 @@ from tillhouse.jobs import constraints, export, gold, incremental, silver, table
 from tillhouse.jobs.incremental import INSERTED, UNCHANGED, UPDATED
 from tillhouse.operators.gate import approved, is_approved
 from tillhouse.operators.matching import join_on_identity
+from tillhouse.operators.screening import KeyFilter
 from tillhouse.plans import kpis, sales, weather
 from tillhouse.plans.regions import DAY_AND_REGION
 from tillhouse.queries.replay import FEEDS_END, before, raw_orders, sales_chain, valid_orders
@@ -47,7 +48,9 @@ def silver_sales_upsert(
     changes = incremental.merge_orders(lake, raw.where(~before(built_on)), today, run=today.isoformat())
     action = F.when(F.col("former_day").isNull(), INSERTED).otherwise(UPDATED)
     actions = changes.select("pedido_id", action.alias("acao"))
-    merged = join_on_identity(lake.read(tables.SALES), actions, sales.ORDER_KEY, "left")
+    stored, changed = lake.read(tables.SALES), KeyFilter.of(actions, sales.ORDER_KEY)
+    matched = join_on_identity(changed.candidates(stored), actions, sales.ORDER_KEY, "left")
+    merged = matched.unionByName(changed.others(stored), allowMissingColumns=True)
     return merged.select(*sales.COLUMNS, F.coalesce("acao", F.lit(UNCHANGED)).alias("acao"))
 
 
