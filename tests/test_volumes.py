@@ -100,3 +100,11 @@ def test_a_merge_too_large_to_broadcast_leaves_other_orders_unshuffled(spark, se
 
     # The first build shuffles the digests, and the orders by day.
     assert sum(stage.shuffled_rows >= ORDERS for stage in stages_of(spark, merge)) == 2
+
+
+def test_the_line_gate_holds_no_approved_lines_in_memory(spark, lake):
+    lake.table(tables.RAW_SALES).append(many_sales(spark).union(feed(spark, "vendas_feed", [sale("A", valor="0")])))
+    stages = stages_of(spark, lambda: silver.rebuild_sales_lines(lake, lake.read(tables.RAW_SALES), TODAY))
+    assert {stage.memory for stage in stages if stage.written_rows >= ORDERS} == {0}
+    assert lake.read(tables.SALES_LINES).count() == ORDERS
+    assert values(lake.read(tables.LINE_QUARANTINE), "pedido_id") == ["A"]
