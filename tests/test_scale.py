@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_table, run_sql, values
 from tests.rows import TODAY, land_file
 from tillhouse.jobs import incremental
-from tillhouse.operators import layout, numbering
+from tillhouse.operators import layout, numbering, validity
 from tillhouse.plans import decoding, kpis, stock, stores, vendors
 from tillhouse.plans.chain import SalesChain
 from tillhouse.queries import analytics_sql, cleaning, monitoring
@@ -115,3 +115,11 @@ def test_clustering_spreads_a_hot_key_over_neighbouring_files(skewed):
 def test_row_numbers_have_no_gaps_across_many_ranges(skewed):
     numbered = values(numbering.number_rows(skewed, ["key", "id"], "number"), "key", "id", "number")
     assert [number for *_, number in numbered] == list(range(1, 8001))
+
+
+def test_periods_are_merged_in_one_sort_and_without_a_table_of_all_runs(spark):
+    periods = [(1, 2, 0.0), (2, 3, -0.0), (3, 4, 0.0), (5, 6, 0.0), (6, 7, None), (7, None, None)]
+    rows = spark.createDataFrame(periods, "valido_de int, valido_ate int, value double").withColumn("key", F.lit("A"))
+    merged = validity.merge_periods(rows, ["key"])
+    assert values(merged, "valido_de", "valido_ate", "value") == [(1, 4, 0.0), (5, 6, 0.0), (6, None, None)]
+    assert "Aggregate" not in plan_of(merged) and plan_of(merged).count("Sort (") == 1

@@ -28,13 +28,19 @@ def join_periods(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 
 
 def merge_periods(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join a key's periods that follow each other without a gap and are equal in all other columns."""
+    """Join a key's periods that follow each other without a gap and are equal in all other columns.
+
+    A run's first period takes the end of its last. All windows share one sort, and nothing else is held in memory.
+    """
     values = [name for name in rows.columns if name not in (*keys, START, END)]
     in_time, state = Window.partitionBy(*keys).orderBy(START), F.struct(*values)
     continues = (F.lag(END).over(in_time) == F.col(START)) & F.lag(state).over(in_time).eqNullSafe(state)
     marked = rows.withColumn("_opens", ~F.coalesce(continues, F.lit(False)))
-    runs = marked.withColumn("_run", F.count_if("_opens").over(in_time)).groupBy(*keys, "_run", *values)
-    return runs.agg(F.min(START).alias(START), F.max_by(END, START).alias(END)).select(*keys, START, END, *values)
+    edges = marked.withColumn("_closes", F.lead("_opens", default=True).over(in_time)).where("_opens or _closes")
+    end = F.when(F.col("_closes"), F.col(END)).otherwise(F.lead(END).over(in_time))
+    # Zeros of either sign are equal, so a run has the plain one whichever came first.
+    unsigned = {name: F.col(name) + 0 for name, kind in rows.dtypes if kind == "double"}
+    return edges.withColumn(END, end).where("_opens").withColumns(unsigned).select(*keys, START, END, *values)
 
 
 def as_of(rows: DataFrame, instant: datetime) -> DataFrame:

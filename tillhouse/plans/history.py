@@ -20,7 +20,7 @@ def fact_history(raw_sales: DataFrame, raw_weather: DataFrame, today: date) -> D
     A correction or revised weather starts a new period, and an equal resend doesn't. While the latest
     version of the order or of its weather is invalid or missing, the order has no row.
     """
-    versions = latest_per_key(sales.standardised(raw_sales), (*ORDER_KEY, "ingest_ts"), sales.PRECEDENCE)
+    versions = latest_per_key(sales.standardised(raw_sales), (*ORDER_KEY, "ingest_ts"), sales.PRECEDENCE, screened=True)
     orders = approved(with_periods(judge_all(versions, sales.rules(today)), ORDER_KEY, "ingest_ts"))
     reports = approved(with_periods(weather.judged_reports(raw_weather, per_load=True), DAY_AND_REGION, "ingest_ts"))
     enriched = join_periods(orders.withColumnRenamed("data_venda", "data"), reports, DAY_AND_REGION)
