@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, values
-from tests.rows import TODAY, feed, june, sale, weather_report
+from tests.rows import TODAY, feed, june, land_file, sale, weather_report
 from tillhouse.jobs import refresh, setup, silver, tables
 from tillhouse.operators.dedup import latest_per_key
 from tillhouse.queries import maintenance
+from tillhouse.sources.landing import read_lines
 
 ORDERS = 5000
 
@@ -108,3 +109,12 @@ def test_the_line_gate_holds_no_approved_lines_in_memory(spark, lake):
     assert {stage.memory for stage in stages if stage.written_rows >= ORDERS} == {0}
     assert lake.read(tables.SALES_LINES).count() == ORDERS
     assert values(lake.read(tables.LINE_QUARANTINE), "pedido_id") == ["A"]
+
+
+def test_a_backlog_of_small_landing_files_takes_few_tasks(spark, lake):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(100 * cores):
+        folder = land_file(lake, "vendas", f"{number}.csv", "pedido_id\nA")
+    lines = read_lines(spark, folder)
+    assert lines.rdd.getNumPartitions() <= cores + 1
+    assert lines.count() == 200 * cores
