@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pytest import approx, mark
 
 from tests.llm.corpus import assert_extras_kept, edited, prose, split, table, words
+from tests.test_volumes import stages_of
 from tillhouse.llm.chaining import Match, align_chain, chains, merge_matches
 from tillhouse.llm.passages import find_passages, remove_passages
 
@@ -154,6 +155,29 @@ def test_text_that_repeats_itself_is_aligned_once_and_cut_everywhere(spark):
     assert find_passages(docs).count() < 10
 
 
+def test_a_common_line_is_searched_without_a_shuffled_row_for_each_of_its_seeds(spark):
+    line, count = prose(1, 25), 300
+    docs = table(spark, ((n, f"{prose(1000 + n, 100)} {line} {prose(2000 + n, 100)}") for n in range(count)))
+    found = []
+    stages = stages_of(spark, lambda: found.extend(find_passages(docs).collect()))
+    assert found == []
+    assert max(stage.shuffled_rows for stage in stages) <= 5 * count
+    assert sum(stage.shuffled_bytes for stage in stages) < 16_000 * count
+
+
+def test_runs_of_one_word_in_many_blocks_and_tiles_equal_brute_force(spark, monkeypatch):
+    sizes = {"passages._TILE_PLACES": 100, "passages._BLOCK_WORDS": 100, "seeding._BUCKET_SEEDS": 400}
+    for name, size in sizes.items():
+        monkeypatch.setattr(f"tillhouse.llm.{name}", size)
+    rng, vocabulary = random.Random(1), words(1, 6)
+    parts = [[word for word in rng.sample(vocabulary, 3) for _ in range(rng.randint(12, 34))] for _ in range(12)]
+    links = [(n, m) for n, m in permutations(range(len(parts)), 2) if has_passage(parts[n], parts[m])]
+    found = remove_passages(table(spark, enumerate(map(" ".join, parts)))).collect()
+    assert 0 < len({n for n, _ in links}) < len(parts)
+    assert {row.doc_id for row in found if row.removed} == {n for n, m in links if m < n}
+    assert {row.doc_id for row in found if row.shared} == {n for n, _ in links} | {m for n, m in links if m < n}
+
+
 @given(st.lists(st.tuples(st.integers(0, 60), st.integers(0, 60), st.integers(1, 9)), min_size=1, max_size=25))
 @settings(deadline=None, database=None)
 def test_the_best_chain_scores_like_the_quadratic_recurrence(seeds):
