@@ -111,6 +111,15 @@ def test_the_line_gate_holds_no_approved_lines_in_memory(spark, lake):
     assert values(lake.read(tables.LINE_QUARANTINE), "pedido_id") == ["A"]
 
 
+def test_kept_and_other_rows_are_written_without_sorting_them(spark, lake):
+    table, rows, splits, before = lake.table(tables.SALES), spark.range(ORDERS, numPartitions=2), [], spark.conf.getAll
+    stages = stages_of(spark, lambda: splits.append(table.replace_keeping(rows, F.col("id") % 10 > 0, ["id"])))
+    assert {stage.memory for stage in stages if stage.written_rows >= ORDERS} == {0}
+    assert values(table.read(), "id") == [number for number in range(ORDERS) if number % 10]
+    assert values(splits[0].rest, "id") == list(range(0, ORDERS, 10))
+    assert spark.conf.getAll == before
+
+
 def test_a_backlog_of_small_landing_files_takes_few_tasks(spark, lake):
     cores = spark.sparkContext.defaultParallelism
     for number in range(100 * cores):

@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, replace
 from datetime import UTC, datetime
 from functools import wraps
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.gate import holds
+from tillhouse.session import writing_two_folders
 from tillhouse.sources.literals import local_rows
 from tillhouse.storage import catalog
 from tillhouse.storage.catalog import Definition, TableSpec, partition_values
@@ -171,7 +173,8 @@ class Table:
         Both parts come out of one pass and one write, as two folders of which the table takes one.
         """
         folder = self._replacement_folder()
-        counts = self._write(rows.withColumn("kept", holds(keep)), folder, ["kept", *partition_by], F.col("kept"))
+        with nullcontext() if partition_by else writing_two_folders(rows.sparkSession):
+            counts = self._write(rows.withColumn("kept", holds(keep)), folder, ["kept", *partition_by], F.col("kept"))
         location, rest = f"{folder}/kept=true", f"{folder}/kept=false"
         for part in (location, rest):
             self.lake.files.make_folder(part)
