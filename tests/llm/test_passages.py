@@ -10,8 +10,10 @@ from pytest import approx, mark
 
 from tests.llm.corpus import assert_extras_kept, edited, prose, split, table, words
 from tests.test_volumes import stages_of
+from tillhouse.llm import passages
 from tillhouse.llm.chaining import Match, align_chain, chains, merge_matches
-from tillhouse.llm.passages import find_passages, remove_passages
+from tillhouse.llm.passages import PassageSearch, find_passages, remove_passages
+from tillhouse.llm.screening import could_be_shared
 
 
 def edit_distance(one: list, other: list) -> int:
@@ -165,6 +167,33 @@ def test_a_common_line_is_searched_without_a_shuffled_row_for_each_of_its_seeds(
     assert sum(stage.shuffled_bytes for stage in stages) < 16_000 * count
 
 
+def test_phrases_too_far_apart_to_make_a_passage_are_not_searched(spark, monkeypatch):
+    phrases, searched, places = [prose(n, 5) for n in range(12)], passages._searched, []
+
+    def counting(docs, wanted, search):
+        places.append(wanted.count())
+        return searched(docs, wanted, search)
+
+    monkeypatch.setattr(passages, "_searched", counting)
+    texts = [" ".join(f"{phrase} {prose(100 * doc + n, 6)}" for n, phrase in enumerate(phrases)) for doc in (1, 2, 3)]
+    assert find_passages(table(spark, enumerate(texts))).collect() == []
+    assert places == [0]
+
+
+@mark.parametrize("search", [PassageSearch(), PassageSearch(23, 0.9), PassageSearch(12, 0.6), PassageSearch(9, 1)])
+def test_screening_keeps_every_seed_of_a_passage_with_all_the_edits_allowed(search):
+    rng = random.Random(1)
+    for _ in range(500):
+        length, before, after = rng.randint(search.min_words, search.reach), rng.randrange(9), rng.randrange(9)
+        edits, step = int(search.most_edits(length)), rng.choice([1, search.seed_words])
+        intact = np.pad(np.ones(length - search.seed_words + 1, bool), (before, after + search.seed_words))
+        for place in rng.sample(range(before + step, before + length - 1, step), edits):
+            is_deletion = rng.random() < 0.2
+            intact[max(place - search.seed_words + 1, 0) : place + 1 - is_deletion] = False
+        kept = could_be_shared(intact, np.array([0]), np.array([before + length + after]), search)
+        assert intact.any() and (kept == intact).all()
+
+
 def test_runs_of_one_word_in_many_blocks_and_tiles_equal_brute_force(spark, monkeypatch):
     sizes = {"passages._TILE_PLACES": 100, "passages._BLOCK_WORDS": 100, "seeding._BUCKET_SEEDS": 400}
     for name, size in sizes.items():
