@@ -4,15 +4,17 @@ import random
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx, mark
 
 from tests.llm.corpus import assert_extras_kept, edited, prose, split, table, words
 from tests.test_volumes import stages_of
-from tillhouse.llm import passages
+from tillhouse.llm import anchoring, passages
 from tillhouse.llm.chaining import Match, align_chain, chains, merge_matches
 from tillhouse.llm.passages import PassageSearch, find_passages, remove_passages
+from tillhouse.llm.regions import Regions, surroundings
 from tillhouse.llm.screening import could_be_shared
 
 
@@ -40,6 +42,21 @@ def has_passage(one: list, other: list) -> bool:
     return False
 
 
+def searched_runs(texts: list[list[int]]) -> list[tuple]:
+    """The passages of one tile that holds every seed made only of the word 1."""
+    search, docs = PassageSearch(), []
+    for doc, text in enumerate(texts):
+        starts = [start for start in range(len(text)) if text[start : start + 4] == [1] * 4]
+        places = [number for start in starts for number in (0, 1, start, 1, 1, int(start - 1 in starts))]
+        docs.append({"doc": doc, "places": places, "words": np.array(text, "u4").tobytes()})
+    rows = [
+        (False, 0, doc, origin, anchors.as_py(), around.as_py())
+        for lot in surroundings(pa.RecordBatch.from_pylist(docs), search)
+        for doc, _, _, origin, _, anchors, around in zip(*lot)
+    ]
+    return sorted(anchoring.search_tiles(rows, search))
+
+
 def test_later_copies_are_cut_and_the_first_stays(spark):
     passage, long = prose(1, 50), prose(2, 40_000)
     rows = [
@@ -207,6 +224,44 @@ def test_runs_of_one_word_in_many_blocks_and_tiles_equal_brute_force(spark, monk
     assert {row.doc_id for row in found if row.shared} == {n for n, _ in links} | {m for n, m in links if m < n}
 
 
+def test_pairs_listed_for_a_long_run_of_one_word_grow_in_proportion_to_its_documents(monkeypatch):
+    in_turns, listed = anchoring._Searches._in_turns, []
+
+    def counting(searches, own, others):
+        listed[-1] += len(own)
+        return in_turns(searches, own, others)
+
+    monkeypatch.setattr(anchoring._Searches, "_in_turns", counting)
+    for count in (50, 200):
+        listed.append(0)
+        found = searched_runs([[2 + doc] * 20 + [1] * 60 + [1000 + doc] * 20 for doc in range(count)])
+        assert {row[:3] for row in found} == {(doc, 20, 80) for doc in range(count)}
+    assert listed[1] < 5 * listed[0]
+
+
+@mark.parametrize("lot_pairs", [300, 500_000])
+def test_listing_few_partners_at_a_time_finds_what_trying_all_pairs_finds(monkeypatch, lot_pairs):
+    def all_pairs(searches):
+        regions = searches._holders
+        is_new = ~regions.continues[:, None] | np.not_equal.outer(regions.preceding, regions.preceding)
+        return searches._in_turns(*np.nonzero(is_new & np.not_equal.outer(regions.place_docs, regions.place_docs)))
+
+    for module in ("anchoring", "regions"):
+        monkeypatch.setattr(f"tillhouse.llm.{module}.LOT_PAIRS", lot_pairs)
+    # The words 1 and 257 agree in their lowest byte.
+    rng, vocabulary = random.Random(1), [1, 1, 2, 3, 4, 5, 6, 257]
+    texts = [[word for word in rng.sample(vocabulary, 4) for _ in range(rng.randint(2, 48))] for _ in range(40)]
+    found = searched_runs(texts)
+    monkeypatch.setattr(anchoring._Searches, "passages", all_pairs)
+    monkeypatch.setattr(Regions, "have_enough_words", lambda *arguments: np.ones(len(arguments[-1]), bool))
+    assert len(found) > 20 and found == searched_runs(texts)
+
+
+def test_a_source_may_be_as_short_as_the_matched_words():
+    source = [1] * 4 + list(range(2, 38))
+    assert searched_runs([source, [*source[:20], *range(100, 110), *source[20:]]]) == [(1, 0, 50, 0, 0, 40, 10)]
+
+
 @given(st.lists(st.tuples(st.integers(0, 60), st.integers(0, 60), st.integers(1, 9)), min_size=1, max_size=25))
 @settings(deadline=None, database=None)
 def test_the_best_chain_scores_like_the_quadratic_recurrence(seeds):
